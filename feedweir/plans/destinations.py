@@ -15,7 +15,7 @@ from feedweir.functions.columns import named
 from feedweir.operators.joins import fits_broadcast
 from feedweir.operators.union import stack
 from feedweir.plans.counters import COUNTER_TABLE, raise_counters, read_counter
-from feedweir.sources.database import Database, quoted, sql_literal
+from feedweir.sources.database import Database, copy_statement, quoted, sql_literal, work_table_name
 from feedweir.storage.parquet import FILE, ROW, path_of, read_files
 from feedweir.storage.warehouse import Warehouse
 
@@ -141,8 +141,8 @@ class DatabaseDestination:
             for part, is_new in ((changes.inserted, True), (changes.changed, False))
         )
         with self._database.work_table(rows) as work:
-            updates = [self._update_from(work, changes.columns)] if changes.changed_count else []
-            self._database.execute(*updates, self._insert_from(work))
+            updates = self._update_from(work, changes.columns) if changes.changed_count else []
+            self._database.execute(*updates, f'{copy_statement(self.spec, work)} WHERE "is_new_row"')
 
     def raise_counter(self, largest_id: int) -> None:
         counters, own = quoted(COUNTER_TABLE), f'"table_name" = {sql_literal(self.spec.name)}'
@@ -157,17 +157,18 @@ class DatabaseDestination:
         stored = self._database.read(self.spec.name)
         return stored.select(*(named(c.name).cast(c.data_type.simpleString()).alias(c.name) for c in self.spec.columns))
 
-    def _update_from(self, work: str, columns: Sequence[str]) -> str:
+    def _update_from(self, work: str, columns: Sequence[str]) -> list[str]:
+        """The changed rows first take the declared types, since not every database can merge from Spark's."""
+        delta = replace(self.spec, name=work_table_name())
         same_row = " AND ".join(f"stored.{name} = delta.{name}" for name in map(quoted, self.spec.identity))
         assignments = ", ".join(f"{name} = delta.{name}" for name in map(quoted, columns))
-        return (
-            f"MERGE INTO {quoted(self.spec.name)} stored USING {work} delta ON {same_row} "
-            f'WHEN MATCHED AND NOT delta."is_new_row" THEN UPDATE SET {assignments}'
-        )
-
-    def _insert_from(self, work: str) -> str:
-        columns = ", ".join(map(quoted, self.spec.names))
-        return f'INSERT INTO {quoted(self.spec.name)} ({columns}) SELECT {columns} FROM {work} WHERE "is_new_row"'
+        return [
+            self._database.create_statement(delta),
+            f'{copy_statement(delta, work)} WHERE NOT "is_new_row"',
+            f"MERGE INTO {quoted(self.spec.name)} stored USING {quoted(delta.name)} delta ON {same_row} "
+            f"WHEN MATCHED THEN UPDATE SET {assignments}",
+            f"DROP TABLE {quoted(delta.name)}",
+        ]
 
 
 def open_destination(store: Warehouse | Database, spec: TableSpec) -> Destination:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.folders import DEFAULT_CUTOFF_YEAR, FOLDER, folder_year, is_kept
 from feedweir.operators.ids import number_by_position, number_rows
-from feedweir.operators.staging import normalize
+from feedweir.operators.staging import blank_to_null, lowercase_columns, normalize
 from feedweir.sources.exports import Export
 from feedweir.storage.locations import Location, scratch_folder
 from feedweir.storage.parquet import write_observed
@@ -60,11 +60,12 @@ def staged_rows(export: DataFrame, cutoff_year: int) -> DataFrame:
 def restage_years(warehouse: Warehouse, table: str, export: DataFrame, from_year: int) -> Staged:
     """Replace the years from ``from_year`` on in a staging table that is stored by year.
 
-    Earlier years keep their files. Ids cannot stay dense under such a change, so the table has none.
+    Earlier years keep their files. The table has the export's own types, with null for blanks, and no
+    row ids, since those could not stay dense.
     """
     base = warehouse.version(table)
     earlier = [path for path in base.paths if _year_of(path, table) < from_year]
-    rows = staged_rows(export, from_year)
+    rows = blank_to_null(lowercase_columns(export).where(is_kept(F.col(FOLDER), from_year)))
     if earlier and rows.schema.simpleString() != base.schema.simpleString():
         raise ValueError(f"the export's columns no longer match {table}; restage all of its years")
     folder = warehouse.new_folder(table)

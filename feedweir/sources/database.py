@@ -97,12 +97,11 @@ class Database:
         """Replace a table with ``rows``. Its text columns are widened to the longest value where need be."""
         rows = rows.select(*map(named, spec.names))
         fitted = _wide_enough(spec, rows)
-        columns = ", ".join(map(quoted, spec.names))
         with self.work_table(rows) as work:
             self.execute(
                 *([f"DROP TABLE {quoted(spec.name)}"] if self.exists(spec.name) else []),
                 self.create_statement(fitted),
-                f"INSERT INTO {quoted(spec.name)} ({columns}) SELECT {columns} FROM {work}",
+                copy_statement(spec, work),
             )
 
     def create_statement(self, spec: TableSpec) -> str:
@@ -122,7 +121,7 @@ class Database:
         row count shows that, and the load starts over.
         """
         for _ in range(LOAD_ATTEMPTS):
-            table = f"work_{uuid.uuid4().hex}"
+            table = work_table_name()
             try:
                 if self._load(rows, table) == self.first_row(f"SELECT COUNT(*) FROM {quoted(table)}")[0]:
                     yield quoted(table)
@@ -198,10 +197,20 @@ def sql_literal(value: int | str) -> str:
     return str(value) if isinstance(value, int) else "'" + value.replace("'", "''") + "'"
 
 
+def work_table_name() -> str:
+    """A name for a short-lived table that no other job can be using."""
+    return f"work_{uuid.uuid4().hex}"
+
+
+def copy_statement(spec: TableSpec, source: str) -> str:
+    """The statement that inserts the rows of the quoted table ``source`` into the table that ``spec`` describes."""
+    columns = ", ".join(map(quoted, spec.names))
+    return f"INSERT INTO {quoted(spec.name)} ({columns}) SELECT {columns} FROM {source}"
+
+
 def _can_split(field: T.StructField) -> bool:
-    is_varchar = "varchar" in field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "")
-    is_text = field.metadata.get("jdbcClientType", "").lower() in ("text", "varchar")
-    return isinstance(field.dataType, T.IntegralType) or is_varchar or is_text
+    is_sortable_text = field.metadata.get("jdbcClientType", "").lower() in ("text", "varchar")
+    return isinstance(field.dataType, T.IntegralType) or is_sortable_text
 
 
 def _between(column: str, bounds: Sequence[str]) -> list[str]:
