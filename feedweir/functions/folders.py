@@ -22,9 +22,8 @@ def folder_year(folder: Column) -> Column:
 
 
 def is_kept(folder: Column, cutoff_year: int) -> Column:
-    """Whether a folder's year is ``cutoff_year`` or later. A number too large for a bigint is later."""
-    digits = _digits(folder)
-    return ~is_hidden(folder) & F.coalesce(digits.try_cast("bigint") >= cutoff_year, digits != "")
+    """Whether a folder's year is ``cutoff_year`` or later, however many digits it has. Never null for a name."""
+    return ~is_hidden(folder) & F.coalesce(_digits(folder).try_cast("double") >= cutoff_year, F.lit(False))
 
 
 def folder_status(folder: Column, cutoff_year: int) -> Column:

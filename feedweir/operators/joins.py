@@ -1,19 +1,20 @@
 """Joins that hold up when a side outgrows a broadcast or one key has a large share of the rows.
 
-No join here is forced to broadcast. Spark broadcasts a side while its size is within the session's
-threshold; beyond that it shuffles both, and adaptive execution splits the partitions of hot keys.
+A side is broadcast only while its size is within the session's threshold. Beyond that both sides
+are shuffled, and adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedweir.crosswalk import LookupJoin
 from feedweir.functions.columns import all_of, named
 
-Lookups = Callable[[str], DataFrame]
+Lookups = Mapping[str, DataFrame]
 
 
 def join_lookups(base: DataFrame, base_table: str, joins: Iterable[LookupJoin], lookups: Lookups) -> DataFrame:
@@ -25,7 +26,7 @@ def join_lookups(base: DataFrame, base_table: str, joins: Iterable[LookupJoin],
     for join in joins:
         pairs = zip(join.parent_keys, join.lookup_keys, strict=True)
         condition = all_of(named(join.parent, left) == named(join.lookup, right) for left, right in pairs)
-        joined = joined.join(lookups(join.lookup).alias(join.lookup), condition, "left")
+        joined = joined.join(lookups[join.lookup].alias(join.lookup), condition, "left")
     return joined
 
 
@@ -35,9 +36,10 @@ def join_summary(
     """Join rows, among which a key may be hot, to an aggregate with one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and an
-    aggregate on the join key does not. So one that is too large to broadcast is redistributed first.
+    aggregate on the join key does not. So one that is too large to broadcast is redistributed first,
+    unless matching nulls makes Spark shuffle it again anyway.
     """
-    if not fits_broadcast(summary):
+    if not nulls_match and not fits_broadcast(summary):
         summary = summary.hint("rebalance")
     return join_on_key(rows, summary, key, how, nulls_match=nulls_match)
 
@@ -58,9 +60,9 @@ def narrowed_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     shuffle all of a large table. Filtering the table by the batch's keys first only scans it.
     """
     keys = batch.select(*map(named, key))
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table) or not fits_broadcast(keys) or not fits_broadcast(keys, _bytes_in_memory(keys)):
         return table
-    return table.join(keys, list(key), "left_semi")
+    return table.join(F.broadcast(keys), list(key), "left_semi")
 
 
 def fits_broadcast(rows: DataFrame, measured_bytes: int | None = None) -> bool:
@@ -68,3 +70,9 @@ def fits_broadcast(rows: DataFrame, measured_bytes: int | None = None) -> bool:
     if measured_bytes is None:
         measured_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return measured_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """Spark's estimate goes by compressed files, which can be a hundred times smaller than this."""
+    widths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) + 16 for name in rows.columns)
+    return rows.agg(F.sum(sum(widths))).first()[0] or 0

@@ -18,13 +18,8 @@ from feedweir.operators.joins import Lookups, join_lookups
 STAGING_ROW = "staging_row"
 
 
-def no_lookups(name: str) -> DataFrame:
-    """The lookups of a translation that has none."""
-    raise LookupError(f"there is no table {name}")
-
-
 def translate(
-    staged: DataFrame, mapping: TableMapping, lookups: Lookups = no_lookups, conditions: Conditions | None = None
+    staged: DataFrame, mapping: TableMapping, lookups: Lookups | None = None, conditions: Conditions | None = None
 ) -> DataFrame:
     """Join, filter and project staged rows into the destination columns that have an active rule.
 
@@ -33,7 +28,7 @@ def translate(
     ``staging_row`` leads back to them. Expression rules are Spark SQL, and trusted like code.
     """
     carried = {STAGING_ROW: named(mapping.base_table, ID_COLUMN)} if ID_COLUMN in staged.columns else {}
-    raw = rule_values(staged, mapping, lookups, conditions, carried)
+    raw = rule_values(staged, mapping, lookups or {}, conditions, carried)
     defaults = {rule.dest_column: rule.default_value for rule in mapping.rules if rule.has_default}
     return convert_columns(raw, mapping.spec, defaults, carry=list(carried))
 
@@ -45,11 +40,13 @@ def rule_values(
 
     ``conditions`` apply before the projection, so they may test lookup columns that no rule reads.
     """
+    if missing := [join.lookup for join in mapping.joins if join.lookup not in lookups]:
+        raise UnusableRules(mapping.spec.name, (f"there is no lookup {name}" for name in missing))
     try:
         joined = join_lookups(staged, mapping.base_table, mapping.joins, lookups).where(matches(conditions))
         values = {rule.dest_column: _value_of(rule) for rule in mapping.rules} | dict(extra)
         return joined.select(*(value.alias(name) for name, value in values.items()))
-    except (AnalysisException, LookupError) as error:
+    except AnalysisException as error:
         raise UnusableRules(mapping.spec.name, str(error).strip().splitlines()[:1]) from error
 
 

@@ -50,7 +50,6 @@ class MergeResult:
     protected: int = 0
     changed: int = 0
     _outcome: SplitFiles | None = None
-    _new_rows: DataFrame | None = None
 
     @classmethod
     def of_no_merge(cls, destination: Destination) -> MergeResult:
@@ -63,19 +62,20 @@ class MergeResult:
 
     def with_actions(self) -> DataFrame:
         """The stored rows, each with the ``action`` that this merge took on it."""
-        stored, identity = self.destination.read(), self.destination.spec.identity
+        stored, spec = self.destination.read(), self.destination.spec
         if self._outcome is None:
             return stored.withColumn("action", F.lit(UNTOUCHED))
-        by_action = {
-            INSERTED: self._new_rows,
-            UPDATED: self._outcome.read(CHANGED, UNCHANGED),
-            PROTECTED: self._outcome.read(PROTECTED),
-        }
-        actions = stack(
-            rows.select(*map(named, identity), F.lit(action).alias("action")) for action, rows in by_action.items()
+        effects, unlisted = {UPDATED: (CHANGED, UNCHANGED), PROTECTED: (PROTECTED,)}, F.lit(UNTOUCHED)
+        if not spec.id_column:
+            effects[INSERTED] = (INSERTED,)
+        elif self.inserted:
+            unlisted = F.when(named(spec.id_column) > self.largest_id - self.inserted, INSERTED).otherwise(unlisted)
+        listed = stack(
+            self._outcome.read(*labels).select(*map(named, spec.identity), F.lit(action).alias("action"))
+            for action, labels in effects.items()
         )
-        joined = stored.join(actions, identity, "left")
-        return joined.select(*map(named, stored.columns), F.coalesce("action", F.lit(UNTOUCHED)).alias("action"))
+        joined = stored.join(listed, spec.identity, "left")
+        return joined.select(*map(named, stored.columns), F.coalesce("action", unlisted).alias("action"))
 
     def __str__(self) -> str:
         return (
@@ -118,7 +118,6 @@ def merge(destination: Destination, source: DataFrame, policy: MergePolicy, fold
         protected=outcome.count(PROTECTED),
         changed=changed,
         _outcome=outcome,
-        _new_rows=new_rows,
     )
 
 

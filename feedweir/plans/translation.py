@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from feedweir.operators.constraints import (
 from feedweir.operators.duplicates import repeated_rows
 from feedweir.operators.joins import Lookups
 from feedweir.operators.translate import STAGING_ROW, route, translate
+from feedweir.session import concurrently
+from feedweir.sources.database import Database
 from feedweir.storage.parquet import SplitFiles, write_split
 from feedweir.storage.warehouse import Warehouse
 
@@ -72,6 +75,17 @@ class Translation:
         return f"{self.row_count} rows in {self.view}, {self.quarantined} set aside in {quarantine_of(self.view)}"
 
 
+def open_lookups(store: Warehouse | Database, mapping: TableMapping) -> Lookups:
+    """Those of the mapping's lookups that the store has, as they are now."""
+
+    def read_if_stored(name: str) -> DataFrame | None:
+        return store.read(name) if store.exists(name) else None
+
+    names = [join.lookup for join in mapping.joins]
+    found = concurrently(store.spark, *(partial(read_if_stored, name) for name in names))
+    return {name: rows for name, rows in zip(names, found, strict=True) if rows is not None}
+
+
 def store_translation(
     warehouse: Warehouse,
     view: str,

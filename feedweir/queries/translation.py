@@ -18,7 +18,14 @@ from feedweir.operators.translate import route, translate
 from feedweir.operators.union import stack
 from feedweir.plans.staging import staged_rows
 from feedweir.plans.sync import CATALOG_TABLE, CROSSWALK_TABLE
-from feedweir.plans.translation import align, duplicates_of, publish_views, store_routes, store_translation
+from feedweir.plans.translation import (
+    align,
+    duplicates_of,
+    open_lookups,
+    publish_views,
+    store_routes,
+    store_translation,
+)
 from feedweir.queries import water
 from feedweir.queries.water import CHEMISTRY_KEY, load, load_all
 from feedweir.reports.lookups import DEFAULT_USAGE_SCHEMA, default_usage
@@ -62,7 +69,8 @@ def default_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, export, target = Warehouse.sandbox(spark, data_dir), "benthic_export", water.TAXONOMY
     rules, spec, staged = _translation_inputs(warehouse, export, target)
     try:
-        return default_usage(staged, TableMapping.of(rules, spec, export), warehouse.read, target.conditions)
+        mapping = TableMapping.of(rules, spec, export)
+        return default_usage(staged, mapping, open_lookups(warehouse, mapping), target.conditions)
     except UnusableRules as error:
         log.error("%s", error)
         return local_frame(spark, [], DEFAULT_USAGE_SCHEMA)
@@ -123,7 +131,7 @@ def lookup_joined_twice(spark: SparkSession, data_dir: str) -> DataFrame:
         Rule(table, "successor_watershed", "station", "successor", "watershed", "replacedby", "stationcode"),
     ]
     lookups = {"station": stations, "successor": stations}
-    return constraints.convertible_rows(translate(results, TableMapping.of(rules, spec, export), lookups.__getitem__))
+    return constraints.convertible_rows(translate(results, TableMapping.of(rules, spec, export), lookups))
 
 
 def filter_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +195,8 @@ def _translated_view(spark: SparkSession, data_dir: str, export: str, target: Ta
     warehouse, view = Warehouse.sandbox(spark, data_dir), f"{target.table}_translated"
     rules, spec, staged = _translation_inputs(warehouse, export, target)
     try:
-        store_translation(warehouse, view, staged, TableMapping.of(rules, spec, export), warehouse.read, target.conditions)
+        mapping = TableMapping.of(rules, spec, export)
+        store_translation(warehouse, view, staged, mapping, open_lookups(warehouse, mapping), target.conditions)
         rows = warehouse.read(view)
     except UnusableRules as error:
         log.error("%s", error)

@@ -9,18 +9,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings. They make hot join keys split even where that costs a
-# shuffle, keep stream state off the heap, and make faulty rule expressions fail instead of giving null.
 RECOMMENDED_SETTINGS = {
+    # A faulty rule expression fails instead of giving null.
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Hot join keys are split even where that costs a shuffle, and small partitions are joined unsorted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A write that splits rows by a few labels needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Stream state stays off the heap, and each batch reuses the code generated for the last.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -6,12 +6,14 @@ These functions run inside tasks, one call per archive or file, and never decode
 from __future__ import annotations
 
 import hashlib
+import io
 import re
 import shutil
 import sys
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -56,8 +58,7 @@ def is_data_file(relative_path: str) -> bool:
 def list_members(archives: Batches) -> Iterator[pa.RecordBatch]:
     """The data files in each ``archive``, from its directory alone."""
     for row in _rows(archives):
-        system, path = open_path(row["archive"])
-        with system.open_input_file(path) as stream, zipfile.ZipFile(stream) as archive:
+        with _open_archive(row["archive"]) as archive:
             members = [
                 {
                     "archive": row["archive"],
@@ -81,9 +82,8 @@ def unpack_members(members: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     target, target_folder = open_path(folder)
     target.create_dir(target_folder)
     for archive_path, rows in groupby(_rows(members), itemgetter("archive")):
-        system, path = open_path(archive_path)
         copies = []
-        with system.open_input_file(path) as stream, zipfile.ZipFile(stream) as archive:
+        with _open_archive(archive_path) as archive:
             for row in rows:
                 name = f"{uuid.uuid4().hex}.parquet"
                 with (
@@ -100,6 +100,15 @@ def read_footers(files: Batches) -> Iterator[pa.RecordBatch]:
     yield from _batch([_describe(row["export_folder"], row["path"], row["path"]) for row in _rows(files)])
 
 
+@contextmanager
+def _open_archive(path: str) -> Iterator[zipfile.ZipFile]:
+    """A small archive is fetched in one piece: ``zipfile`` seeks before the start of one, which Arrow refuses."""
+    system, inner = open_path(path)
+    with system.open_input_file(inner) as stream:
+        with zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < 1 << 17 else stream) as archive:
+            yield archive
+
+
 def _describe(export_folder: str, path: str, shown_as: str) -> dict:
     """A file's row count and its layout: a digest that files share if they have the same columns."""
     system, inner = open_path(path)

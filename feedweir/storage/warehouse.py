@@ -71,7 +71,7 @@ class Warehouse:
         return Version(number, stored["paths"], StructType.fromJson(stored["schema"]), stored["properties"])
 
     def exists(self, table: str) -> bool:
-        return self.version(table).schema is not None
+        return _is_table_name(table) and self.version(table).schema is not None
 
     def read(self, table: str) -> DataFrame:
         """The table's rows as they are now. Later writes do not affect the returned DataFrame."""
@@ -153,7 +153,7 @@ class Warehouse:
 
     def _folder(self, table: str) -> str:
         if not _is_table_name(table):
-            raise LookupError(f"{table!r} is not a table name")
+            raise ValueError(f"{table!r} is not a table name")
         return f"{self.root}/{table}"
 
     def _version_file(self, table: str, number: int) -> Location:

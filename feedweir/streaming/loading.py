@@ -23,7 +23,7 @@ from feedweir.operators.translate import rule_values, translate
 from feedweir.operators.union import stack
 from feedweir.plans.destinations import WarehouseDestination
 from feedweir.plans.merging import merge
-from feedweir.plans.translation import Translation, quarantine_of
+from feedweir.plans.translation import Translation, open_lookups, quarantine_of
 from feedweir.session import concurrently
 from feedweir.storage.parquet import write_split
 from feedweir.storage.warehouse import Warehouse
@@ -67,15 +67,15 @@ def translate_stream(
     for table, target in targets.items():
         try:
             mapping = TableMapping.of(rules, catalog[target.table], export_name)
-            rule_values(staged, mapping, warehouse.read, target.conditions, {})
+            rule_values(staged, mapping, open_lookups(warehouse, mapping), target.conditions, {})
             mappings[table] = mapping
         except UnusableRules as error:
             log.error("%s", error)
 
     def append_target(batch: Batch, rows: DataFrame, table: str) -> None:
         mapping = mappings[table]
-        screened = screen(translate(rows, mapping, warehouse.read, targets[table].conditions), mapping.spec)
-        files = write_split(screened, warehouse.new_folder(table), VERDICT, VERDICTS)
+        translated = translate(rows, mapping, open_lookups(warehouse, mapping), targets[table].conditions)
+        files = write_split(screen(translated, mapping.spec), warehouse.new_folder(table), VERDICT, VERDICTS)
         for name, (paths, schema) in Translation(table, files).tables().items():
             if not batch.is_in(name):
                 warehouse.append_files(name, paths, schema, batch.mark)
