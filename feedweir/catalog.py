@@ -14,6 +14,12 @@ from feedweir.frames import collect_bounded
 
 ID_COLUMN = "objectid"
 
+CATALOG_TABLE = "dest_columns"
+CATALOG_SCHEMA = (
+    "table_name string, column_name string, ordinal_position int, data_type string, max_length int, "
+    "is_key boolean, column_default string"
+)
+
 # SQL type names as a catalog spells them, and the Spark types that hold their values.
 SQL_TYPES: dict[str, T.DataType] = {
     "smallint": T.ShortType(),
@@ -94,7 +100,7 @@ class TableSpec:
 
 
 class Catalog:
-    """The destinations declared in a table with one row per destination column."""
+    """The destinations declared in a table of ``CATALOG_SCHEMA``, which has one row per destination column."""
 
     def __init__(self, columns: DataFrame) -> None:
         self._rows: dict[str, dict[str, Row]] = defaultdict(dict)

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from feedweir.catalog import TableSpec
 from feedweir.frames import collect_bounded, local_frame
 
+CROSSWALK_TABLE = "crosswalk"
+
 
 class UnusableRules(ValueError):
     """A destination's rules cannot be applied as they are written."""
 
     def __init__(self, table: str, faults: Iterable[str]) -> None:
-        super().__init__(f"the rules for {table} are unusable: {'; '.join(faults)}")
+        self.faults = list(faults)
+        super().__init__(f"the rules for {table} are unusable: {'; '.join(self.faults)}")
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,17 @@ FALSE = r"(?i:f|false|n|no|off|0)"
 EPOCH = datetime(1970, 1, 1)
 _LARGEST_EXACT_INTEGER = float(2**53)
 
+# Tries 15, 16 and 17 digits. Doubles lie farther apart above a power of two than below it, so
+# rounding up may identify one where rounding off does not.
+_FRACTION = "CAST('0.' || n.digits AS DECIMAL(38, 37))"
+_SHORTEST_SPELLING = f"""n -> get(filter(
+    transform(
+        array(round({_FRACTION}, 15), round({_FRACTION}, 16), ceil({_FRACTION}, 16), round({_FRACTION}, 17)),
+        fraction -> concat(if(n.value < 0, '-', ''), fraction, 'e', length(n.digits))
+    ),
+    text -> CAST(text AS DOUBLE) = n.value
+), 0)"""
+
 
 def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """``value``, which has type ``source``, as ``target``; null where it is null or unconvertible."""
@@ -124,10 +135,8 @@ def _convert_number(number: Column, source: T.NumericType, target: T.NumericType
 
 def _convert_double(number: Column, target: T.NumericType) -> Column:
     if isinstance(target, T.DecimalType):
-        exact = F.abs(number) < _LARGEST_EXACT_INTEGER
-        return F.when(exact, _try_cast(number, target)).when(
-            F.abs(number) < float("inf"), _try_cast(_shortest_spelling(number), target)
-        )
+        is_small, may_fit = (F.abs(number) < limit for limit in (_LARGEST_EXACT_INTEGER, 1e38))
+        return F.when(is_small, _try_cast(number, target)).when(may_fit, _try_cast(_shortest_spelling(number), target))
     if isinstance(target, T.LongType):
         return _try_cast(_convert_double(F.rint(number), T.DecimalType(38, 0)), target)
     if isinstance(target, T.IntegralType):
@@ -137,6 +146,12 @@ def _convert_double(number: Column, target: T.NumericType) -> Column:
 
 
 def _shortest_spelling(number: Column) -> Column:
-    """The fewest digits that identify a large double. Before Java 19, ``2e23`` prints as ``1.9999999999999998E23``."""
-    *shorter, longest = (F.format_string(f"%.{places}e", number) for places in (14, 15, 16))
-    return F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in shorter), longest)
+    """The fewest digits that identify a large double. Before Java 19, ``2e23`` prints as ``1.9999999999999998E23``.
+
+    Spark interprets the lambda, which keeps this rare case out of the generated code. Inlined, it
+    makes that code too large for the JVM to compile, and every row three times slower.
+    """
+    magnitude = F.abs(number)
+    digits = F.coalesce(magnitude.try_cast("bigint"), magnitude.try_cast("decimal(38,0)")).cast("string")
+    argument = F.array(F.struct(number.alias("value"), digits.alias("digits")))
+    return F.call_function("transform", argument, F.expr(_SHORTEST_SPELLING))[0]

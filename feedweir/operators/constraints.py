@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType
 
 from feedweir.catalog import TableSpec
 from feedweir.functions.columns import any_of, named
-from feedweir.functions.conversion import constant, convert
+from feedweir.functions.conversion import constant, convert, null_of
 from feedweir.operators.duplicates import repeated_rows, with_whole_key
+from feedweir.operators.union import stack
 
 REASON = "quarantine_reason"
 VERDICT = "row_verdict"
@@ -56,7 +57,7 @@ def convertible_rows(converted: DataFrame) -> DataFrame:
 
 def screen(converted: DataFrame, spec: TableSpec) -> DataFrame:
     """Give each row from ``convert_columns`` a verdict, and add null keys and over-long text to its reason."""
-    checks = _constraint_checks(converted.columns, spec)
+    checks = _constraint_checks(converted, spec)
     verdict = (
         F.when(F.isnotnull(REASON), UNCONVERTIBLE)
         .when(any_of(check.failed for check in checks), REFUSED)
@@ -79,28 +80,27 @@ def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per input row and fault, with the row's key: null keys, repeated keys, long text and bad casts."""
-    rows = rows.withColumns({name: constant(None, spec[name].data_type) for name in spec.key if name not in rows.columns})
+    """One row per input row and fault, with the row's key.
+
+    The faults are null keys, over-long text, unconvertible values, repeated keys and, if the rows
+    have surrogate ids, repeated ids.
+    """
+    rows = rows.withColumns({name: null_of(spec[name].data_type) for name in spec.key if name not in rows.columns})
     key = [named(name) for name in spec.key]
     _, bad_casts = _conversions(rows, spec, {})
-    spelt = rows.withColumns(
-        {
-            column.name: convert(named(column.name), rows.schema[column.name].dataType, column.data_type)
-            for column in spec.columns
-            if column.name in rows.columns and isinstance(column.data_type, StringType)
-        }
-    )
-    checks = [*_constraint_checks(rows.columns, spec), *bad_casts]
-    faults = F.array(*(F.when(c.failed, F.array(F.lit(c.violation), F.lit(c.column))) for c in checks))
-    by_column = (
-        spelt.where(any_of(check.failed for check in checks))
-        .select(*key, F.explode(faults).alias("_fault"))
-        .where(F.isnotnull("_fault"))
-        .select(*key, F.col("_fault")[0].alias("violation"), F.col("_fault")[1].alias("column_name"))
-    )
-    repeated = repeated_rows(with_whole_key(rows.select(*key), spec.key), spec.key, "_copies")
-    by_key = repeated.select(*key, F.lit("repeated_key").alias("violation"))
-    return by_column.unionByName(by_key, allowMissingColumns=True)
+    checks = [*_constraint_checks(rows, spec), *bad_casts]
+    faults = F.array(*(F.when(check.failed, _fault(check.violation, check.column)) for check in checks))
+    faulty = rows.where(any_of(check.failed for check in checks))
+    found = [faulty.select(*key, F.inline(F.array_compact(faults)))]
+    unique = {"repeated_key": spec.key} | ({"repeated_id": [spec.id_column]} if spec.id_column in rows.columns else {})
+    for violation, columns in unique.items():
+        repeated = repeated_rows(with_whole_key(rows, columns), columns, "_copies")
+        found.append(repeated.select(*key, F.lit(violation).alias("violation")))
+    return stack(found)
+
+
+def _fault(violation: str, column: str) -> Column:
+    return F.struct(F.lit(violation).alias("violation"), F.lit(column).alias("column_name"))
 
 
 def _conversions(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str]) -> tuple[list[Column], list[Check]]:
@@ -123,11 +123,10 @@ def _conversions(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str])
     return values, checks
 
 
-def _constraint_checks(present: Collection[str], spec: TableSpec) -> list[Check]:
-    null_keys = [Check("null_key", name, named(name).isNull()) for name in spec.key if name in present]
-    long_texts = [
-        Check("too_long", column.name, F.length(named(column.name)) > column.max_length)
-        for column in spec.columns
-        if column.name in present and column.max_length is not None and isinstance(column.data_type, StringType)
-    ]
-    return null_keys + long_texts
+def _constraint_checks(rows: DataFrame, spec: TableSpec) -> list[Check]:
+    checks = [Check("null_key", name, named(name).isNull()) for name in spec.key if name in rows.columns]
+    for column in spec.columns:
+        if column.name in rows.columns and column.max_length is not None and isinstance(column.data_type, StringType):
+            text = convert(named(column.name), rows.schema[column.name].dataType, column.data_type)
+            checks.append(Check("too_long", column.name, F.length(text) > column.max_length))
+    return checks

@@ -6,9 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.catalog import Catalog
+from feedweir.catalog import CATALOG_TABLE, Catalog
 from feedweir.plans.bulk import export_csv, read_exported_csv
-from feedweir.plans.sync import CATALOG_TABLE
 from feedweir.queries import water
 from feedweir.queries.water import load, load_all
 from feedweir.session import is_local

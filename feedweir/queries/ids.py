@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.catalog import ID_COLUMN
+from feedweir.catalog import CATALOG_TABLE, ID_COLUMN
 from feedweir.operators import ids
 from feedweir.operators.duplicates import with_whole_key
 from feedweir.operators.union import stack
 from feedweir.plans.counters import catch_up_counters, read_base_ids
-from feedweir.plans.sync import CATALOG_TABLE
 from feedweir.queries.water import CHEMISTRY_KEY, DESTINATIONS, load, since_cutoff
 from feedweir.session import concurrently
 from feedweir.storage.warehouse import Warehouse
@@ -48,6 +47,21 @@ def id_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def union_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that the chemistry table holds or that its counter would give the staged rows, each once."""
+    warehouse, table = Warehouse.sandbox(spark, data_dir), "unified_chemistry"
+    stored, base_ids, incoming_rows = concurrently(
+        spark,
+        lambda: warehouse.read(table),
+        lambda: read_base_ids(warehouse),
+        lambda: since_cutoff(warehouse.read("chemistry_export")).count(),
+    )
+    if table not in base_ids:
+        return ids.distinct_ids(stored)
+    first = base_ids[table] + 1
+    return ids.distinct_ids(stored, spark.range(first, first + incoming_rows).toDF(ID_COLUMN))
+
+
 def advance_id_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each destination's counter up to its largest id, and show the counters before and after."""
     warehouse = Warehouse.sandbox(spark, data_dir)

@@ -40,3 +40,9 @@ LEFT JOIN (
     {union_all(f"SELECT '{table}' AS table_name, max(objectid) AS max_objectid FROM {table}" for table in _FED_BY)}
 ) USING (table_name)
 """
+
+STORED_AND_INCOMING_IDS = f"""
+SELECT objectid FROM unified_chemistry
+UNION SELECT base_id + row_number() OVER () FROM chemistry_export, id_counters
+WHERE table_name = 'unified_chemistry' AND {IS_STAGED}
+"""

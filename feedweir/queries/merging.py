@@ -8,14 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.catalog import Catalog, TableSpec
+from feedweir.catalog import CATALOG_TABLE, Catalog, TableSpec
 from feedweir.functions.conditions import matches
 from feedweir.operators.duplicates import with_whole_key
 from feedweir.operators.merge import INSERTED, UPDATED, MergePolicy, upsert
 from feedweir.plans.destinations import WarehouseDestination
 from feedweir.plans.merging import merge_into, merge_since_last
 from feedweir.plans.refresh import PREVIOUS_VALUE, refresh_from_lookup
-from feedweir.plans.sync import CATALOG_TABLE
 from feedweir.queries import water
 from feedweir.queries.water import CHEMISTRY_KEY, CUTOFF_YEAR, FEED_OWNED, FEED_POLICY, lab_results, load_all
 from feedweir.reports import merges
@@ -79,7 +78,8 @@ def refresh_lookup_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table as a guarded merge would leave it, with each row's action, without writing or using up ids."""
-    return upsert(*_both_sides(spark, data_dir), FEED_POLICY)
+    source, stored, _ = _both_sides(spark, data_dir)
+    return upsert(source, stored, Catalog(water.load(spark, data_dir, CATALOG_TABLE))[DESTINATION], FEED_POLICY)
 
 
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.catalog import SQL_TYPES
-from feedweir.functions.folders import FOLDER
-from feedweir.operators.union import union_by_name
+from feedweir.catalog import CATALOG_TABLE, SQL_TYPES, Catalog
+from feedweir.functions.folders import FOLDER, is_kept
+from feedweir.operators.constraints import constraint_violations
+from feedweir.operators.union import stack, union_by_name
 from feedweir.queries import water
 from feedweir.queries.water import EXPORTS, LOCATION_COLUMNS, data_columns, for_each, load, load_all
 from feedweir.reports import columns
@@ -28,6 +29,14 @@ def union_feeds_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(narrowed).select(*ALL_FEEDS_COLUMNS)
 
 
+def loaded_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each export delivers and how many of them staging loads, to check a run's report against."""
+    loaded = F.count_if(is_kept(F.col(FOLDER), water.CUTOFF_YEAR))
+    return for_each(
+        spark, data_dir, EXPORTS, lambda export: export.agg(F.count("*").alias("export_rows"), loaded.alias("loaded_rows"))
+    )
+
+
 def max_string_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value of every text column of the exports, to size staging columns by."""
     return for_each(spark, data_dir, EXPORTS, lambda export: columns.max_string_lengths(export.drop(*LOCATION_COLUMNS)))
@@ -63,6 +72,19 @@ def misfiled_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each(spark, data_dir, dated, lambda export: misfiled_rows(export, "sampledate", water.CUTOFF_YEAR))
 
 
+def destination_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each curated table breaks each of its declared constraints, which Parquet does not enforce."""
+    catalog, *tables = load_all(spark, data_dir, [CATALOG_TABLE, *water.DESTINATIONS])
+    declared = Catalog(catalog)
+    kinds = ("null_key", "repeated_key", "repeated_id", "too_long", "bad_cast")
+    return stack(
+        constraint_violations(rows, declared[name]).agg(
+            F.lit(name).alias("table_name"), *(F.count_if(F.col("violation") == kind).alias(kind) for kind in kinds)
+        )
+        for name, rows in zip(water.DESTINATIONS, tables, strict=True)
+    )
+
+
 def destination_ownership_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who owns the curated rows and how fresh they are, by table, owner and year, with subtotals.
 

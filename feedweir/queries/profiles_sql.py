@@ -86,3 +86,26 @@ FROM ({" UNION ALL BY NAME ".join(
 )})
 GROUP BY ROLLUP (dest_table, record_origin, sample_year) HAVING count(*) > 0
 """
+
+LOADED_ROW_COUNTS = union_all(
+    f"SELECT '{table}' AS table_name, count(*) AS export_rows, count(*) FILTER ({IS_STAGED}) AS loaded_rows FROM {table}"
+    for table in _TEXTS
+)
+
+BROKEN_CONSTRAINTS = union_all(
+    f"""SELECT '{table}' AS table_name,
+        {" + ".join(f"count(*) FILTER ({name} IS NULL)" for name in key.split(", "))} AS null_key,
+        count(*) FILTER (key_copies > 1) AS repeated_key, count(*) FILTER (id_copies > 1) AS repeated_id,
+        (SELECT count(*) FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {table}) ON COLUMNS(*))
+            JOIN dest_columns ON table_name = '{table}' AND column_name = name WHERE length(value) > max_length) AS too_long,
+        0::BIGINT AS bad_cast
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY {key}) AS key_copies, count(*) OVER (PARTITION BY objectid) AS id_copies
+        FROM {table}
+    )"""
+    for table, key in {
+        "unified_chemistry": "stationcode, sampleid, analyte, labreplicate",
+        "unified_taxonomy": "stationcode, sampleid, fieldreplicate, taxon, lifestage",
+        "unified_algae": "stationcode, sampleid, fieldreplicate, taxon",
+    }.items()
+)

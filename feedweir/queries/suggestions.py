@@ -8,16 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.catalog import ID_COLUMN, Catalog
+from feedweir.catalog import CATALOG_TABLE, ID_COLUMN, Catalog
+from feedweir.crosswalk import CROSSWALK_TABLE
 from feedweir.functions.conditions import matches
 from feedweir.operators.union import stack
-from feedweir.plans.sync import CATALOG_TABLE, CROSSWALK_TABLE
 from feedweir.queries import water
 from feedweir.queries.water import DESTINATIONS, EXPORTS, load_all
 from feedweir.reports.rules import active_rules, resolve_rules
 from feedweir.session import concurrently
-from feedweir.storage.locations import scratch_path
-from feedweir.storage.parquet import materialize, read_files, write_observed
+from feedweir.storage.parquet import materialize, write_observed
+from feedweir.storage.warehouse import Warehouse
 from feedweir.suggestions.labels import predict_labels
 from feedweir.suggestions.rules import draft_rules, value_shares
 
@@ -29,7 +29,8 @@ FIRST_TEST_YEAR = 2018
 def predict_collection_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection method that each benthic sample probably used, so that unmapped ones can be routed.
 
-    The model learns from mapped samples before 2018, and its accuracy on the later ones is logged.
+    The model learns from mapped samples before 2018. Its accuracy on the later ones is logged, stored
+    with the table, and given in the metadata of ``predicted_method``.
     """
     benthic, methods = load_all(spark, data_dir, ["benthic_export", "lu_collectionmethod"])
     rows = benthic.where(F.isnotnull("sampleid")).withColumnRenamed("sampleid", "example")
@@ -39,14 +40,16 @@ def predict_collection_method(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("example").alias("sampleid"), "known_method", "role", F.col("predicted").alias("predicted_method"), "confidence"
     )
     is_right = F.when(F.col("role") == "test", (F.col("predicted_method") == F.col("known_method")).cast("int"))
-    folder = scratch_path(spark, "predictions")
+    warehouse, table = Warehouse.sandbox(spark), "predicted_methods"
+    folder = warehouse.new_folder(table)
     scores = write_observed(predictions, folder, {"tested": F.count(is_right), "accuracy": F.avg(is_right)})
+    warehouse.publish(table, [folder], predictions.schema, scores)
     log.info("collection method accuracy on %(tested)d test samples: %(accuracy)s", scores)
-    return read_files(spark, [folder], predictions.schema)
+    return warehouse.read(table).withMetadata("predicted_method", scores)
 
 
 def suggest_crosswalk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A draft rule per column of the filled destinations, as if their own rules had not been written yet.
+    """A draft rule per column of the destinations, as if their own rules had not been written yet.
 
     ``matches_current`` says whether the draft has the constant or source column of the rule in use.
     """
@@ -63,10 +66,12 @@ def suggest_crosswalk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         *(partial(_stored_shares, rows) for rows in profiled.values()),
     )
     values = dict(zip(profiled, shares, strict=True))
+    no_values = shares[0].limit(0)
     drafts = stack(
-        draft_rules(export, profiled[export].columns, values[export], catalog[target.table], values.get(target.table, shares[0].limit(0)), known)
-        for export in EXPORTS
-        for target in water.FEED_TARGETS[export.removesuffix("_export")]
+        draft_rules(
+            export, profiled[export].columns, values[export], catalog[to.table], values.get(to.table, no_values), known
+        )
+        for export, to in water.ROUTES
     )
     source = F.coalesce(F.col("special_value"), F.concat_ws(".", "src_table", "src_column"))
     current = known.groupBy("dest_table", "dest_column").agg(F.collect_set(source).alias("_sources"))

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.catalog import Catalog, TableSpec
+from feedweir.catalog import CATALOG_TABLE, Catalog, TableSpec
 from feedweir.config import Target
-from feedweir.crosswalk import Rule, TableMapping, UnusableRules, read_rules
+from feedweir.crosswalk import CROSSWALK_TABLE, Rule, TableMapping, UnusableRules, read_rules
 from feedweir.frames import local_frame
 from feedweir.functions.conversion import null_of
 from feedweir.operators import constraints
+from feedweir.operators.constraints import REASON
 from feedweir.operators.staging import blank_to_null
 from feedweir.operators.translate import route, translate
 from feedweir.operators.union import stack
 from feedweir.plans.staging import staged_rows
-from feedweir.plans.sync import CATALOG_TABLE, CROSSWALK_TABLE
 from feedweir.plans.translation import (
     align,
     duplicates_of,
@@ -76,6 +77,24 @@ def default_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_frame(spark, [], DEFAULT_USAGE_SCHEMA)
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a sync would set aside, per destination and reason, so that the commonest faults get fixed first."""
+    warehouse = Warehouse.sandbox(spark, data_dir)
+
+    def reasons(export: str, target: Target) -> DataFrame:
+        rules, spec, staged = _translation_inputs(warehouse, export, target)
+        try:
+            mapping = TableMapping.of(rules, spec, export)
+            rows = constraints.screen(translate(staged, mapping, open_lookups(warehouse, mapping), target.conditions), spec)
+        except UnusableRules as error:
+            log.error("%s", error)
+            rows = local_frame(spark, [], f"{REASON} string")
+        return rows.select(F.lit(target.table).alias("dest_table"), REASON).dropna()
+
+    found = concurrently(spark, *(partial(reasons, export, target) for export, target in water.ROUTES))
+    return stack(found).groupBy("dest_table", REASON).agg(F.count("*").alias("row_count"))
+
+
 def resolve_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule will do, including the rules that are silently dropped."""
     resolved = resolve_rules(*load_all(spark, data_dir, [CROSSWALK_TABLE, CATALOG_TABLE]))

@@ -45,6 +45,9 @@ TOXICITY = Target("unified_toxicity", policy=FEED_POLICY)
 
 FEED_TARGETS = {"toxicity": [TOXICITY], "benthic": [TAXONOMY, ALGAE], "chemistry": [CHEMISTRY], "habitat": [HABITAT]}
 
+# Each delivered export with each destination that it feeds.
+ROUTES = [(export, target) for export in EXPORTS for target in FEED_TARGETS[export.removesuffix("_export")]]
+
 
 def feed(name: str, export: Export) -> Feed:
     """One of the programme's feeds, delivered as ``export``."""

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.frames import collect_bounded, local_frame
 from feedweir.functions.columns import named
 from feedweir.functions.folders import FOLDER, KEPT, folder_status, folder_year, is_hidden, is_kept
 from feedweir.operators.union import stack, widened_type
-from feedweir.sources.exports import FolderExport, describe_files
-from feedweir.storage.parquet import read_files
+from feedweir.sources.exports import FolderExport, describe_files, read_layout
 
 _LAYOUT_COLUMN_SCHEMA = (
     "column_name string, spelling string, source_type string, widened_type string, "
@@ -37,21 +37,15 @@ def schema_drift(spark: SparkSession, export: FolderExport, cutoff_year: int) ->
     """How each column's spelling, type and presence vary among the kept files. Only footers are read."""
     files = describe_files(export.entries(spark, cutoff_year).where(F.col("status") == KEPT))
     year = folder_year(F.col(FOLDER))
-    by_layout = files.groupBy("layout").agg(
-        F.min("path").alias("path"), F.min(year).alias("first"), F.max(year).alias("last"), F.sum("row_count").alias("rows")
-    )
-    layouts = [(layout, read_files(spark, [layout.path]).schema) for layout in collect_bounded(by_layout, "the layouts")]
-    types = defaultdict(list)
-    for _, schema in layouts:
-        for field in schema:
-            types[field.name.lower()].append(field.dataType)
-    columns = (
-        (name, field.name, field.dataType.simpleString(), widened_type(types[name]).simpleString(), *layout[2:])
-        for layout, schema in layouts
-        for name, field in ((field.name.lower(), field) for field in schema)
+    by_layout = files.groupBy("layout", "nanosecond_columns").agg(
+        F.min("path").alias("path"),
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
+        F.sum("row_count").alias("rows"),
     )
+    layouts = collect_bounded(by_layout, "the list of file layouts")
     return (
-        local_frame(spark, columns, _LAYOUT_COLUMN_SCHEMA)
+        local_frame(spark, _layout_columns(spark, layouts), _LAYOUT_COLUMN_SCHEMA)
         .groupBy("column_name")
         .agg(
             F.array_join(F.sort_array(F.collect_set("spelling")), ",").alias("spellings"),
@@ -59,7 +53,7 @@ def schema_drift(spark: SparkSession, export: FolderExport, cutoff_year: int) ->
             F.min("widened_type").alias("widened_type"),
             F.min("first_year").alias("first_year"),
             F.max("last_year").alias("last_year"),
-            (sum(layout.rows for layout, _ in layouts) - F.sum("row_count")).alias("missing_rows"),
+            (sum(layout.rows for layout in layouts) - F.sum("row_count")).alias("missing_rows"),
         )
     )
 
@@ -76,3 +70,16 @@ def misfiled_rows(export: DataFrame, date_column: str, cutoff_year: int) -> Data
         .where(~folder_year(folder).eqNullSafe(year))
         .select(FOLDER, year, effect.alias("effect"), "row_count")
     )
+
+
+def _layout_columns(spark: SparkSession, layouts: Sequence[Row]) -> Iterator[tuple]:
+    """One row per layout and column, with the type that staging would widen the column to."""
+    occurrences = defaultdict(list)
+    for layout in layouts:
+        for field in read_layout(spark, [layout]).schema:
+            occurrences[field.name.lower()].append((field, layout))
+    for name, found in occurrences.items():
+        widened = widened_type(field.dataType for field, _ in found).simpleString()
+        for field, layout in found:
+            written = field.name, field.dataType.simpleString()
+            yield name, *written, widened, layout.first_year, layout.last_year, layout.rows

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A write that splits rows by a few labels needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Very wide tables fall back to smaller methods, instead of one that the JVM will not compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stream state stays off the heap, and each batch reuses the code generated for the last.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,6 +16,7 @@ from typing import Protocol
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedweir.frames import local_frame
 from feedweir.functions.columns import named
@@ -24,11 +25,14 @@ from feedweir.operators.staging import lowercase_columns
 from feedweir.operators.union import union_by_name
 from feedweir.sources import file_tasks
 from feedweir.sources.csv import read_csv
-from feedweir.storage.parquet import address_of, escape_glob, read_files
 from feedweir.storage.locations import Location
+from feedweir.storage.parquet import address_of, escape_glob, read_files
 
 UNPACKED_BYTES_PER_TASK = 256 << 20
 
+_MEMBERS = from_arrow_schema(file_tasks.MEMBER_SCHEMA)
+_FOOTERS = from_arrow_schema(file_tasks.FOOTER_SCHEMA)
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -88,7 +92,7 @@ class ZipExport:
     def members(self, spark: SparkSession, cutoff_year: int) -> DataFrame:
         """One row per data file in the archives, with its folder's status."""
         archives = local_frame(spark, [(archive,) for archive in self._archives(spark)], "archive string")
-        members = archives.mapInArrow(file_tasks.list_members, file_tasks.MEMBER_SCHEMA)
+        members = archives.mapInArrow(file_tasks.list_members, _MEMBERS)
         return members.withColumn("status", folder_status(F.col(FOLDER), cutoff_year))
 
     def extract(self, spark: SparkSession, cutoff_year: int, scratch: str) -> Extract:
@@ -100,7 +104,7 @@ class ZipExport:
         if tasks > spark.sparkContext.defaultParallelism:
             work = work.repartition(tasks).sortWithinPartitions("archive")
         unpack = partial(file_tasks.unpack_members, folder=f"{Location(spark, scratch)}/members")
-        return _read_described(spark, work.mapInArrow(unpack, file_tasks.FOOTER_SCHEMA).collect(), listed, self.path)
+        return _read_described(spark, work.mapInArrow(unpack, _FOOTERS).collect(), listed, self.path)
 
     def _archives(self, spark: SparkSession) -> list[str]:
         root = str(Location(spark, self.path))
@@ -145,7 +149,26 @@ class TableExport:
 def describe_files(entries: DataFrame) -> DataFrame:
     """The folder, path, row count and layout of each file among ``entries``, read from its footer by a task."""
     files = entries.where(F.col("path").isNotNull())
-    return files.mapInArrow(file_tasks.read_footers, file_tasks.FOOTER_SCHEMA)
+    return files.mapInArrow(file_tasks.read_footers, _FOOTERS)
+
+
+def read_layout(spark: SparkSession, files: Sequence[Row], *, positions: bool = False) -> DataFrame:
+    """Scan described files that share a layout.
+
+    Spark has no type for the nanosecond timestamps that pandas writes. Where there are any, the
+    session is told to read them as numbers instead of failing, and they are cut to microseconds.
+    """
+    in_nanoseconds = files[0].nanosecond_columns
+    if in_nanoseconds:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = read_files(spark, [file.path for file in files], positions=positions)
+    return rows.withColumns(
+        {
+            name: F.timestamp_micros(F.floor(named(name).cast("decimal(19,0)") / 1000).cast("bigint"))
+            for name in in_nanoseconds
+            if name in rows.columns
+        }
+    )
 
 
 def _read_described(spark: SparkSession, files: Sequence[Row], listed: Sequence[Row], export: str) -> Extract:
@@ -153,8 +176,8 @@ def _read_described(spark: SparkSession, files: Sequence[Row], listed: Sequence[
         raise FileNotFoundError(f"{export} has no Parquet files from the cutoff year on")
     by_layout = defaultdict(list)
     for file in sorted(files):
-        by_layout[file.layout].append(file.path)
-    scans = [lowercase_columns(read_files(spark, paths, positions=True)) for paths in by_layout.values()]
+        by_layout[file.layout].append(file)
+    scans = [lowercase_columns(read_layout(spark, alike, positions=True)) for alike in by_layout.values()]
     return Extract(
         union_by_name(scans),
         file_rows={address_of(file.path): file.row_count for file in sorted(files, key=lambda file: file[FOLDER])},

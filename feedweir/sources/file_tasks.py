@@ -25,8 +25,18 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMBER_SCHEMA = "archive string, export_folder string, member string, member_index bigint, size bigint"
-FOOTER_SCHEMA = "export_folder string, path string, row_count bigint, layout string"
+MEMBER_SCHEMA = pa.schema(
+    {"archive": "string", "export_folder": "string", "member": "string", "member_index": "int64", "size": "int64"}
+)
+FOOTER_SCHEMA = pa.schema(
+    {
+        "export_folder": "string",
+        "path": "string",
+        "row_count": "int64",
+        "layout": "string",
+        "nanosecond_columns": pa.list_(pa.string()),
+    }
+)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -60,17 +70,11 @@ def list_members(archives: Batches) -> Iterator[pa.RecordBatch]:
     for row in _rows(archives):
         with _open_archive(row["archive"]) as archive:
             members = [
-                {
-                    "archive": row["archive"],
-                    "export_folder": member.filename.split("/")[0],
-                    "member": member.filename,
-                    "member_index": index,
-                    "size": member.file_size,
-                }
+                (row["archive"], member.filename.split("/")[0], member.filename, index, member.file_size)
                 for index, member in enumerate(archive.infolist())
                 if is_data_file(member.filename)
             ]
-        yield from _batch(members)
+        yield _batch(members, MEMBER_SCHEMA)
 
 
 def unpack_members(members: Batches, folder: str) -> Iterator[pa.RecordBatch]:
@@ -92,12 +96,12 @@ def unpack_members(members: Batches, folder: str) -> Iterator[pa.RecordBatch]:
                 ):
                     shutil.copyfileobj(member, copy, 1 << 22)
                 copies.append(_describe(row["export_folder"], f"{folder}/{name}", row["member"]))
-        yield from _batch(copies)
+        yield _batch(copies, FOOTER_SCHEMA)
 
 
 def read_footers(files: Batches) -> Iterator[pa.RecordBatch]:
     """Describe the file at each ``path``."""
-    yield from _batch([_describe(row["export_folder"], row["path"], row["path"]) for row in _rows(files)])
+    yield _batch([_describe(row["export_folder"], row["path"], row["path"]) for row in _rows(files)], FOOTER_SCHEMA)
 
 
 @contextmanager
@@ -109,7 +113,7 @@ def _open_archive(path: str) -> Iterator[zipfile.ZipFile]:
             yield archive
 
 
-def _describe(export_folder: str, path: str, shown_as: str) -> dict:
+def _describe(export_folder: str, path: str, shown_as: str) -> tuple:
     """A file's row count and its layout: a digest that files share if they have the same columns."""
     system, inner = open_path(path)
     try:
@@ -118,12 +122,13 @@ def _describe(export_folder: str, path: str, shown_as: str) -> dict:
         raise ValueError(f"{shown_as} is not a Parquet file") from error
     columns = [(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema]
     layout = hashlib.sha256(repr(columns).encode()).hexdigest()[:32]
-    return {"export_folder": export_folder, "path": path, "row_count": footer.num_rows, "layout": layout}
+    nanosecond_columns = [name for name, _, kind in columns if kind.startswith("Timestamp") and "nanoseconds" in kind]
+    return export_folder, path, footer.num_rows, layout, nanosecond_columns
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _batch(rows: list[dict]) -> list[pa.RecordBatch]:
-    return [pa.RecordBatch.from_pylist(rows)] if rows else []
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

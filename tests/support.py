@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zipfile
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -10,6 +11,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 NAN = "NaN as a value that equals itself"
@@ -45,3 +47,46 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert {field.name: field.type for field in table.schema} == {field.name: field.type for field in expected.schema}
     assert_rows(table, expected.select(table.column_names))
+
+
+def assert_numbered(actual: DataFrame, expected: pa.Table) -> None:
+    """The expected rows, numbered from 0 in any order."""
+    table = actual.toArrow()
+    assert sorted(table["objectid"].to_pylist()) == list(range(expected.num_rows))
+    assert_same_table(table.drop_columns("objectid"), expected)
+
+
+def assert_merged(actual: DataFrame, expected: pa.Table, floor: int) -> None:
+    """The expected rows, where those without an id have the consecutive ones above ``floor`` in any order."""
+    table = actual.toArrow()
+    ids = table["objectid"].to_pylist()
+    assert sorted(i for i in ids if i > floor) == list(range(floor + 1, floor + 1 + expected["objectid"].null_count))
+    old_ids = pa.array([None if i > floor else i for i in ids], pa.int64())
+    assert_same_table(table.drop_columns("objectid").append_column("objectid", old_ids), expected)
+
+
+def first_free_floor(table: str, data_dir: str) -> int:
+    """The larger of a destination's counter and its largest id."""
+    statement = f"SELECT greatest(max(objectid), max(base_id)) FROM {table}, id_counters WHERE table_name = '{table}'"
+    return run_sql(statement, data_dir)[0][0].as_py()
+
+
+def write_parquet(path: Path, columns: dict[str, Any] | pa.Table) -> None:
+    """Write one Parquet file without Spark, as a publisher would."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
+def zip_folder(folder: Path, archive: Path, compression: int = zipfile.ZIP_DEFLATED) -> str:
+    """Archive everything below a folder, its subfolders' own entries included."""
+    archive.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(archive, "w", compression) as opened:
+        for path in sorted(folder.rglob("*")):
+            opened.write(path, path.relative_to(folder))
+    return str(archive)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after running it, with the choices that adaptive execution made."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
