@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -73,6 +73,11 @@ class TableSpec:
             raise ValueError(f"{name} lacks the key columns {', '.join(unknown)}")
         return cls(name, tuple(ColumnSpec(f.name, f.dataType, f.name in key) for f in struct))
 
+    def with_fields(self, fields: Iterable[T.StructField]) -> TableSpec:
+        """The same table with those of ``fields`` that it lacks added at the end."""
+        added = (ColumnSpec(field.name, field.dataType) for field in fields if field.name not in self.names)
+        return TableSpec(self.name, (*self.columns, *added))
+
     def __getitem__(self, name: str) -> ColumnSpec:
         return self.columns[self.names.index(name)]
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from feedweir.crosswalk import CROSSWALK_TABLE
 from feedweir.functions.conditions import Conditions
 from feedweir.functions.folders import DEFAULT_CUTOFF_YEAR
 from feedweir.operators.merge import MergePolicy
@@ -16,12 +17,13 @@ EXPORT_FORMATS = {"zip": ZipExport, "folders": FolderExport, "csv": CsvExport, "
 
 @dataclass(frozen=True)
 class Target:
-    """A destination that a feed fills with those of its joined rows that pass ``conditions``."""
+    """A destination, filled by the rules in the table ``crosswalk`` with the joined rows that pass ``conditions``."""
 
     table: str
     conditions: Conditions = field(default_factory=dict)
     policy: MergePolicy = field(default_factory=MergePolicy)
     view: str | None = None
+    crosswalk: str = CROSSWALK_TABLE
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def feeds_from_config(config: Mapping[str, Any]) -> list[Feed]:
     return [_feed(config.get("merge", {}), **entry) for entry in config["feeds"]]
 
 
-def _feed(shared_merge: Mapping[str, Any], *, export: Mapping[str, Any], targets: Sequence[Mapping], **rest: Any) -> Feed:
+def _feed(shared_merge: Mapping[str, Any], *, export: Mapping, targets: Sequence[Mapping], **rest: Any) -> Feed:
     return Feed(export=_export(**export), targets=tuple(_target(shared_merge, **entry) for entry in targets), **rest)
 
 

@@ -13,9 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(*parts: str) -> str:
+    """A column's name, or table alias and name, in a form that Spark takes literally even with dots or spaces."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def named(*parts: str) -> Column:
-    """The column with exactly this name, or table alias and name, even if it holds dots or spaces."""
-    return F.col(".".join("`" + part.replace("`", "``") + "`" for part in parts))
+    """The column with exactly this name, or table alias and name."""
+    return F.col(quoted(*parts))
 
 
 def literal(value: Any) -> Column:
@@ -35,6 +40,11 @@ def any_of(tests: Iterable[Column]) -> Column:
     return reduce(operator.or_, list(tests) or [F.lit(False)])
 
 
+def holds(test: Column) -> Column:
+    """``test``, with false in place of null, so that it can be negated."""
+    return F.coalesce(test, F.lit(False))
+
+
 def fold_spelling(text: Column) -> Column:
     """Text without outer spaces and with a-z upper-cased. Other letters stay, so its length is stable."""
     return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)

@@ -7,6 +7,7 @@ Nothing here depends on the session's ANSI mode or time zone.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ FALSE = r"(?i:f|false|n|no|off|0)"
 
 EPOCH = datetime(1970, 1, 1)
 _LARGEST_EXACT_INTEGER = float(2**53)
+_SAFE_DIGITS = 15
 
 # Tries 15, 16 and 17 digits. Doubles lie farther apart above a power of two than below it, so
 # rounding up may identify one where rounding off does not.
@@ -135,8 +137,7 @@ def _convert_number(number: Column, source: T.NumericType, target: T.NumericType
 
 def _convert_double(number: Column, target: T.NumericType) -> Column:
     if isinstance(target, T.DecimalType):
-        is_small, may_fit = (F.abs(number) < limit for limit in (_LARGEST_EXACT_INTEGER, 1e38))
-        return F.when(is_small, _try_cast(number, target)).when(may_fit, _try_cast(_shortest_spelling(number), target))
+        return _double_as_decimal(number, target)
     if isinstance(target, T.LongType):
         return _try_cast(_convert_double(F.rint(number), T.DecimalType(38, 0)), target)
     if isinstance(target, T.IntegralType):
@@ -145,6 +146,23 @@ def _convert_double(number: Column, target: T.NumericType) -> Column:
     return F.when(_finite(number).isNull(), narrowed).otherwise(_finite(narrowed))
 
 
+def _double_as_decimal(number: Column, target: T.DecimalType) -> Column:
+    """The double's shortest spelling, rounded.
+
+    Most measurements are short enough not to be spelt out at all: a decimal of at most 15 digits that
+    gives the same double is that spelling.
+    """
+    places = min(target.scale, _SAFE_DIGITS)
+    magnitude, scaled = F.abs(number), F.rint(number * 10.0**places)
+    is_short = (magnitude < 10.0 ** (_SAFE_DIGITS - places)) & (scaled / 10.0**places == number)
+    unscaled = scaled.try_cast("bigint").try_cast(f"decimal({_SAFE_DIGITS + 1},0)") * F.lit(Decimal(1).scaleb(-places))
+    return (
+        F.when(is_short, _try_cast(unscaled, target))
+        .when(magnitude < _LARGEST_EXACT_INTEGER, _try_cast(number, target))
+        .when(magnitude < 1e38, _try_cast(_shortest_spelling(number), target))
+    )
+
+
 def _shortest_spelling(number: Column) -> Column:
     """The fewest digits that identify a large double. Before Java 19, ``2e23`` prints as ``1.9999999999999998E23``.
 

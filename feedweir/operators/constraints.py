@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedweir.catalog import TableSpec
-from feedweir.functions.columns import any_of, named
+from feedweir.functions.columns import any_of, named, quoted
 from feedweir.functions.conversion import constant, convert, null_of
 from feedweir.operators.duplicates import repeated_rows, with_whole_key
 from feedweir.operators.union import stack
@@ -47,7 +47,8 @@ def convert_columns(
     """
     values, checks = _conversions(rows, spec, fallbacks or {})
     reason = F.nullif(F.concat_ws("; ", *(check.message() for check in checks)), F.lit(""))
-    return rows.select(*values, *map(named, carry), reason.alias(REASON))
+    shared = [name for name in spec.names if name in rows.columns]
+    return rows.withColumns({**values, REASON: reason}).selectExpr(*map(quoted, [*shared, *carry, REASON]))
 
 
 def convertible_rows(converted: DataFrame) -> DataFrame:
@@ -67,16 +68,18 @@ def screen(converted: DataFrame, spec: TableSpec) -> DataFrame:
     return converted.withColumn(VERDICT, verdict).withColumn(REASON, reason.otherwise(F.col(REASON)))
 
 
+def sort_out(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Fit rows to ``spec`` by column name: those that it takes, and the others with their reason."""
+    screened = screen(convert_columns(rows, spec), spec)
+    is_accepted = F.col(VERDICT) == ACCEPTED
+    return screened.where(is_accepted).drop(VERDICT, REASON), screened.where(~is_accepted).drop(VERDICT)
+
+
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly the columns of ``spec``; those that ``rows`` lacks take their default, else null."""
-    return rows.select(
-        *(
-            named(column.name)
-            if column.name in rows.columns
-            else constant(column.default, column.data_type).alias(column.name)
-            for column in spec.columns
-        )
-    )
+    lacking = (column for column in spec.columns if column.name not in rows.columns)
+    filled = rows.withColumns({column.name: constant(column.default, column.data_type) for column in lacking})
+    return filled.select(*map(quoted, spec.names))
 
 
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -103,28 +106,28 @@ def _fault(violation: str, column: str) -> Column:
     return F.struct(F.lit(violation).alias("violation"), F.lit(column).alias("column_name"))
 
 
-def _conversions(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str]) -> tuple[list[Column], list[Check]]:
-    values, checks = [], []
+def _conversions(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str]) -> tuple[dict, list[Check]]:
+    """The new values, by name, of the shared columns that change, and the checks that they could be converted."""
+    values, checks = {}, []
     for column in spec.columns:
         if column.name not in rows.columns:
             continue
-        raw, source = named(column.name), rows.schema[column.name].dataType
-        fallback = fallbacks.get(column.name)
+        source, fallback = rows.schema[column.name].dataType, fallbacks.get(column.name)
         if source == column.data_type and fallback is None:
-            values.append(raw)
             continue
+        raw = named(column.name)
         value = convert(raw, source, column.data_type)
         if fallback is not None:
-            value = F.when(raw.isNull(), constant(fallback, column.data_type)).otherwise(value)
-        values.append(value.alias(column.name))
+            value = F.when(F.isnull(raw), constant(fallback, column.data_type)).otherwise(value)
+        values[column.name] = value
         if not isinstance(column.data_type, StringType):
-            failed = value.isNull() if fallback is not None else raw.isNotNull() & value.isNull()
+            failed = F.isnull(value) if fallback is not None else F.isnotnull(raw) & F.isnull(value)
             checks.append(Check("bad_cast", column.name, failed, convert(raw, source, StringType())))
     return values, checks
 
 
 def _constraint_checks(rows: DataFrame, spec: TableSpec) -> list[Check]:
-    checks = [Check("null_key", name, named(name).isNull()) for name in spec.key if name in rows.columns]
+    checks = [Check("null_key", name, F.isnull(quoted(name))) for name in spec.key if name in rows.columns]
     for column in spec.columns:
         if column.name in rows.columns and column.max_length is not None and isinstance(column.data_type, StringType):
             text = convert(named(column.name), rows.schema[column.name].dataType, column.data_type)

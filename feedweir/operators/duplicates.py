@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedweir.functions.columns import all_of, literal, named
-from feedweir.functions.conversion import EPOCH, FLOATING, TEMPORAL, convert
+from feedweir.functions.columns import all_of, named, quoted
 from feedweir.operators.joins import join_summary
 
 
@@ -20,47 +18,30 @@ def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def has_whole_key(key: Sequence[str]) -> Column:
     """Whether a row has no null in ``key``."""
-    return all_of(named(name).isNotNull() for name in key)
+    return all_of(F.isnotnull(quoted(name)) for name in key)
 
 
 def distinct_on_key(rows: DataFrame, key: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
-    """One whole row per key, where null equals null. Works on streams too.
+    """One whole row per key, where null equals null.
 
     The survivor has the greatest values in ``latest``, then the least in the other columns from left
     to right, with nulls always last; so it depends on neither the order nor the partitioning of the
-    input. This is an aggregate, so each task sends at most one row per key into the shuffle.
+    input. A hot key is no burden: Spark applies the rank limit before the shuffle too, so each task
+    sends on at most one row per key.
     """
     values = [name for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
-    ranks = [rank for name in latest if name in values for rank in _greatest_first(rows.schema[name])]
-    for name in values:
-        ranks += [named(name).isNull(), named(name)]
-    first_value = len(ranks) - 2 * len(values) + 1
-    best = F.min(F.struct(*(rank.alias(f"r{index}") for index, rank in enumerate(ranks))))
-    kept = {name: F.col(f"_best.r{first_value + 2 * index}").alias(name) for index, name in enumerate(values)}
-    grouped = rows.groupBy(*map(named, key)).agg(best.alias("_best"))
-    return grouped.select(*(kept[name] if name in kept else named(name) for name in rows.columns))
+    order = [F.desc_nulls_last(quoted(name)) for name in latest if name in values]
+    order += [F.asc_nulls_last(quoted(name)) for name in values if name not in latest]
+    rank = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def repeated_rows(rows: DataFrame, key: Sequence[str], count_column: str = "count") -> DataFrame:
     """Every row whose key occurs more than once, with the size of its group. Null equals null.
 
-    Keys are counted by an aggregate and joined back. A window would pull a hot key into one task.
+    Keys are counted by an aggregate and joined back. Counting over a window would pull a hot key into one task.
     """
-    counts = rows.groupBy(*map(named, key)).agg(F.count("*").alias(count_column))
+    counts = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias(count_column))
     return join_summary(rows, counts.where(named(count_column) > 1), key, "inner", nulls_match=True)
-
-
-def _greatest_first(field: T.StructField) -> list[Column]:
-    """Values whose ascending order is the column's descending order with nulls last."""
-    value, kind = named(field.name), field.dataType
-    if isinstance(kind, TEMPORAL):
-        return [value.isNull(), literal(EPOCH) - convert(value, kind, T.TimestampNTZType())]
-    if isinstance(kind, T.IntegralType):
-        return [value.isNull(), F.bitwise_not(value)]
-    if isinstance(kind, FLOATING):
-        return [value.isNull(), ~F.isnan(value), -value]
-    if isinstance(kind, T.DecimalType):
-        return [value.isNull(), -value]
-    raise TypeError(f"{field.name} cannot tell which row is the latest: it is neither a time nor a number")

@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.catalog import ID_COLUMN
 from feedweir.frames import local_frame
-from feedweir.functions.columns import named
+from feedweir.functions.columns import quoted
+from feedweir.operators.joins import HASHED_ROW_BYTES, sized
 from feedweir.operators.union import stack
 from feedweir.storage.parquet import FILE, ROW, materialize
 
@@ -23,6 +24,9 @@ from feedweir.storage.parquet import FILE, ROW, materialize
 NO_NEXT_ID = -220
 NOT_ADVANCED = -1
 
+# Room for the addresses of about two million files. With more, the rows are shuffled by file instead.
+_MAX_FILE_LIST_BYTES = 512 << 20
+
 
 def number_by_position(
     rows: DataFrame, file_rows: Mapping[str, int] | None = None, start: int = 0, id_column: str = ID_COLUMN
@@ -34,6 +38,7 @@ def number_by_position(
     file_rows = count_by_file(rows) if file_rows is None else file_rows
     first_ids = zip(file_rows, accumulate(file_rows.values(), initial=start), strict=False)
     offsets = local_frame(rows.sparkSession, first_ids, f"{FILE} string, _first_id bigint")
+    offsets = sized(offsets, sum(len(address) + HASHED_ROW_BYTES for address in file_rows), _MAX_FILE_LIST_BYTES)
     first_id = F.coalesce("_first_id", F.raise_error(F.concat(F.lit("no row count for "), FILE)))
     numbered = rows.join(offsets, FILE, "left").withColumn(id_column, first_id + F.col(ROW))
     return numbered.drop(FILE, ROW, "_first_id")
@@ -56,7 +61,7 @@ def number_rows(
     The rows are written to ``folder``, by default a new one in the shared scratch folder.
     """
     if order_by:
-        order = [named(name).asc_nulls_last() for name in order_by]
+        order = [F.asc_nulls_last(quoted(name)) for name in order_by]
         # The input partition breaks ties, so a run of equal rows can span many ranges.
         spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
         rows = spread.drop("_origin").sortWithinPartitions(*order)
@@ -82,14 +87,18 @@ def next_ids(tables: DataFrame, counters: DataFrame) -> DataFrame:
     return tables.join(known, "table_name", "left").withColumn("next_id", F.coalesce("next_id", F.lit(NO_NEXT_ID)))
 
 
-def advance_counters(counters: DataFrame, largest: DataFrame) -> DataFrame:
-    """Raise each counter to its table's ``max_objectid``, where known. None is lowered and none created."""
-    moves = F.isnotnull("max_objectid")
-    base_id = F.greatest("base_id", "max_objectid")
-    advanced = counters.join(largest, "table_name", "left").withColumns(
-        {"base_id": base_id, "last_id": F.when(moves, base_id - 1).otherwise(F.col("last_id"))}
-    )
-    return advanced.select(*counters.columns)
+def advance_counters(counters: DataFrame, largest_ids: Mapping[str, int | None]) -> DataFrame:
+    """Raise each counter to its table's largest id, where known. None is lowered and none created."""
+    largest = id_of_table(largest_ids)
+    base_id = F.greatest("base_id", largest)
+    last_id = F.when(largest.isNotNull(), base_id - 1).otherwise(F.col("last_id"))
+    return counters.withColumns({"base_id": base_id, "last_id": last_id})
+
+
+def id_of_table(ids: Mapping[str, int | None]) -> Column:
+    """The id given for a row's ``table_name``, else null."""
+    entries = (part for table, value in ids.items() for part in (F.lit(table), F.lit(value).cast("bigint")))
+    return F.try_element_at(F.create_map(*entries).cast("map<string,bigint>"), "table_name")
 
 
 def distinct_ids(*tables: DataFrame) -> DataFrame:

@@ -1,32 +1,44 @@
 """Joins that hold up when a side outgrows a broadcast or one key has a large share of the rows.
 
-A side is broadcast only while its size is within the session's threshold. Beyond that both sides
-are shuffled, and adaptive execution splits the partitions of hot keys.
+A side is broadcast only after a check of its size. Beyond that both sides are shuffled, and adaptive
+execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.crosswalk import LookupJoin
-from feedweir.functions.columns import all_of, named
+from feedweir.functions.columns import all_of, named, quoted
+from feedweir.session import broadcast_threshold, estimated_bytes
 
 Lookups = Mapping[str, DataFrame]
 
+# What a row and a value take in a hash table, besides the value's own bytes.
+HASHED_ROW_BYTES = 64
+HASHED_VALUE_BYTES = 16
 
-def join_lookups(base: DataFrame, base_table: str, joins: Iterable[LookupJoin], lookups: Lookups) -> DataFrame:
-    """Left-join lookups in the given order, with every table's columns reachable under its name.
+# The limit for a side whose size in memory is known. The session's own is for compressed files.
+MAX_MEASURED_BROADCAST = 128 << 20
 
-    Null keys and misses give nulls, and a repeated lookup key multiplies rows.
+
+def join_lookups(base: DataFrame, base_table: str, joins: Sequence[LookupJoin], lookups: Lookups) -> DataFrame:
+    """Left-join lookups, given parents first, with every table's columns reachable under its name.
+
+    Null keys and misses give nulls, and a repeated lookup key multiplies rows. A large lookup that
+    hangs off another is joined to that one beforehand, so the base is shuffled once for both.
     """
+    sides = {join.lookup: lookups[join.lookup].alias(join.lookup) for join in joins}
+    for join in reversed(joins):
+        if join.parent != base_table and not fits_broadcast(sides[join.lookup]):
+            sides[join.parent] = _join_lookup(sides[join.parent], sides.pop(join.lookup), join)
     joined = base.alias(base_table)
     for join in joins:
-        pairs = zip(join.parent_keys, join.lookup_keys, strict=True)
-        condition = all_of(named(join.parent, left) == named(join.lookup, right) for left, right in pairs)
-        joined = joined.join(lookups[join.lookup].alias(join.lookup), condition, "left")
+        if join.lookup in sides:
+            joined = _join_lookup(joined, sides[join.lookup], join)
     return joined
 
 
@@ -49,7 +61,7 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str,
     if not nulls_match:
         return left.join(right, list(key), how)
     renamed = {name: f"_right_{index}" for index, name in enumerate(key)}
-    condition = all_of(named(name).eqNullSafe(named(other)) for name, other in renamed.items())
+    condition = all_of(F.equal_null(quoted(name), other) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -59,7 +71,7 @@ def narrowed_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     An outer or anti join cannot broadcast the side it preserves, so looking up a small batch would
     shuffle all of a large table. Filtering the table by the batch's keys first only scans it.
     """
-    keys = batch.select(*map(named, key))
+    keys = batch.select(*map(quoted, key))
     if fits_broadcast(table) or not fits_broadcast(keys) or not fits_broadcast(keys, _bytes_in_memory(keys)):
         return table
     return table.join(F.broadcast(keys), list(key), "left_semi")
@@ -67,12 +79,22 @@ def narrowed_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) ->
 
 def fits_broadcast(rows: DataFrame, measured_bytes: int | None = None) -> bool:
     """Whether a size, by default Spark's estimate for ``rows``, is within the session's broadcast threshold."""
-    if measured_bytes is None:
-        measured_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return measured_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = estimated_bytes(rows) if measured_bytes is None else measured_bytes
+    return size <= broadcast_threshold(rows.sparkSession)
+
+
+def sized(side: DataFrame, measured_bytes: int, limit: int = MAX_MEASURED_BROADCAST) -> DataFrame:
+    """A join side that is broadcast or shuffled by its real size, instead of by that of its compressed files."""
+    return F.broadcast(side) if measured_bytes <= limit else side.hint("merge")
+
+
+def _join_lookup(rows: DataFrame, lookup: DataFrame, join: LookupJoin) -> DataFrame:
+    pairs = zip(join.parent_keys, join.lookup_keys, strict=True)
+    condition = all_of(named(join.parent, left) == named(join.lookup, right) for left, right in pairs)
+    return rows.join(lookup, condition, "left")
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:
     """Spark's estimate goes by compressed files, which can be a hundred times smaller than this."""
-    widths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) + 16 for name in rows.columns)
-    return rows.agg(F.sum(sum(widths))).first()[0] or 0
+    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in rows.columns)
+    return rows.agg(F.sum(sum(lengths, F.lit(HASHED_VALUE_BYTES * len(rows.columns))))).first()[0] or 0

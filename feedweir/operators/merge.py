@@ -19,12 +19,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.catalog import ColumnSpec, TableSpec
-from feedweir.functions.columns import any_of, literal, named
+from feedweir.catalog import TableSpec
+from feedweir.functions.columns import all_of, holds, literal, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.conversion import constant
 from feedweir.operators.duplicates import distinct_on_key
 
+ACTION = "action"
 INSERTED, UPDATED, PROTECTED, UNTOUCHED = "inserted", "updated", "protected", "untouched"
 
 # An effect is an action, except that it tells updates that change a value from those that do not.
@@ -32,6 +33,8 @@ EFFECT = "merge_effect"
 CHANGED, UNCHANGED = "changed", "unchanged"
 EFFECTS = (INSERTED, CHANGED, UNCHANGED, PROTECTED, UNTOUCHED)
 
+_INCOMING, _EXISTING = "incoming", "existing"
+
 
 @dataclass(frozen=True)
 class MergePolicy:
@@ -40,27 +43,29 @@ class MergePolicy:
     ``guard`` holds for the existing rows that may be overwritten; a null in it protects the row.
     Without ``update``, none may be. ``latest`` names the columns whose greatest value wins among
     source rows with the same key. ``stamp`` gives values for rows that are new or really change.
+    ``rival_column`` is true in existing rows that give way only to a source row that would beat them.
     """
 
     guard: Conditions = field(default_factory=dict)
     update: bool = True
     latest: Sequence[str] = ()
     stamp: Mapping[str, Any] = field(default_factory=dict)
+    rival_column: str | None = None
 
 
 def incoming(name: str) -> Column:
     """The source's value in a row from ``match``."""
-    return named("incoming", name)
+    return named(_INCOMING, name)
 
 
 def existing(name: str) -> Column:
     """The destination's value in a row from ``match``."""
-    return named("existing", name)
+    return named(_EXISTING, name)
 
 
 def differs(names: Iterable[str]) -> Column:
     """Whether the two sides differ in any of these columns. Null equals null, and NaN equals NaN."""
-    return any_of(~incoming(name).eqNullSafe(existing(name)) for name in names)
+    return ~all_of(F.equal_null(quoted(_INCOMING, name), quoted(_EXISTING, name)) for name in names)
 
 
 def supplied_columns(source: DataFrame, spec: TableSpec) -> list[str]:
@@ -75,18 +80,21 @@ def supplied_columns(source: DataFrame, spec: TableSpec) -> list[str]:
 def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, how: str) -> DataFrame:
     """Pair each key's winning source row with its destination row, and name the ``merge_effect``.
 
-    The source has the destination's types and no null keys. The join reuses the partitioning that
-    picking the winners leaves behind, and sees one row per key on both sides, so it cannot skew.
+    The source has the destination's types and no null keys. The join reuses the partitioning and
+    order that picking the winners leaves behind, and sees one row per key on both sides, so it cannot skew.
     """
     supplied = supplied_columns(source, spec)
-    winners = distinct_on_key(source.select(*map(named, spec.key + supplied)), spec.key, policy.latest)
-    writable = F.coalesce(matches(policy.guard), F.lit(False)) if policy.update else F.lit(False)
-    left = winners.withColumn("_delivered", F.lit(True)).alias("incoming")
-    right = destination.withColumn("_writable", writable).alias("existing")
+    winners = distinct_on_key(source.select(*map(quoted, spec.key + supplied)), spec.key, policy.latest)
+    writable = holds(matches(policy.guard)) if policy.update else F.lit(False)
+    left = winners.withColumn("_delivered", F.lit(True)).alias(_INCOMING)
+    right = destination.withColumn("_writable", writable).alias(_EXISTING)
+    is_protected = ~F.col("_writable")
+    if policy.rival_column:
+        is_protected |= holds(existing(policy.rival_column)) & _existing_wins(supplied, policy.latest)
     effect = (
         F.when(F.isnull("_writable"), INSERTED)
         .when(F.isnull("_delivered"), UNTOUCHED)
-        .when(~F.col("_writable"), PROTECTED)
+        .when(is_protected, PROTECTED)
         .when(differs(name for name in supplied if name not in policy.stamp), CHANGED)
         .otherwise(UNCHANGED)
     )
@@ -100,29 +108,43 @@ def merge_rows(source: DataFrame, destination: DataFrame, spec: TableSpec, polic
     of ``destination`` that ``spec`` lacks are carried along.
     """
     supplied = supplied_columns(source, spec)
-    values = {column.name: _value_after(column, supplied, policy) for column in spec.columns if not column.is_key}
-    columns = [
-        named(name) if name in spec.key else values.get(name, existing(name)).alias(name)
-        for name in destination.columns
-    ]
-    return match(source, destination, spec, policy, how).select(*columns, EFFECT)
+    is_new, is_changed = F.col(EFFECT) == INSERTED, F.col(EFFECT) == CHANGED
+    is_written = is_edited = is_new | is_changed
+    if policy.rival_column and policy.stamp:
+        is_edited = is_new | is_changed & differs(sorted({*supplied} - {policy.rival_column, *policy.stamp}))
+    replacements = {
+        **{c.name: (is_new, constant(c.default, c.data_type)) for c in spec.columns if c.default is not None},
+        **{name: (is_written, incoming(name)) for name in supplied},
+        **{name: (is_edited, literal(value).cast(spec[name].data_type)) for name, value in policy.stamp.items()},
+    }
+
+    def value_after(name: str) -> Column | str:
+        if name in spec.key:
+            return quoted(name)
+        if name not in replacements:
+            return quoted(_EXISTING, name)
+        return F.when(*replacements[name]).otherwise(existing(name)).alias(name)
+
+    return match(source, destination, spec, policy, how).select(*map(value_after, destination.columns), EFFECT)
 
 
 def upsert(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy) -> DataFrame:
     """The destination as a merge would leave it, with each row's ``action``. Nothing is written or numbered."""
     effect = F.col(EFFECT)
     action = F.when(effect.isin(CHANGED, UNCHANGED), UPDATED).otherwise(effect)
-    return merge_rows(source, destination, spec, policy, "full").withColumn("action", action).drop(EFFECT)
-
-
-def _value_after(column: ColumnSpec, supplied: Sequence[str], policy: MergePolicy) -> Column:
-    name = column.name
-    if name in policy.stamp:
-        effects, value = (INSERTED, CHANGED), literal(policy.stamp[name]).cast(column.data_type)
-    elif name in supplied:
-        effects, value = (INSERTED, CHANGED), incoming(name)
-    elif column.default is not None:
-        effects, value = (INSERTED,), constant(column.default, column.data_type)
-    else:
-        return existing(name)
-    return F.when(F.col(EFFECT).isin(*effects), value).otherwise(existing(name))
+    return merge_rows(source, destination, spec, policy, "full").withColumn(ACTION, action).drop(EFFECT)
+
+
+def _existing_wins(supplied: Sequence[str], latest: Sequence[str]) -> Column:
+    """Whether the existing row comes first in the order by which ``distinct_on_key`` picks winners.
+
+    Structs compare ascending with nulls first, so each side's rank holds the other's ``latest`` values.
+    """
+
+    def rank(side: str, other: str) -> Column:
+        fields = [named(other, name) for name in latest if name in supplied]
+        for name in supplied:
+            fields += [F.isnull(quoted(side, name)), named(side, name)]
+        return F.struct(*fields)
+
+    return rank(_EXISTING, _INCOMING) < rank(_INCOMING, _EXISTING)

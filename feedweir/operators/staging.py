@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.functions.columns import named
+from feedweir.functions.columns import named, quoted
 from feedweir.functions.conversion import FLOATING, TIMESTAMPS, convert
 
 STAGING_NUMBER = T.DecimalType(38, 8)
@@ -55,8 +55,13 @@ def is_blank(field: T.StructField) -> Column | None:
 
 def blank_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text and NaN into null, which is what lets a rule's default replace them."""
-    blanks = {field.name: is_blank(field) for field in rows.schema}
-    return rows.withColumns({name: F.when(~blank, named(name)) for name, blank in blanks.items() if blank is not None})
+    empty, null = F.lit(""), F.lit(None)
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
+    numbers = [field for field in rows.schema if isinstance(field.dataType, FLOATING)]
+    return rows.withColumns(
+        {name: F.nullif(quoted(name), empty) for name in texts}
+        | {field.name: F.nanvl(quoted(field.name), null.cast(field.dataType)) for field in numbers}
+    )
 
 
 def normalize(rows: DataFrame) -> DataFrame:

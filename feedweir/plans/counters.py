@@ -2,39 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedweir.frames import collect_bounded, local_frame
-from feedweir.operators.ids import NOT_ADVANCED, advance_counters, largest_id, next_ids
+from feedweir.operators.ids import NOT_ADVANCED, advance_counters, id_of_table, largest_id, next_ids
 from feedweir.session import concurrently
-from feedweir.sources.database import Database
+from feedweir.sources.database import Database, identifier, sql_literal
 from feedweir.storage.warehouse import Warehouse
 
 COUNTER_TABLE = "id_counters"
-_LARGEST_SCHEMA = "table_name string, max_objectid bigint"
+COUNTER_SCHEMA = "table_name string, base_id bigint, last_id bigint"
+
+
+def read_counters(store: Warehouse | Database) -> DataFrame:
+    """The counter table, which is empty where none has been created."""
+    return store.read(COUNTER_TABLE) if store.exists(COUNTER_TABLE) else local_frame(store.spark, [], COUNTER_SCHEMA)
 
 
 def read_counter(store: Warehouse | Database, table: str) -> Row | None:
     """The table's ``base_id`` and ``last_id``, if it has a counter."""
-    if not store.exists(COUNTER_TABLE):
-        return None
-    return store.read(COUNTER_TABLE).where(F.col("table_name") == table).first()
+    return read_counters(store).where(F.col("table_name") == table).first()
 
 
 def read_base_ids(store: Warehouse | Database) -> dict[str, int]:
     """The ``base_id`` of every table that has a counter."""
-    return dict(collect_bounded(store.read(COUNTER_TABLE).select("table_name", "base_id"), "the counter table"))
+    return dict(collect_bounded(read_counters(store).select("table_name", "base_id"), "the counter table"))
 
 
-def raise_counters(warehouse: Warehouse, largest_ids: dict[str, int | None]) -> None:
+def raise_counters(warehouse: Warehouse, largest_ids: Mapping[str, int | None]) -> None:
     """Bring counters up to the given ids, and store the counter table whole."""
-    largest = local_frame(warehouse.spark, largest_ids.items(), _LARGEST_SCHEMA)
     with warehouse.lock(COUNTER_TABLE):
-        warehouse.replace(COUNTER_TABLE, advance_counters(warehouse.read(COUNTER_TABLE), largest))
+        warehouse.replace(COUNTER_TABLE, advance_counters(read_counters(warehouse), largest_ids))
+
+
+def raise_database_counter(database: Database, table: str, largest: int) -> None:
+    """Bring a counter that is kept in a database up to ``largest``, in one transaction."""
+    counters, own = identifier(COUNTER_TABLE), f'"table_name" = {sql_literal(table)}'
+    database.execute(
+        f'UPDATE {counters} SET "base_id" = {largest} WHERE {own} AND "base_id" < {largest}',
+        f'UPDATE {counters} SET "last_id" = "base_id" - 1 WHERE {own}',
+    )
 
 
 def catch_up_counters(warehouse: Warehouse, tables: Sequence[str], declared: DataFrame) -> DataFrame:
@@ -44,13 +55,13 @@ def catch_up_counters(warehouse: Warehouse, tables: Sequence[str], declared: Dat
     """
     found = concurrently(warehouse.spark, *(partial(largest_id, rows) for rows in warehouse.read_all(tables)))
     largest_ids = dict(zip(tables, found, strict=True))
-    before = warehouse.read(COUNTER_TABLE)
+    before = read_counters(warehouse)
     raise_counters(warehouse, largest_ids)
     names = declared.select("table_name").union(before.select("table_name")).distinct()
     return (
         next_ids(names, before)
         .withColumnRenamed("next_id", "previous_id")
-        .join(local_frame(warehouse.spark, largest_ids.items(), _LARGEST_SCHEMA), "table_name", "left")
-        .join(warehouse.read(COUNTER_TABLE), "table_name", "left")
+        .withColumn("max_objectid", id_of_table(largest_ids))
+        .join(read_counters(warehouse), "table_name", "left")
         .withColumn("returned_id", F.coalesce("base_id", F.lit(NOT_ADVANCED)))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -11,13 +12,20 @@ from pyspark.sql import functions as F
 
 from feedweir.catalog import TableSpec
 from feedweir.frames import local_frame
-from feedweir.functions.columns import named
-from feedweir.operators.joins import fits_broadcast
+from feedweir.functions.columns import quoted
+from feedweir.operators.ids import number_by_position
+from feedweir.operators.joins import HASHED_ROW_BYTES, narrowed_to_keys, sized
 from feedweir.operators.union import stack
-from feedweir.plans.counters import COUNTER_TABLE, raise_counters, read_counter
-from feedweir.sources.database import Database, copy_statement, quoted, sql_literal, work_table_name
-from feedweir.storage.parquet import FILE, ROW, path_of, read_files
-from feedweir.storage.warehouse import Warehouse
+from feedweir.plans.counters import raise_counters, raise_database_counter, read_counter
+from feedweir.sources.database import Database
+from feedweir.storage.parquet import address_of, files_of, read_files
+from feedweir.storage.warehouse import Warehouse, is_private, without_private
+
+Store = Warehouse | Database
+
+# A stored row's position is its file's number in the high bits and its index in that file in the low ones.
+_POSITION = "_position"
+_INDEX_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -39,8 +47,11 @@ class Destination(Protocol):
 
     spec: TableSpec
 
-    def rows(self) -> DataFrame:
-        """The rows before the change, with any extra columns that ``apply`` needs back on changed rows."""
+    def rows(self, source: DataFrame | None = None) -> DataFrame:
+        """The rows before the change, with any extra columns that ``apply`` needs back on changed rows.
+
+        Given a ``source``, rows whose key it lacks may be left out.
+        """
 
     def size(self) -> tuple[int, int | None]:
         """The number of rows and the largest surrogate id before the change."""
@@ -62,19 +73,22 @@ class WarehouseDestination:
     """A warehouse table. Only the files that hold a changed row are rewritten."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
-        self.spec = spec
         self._warehouse = warehouse
         self._before = warehouse.version(spec.name)
-        declared = {field.simpleString() for field in spec.schema}
-        if undeclared := [field.simpleString() for field in self._before.schema or () if field.simpleString() not in declared]:
+        stored = list(self._before.schema or ())
+        self.spec = spec.with_fields(field for field in stored if is_private(field.name))
+        declared = {field.simpleString() for field in self.spec.schema}
+        if undeclared := sorted({field.simpleString() for field in stored} - declared):
             raise ValueError(f"{spec.name} stores columns that are not declared so: {', '.join(undeclared)}")
+        self._stored = self._scan(self._before.paths, positions=True)
 
-    def rows(self) -> DataFrame:
-        return self._scan(self._before.paths, positions=True)
+    def rows(self, source: DataFrame | None = None) -> DataFrame:
+        stored = self._stored if source is None else narrowed_to_keys(self._stored, source, self.spec.key)
+        return self._with_position(stored)
 
     def size(self) -> tuple[int, int | None]:
         largest = F.max(self.spec.id_column) if self.spec.id_column else F.lit(None)
-        return tuple(self._scan(self._before.paths).agg(F.count("*"), largest).first())
+        return tuple(self._stored.agg(F.count("*"), largest).first())
 
     def counter(self) -> Row | None:
         return read_counter(self._warehouse, self.spec.name)
@@ -84,33 +98,39 @@ class WarehouseDestination:
         if not changes:
             self._warehouse.publish(table, base.paths, base.schema, base=base)
             return
-        files = [row[FILE] for row in changes.changed.select(FILE).distinct().collect()] if changes.changed_count else []
-        parts = (self._unchanged_rows(files, changes), changes.changed, changes.inserted)
-        rows = stack(part.select(*map(named, self.spec.names)) for part in parts)
-        self._warehouse.swap_files(table, base, files, rows)
+        parts, outdated_files = [changes.inserted], []
+        if changes.changed_count:
+            replaced = changes.changed.select(_POSITION)
+            numbers = replaced.select(F.shiftright(_POSITION, _INDEX_BITS)).distinct().collect()
+            outdated_files = [self._files[number] for (number,) in numbers]
+            outdated = self._with_position(self._scan(outdated_files, positions=True))
+            kept = outdated.join(sized(replaced, changes.changed_count * HASHED_ROW_BYTES), _POSITION, "left_anti")
+            parts += [kept, changes.changed]
+        rows = stack(part.selectExpr(*map(quoted, self.spec.names)) for part in parts)
+        self._warehouse.swap_files(table, base, outdated_files, rows)
 
     def raise_counter(self, largest_id: int) -> None:
         raise_counters(self._warehouse, {self.spec.name: largest_id})
 
     def read(self) -> DataFrame:
-        return self._scan(self._warehouse.version(self.spec.name).paths)
+        return without_private(self._scan(self._warehouse.version(self.spec.name).paths))
+
+    @cached_property
+    def _files(self) -> list[str]:
+        return files_of(self._stored)
 
     def _scan(self, paths: Sequence[str], *, positions: bool = False) -> DataFrame:
         return read_files(self._warehouse.spark, paths, self.spec.schema, positions=positions)
 
-    def _unchanged_rows(self, files: Sequence[str], changes: Changes) -> DataFrame:
-        replaced = changes.changed.select(FILE, ROW)
-        # File addresses compress to nearly nothing, so Spark's estimate of this side is far too low.
-        if not fits_broadcast(replaced, changes.changed_count * max(map(len, files), default=0)):
-            replaced = replaced.hint("merge")
-        return self._scan([path_of(file) for file in files], positions=True).join(replaced, [FILE, ROW], "left_anti")
+    def _with_position(self, rows: DataFrame) -> DataFrame:
+        capacities = dict.fromkeys(map(address_of, self._files), 1 << _INDEX_BITS)
+        return number_by_position(rows, capacities, id_column=_POSITION)
 
 
 class DatabaseDestination:
     """A database table, changed in place by one transaction.
 
-    Spark matches the keys, exactly; the database only gets new and changed rows, and finds the
-    latter by their surrogate id if the table has one.
+    Spark matches the keys, exactly, and the database gets only the new and changed rows.
     """
 
     def __init__(self, database: Database, spec: TableSpec) -> None:
@@ -118,59 +138,32 @@ class DatabaseDestination:
         self._database = database
         self._existed = database.exists(spec.name)
 
-    def rows(self) -> DataFrame:
-        return self.read()
+    def rows(self, source: DataFrame | None = None) -> DataFrame:
+        return self.read() if source is None else narrowed_to_keys(self.read(), source, self.spec.key)
 
     def size(self) -> tuple[int, int | None]:
-        if not self._existed:
-            return 0, None
-        largest = f"MAX({quoted(self.spec.id_column)})" if self.spec.id_column else "CAST(NULL AS BIGINT)"
-        return tuple(self._database.first_row(f"SELECT COUNT(*), {largest} FROM {quoted(self.spec.name)}"))
+        return self._database.size(self.spec) if self._existed else (0, None)
 
     def counter(self) -> Row | None:
         return read_counter(self._database, self.spec.name)
 
     def apply(self, changes: Changes) -> None:
         if not self._existed:
-            self._database.execute(self._database.create_statement(self.spec))
-        if not changes:
-            return
-        columns = list(map(named, self.spec.names))
-        rows = stack(
-            part.select(*columns, F.lit(is_new).alias("is_new_row"))
-            for part, is_new in ((changes.inserted, True), (changes.changed, False))
-        )
-        with self._database.work_table(rows) as work:
-            updates = self._update_from(work, changes.columns) if changes.changed_count else []
-            self._database.execute(*updates, f'{copy_statement(self.spec, work)} WHERE "is_new_row"')
+            self._database.create(self.spec)
+        if changes:
+            updated_columns = changes.columns if changes.changed_count else ()
+            self._database.insert_and_update(self.spec, changes.inserted, changes.changed, updated_columns)
 
     def raise_counter(self, largest_id: int) -> None:
-        counters, own = quoted(COUNTER_TABLE), f'"table_name" = {sql_literal(self.spec.name)}'
-        self._database.execute(
-            f'UPDATE {counters} SET "base_id" = {largest_id} WHERE {own} AND "base_id" < {largest_id}',
-            f'UPDATE {counters} SET "last_id" = "base_id" - 1 WHERE {own}',
-        )
+        raise_database_counter(self._database, self.spec.name, largest_id)
 
     def read(self) -> DataFrame:
         if not self._database.exists(self.spec.name):
             return local_frame(self._database.spark, [], self.spec.schema)
-        stored = self._database.read(self.spec.name)
-        return stored.select(*(named(c.name).cast(c.data_type.simpleString()).alias(c.name) for c in self.spec.columns))
-
-    def _update_from(self, work: str, columns: Sequence[str]) -> list[str]:
-        """The changed rows first take the declared types, since not every database can merge from Spark's."""
-        delta = replace(self.spec, name=work_table_name())
-        same_row = " AND ".join(f"stored.{name} = delta.{name}" for name in map(quoted, self.spec.identity))
-        assignments = ", ".join(f"{name} = delta.{name}" for name in map(quoted, columns))
-        return [
-            self._database.create_statement(delta),
-            f'{copy_statement(delta, work)} WHERE NOT "is_new_row"',
-            f"MERGE INTO {quoted(self.spec.name)} stored USING {quoted(delta.name)} delta ON {same_row} "
-            f"WHEN MATCHED THEN UPDATE SET {assignments}",
-            f"DROP TABLE {quoted(delta.name)}",
-        ]
-
-
-def open_destination(store: Warehouse | Database, spec: TableSpec) -> Destination:
+        typed = (f"CAST({quoted(column.name)} AS {column.data_type.simpleString()})" for column in self.spec.columns)
+        return self._database.read(self.spec.name).selectExpr(*typed).toDF(*self.spec.names)
+
+
+def open_destination(store: Store, spec: TableSpec) -> Destination:
     """The table that ``spec`` describes, in whichever kind of store holds it."""
     return DatabaseDestination(store, spec) if isinstance(store, Database) else WarehouseDestination(store, spec)

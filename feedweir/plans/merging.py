@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedweir.catalog import TableSpec
-from feedweir.functions.columns import named
+from feedweir.functions.columns import named, quoted
 from feedweir.functions.conditions import matches
-from feedweir.operators.constraints import ACCEPTED, REASON, VERDICT, convert_columns, screen
+from feedweir.functions.conversion import null_of
+from feedweir.operators.constraints import sort_out
 from feedweir.operators.ids import id_floor, number_by_position
-from feedweir.operators.joins import narrowed_to_keys
 from feedweir.operators.merge import (
+    ACTION,
     CHANGED,
     EFFECT,
     INSERTED,
@@ -64,18 +65,18 @@ class MergeResult:
         """The stored rows, each with the ``action`` that this merge took on it."""
         stored, spec = self.destination.read(), self.destination.spec
         if self._outcome is None:
-            return stored.withColumn("action", F.lit(UNTOUCHED))
+            return stored.withColumn(ACTION, F.lit(UNTOUCHED))
         effects, unlisted = {UPDATED: (CHANGED, UNCHANGED), PROTECTED: (PROTECTED,)}, F.lit(UNTOUCHED)
         if not spec.id_column:
             effects[INSERTED] = (INSERTED,)
         elif self.inserted:
             unlisted = F.when(named(spec.id_column) > self.largest_id - self.inserted, INSERTED).otherwise(unlisted)
         listed = stack(
-            self._outcome.read(*labels).select(*map(named, spec.identity), F.lit(action).alias("action"))
+            self._outcome.read(*labels).select(*map(quoted, spec.identity), F.lit(action).alias(ACTION))
             for action, labels in effects.items()
         )
         joined = stored.join(listed, spec.identity, "left")
-        return joined.select(*map(named, stored.columns), F.coalesce("action", unlisted).alias("action"))
+        return joined.select(*map(quoted, stored.columns), F.coalesce(ACTION, unlisted).alias(ACTION))
 
     def __str__(self) -> str:
         return (
@@ -92,10 +93,9 @@ def merge(destination: Destination, source: DataFrame, policy: MergePolicy, fold
     """
     spec = destination.spec
     written = list(dict.fromkeys([*supplied_columns(source, spec), *policy.stamp]))
-    merged = merge_rows(source, narrowed_to_keys(destination.rows(), source, spec.key), spec, policy, "left")
     outcome, (rows_before, largest_id), counter = concurrently(
         source.sparkSession,
-        lambda: write_split(_without_kept_values(merged, spec), folder, EFFECT, (INSERTED, CHANGED, UNCHANGED, PROTECTED)),
+        lambda: _write_effects(destination, source, policy, folder),
         destination.size,
         lambda: destination.counter() if spec.id_column else None,
     )
@@ -123,14 +123,12 @@ def merge(destination: Destination, source: DataFrame, policy: MergePolicy, fold
 
 def merge_into(warehouse: Warehouse, spec: TableSpec, source: DataFrame, policy: MergePolicy) -> MergeResult:
     """Merge any rows into a warehouse table by column name, and quarantine those that it would refuse."""
-    screened = screen(convert_columns(source, spec), spec)
-    accepted = F.col(VERDICT) == ACCEPTED
-    loadable = screened.where(accepted).drop(VERDICT, REASON)
+    loadable, refused = sort_out(source, spec)
     with warehouse.lock(spec.name):
         result, _ = concurrently(
             warehouse.spark,
             lambda: merge(WarehouseDestination(warehouse, spec), loadable, policy, warehouse.new_folder(spec.name)),
-            lambda: warehouse.replace(quarantine_of(spec.name), screened.where(~accepted).drop(VERDICT)),
+            lambda: warehouse.replace(quarantine_of(spec.name), refused),
         )
     return result
 
@@ -153,11 +151,17 @@ def merge_since_last(
         return merge_into(warehouse, spec, materialize(recent, f"{scratch}/rows"), policy)
 
 
-def _without_kept_values(merged: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows that stay as they are only need to be identified, and nulls take no space."""
+def _write_effects(destination: Destination, source: DataFrame, policy: MergePolicy, folder: str) -> SplitFiles:
+    """Write each source key's row as it will be, split by effect. A row that stays as it is has only its identity."""
+    spec, stored = destination.spec, destination.rows(source)
+    if not policy.update:
+        unneeded = (column for column in spec.columns if column.name not in (*spec.key, spec.id_column))
+        stored = stored.withColumns({column.name: null_of(column.data_type) for column in unneeded})
+    merged = merge_rows(source, stored, spec, policy, "left")
     is_written = F.col(EFFECT).isin(INSERTED, CHANGED)
-    values = [name for name in merged.columns if name not in (*spec.identity, EFFECT)]
-    return merged.withColumns({name: F.when(is_written, named(name)) for name in values})
+    values = [name for name in stored.columns if name not in spec.identity]
+    slim = merged.withColumns({name: F.when(is_written, named(name)) for name in values})
+    return write_split(slim, folder, EFFECT, (INSERTED, CHANGED, UNCHANGED, PROTECTED))
 
 
 def _lags(counter: Row | None, largest_id: int | None) -> bool:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.columns import named
+from feedweir.functions.columns import named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.conversion import constant
 from feedweir.operators.joins import join_summary
 from feedweir.plans.destinations import Changes, Destination
-from feedweir.storage.parquet import FILE, ROW, read_files, write_files
+from feedweir.storage.parquet import read_files, write_files
+from feedweir.storage.warehouse import without_private
 
 PREVIOUS_VALUE = "previous_value"
 
@@ -32,7 +33,7 @@ def refresh_from_lookup(
     A repeated lookup key gives its least value and never multiplies rows; a miss gives ``default``.
     Returns the rows that changed, with their ``previous_value``, from the new shared ``folder``.
     """
-    current = lookup.groupBy(*map(named, key)).agg(F.min(named(column)).alias("_current"))
+    current = lookup.groupBy(*map(quoted, key)).agg(F.min(named(column)).alias("_current"))
     value = F.coalesce("_current", constant(default, destination.spec[column].data_type))
     stale = (
         join_summary(destination.rows().where(matches(guard)), current, key, "left")
@@ -43,4 +44,4 @@ def refresh_from_lookup(
     count = write_files(stale, folder)
     changed = read_files(stale.sparkSession, [folder], stale.schema)
     destination.apply(Changes(changed.limit(0), changed, 0, count, [column]))
-    return changed.drop(FILE, ROW)
+    return without_private(changed.select(*map(quoted, destination.spec.names), PREVIOUS_VALUE))

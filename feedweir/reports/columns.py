@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.functions.columns import any_of, named
+from feedweir.functions.columns import any_of, named, quoted
 from feedweir.functions.conversion import FLOATING, convert, null_of, parse_text
 from feedweir.operators.staging import STAGING_NUMBER, is_blank
 
@@ -53,7 +53,7 @@ def limit_violations(
         for name, (offends, label, size) in offences.items()
     )
     offending = rows.where(any_of(offends for offends, _, _ in offences.values()))
-    return offending.select(*map(named, shown), F.inline(F.array_compact(F.array(*findings))))
+    return offending.select(*map(quoted, shown), F.inline(F.array_compact(F.array(*findings))))
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.columns import named
+from feedweir.functions.columns import named, quoted
 from feedweir.operators.duplicates import with_whole_key
 from feedweir.reports.columns import per_column
 
@@ -36,14 +36,14 @@ def merge_forecast(source: DataFrame, destination: DataFrame, key: Sequence[str]
     """
 
     def hashed(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.select(*map(named, by), F.xxhash64(*map(named, key)).alias("_key"), F.lit(is_stored).alias("_stored"))
+        return rows.select(*map(quoted, by), F.xxhash64(*map(quoted, key)).alias("_key"), F.lit(is_stored).alias("_stored"))
 
     digest, stored = F.col("_key"), F.col("_stored")
     both = hashed(with_whole_key(source, key), False).union(hashed(destination, True))
     source_keys, dest_rows = _distinct_estimate(F.when(~stored, digest)), F.count_if(stored)
     added = _distinct_estimate(digest) - _distinct_estimate(F.when(stored, digest))
     new_keys = F.least(F.greatest(added, F.lit(0)), source_keys)
-    return both.groupBy(*map(named, by)).agg(
+    return both.groupBy(*map(quoted, by)).agg(
         dest_rows.alias("dest_rows"),
         source_keys.alias("source_keys"),
         new_keys.alias("new_keys"),
@@ -78,7 +78,7 @@ def value_quantiles(
     value = named(column)
     measured = rows.where((F.abs(value) < float("inf")) & ~value.isin(*placeholders))
     estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
-    return measured.groupBy(*map(named, by)).agg(
+    return measured.groupBy(*map(quoted, by)).agg(
         F.count("*").alias("value_count"), *(estimates[index].alias(name) for index, name in enumerate(quantiles))
     )
 

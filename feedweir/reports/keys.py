@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from feedweir.functions.columns import fold_spelling, named
+from feedweir.functions.columns import fold_spelling, named, quoted
 from feedweir.operators.duplicates import with_whole_key
 
 
@@ -21,7 +21,7 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str],
     key_columns, last = [named(name) for name in key], f"last_{arrival_column}"
     versions = (
         with_whole_key(rows, key)
-        .groupBy(*key_columns, *map(named, version))
+        .groupBy(*key_columns, *map(quoted, version))
         .agg(F.count("*").alias("row_count"), F.max(named(arrival_column)).alias(last))
     )
     arrivals = versions.groupBy(*key_columns, named(last)).agg(

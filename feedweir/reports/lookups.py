@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedweir.crosswalk import TableMapping
 from feedweir.frames import local_frame
-from feedweir.functions.columns import any_of, named
+from feedweir.functions.columns import any_of, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.operators.duplicates import has_whole_key, with_whole_key
 from feedweir.operators.joins import Lookups, join_summary
@@ -28,11 +28,11 @@ def lookup_misses(
 ) -> DataFrame:
     """Each key of the export that the lookup lacks, with its rows, distinct samples and last arrival."""
     last = f"last_{arrival_column}"
-    per_sample = export.groupBy(*map(named, key), named(sample_column)).agg(
+    per_sample = export.groupBy(*map(quoted, key), named(sample_column)).agg(
         F.count("*").alias("row_count"), F.max(named(arrival_column)).alias(last)
     )
-    per_key = per_sample.groupBy(*map(named, key)).agg(*_rows_and_samples(sample_column), F.max(named(last)).alias(last))
-    return per_key.join(lookup.select(*map(named, key)).distinct(), list(key), "left_anti")
+    per_key = per_sample.groupBy(*map(quoted, key)).agg(*_rows_and_samples(sample_column), F.max(named(last)).alias(last))
+    return per_key.join(lookup.select(*map(quoted, key)).distinct(), list(key), "left_anti")
 
 
 def lookup_fanout(export: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,7 +40,7 @@ def lookup_fanout(export: DataFrame, lookup: DataFrame, key: Sequence[str]) -> D
     key_columns = [named(name) for name in key]
     repeated = (
         with_whole_key(lookup, key)
-        .groupBy(*map(named, lookup.columns))
+        .groupBy(*map(quoted, lookup.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key_columns)
         .agg(F.sum("_copies").alias("lookup_rows"), F.count("*").alias("distinct_rows"))
@@ -61,7 +61,7 @@ def unrouted_rows(
 ) -> DataFrame:
     """Count, per key and ``by``, the rows whose lookup rows pass none of the ``routes``, and say why."""
     is_routed = F.coalesce(any_of(map(matches, routes)), F.lit(False))
-    codes = lookup.groupBy(*map(named, key)).agg(F.max(is_routed).alias("_routed"))
+    codes = lookup.groupBy(*map(quoted, key)).agg(F.max(is_routed).alias("_routed"))
     groups = [named(name) for name in (*key, *by)]
     per_sample = rows.groupBy(*groups, named(sample_column)).agg(F.count("*").alias("row_count"))
     counted = per_sample.groupBy(*groups).agg(*_rows_and_samples(sample_column))

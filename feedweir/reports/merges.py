@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.catalog import TableSpec
-from feedweir.functions.columns import named
+from feedweir.functions.columns import named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.folders import FOLDER, is_kept
 from feedweir.operators.duplicates import has_whole_key
@@ -31,7 +31,7 @@ from feedweir.operators.union import stack
 def dry_run(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, by: Sequence[str]) -> DataFrame:
     """Count the keys with each effect, per value of the key columns ``by``."""
     matched = match(source, destination, spec, policy, "full")
-    return matched.groupBy(*map(named, by)).agg(*(F.count_if(F.col(EFFECT) == effect).alias(effect) for effect in EFFECTS))
+    return matched.groupBy(*map(quoted, by)).agg(*(F.count_if(F.col(EFFECT) == effect).alias(effect) for effect in EFFECTS))
 
 
 def change_log(
@@ -67,12 +67,12 @@ def withdrawn_rows(owned: DataFrame, export: DataFrame, key: Sequence[str], samp
 
     Either the key lies in a folder that is left out, or only its sample is still exported, or not even that.
     """
-    delivered = export.groupBy(*map(named, key)).agg(F.max(is_kept(F.col(FOLDER), cutoff_year)).alias("_staged"))
+    delivered = export.groupBy(*map(quoted, key)).agg(F.max(is_kept(F.col(FOLDER), cutoff_year)).alias("_staged"))
     stale = owned.join(delivered, list(key), "left").where(~F.col("_staged").eqNullSafe(True))
     samples = export.select(named(sample_column)).distinct().withColumn("_sampled", F.lit(True))
     reason = F.when(F.isnotnull("_staged"), "not_staged").when(F.col("_sampled"), "result_withdrawn")
     return join_summary(stale, samples, [sample_column], "left").select(
-        *map(named, owned.columns), reason.otherwise("sample_withdrawn").alias("reason")
+        *map(quoted, owned.columns), reason.otherwise("sample_withdrawn").alias("reason")
     )
 
 
@@ -97,7 +97,7 @@ def reconcile_rows(
     is_loaded = has_whole_key(key) & (staged > 0)
     return (
         keys.where(rows > 0)
-        .groupBy(*map(named, by))
+        .groupBy(*map(quoted, by))
         .agg(
             F.sum(rows).alias("export_rows"),
             F.sum(rows - staged).alias("not_staged"),
@@ -111,4 +111,4 @@ def reconcile_rows(
 
 
 def _identifying(spec: TableSpec) -> list:
-    return [existing(spec.id_column), *map(named, spec.key)] if spec.id_column else list(map(named, spec.key))
+    return [existing(spec.id_column), *map(quoted, spec.key)] if spec.id_column else list(map(quoted, spec.key))

@@ -1,13 +1,13 @@
-"""Spark session set-up, and running independent Spark jobs side by side."""
+"""Spark session set-up, what a session knows about sizes, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     # A faulty rule expression fails instead of giving null.
@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column makes wide plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -46,6 +47,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it forbids broadcasts."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, by which Spark chooses how to join. No job is run for it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run functions that start Spark jobs at the same time and return their results in order.
 
@@ -56,11 +67,3 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
-
-
-def in_background(spark: SparkSession, job: Callable[[], Any]) -> Future:
-    """Start a function that runs Spark jobs, without waiting for it."""
-    pool = ThreadPoolExecutor(1)
-    future = pool.submit(inheritable_thread_target(spark)(job))
-    pool.shutdown(wait=False)
-    return future

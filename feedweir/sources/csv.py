@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedweir.operators.staging import blank_to_null
-from feedweir.storage.parquet import escape_glob
+from feedweir.storage.locations import escape_glob
 
 _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
 _WRITING = {

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.catalog import ID_COLUMN, ColumnSpec, TableSpec
-from feedweir.functions.columns import named
+from feedweir.functions.columns import quoted
+from feedweir.operators.union import stack
 
 MIN_ROWS_PER_CONNECTION = 100
 LOAD_ATTEMPTS = 3
 
+_IS_NEW = "is_new_row"
+
 # Standard SQL names of the types that have no size.
 _SQL_NAMES = {
     T.ByteType(): "SMALLINT",
@@ -89,47 +92,41 @@ class Database:
         if not self.exists(table):
             raise LookupError(f"there is no table {table}")
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
-        whole = reader.jdbc(self.url, quoted(table), properties=self.properties)
+        whole = reader.jdbc(self.url, identifier(table), properties=self.properties)
         ranges = self._ranges(table, whole.schema)
-        return reader.jdbc(self.url, quoted(table), predicates=ranges, properties=self.properties) if ranges else whole
+        if not ranges:
+            return whole
+        return reader.jdbc(self.url, identifier(table), predicates=ranges, properties=self.properties)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table with ``rows``. Its text columns are widened to the longest value where need be."""
-        rows = rows.select(*map(named, spec.names))
+        rows = rows.select(*map(quoted, spec.names))
         fitted = _wide_enough(spec, rows)
-        with self.work_table(rows) as work:
+        with self._work_table(rows) as work:
             self.execute(
-                *([f"DROP TABLE {quoted(spec.name)}"] if self.exists(spec.name) else []),
-                self.create_statement(fitted),
-                copy_statement(spec, work),
+                *([f"DROP TABLE {identifier(spec.name)}"] if self.exists(spec.name) else []),
+                self._create_statement(fitted),
+                _copy_statement(spec, work),
             )
 
-    def create_statement(self, spec: TableSpec) -> str:
-        """The table's definition. Its key is not declared, since some databases ignore trailing spaces in one."""
-        definitions = (
-            f"{quoted(column.name)} {self.dialect.column_type(column)}"
-            + (" PRIMARY KEY" if column.name == spec.id_column else "")
-            for column in spec.columns
-        )
-        return f"CREATE TABLE {quoted(spec.name)} ({', '.join(definitions)})"
+    def create(self, spec: TableSpec) -> None:
+        """Create an empty table with the declared types."""
+        self.execute(self._create_statement(spec))
 
-    @contextmanager
-    def work_table(self, rows: DataFrame) -> Iterator[str]:
-        """The quoted name of a new table that holds exactly ``rows``, for the length of a ``with`` block.
+    def size(self, spec: TableSpec) -> tuple[int, int | None]:
+        """The table's number of rows and its largest surrogate id."""
+        largest = f"MAX({identifier(spec.id_column)})" if spec.id_column else "CAST(NULL AS BIGINT)"
+        return tuple(self.first_row(f"SELECT COUNT(*), {largest} FROM {identifier(spec.name)}"))
 
-        A task that commits and is then lost with its executor inserts its rows again. The table's
-        row count shows that, and the load starts over.
-        """
-        for _ in range(LOAD_ATTEMPTS):
-            table = work_table_name()
-            try:
-                if self._load(rows, table) == self.first_row(f"SELECT COUNT(*) FROM {quoted(table)}")[0]:
-                    yield quoted(table)
-                    return
-            finally:
-                if self.exists(table):
-                    self.execute(f"DROP TABLE {quoted(table)}")
-        raise RuntimeError(f"retried tasks doubled rows in {LOAD_ATTEMPTS} loads in a row")
+    def insert_and_update(self, spec: TableSpec, new: DataFrame, changed: DataFrame, columns: Sequence[str]) -> None:
+        """In one transaction, insert rows and overwrite ``columns`` in the stored rows that ``changed`` identifies."""
+        rows = stack(
+            part.select(*map(quoted, spec.names), F.lit(is_new).alias(_IS_NEW))
+            for part, is_new in ((new, True), (changed, False))
+        )
+        with self._work_table(rows) as work:
+            updates = self._update_statements(spec, work, columns) if columns else []
+            self.execute(*updates, f"{_copy_statement(spec, work)} WHERE {identifier(_IS_NEW)}")
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -157,6 +154,46 @@ class Database:
         properties.putAll(self.properties)
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
+    def _create_statement(self, spec: TableSpec) -> str:
+        """The table's definition. Its key is not declared, since some databases ignore trailing spaces in one."""
+        definitions = (
+            f"{identifier(column.name)} {self.dialect.column_type(column)}"
+            + (" PRIMARY KEY" if column.name == spec.id_column else "")
+            for column in spec.columns
+        )
+        return f"CREATE TABLE {identifier(spec.name)} ({', '.join(definitions)})"
+
+    @contextmanager
+    def _work_table(self, rows: DataFrame) -> Iterator[str]:
+        """The quoted name of a new table that holds exactly ``rows``, for the length of a ``with`` block.
+
+        A task that commits and is then lost with its executor inserts its rows again. The table's
+        row count shows that, and the load starts over.
+        """
+        for _ in range(LOAD_ATTEMPTS):
+            table = _work_table_name()
+            try:
+                if self._load(rows, table) == self.first_row(f"SELECT COUNT(*) FROM {identifier(table)}")[0]:
+                    yield identifier(table)
+                    return
+            finally:
+                if self.exists(table):
+                    self.execute(f"DROP TABLE {identifier(table)}")
+        raise RuntimeError(f"retried tasks doubled rows in {LOAD_ATTEMPTS} loads in a row")
+
+    def _update_statements(self, spec: TableSpec, work: str, columns: Sequence[str]) -> list[str]:
+        """The changed rows first take the declared types, since not every database can merge from Spark's."""
+        delta = replace(spec, name=_work_table_name())
+        same_row = " AND ".join(f"stored.{name} = delta.{name}" for name in map(identifier, spec.identity))
+        assignments = ", ".join(f"{name} = delta.{name}" for name in map(identifier, columns))
+        return [
+            self._create_statement(delta),
+            f"{_copy_statement(delta, work)} WHERE NOT {identifier(_IS_NEW)}",
+            f"MERGE INTO {identifier(spec.name)} stored USING {identifier(delta.name)} delta ON {same_row} "
+            f"WHEN MATCHED THEN UPDATE SET {assignments}",
+            f"DROP TABLE {identifier(delta.name)}",
+        ]
+
     def _load(self, rows: DataFrame, table: str) -> int:
         sent = Observation()
         writer = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")).write
@@ -168,18 +205,18 @@ class Database:
         ]
         if decimals:
             writer = writer.option("createTableColumnTypes", ", ".join(decimals))
-        writer.option("batchsize", 10_000).jdbc(self.url, quoted(table), properties=self.properties)
+        writer.option("batchsize", 10_000).jdbc(self.url, identifier(table), properties=self.properties)
         return sent.get["rows"]
 
     def _ranges(self, table: str, schema: T.StructType) -> list[str]:
         """Predicates that split the table at quantiles of its id, or else of its first suitable column."""
         suitable = [field.name for field in schema if _can_split(field)]
-        count = self.first_row(f"SELECT COUNT(*) FROM {quoted(table)}")[0]
+        count = self.first_row(f"SELECT COUNT(*) FROM {identifier(table)}")[0]
         parts = min(self.connections, count // MIN_ROWS_PER_CONNECTION)
         if parts < 2 or not suitable:
             return []
-        column = quoted(ID_COLUMN if ID_COLUMN in suitable else suitable[0])
-        ordered = f"SELECT {column} FROM {quoted(table)} WHERE {column} IS NOT NULL ORDER BY {column}"
+        column = identifier(ID_COLUMN if ID_COLUMN in suitable else suitable[0])
+        ordered = f"SELECT {column} FROM {identifier(table)} WHERE {column} IS NOT NULL ORDER BY {column}"
         found = (
             self.first_row(f"{ordered} OFFSET {count * part // parts} ROWS FETCH NEXT 1 ROW ONLY")
             for part in range(1, parts)
@@ -187,7 +224,7 @@ class Database:
         return _between(column, [sql_literal(row[0]) for row in found if row])
 
 
-def quoted(name: str) -> str:
+def identifier(name: str) -> str:
     """A name as an SQL identifier that keeps its case."""
     return '"' + name.replace('"', '""') + '"'
 
@@ -197,15 +234,15 @@ def sql_literal(value: int | str) -> str:
     return str(value) if isinstance(value, int) else "'" + value.replace("'", "''") + "'"
 
 
-def work_table_name() -> str:
+def _work_table_name() -> str:
     """A name for a short-lived table that no other job can be using."""
     return f"work_{uuid.uuid4().hex}"
 
 
-def copy_statement(spec: TableSpec, source: str) -> str:
+def _copy_statement(spec: TableSpec, source: str) -> str:
     """The statement that inserts the rows of the quoted table ``source`` into the table that ``spec`` describes."""
-    columns = ", ".join(map(quoted, spec.names))
-    return f"INSERT INTO {quoted(spec.name)} ({columns}) SELECT {columns} FROM {source}"
+    columns = ", ".join(map(identifier, spec.names))
+    return f"INSERT INTO {identifier(spec.name)} ({columns}) SELECT {columns} FROM {source}"
 
 
 def _can_split(field: T.StructField) -> bool:
@@ -224,9 +261,6 @@ def _wide_enough(spec: TableSpec, rows: DataFrame) -> TableSpec:
     limited = [c.name for c in spec.columns if isinstance(c.data_type, T.StringType) and c.max_length is not None]
     if not limited:
         return spec
-    longest = rows.agg(*(F.max(F.length(named(name))).alias(name) for name in limited)).first()
-    columns = (
-        replace(column, max_length=max(column.max_length, longest[column.name] or 0)) if column.name in limited else column
-        for column in spec.columns
-    )
-    return replace(spec, columns=tuple(columns))
+    longest = rows.agg(*(F.max(F.length(quoted(name))).alias(name) for name in limited)).first()
+    widths = {name: max(spec[name].max_length, longest[name] or 0) for name in limited}
+    return replace(spec, columns=tuple(replace(column, max_length=widths.get(column.name)) for column in spec.columns))

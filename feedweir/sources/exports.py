@@ -25,8 +25,8 @@ from feedweir.operators.staging import lowercase_columns
 from feedweir.operators.union import union_by_name
 from feedweir.sources import file_tasks
 from feedweir.sources.csv import read_csv
-from feedweir.storage.locations import Location
-from feedweir.storage.parquet import address_of, escape_glob, read_files
+from feedweir.storage.locations import Location, escape_glob
+from feedweir.storage.parquet import address_of, read_files
 
 UNPACKED_BYTES_PER_TASK = 256 << 20
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,12 +34,15 @@ class Location:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
-    def count_matching(self, pattern: str) -> int:
-        """How many names in this folder match a glob pattern, without fetching them."""
-        if not self.exists():
-            return 0
-        matcher = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return len(self._files.listStatus(self._path, matcher))
+    def last_matching(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching the others."""
+        in_order = self._files.globStatus(Location(self._spark, f"{escape_glob(str(self))}/{pattern}")._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
+    def last_number(self, suffix: str) -> int:
+        """The highest number among this folder's files named like ``00000001<suffix>``, or 0."""
+        name = self.last_matching(f"[0-9]*{suffix}")
+        return int(name.removesuffix(suffix)) if name else 0
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
@@ -54,6 +58,11 @@ class Location:
             raise FileExistsError(f"{self} was created by another writer")
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in the shared folder that the cluster names for checkpoints."""
     return f"{_checkpoint_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

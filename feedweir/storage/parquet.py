@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedweir.frames import local_frame
-from feedweir.storage.locations import scratch_path
+from feedweir.storage.locations import escape_glob, scratch_path
 
 FILE, ROW = "_file", "_row"
 
@@ -87,9 +87,9 @@ def materialize(rows: DataFrame, folder: str | None = None, *, positions: bool =
     return read_files(rows.sparkSession, [folder], rows.schema, positions=positions)
 
 
-def escape_glob(path: str) -> str:
-    """A path that Spark's readers take literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def files_of(rows: DataFrame) -> list[str]:
+    """The qualified paths of the files that ``rows`` are read from."""
+    return sorted(map(path_of, rows.inputFiles()))
 
 
 def address_of(path: str) -> str:

@@ -24,14 +24,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedweir.functions.columns import named
+from feedweir.functions.columns import quoted
 from feedweir.functions.conversion import null_of
 from feedweir.session import concurrently
 from feedweir.storage.locations import Location, scratch_path
-from feedweir.storage.parquet import path_of, read_files, write_files
+from feedweir.storage.parquet import files_of, read_files, write_files
 
 Properties = Mapping[str, Any]
 
+# Starts the name of a column in which a job keeps its own notes on a row. Readers are not shown such columns.
+PRIVATE_PREFIX = "_feedweir_"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -64,7 +67,7 @@ class Warehouse:
 
     def version(self, table: str) -> Version:
         """The table's current state; it has no schema if the table does not exist."""
-        number = Location(self.spark, f"{self._folder(table)}/versions").count_matching("[0-9]*.json")
+        number = Location(self.spark, f"{self._folder(table)}/versions").last_number(".json")
         if not number:
             return self._seed_version(table)
         stored = json.loads(self._version_file(table, number).read_text())
@@ -78,7 +81,7 @@ class Warehouse:
         version = self.version(table)
         if version.schema is None:
             raise LookupError(f"there is no table {table}")
-        return read_files(self.spark, version.paths, version.schema)
+        return without_private(read_files(self.spark, version.paths, version.schema))
 
     def read_all(self, tables: Sequence[str]) -> list[DataFrame]:
         """Several tables, opened side by side."""
@@ -107,7 +110,7 @@ class Warehouse:
     def swap_files(
         self, table: str, base: Version, files: Collection[str], rows: DataFrame, properties: Properties | None = None
     ) -> int:
-        """Put ``rows`` in place of the files of ``base`` with these addresses. Other files are not rewritten."""
+        """Put ``rows`` in place of some of the files of ``base``. Other files are not rewritten."""
         schema = base.schema or rows.schema
         folder = self.new_folder(table)
         count = write_files(_in_shape(rows, schema, table), folder)
@@ -129,7 +132,8 @@ class Warehouse:
     ) -> None:
         """Make written files the table's contents. Fails if the table has moved on since ``base``."""
         base = base or self.version(table)
-        version = {"paths": paths, "schema": schema.jsonValue(), "properties": {**base.properties, **(properties or {})}}
+        properties = {**base.properties, **(properties or {})}
+        version = {"paths": paths, "schema": schema.jsonValue(), "properties": properties}
         self._version_file(table, base.number + 1).create_text(json.dumps(version))
 
     def lock(self, table: str) -> threading.Lock:
@@ -163,7 +167,7 @@ class Warehouse:
         if self.seed and table not in self._seeded:
             path = f"{self.seed}/{table}.parquet"
             location = Location(self.spark, path)
-            if location.count_matching("*=*"):
+            if location.last_matching("*=*"):
                 raise ValueError(f"{path} is partitioned; load it with Warehouse.replace instead of seeding it")
             if location.exists():
                 self._seeded[table] = Version(0, [path], read_files(self.spark, [path]).schema)
@@ -171,15 +175,26 @@ class Warehouse:
 
     def _paths_without(self, base: Version, files: Collection[str]) -> list[str]:
         """The paths of ``base``, with each folder that loses a file spelt out as the files it keeps."""
-        dropped = set(map(path_of, files))
+        dropped = set(files)
         enclosing = {path[: slash.start()] for path in dropped for slash in re.finditer("/|$", path)}
         opened = [path for path in base.paths if path in enclosing]
-        listed = set(map(path_of, read_files(self.spark, opened, base.schema).inputFiles())) if opened else set()
+        listed = set(files_of(read_files(self.spark, opened, base.schema))) if opened else set()
         if strangers := dropped - listed:
             raise ValueError(f"{min(strangers)} is not a file of the table")
         return [path for path in base.paths if path not in enclosing] + sorted(listed - dropped)
 
 
+def is_private(column: str) -> bool:
+    """Whether a column holds a job's own notes."""
+    return column.startswith(PRIVATE_PREFIX)
+
+
+def without_private(rows: DataFrame) -> DataFrame:
+    """The rows as readers see them."""
+    private = list(filter(is_private, rows.columns))
+    return rows.drop(*private) if private else rows
+
+
 def _is_table_name(name: str) -> bool:
     return re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) is not None
 
@@ -190,4 +205,5 @@ def _in_shape(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
         return rows
     if unfit := [f"{name} {data_type}" for name, data_type in rows.dtypes if (name, data_type) not in stored]:
         raise ValueError(f"{table} has no columns {', '.join(unfit)}")
-    return rows.select(*(named(c.name) if c.name in rows.columns else null_of(c.dataType).alias(c.name) for c in schema))
+    lacking = {column.name: null_of(column.dataType) for column in schema if column.name not in rows.columns}
+    return rows.withColumns(lacking).select(*map(quoted, schema.names))

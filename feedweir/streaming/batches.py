@@ -1,7 +1,8 @@
 """Run a stream into warehouse tables, exactly once.
 
-After a stop, Spark replays the batch that it had not finished. Every table therefore records the
-last batch it took, in the same step that publishes the batch's rows, and skips one it already has.
+After a stop, Spark replays the batch that it had not finished. Every table that is appended to
+therefore records the last batch it took, in the same step that publishes the batch's rows, and
+skips one it already has. Merging or replacing again needs no such record, since it changes nothing.
 """
 
 from __future__ import annotations
@@ -10,13 +11,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedweir.storage.locations import scratch_folder
-from feedweir.storage.parquet import read_files
+from feedweir.storage.parquet import FILE, ROW, read_files
 from feedweir.storage.warehouse import Warehouse
 
+# The low bits of ``monotonically_increasing_id``, which count the rows of a partition.
+_INDEX_MASK = (1 << 33) - 1
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -51,21 +56,26 @@ class Batch:
         if not self.is_in(table):
             self.warehouse.append(table, rows, self.mark)
 
-    def stored(self, *, positions: bool = False) -> DataFrame:
+    def positioned(self) -> DataFrame:
+        """The rows with position columns. A batch's partitions are fixed, so they can stand in for files."""
+        index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+        return self.rows.withColumns({FILE: F.spark_partition_id().cast("string"), ROW: index})
+
+    def stored(self) -> DataFrame:
         """The rows, computed once and kept as files of known size, for use in several joins.
 
         A stateful stream must do this even for a batch that it skips, so that its state moves on.
         """
         folder = f"{self.scratch}/batch"
         self.rows.write.parquet(folder)
-        return read_files(self.warehouse.spark, [folder], self.rows.schema, positions=positions)
+        return read_files(self.warehouse.spark, [folder], self.rows.schema)
 
 
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[Batch], None],
+    handle: Callable[[Batch], object],
     *,
     output_mode: str = "append",
     interval: str | None = None,
@@ -77,19 +87,11 @@ def start_stream(
         with scratch_folder(warehouse.spark, "batch") as scratch:
             handle(Batch(warehouse, rows, f"stream {name} {query_id}", number, scratch))
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle_batch).start()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for streams to end. If one of them fails, the others are stopped."""
-    try:
-        while any(query.isActive for query in queries):
-            for query in queries:
-                query.awaitTermination(1)
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .trigger(**trigger)
+        .foreachBatch(handle_batch)
+        .start()
+    )

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField
 
 from feedweir.catalog import Catalog, TableSpec
 from feedweir.config import Target
 from feedweir.crosswalk import Rule, TableMapping, UnusableRules
-from feedweir.functions.columns import named
-from feedweir.operators.constraints import ACCEPTED, REASON, VERDICT, VERDICTS, convert_columns, screen
+from feedweir.functions.columns import quoted
+from feedweir.operators.constraints import VERDICT, VERDICTS, screen, sort_out
 from feedweir.operators.duplicates import distinct_on_key, with_whole_key
 from feedweir.operators.ids import count_by_file, number_by_position
 from feedweir.operators.joins import narrowed_to_keys
@@ -26,12 +28,13 @@ from feedweir.plans.merging import merge
 from feedweir.plans.translation import Translation, open_lookups, quarantine_of
 from feedweir.session import concurrently
 from feedweir.storage.parquet import write_split
-from feedweir.storage.warehouse import Warehouse
+from feedweir.storage.warehouse import PRIVATE_PREFIX, Warehouse
 from feedweir.streaming.batches import Batch, start_stream
 
 log = logging.getLogger(__name__)
 
 _ROWS_STAGED = "rows_staged"
+_STREAMED = StructField(f"{PRIVATE_PREFIX}streamed", BooleanType())
 
 
 def stage_stream(staged: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None) -> StreamingQuery:
@@ -40,7 +43,7 @@ def stage_stream(staged: DataFrame, warehouse: Warehouse, table: str, interval:
     def append(batch: Batch) -> None:
         if batch.is_in(table):
             return
-        rows = batch.stored(positions=True)
+        rows = batch.positioned()
         file_rows = count_by_file(rows)
         start = warehouse.version(table).properties.get(_ROWS_STAGED, 0)
         properties = {**batch.mark, _ROWS_STAGED: start + sum(file_rows.values())}
@@ -72,47 +75,45 @@ def translate_stream(
         except UnusableRules as error:
             log.error("%s", error)
 
-    def append_target(batch: Batch, rows: DataFrame, table: str) -> None:
+    def append_target(batch: Batch, table: str) -> None:
         mapping = mappings[table]
-        translated = translate(rows, mapping, open_lookups(warehouse, mapping), targets[table].conditions)
+        translated = translate(batch.rows, mapping, open_lookups(warehouse, mapping), targets[table].conditions)
         files = write_split(screen(translated, mapping.spec), warehouse.new_folder(table), VERDICT, VERDICTS)
         for name, (paths, schema) in Translation(table, files).tables().items():
             if not batch.is_in(name):
                 warehouse.append_files(name, paths, schema, batch.mark)
 
     def append(batch: Batch) -> None:
-        if behind := [table for table in mappings if not batch.is_in(table)]:
-            rows = batch.stored()
-            concurrently(warehouse.spark, *(partial(append_target, batch, rows, table) for table in behind))
+        behind = [table for table in mappings if not batch.is_in(table)]
+        concurrently(warehouse.spark, *(partial(append_target, batch, table) for table in behind))
 
     return start_stream(staged, warehouse, f"{export_name}_translation", append, interval=interval)
 
 
 def upsert_stream(
     source: DataFrame, warehouse: Warehouse, spec: TableSpec, policy: MergePolicy, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep a destination current from a stream, and quarantine the rows that it would refuse.
 
-    The stream's state holds the best row seen for each key, and a batch merges only the keys it
-    touched, each with that row. So a late, older row never undoes a correction.
+    The table notes which of its rows came from a stream, and those give way only to a better row. So a
+    late, older row never undoes a correction, and there is no state to grow or expire.
     """
-    screened = screen(convert_columns(source, spec), spec)
-    accepted = F.col(VERDICT) == ACCEPTED
-    winners = distinct_on_key(screened.where(accepted).drop(VERDICT, REASON), spec.key, policy.latest)
-    quarantine = quarantine_of(spec.name)
+    noted, contest = spec.with_fields([_STREAMED]), replace(policy, rival_column=_STREAMED.name)
 
-    def merge_winners(batch: Batch) -> None:
+    def merge_loadable(rows: DataFrame, folder: str) -> None:
         # A replayed batch is merged again: that changes no row, and moves a counter that was left behind.
         with warehouse.lock(spec.name):
-            merge(WarehouseDestination(warehouse, spec), batch.stored(), policy, f"{batch.scratch}/merge")
+            merge(WarehouseDestination(warehouse, noted), rows.withColumn(_STREAMED.name, F.lit(True)), contest, folder)
 
-    def set_aside(batch: Batch) -> None:
-        batch.append_to(quarantine, batch.rows)
+    def load(batch: Batch) -> None:
+        loadable, refused = sort_out(batch.rows, spec)
+        concurrently(
+            warehouse.spark,
+            partial(merge_loadable, loadable, f"{batch.scratch}/merge"),
+            partial(batch.append_to, quarantine_of(spec.name), refused),
+        )
 
-    return [
-        start_stream(winners, warehouse, spec.name, merge_winners, output_mode="update", interval=interval),
-        start_stream(screened.where(~accepted).drop(VERDICT), warehouse, quarantine, set_aside, interval=interval),
-    ]
+    return start_stream(source, warehouse, spec.name, load, interval=interval)
 
 
 def append_new_keys(
@@ -131,13 +132,12 @@ def append_new_keys(
     def append(batch: Batch) -> None:
         if batch.is_in(table):
             return
-        rows = batch.stored()
-        new = distinct_on_key(rows, key)
+        new = distinct_on_key(batch.rows, key)
         seen = [known] if known is not None else []
         seen += [warehouse.read(table)] if warehouse.exists(table) else []
         if seen:
-            seen_keys = stack(part.select(*map(named, key)) for part in seen)
-            new = new.join(narrowed_to_keys(seen_keys, rows, key), list(key), "left_anti")
-        warehouse.append(table, new.select(*map(named, rows.columns)), batch.mark)
+            seen_keys = stack(part.select(*map(quoted, key)) for part in seen)
+            new = new.join(narrowed_to_keys(seen_keys, batch.rows, key), list(key), "left_anti")
+        warehouse.append(table, new.select(*map(quoted, source.columns)), batch.mark)
 
     return start_stream(with_whole_key(source, key), warehouse, table, append, interval=interval)

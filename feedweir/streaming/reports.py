@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.columns import named
+from feedweir.functions.columns import named, quoted
 from feedweir.functions.folders import FOLDER, is_kept
 from feedweir.operators.duplicates import has_whole_key
 from feedweir.operators.joins import join_on_key
@@ -30,18 +30,27 @@ def keep_current(
         base = warehouse.version(table)
         stored = read_files(warehouse.spark, base.paths, changed.schema, positions=True)
         outdated = join_on_key(stored, changed, key, "left_semi", nulls_match=True)
-        files = [row[FILE] for row in outdated.select(FILE).distinct().collect()] if base.paths else []
-        neighbours = read_files(warehouse.spark, [path_of(file) for file in files], changed.schema)
+        files = [path_of(row[FILE]) for row in outdated.select(FILE).distinct().collect()] if base.paths else []
+        neighbours = read_files(warehouse.spark, files, changed.schema)
         kept = join_on_key(neighbours, changed, key, "left_anti", nulls_match=True)
         warehouse.swap_files(table, base, files, kept.union(changed), batch.mark)
 
     return start_stream(report, warehouse, table, update, output_mode="update", interval=interval)
 
 
+def keep_replaced(report: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None) -> StreamingQuery:
+    """Replace ``table`` with a streaming aggregate after every batch, which is cheaper where groups are few."""
+
+    def store(batch: Batch) -> None:
+        warehouse.replace(table, batch.rows)
+
+    return start_stream(report, warehouse, table, store, output_mode="complete", interval=interval)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], arrival_column: str) -> DataFrame:
     """Each key that came more than once, with its row count and its first and last arrival. Null equals null."""
     arrival = named(arrival_column)
-    counted = rows.groupBy(*map(named, key)).agg(
+    counted = rows.groupBy(*map(quoted, key)).agg(
         F.count("*").alias("row_count"),
         F.min(arrival).alias(f"first_{arrival_column}"),
         F.max(arrival).alias(f"last_{arrival_column}"),

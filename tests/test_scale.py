@@ -1,5 +1,7 @@
 """The plan properties that large, skewed inputs and lost executors depend on."""
 
+import re
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -46,6 +48,23 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_the_hot_key_split(spark,
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_a_chain_of_large_lookups_shuffles_the_feed_once(spark, skewed, nothing_fits):
+    rules = [
+        Rule("dest", "v", "feed", "feed", "v"),
+        Rule("dest", "next", "feed", "first", "next", "k", "id"),
+        Rule("dest", "last", "first", "second", "next", "next", "id"),
+    ]
+    mapping = TableMapping.of(rules, TableSpec.from_schema("dest", "v string, next bigint, last bigint"), "feed")
+    lookup = spark.range(2000).selectExpr("id div 2 AS id", "nullif(id % 7, 0) * 200 AS next")
+    translated = translate(skewed, mapping, {"first": lookup, "second": lookup}).select("v", "next", "last")
+    one_by_one = (
+        skewed.join(lookup.toDF("k", "next"), "k", "left").join(lookup.toDF("next", "last"), "next", "left")
+    ).select("v", "next", "last")
+    assert_rows(translated, one_by_one)
+    above_the_feed, _ = final_plan(translated).split("FileScan")
+    assert above_the_feed.count("Exchange") == 1
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, nothing_fits):
     assert "skew=true" in final_plan(repeated_rows(skewed, ["k"]))
     assert "skew=true" in final_plan(join_summary(skewed, skewed.groupBy("k").count(), ["k"], "left"))
@@ -53,7 +72,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, nothing_fit
 
 def test_copies_of_a_key_collapse_before_the_shuffle(skewed, nothing_fits):
     _, before_shuffle = final_plan(distinct_on_key(skewed, ["k"])).split("Exchange")
-    assert "partial_min" in before_shuffle
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", before_shuffle)
 
 
 def test_a_merge_shuffles_each_side_once(skewed, nothing_fits):

@@ -1,17 +1,20 @@
 """Every stream is killed once after storing a batch but before Spark records it, so that batch is replayed."""
 
+import random
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedweir import Catalog, MergePolicy, Rule, TableSpec, Target
+from feedweir import Catalog, MergePolicy, Rule, TableSpec, Target, merge_into
 from feedweir.catalog import CATALOG_SCHEMA
+from feedweir.operators.duplicates import distinct_on_key
 from feedweir.plans.staging import staged_rows
-from feedweir.streaming.batches import await_all, read_arrivals
+from feedweir.streaming.batches import read_arrivals
 from feedweir.streaming.loading import append_new_keys, stage_stream, translate_stream, upsert_stream
-from feedweir.streaming.reports import keep_current, monthly_loads, repeated_keys
+from feedweir.streaming.reports import keep_current, keep_replaced, monthly_loads, repeated_keys
 from tests.support import assert_rows, write_parquet
 
 
@@ -28,7 +31,7 @@ def deliver(spark, warehouse, frame, tmp_path, monkeypatch):
                 raise RuntimeError("killed")
 
         def catch_up():
-            await_all(*start(read_arrivals(spark, str(tmp_path / "inbox"), schema, files_per_batch=1)))
+            start(read_arrivals(spark, str(tmp_path / "inbox"), schema, files_per_batch=1)).awaitTermination()
 
         monkeypatch.setattr(warehouse, "publish", publish_then_die)
         for number, rows in enumerate(batches):
@@ -43,8 +46,12 @@ def deliver(spark, warehouse, frame, tmp_path, monkeypatch):
 
 
 def test_staging_appends_each_row_once_and_numbers_across_batches(warehouse, deliver):
-    batches = [[("y2020", "a"), ("y1990", "old")], [("y2001", ""), ("y2001", "")], [("_2020", "hidden")], [("y2020", "a")]]
-    deliver(batches, "export_folder string, site string", lambda rows: [stage_stream(staged_rows(rows, 2000), warehouse, "t")], "t")
+    deliver(
+        [[("y2020", "a"), ("y1990", "old")], [("y2001", ""), ("y2001", "")], [("_2020", "hidden")], [("y2020", "a")]],
+        "export_folder string, site string",
+        lambda rows: stage_stream(staged_rows(rows, 2000), warehouse, "t"),
+        "t",
+    )
     assert_rows(warehouse.read("t").select("site", "objectid"), [("a", 0), (None, 1), (None, 2), ("a", 3)])
 
 
@@ -56,7 +63,7 @@ def test_one_stream_feeds_several_targets_past_bad_rows_and_bad_rules(warehouse,
     deliver(
         [[("1",), ("2",)], [("x",), ("1",)], [("3",)]],
         "text string",
-        lambda rows: [translate_stream(rows, "feed", warehouse, targets, rules, catalog)],
+        lambda rows: translate_stream(rows, "feed", warehouse, targets, rules, catalog),
         last_published,
     )
     assert_rows(warehouse.read("all_rows"), [(1,), (2,), (1,), (3,)])
@@ -72,7 +79,11 @@ def test_a_late_older_row_never_undoes_a_correction(warehouse, frame, deliver, l
     warehouse.replace("id_counters", frame([("dest", 10, 9)], "table_name string, base_id bigint, last_id bigint"))
     policy = MergePolicy(guard={"origin": "FEED"}, latest=["sent"])
     deliver(
-        [[("owned", 5), ("a", 1), (None, 1)], [("a", 7), ("b", None), ("local", 3), (None, 2)], [("a", 6), ("owned", None)]],
+        [
+            [("owned", 5), ("a", 1), (None, 1)],
+            [("a", 7), ("b", None), ("local", 3), (None, 2)],
+            [("a", 6), ("owned", None)],
+        ],
         "site string, sent int",
         lambda rows: upsert_stream(rows.selectExpr("*", "'FEED' AS origin"), warehouse, spec, policy),
         last_published,
@@ -85,12 +96,38 @@ def test_a_late_older_row_never_undoes_a_correction(warehouse, frame, deliver, l
     assert_rows(warehouse.read("dest_quarantine").select("sent"), [(1,), (2,)])
 
 
+def test_a_stream_ends_with_the_winners_that_one_batch_would_have(warehouse, frame, deliver):
+    chance, schema = random.Random(2), "site int, sent int, value double, note string"
+    choices = [range(30), [None, 1, 2], [None, float("nan"), -1.0, 2.0], [None, "", "a", "🌧"]]
+    rows = [tuple(map(chance.choice, choices)) for _ in range(150)]
+    spec, policy = TableSpec.from_schema("dest", schema, ["site"]), MergePolicy(latest=["sent"])
+    batches = [rows[:50], rows[50:100], rows[100:]]
+    deliver(batches, schema, lambda arrivals: upsert_stream(arrivals, warehouse, spec, policy), "dest")
+    assert_rows(warehouse.read("dest"), distinct_on_key(frame(rows, schema), ["site"], ["sent"]))
+
+
+def test_streamed_rows_keep_their_claim_through_a_batch_merge_without_being_stamped(spark, warehouse, frame, tmp_path):
+    spec = TableSpec.from_schema("dest", "site string, sent bigint, edited boolean", ["site"])
+    policy = MergePolicy(latest=["sent"], stamp={"edited": True})
+    warehouse.replace("dest", frame([("a", 5, False), ("b", 5, False)], spec.schema).coalesce(1))
+
+    def stream(name, sent):
+        write_parquet(tmp_path / "inbox" / f"{name}.parquet", {"site": ["a", "b"], "sent": [sent, sent]})
+        arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "site string, sent bigint")
+        upsert_stream(arrivals, warehouse, spec, policy).awaitTermination()
+
+    stream("equal", 5)
+    merge_into(warehouse, spec, frame([("b", 3)], "site string, sent bigint"), policy)
+    stream("older", 1)
+    assert_rows(warehouse.read("dest"), [("a", 5, False), ("b", 3, True)])
+
+
 def test_each_new_key_is_appended_once_and_never_changed(warehouse, frame, deliver):
     known = frame([("known",)], "site string")
     deliver(
         [[(1, "a"), (1, "a"), (1, "known"), (1, None)], [(2, "b"), (2, "a")], [(0, "a"), (0, "b"), (3, "A")]],
         "n int, site string",
-        lambda rows: [append_new_keys(rows, warehouse, "t", ["site"], known)],
+        lambda rows: append_new_keys(rows, warehouse, "t", ["site"], known),
         "t",
     )
     assert_rows(warehouse.read("t"), [(1, "a"), (2, "b"), (3, "A")])
@@ -100,20 +137,21 @@ def test_repeats_are_counted_across_batches(warehouse, deliver):
     deliver(
         [[("a", 5), (None, None), ("b", 1), ("b", 1)], [("a", 9), ("once", 1)], [("a", 2), (None, None)]],
         "site string, sent int",
-        lambda rows: [keep_current(repeated_keys(rows, ["site"], "sent"), warehouse, "t", ["site"])],
+        lambda rows: keep_current(repeated_keys(rows, ["site"], "sent"), warehouse, "t", ["site"]),
         "t",
     )
     assert_rows(warehouse.read("t"), [("a", 3, 2, 9), ("b", 2, 1, 1), (None, 2, None, None)])
 
 
-def test_the_load_report_counts_rows_however_late_they_come(warehouse, deliver):
+@pytest.mark.parametrize("keep", [keep_replaced, partial(keep_current, key=["load_month", "agency"])])
+def test_the_load_report_counts_rows_however_late_they_come(warehouse, deliver, keep):
     sent, year = datetime(2021, 3, 20), timedelta(days=365)
 
     def start(rows):
         report = monthly_loads(
             rows, sender_column="agency", arrival_column="sent", event_column="taken", key=["site"], cutoff_year=2000
         )
-        return [keep_current(report, warehouse, "t", ["load_month", "agency"])]
+        return keep(report, warehouse, "t")
 
     batches = [
         [("y2020", "lab", "a", sent - year, sent), ("y2020", None, "a", sent, None)],
