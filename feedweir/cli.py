@@ -1,73 +1,129 @@
-"""The command line: run a sync, check the rules, or list what can be cleaned up, from one TOML file."""
+"""The command line: run a sync and look into its results, all from one TOML file."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 import os
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from feedweir.catalog import CATALOG_TABLE
-from feedweir.config import feeds_from_config
-from feedweir.crosswalk import CROSSWALK_TABLE
-from feedweir.frames import collect_bounded
+from feedweir.catalog import CATALOG_TABLE, Catalog
+from feedweir.config import Feed, feeds_from_config
+from feedweir.frames import MAX_CONTROL_ROWS, collect_bounded
+from feedweir.plans.destinations import Store
+from feedweir.plans.history import HISTORY_TABLE, latest_outcomes
 from feedweir.plans.sync import sync_feeds
+from feedweir.plans.translation import duplicates_of, publish_views
 from feedweir.reports.rules import rule_faults
 from feedweir.session import build_session
 from feedweir.sources.database import Database
 from feedweir.storage.warehouse import Warehouse
 
-Config = Mapping[str, Any]
+
+@dataclass(frozen=True)
+class _Setup:
+    """What a configuration file describes."""
+
+    warehouse: Warehouse
+    database: Database | None
+    feeds: Sequence[Feed]
+
+    @property
+    def curated(self) -> Store:
+        return self.database or self.warehouse
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 if a stage failed or a rule is faulty."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     if options.verbose:
         logging.getLogger("feedweir").setLevel(logging.INFO)
-    config = tomllib.loads(options.config.read_text(encoding="utf-8"))
-    warehouse = Warehouse(spark or build_session(), **config["warehouse"])
-    return options.run(warehouse, config, options)
-
-
-def _sync(warehouse: Warehouse, config: Config, options: argparse.Namespace) -> int:
-    feeds = feeds_from_config(config)
-    if unknown := sorted(set(options.feed) - {feed.name for feed in feeds}):
+    try:
+        config = tomllib.loads(options.config.read_text(encoding="utf-8"))
+        feeds, folders, connection = feeds_from_config(config), config["warehouse"], _connection(config)
+    except KeyError as error:
+        parser.error(f"{options.config}: {error} is not set")
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"{options.config}: {error}")
+    spark = spark or build_session(settings=config.get("spark"))
+    database = Database(spark, **connection) if connection else None
+    return options.run(_Setup(Warehouse(spark, **folders), database, feeds), options)
+
+
+def _sync(setup: _Setup, options: argparse.Namespace) -> int:
+    if unknown := sorted(set(options.feed) - {feed.name for feed in setup.feeds}):
         raise SystemExit(f"{options.config} has no feed {', '.join(unknown)}")
-    chosen = [feed for feed in feeds if not options.feed or feed.name in options.feed]
-    run = sync_feeds(warehouse, chosen, database=_database(warehouse.spark, config), strict=options.strict)
+    chosen = [feed for feed in setup.feeds if not options.feed or feed.name in options.feed]
+    run = sync_feeds(setup.warehouse, chosen, database=setup.database, strict=options.strict)
     print(run, end="")
     return 0 if run.succeeded else 1
 
 
-def _check_rules(warehouse: Warehouse, config: Config, options: argparse.Namespace) -> int:
-    store = _database(warehouse.spark, config) or warehouse
-    faults = rule_faults(store.read(CROSSWALK_TABLE), store.read(CATALOG_TABLE), options.export_suffix)
-    found = sorted(collect_bounded(faults, "the list of faults"))
-    for table, fault, subject in found:
+def _check_rules(setup: _Setup, options: argparse.Namespace) -> int:
+    """Only the configured targets count, so that a draft for another destination does not fail the check."""
+    targets = {(target.crosswalk, target.table) for feed in setup.feeds for target in feed.targets}
+    found = []
+    for crosswalk in {crosswalk for crosswalk, _ in targets}:
+        faults = rule_faults(setup.curated.read(crosswalk), setup.curated.read(CATALOG_TABLE), options.export_suffix)
+        listed = collect_bounded(faults, "the list of faults")
+        found += [fault for fault in listed if options.all or (crosswalk, fault.dest_table) in targets]
+    for table, fault, subject in sorted(found):
         print(f"{table}: {fault} {subject}")
     return 1 if found else 0
 
 
-def _list_unreferenced(warehouse: Warehouse, config: Config, options: argparse.Namespace) -> int:
-    for folder in warehouse.unreferenced_folders():
+def _show_status(setup: _Setup, options: argparse.Namespace) -> int:
+    if not setup.warehouse.exists(HISTORY_TABLE):
+        raise SystemExit("no sync has finished yet")
+    outcomes = latest_outcomes(setup.warehouse, setup.database)
+    outcomes.orderBy("feed", "dest_table").show(MAX_CONTROL_ROWS, truncate=False)
+    return 0
+
+
+def _run_sql(setup: _Setup, options: argparse.Namespace) -> int:
+    """Only tables whose names occur in the statement are opened, since opening one lists all of its files."""
+    words, warehouse = set(re.findall(r"\w+", options.statement)), setup.warehouse
+    for name in words:
+        if store := next((store for store in (setup.curated, warehouse) if store.exists(name)), None):
+            store.read(name).createOrReplaceTempView(name)
+    views = {feed.view_of(target): target.table for feed in setup.feeds for target in feed.targets}
+    for view, table in views.items():
+        if duplicates_of(view) in words and warehouse.exists(view):
+            publish_views(warehouse.read(view), view, Catalog(setup.curated.read(CATALOG_TABLE))[table])
+    try:
+        result = warehouse.spark.sql(options.statement)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=False)
+    except AnalysisException as error:
+        raise SystemExit(str(error).strip().splitlines()[0]) from error
+    return 0
+
+
+def _list_unreferenced(setup: _Setup, options: argparse.Namespace) -> int:
+    for folder in setup.warehouse.unreferenced_folders():
         print(folder)
     return 0
 
 
-def _database(spark: SparkSession, config: Config) -> Database | None:
+def _connection(config: Mapping[str, Any]) -> dict[str, Any] | None:
     """Secrets stay out of the file: ``environment`` maps connection properties to the variables that hold them."""
     if "database" not in config:
         return None
     settings = dict(config["database"])
     secrets = {name: os.environ[variable] for name, variable in settings.pop("environment", {}).items()}
-    return Database(spark, properties={**settings.pop("properties", {}), **secrets}, **settings)
+    return {**settings, "properties": {**settings.get("properties", {}), **secrets}}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("config", type=Path, help="the TOML file that names the warehouse and the feeds")
     shared.add_argument("--verbose", action="store_true", help="log progress, and errors in full")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
     sync = commands.add_parser("sync", parents=[shared], help="stage, translate and merge the feeds")
     sync.add_argument("--feed", action="append", default=[], help="sync only this feed; may be repeated")
@@ -83,9 +139,19 @@ def _parser() -> argparse.ArgumentParser:
     sync.set_defaults(run=_sync)
 
     check = commands.add_parser("check-rules", parents=[shared], help="list the crosswalk's structural faults")
+    check.add_argument("--all", action="store_true", help="include destinations that no feed fills")
     check.add_argument("--export-suffix", default="_export", help="how the names of staging tables end")
     check.set_defaults(run=_check_rules)
 
+    status = commands.add_parser("status", parents=[shared], help="show each destination's last sync")
+    status.set_defaults(run=_show_status)
+
+    sql = commands.add_parser("sql", parents=[shared], help="query tables, views and quarantines with Spark SQL")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    sql.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    sql.set_defaults(run=_run_sql)
+
     unreferenced = commands.add_parser("unreferenced", parents=[shared], help="list folders that no table uses")
     unreferenced.set_defaults(run=_list_unreferenced)
     return parser

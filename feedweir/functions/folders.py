@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedweir.functions.columns import holds
+
 FOLDER = "export_folder"
 DEFAULT_CUTOFF_YEAR = 1999
 
@@ -23,7 +25,9 @@ def folder_year(folder: Column) -> Column:
 
 def is_kept(folder: Column, cutoff_year: int) -> Column:
     """Whether a folder's year is ``cutoff_year`` or later, however many digits it has. Never null for a name."""
-    return ~is_hidden(folder) & F.coalesce(_digits(folder).try_cast("double") >= cutoff_year, F.lit(False))
+    # Most names end in their year, which settles them without a regular expression.
+    ends_recently = F.right(folder, F.lit(4)).isin([str(cutoff_year + age) for age in range(30)])
+    return ~is_hidden(folder) & (ends_recently | holds(_digits(folder).try_cast("double") >= cutoff_year))
 
 
 def folder_status(folder: Column, cutoff_year: int) -> Column:

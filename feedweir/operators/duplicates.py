@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.columns import all_of, named, quoted
-from feedweir.operators.joins import join_summary
+from feedweir.operators.joins import join_summary, shuffled
 
 
 def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,6 +38,12 @@ def distinct_on_key(rows: DataFrame, key: Sequence[str], latest: Sequence[str] =
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def absent_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys without nulls that ``rows`` has and ``stored`` lacks."""
+    offered = with_whole_key(rows, key).select(*map(quoted, key)).distinct()
+    return offered.join(shuffled(stored), list(key), "left_anti")
+
+
 def repeated_rows(rows: DataFrame, key: Sequence[str], count_column: str = "count") -> DataFrame:
     """Every row whose key occurs more than once, with the size of its group. Null equals null.
 

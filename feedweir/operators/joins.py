@@ -85,7 +85,12 @@ def fits_broadcast(rows: DataFrame, measured_bytes: int | None = None) -> bool:
 
 def sized(side: DataFrame, measured_bytes: int, limit: int = MAX_MEASURED_BROADCAST) -> DataFrame:
     """A join side that is broadcast or shuffled by its real size, instead of by that of its compressed files."""
-    return F.broadcast(side) if measured_bytes <= limit else side.hint("merge")
+    return F.broadcast(side) if measured_bytes <= limit else shuffled(side)
+
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """A join side that grows with the feed, so that neither side is broadcast, however well its files compress."""
+    return side.hint("merge")
 
 
 def _join_lookup(rows: DataFrame, lookup: DataFrame, join: LookupJoin) -> DataFrame:

@@ -24,6 +24,7 @@ from feedweir.functions.columns import all_of, holds, literal, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.conversion import constant
 from feedweir.operators.duplicates import distinct_on_key
+from feedweir.operators.joins import shuffled
 
 ACTION = "action"
 INSERTED, UPDATED, PROTECTED, UNTOUCHED = "inserted", "updated", "protected", "untouched"
@@ -52,6 +53,11 @@ class MergePolicy:
     stamp: Mapping[str, Any] = field(default_factory=dict)
     rival_column: str | None = None
 
+    @property
+    def may_overwrite(self) -> Column:
+        """Whether a destination row is open to updates. Never null."""
+        return holds(matches(self.guard)) if self.update else F.lit(False)
+
 
 def incoming(name: str) -> Column:
     """The source's value in a row from ``match``."""
@@ -85,9 +91,8 @@ def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: Me
     """
     supplied = supplied_columns(source, spec)
     winners = distinct_on_key(source.select(*map(quoted, spec.key + supplied)), spec.key, policy.latest)
-    writable = holds(matches(policy.guard)) if policy.update else F.lit(False)
     left = winners.withColumn("_delivered", F.lit(True)).alias(_INCOMING)
-    right = destination.withColumn("_writable", writable).alias(_EXISTING)
+    right = destination.withColumn("_writable", policy.may_overwrite).alias(_EXISTING)
     is_protected = ~F.col("_writable")
     if policy.rival_column:
         is_protected |= holds(existing(policy.rival_column)) & _existing_wins(supplied, policy.latest)
@@ -98,7 +103,7 @@ def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: Me
         .when(differs(name for name in supplied if name not in policy.stamp), CHANGED)
         .otherwise(UNCHANGED)
     )
-    return left.join(right, spec.key, how).withColumn(EFFECT, effect)
+    return left.join(shuffled(right), spec.key, how).withColumn(EFFECT, effect)
 
 
 def merge_rows(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, how: str) -> DataFrame:

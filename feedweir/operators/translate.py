@@ -34,7 +34,11 @@ def translate(
 
 
 def rule_values(
-    staged: DataFrame, mapping: TableMapping, lookups: Lookups, conditions: Conditions | None, extra: Mapping[str, Column]
+    staged: DataFrame,
+    mapping: TableMapping,
+    lookups: Lookups,
+    conditions: Conditions | None,
+    extra: Mapping[str, Column],
 ) -> DataFrame:
     """Each active rule's value before defaults and conversion, and ``extra`` columns of the joined tables.
 

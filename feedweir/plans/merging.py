@@ -17,6 +17,7 @@ from feedweir.functions.conditions import matches
 from feedweir.functions.conversion import null_of
 from feedweir.operators.constraints import sort_out
 from feedweir.operators.ids import id_floor, number_by_position
+from feedweir.operators.joins import HASHED_ROW_BYTES, shuffled, sized
 from feedweir.operators.merge import (
     ACTION,
     CHANGED,
@@ -75,6 +76,8 @@ class MergeResult:
             self._outcome.read(*labels).select(*map(quoted, spec.identity), F.lit(action).alias(ACTION))
             for action, labels in effects.items()
         )
+        id_bytes = (self.updated + self.protected) * HASHED_ROW_BYTES
+        listed = sized(listed, id_bytes) if spec.id_column else shuffled(listed)
         joined = stored.join(listed, spec.identity, "left")
         return joined.select(*map(quoted, stored.columns), F.coalesce(ACTION, unlisted).alias(ACTION))
 

@@ -14,7 +14,7 @@ from feedweir.operators.ids import number_by_position, number_rows
 from feedweir.operators.staging import blank_to_null, lowercase_columns, normalize
 from feedweir.sources.exports import Export
 from feedweir.storage.locations import Location, scratch_folder
-from feedweir.storage.parquet import write_observed
+from feedweir.storage.parquet import write_files, write_observed
 from feedweir.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,11 @@ def stage(warehouse: Warehouse, table: str, export: Export, cutoff_year: int = D
             numbered = number_rows(extract.rows, folder=f"{scratch}/rows")
         else:
             numbered = number_by_position(extract.rows, extract.file_rows)
-        staged = Staged(table, warehouse.replace(table, normalize(numbered)), extract.yearless_folders)
+        rows, folder = normalize(numbered), warehouse.new_folder(table)
+        staged = Staged(table, write_files(rows, folder), extract.yearless_folders)
+    if extract.file_rows is not None and staged.row_count != sum(extract.file_rows.values()):
+        raise RuntimeError(f"the export for {table} changed while it was being staged")
+    warehouse.publish(table, [folder], rows.schema)
     log.info("%s", staged)
     return staged
 

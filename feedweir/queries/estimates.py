@@ -40,5 +40,5 @@ def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(side).alias("side"), "analyte", "unitname", "resultvalue")
         for side, rows in zip(("export", "destination"), tables, strict=True)
     )
-    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    return estimates.value_quantiles(results, "resultvalue", ["side", "analyte", "unitname"], quantiles, [water.MISSING_NUMBER])
+    groups, quantiles = ["side", "analyte", "unitname"], {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    return estimates.value_quantiles(results, "resultvalue", groups, quantiles, [water.MISSING_NUMBER])

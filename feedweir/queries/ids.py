@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir.catalog import CATALOG_TABLE, ID_COLUMN
 from feedweir.operators import ids
-from feedweir.operators.duplicates import with_whole_key
+from feedweir.operators.duplicates import absent_keys
 from feedweir.operators.union import stack
 from feedweir.plans.counters import catch_up_counters, read_base_ids
 from feedweir.queries.water import CHEMISTRY_KEY, DESTINATIONS, load, since_cutoff
@@ -18,7 +18,8 @@ from feedweir.storage.warehouse import Warehouse
 def staging_row_ids_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result numbered from 0 by key and arrival, so that restaging gives the same ids."""
     order = [*CHEMISTRY_KEY, "loaddate"]
-    return ids.number_rows(load(spark, data_dir, "chemistry_export").select(*order), order_by=order).select(ID_COLUMN, *order)
+    results = load(spark, data_dir, "chemistry_export").select(*order)
+    return ids.number_rows(results, order_by=order).select(ID_COLUMN, *order)
 
 
 def offset_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,7 @@ def offset_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, key, table = Warehouse.sandbox(spark, data_dir), list(CHEMISTRY_KEY), "unified_chemistry"
     export, stored = warehouse.read_all(["chemistry_export", table])
     marks = concurrently(spark, lambda: read_base_ids(warehouse).get(table), lambda: ids.largest_id(stored))
-    new_keys = with_whole_key(export.select(*key), key).distinct().join(stored, key, "left_anti")
-    return ids.number_rows(new_keys, start=ids.id_floor(*marks) + 1, order_by=key)
+    return ids.number_rows(absent_keys(export, stored, key), start=ids.id_floor(*marks) + 1, order_by=key)
 
 
 def id_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

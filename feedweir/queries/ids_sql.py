@@ -2,7 +2,11 @@
 
 from feedweir.queries.water_sql import CHEMISTRY_KEY, HAS_CHEMISTRY_KEY, IS_STAGED, union_all
 
-_FED_BY = {"unified_chemistry": "chemistry_export", "unified_taxonomy": "benthic_export", "unified_algae": "benthic_export"}
+_FED_BY = {
+    "unified_chemistry": "chemistry_export",
+    "unified_taxonomy": "benthic_export",
+    "unified_algae": "benthic_export",
+}
 
 NUMBERED_RESULTS = f"""
 SELECT row_number() OVER (ORDER BY {CHEMISTRY_KEY}, loaddate) - 1 AS objectid, {CHEMISTRY_KEY}, loaddate
@@ -11,7 +15,8 @@ FROM chemistry_export
 
 NUMBERED_NEW_KEYS = f"""
 SELECT *, row_number() OVER (ORDER BY {CHEMISTRY_KEY}) + coalesce(greatest(
-    (SELECT base_id FROM id_counters WHERE table_name = 'unified_chemistry'), (SELECT max(objectid) FROM unified_chemistry)
+    (SELECT base_id FROM id_counters WHERE table_name = 'unified_chemistry'),
+    (SELECT max(objectid) FROM unified_chemistry)
 ), 0) AS objectid
 FROM (
     SELECT {CHEMISTRY_KEY} FROM chemistry_export WHERE {HAS_CHEMISTRY_KEY}

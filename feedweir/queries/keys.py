@@ -15,7 +15,8 @@ from feedweir.reports.keys import duplicate_kinds, spelling_variants
 def distinct_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest submission of each benthic count, where replicates such as ``1`` and ``01`` are the same."""
     key = ["stationcode", "sampleid", "fieldreplicate", "finalid", "lifestagecode"]
-    rows = load(spark, data_dir, "benthic_export").withColumn("fieldreplicate", parse_text(F.col("replicate"), IntegerType()))
+    replicate = parse_text(F.col("replicate"), IntegerType())
+    rows = load(spark, data_dir, "benthic_export").withColumn("fieldreplicate", replicate)
     ranked = rows.select(*key, "loaddate", "counts", "biovolume", "qacode", "replicate")
     survivors = duplicates.distinct_on_key(ranked, key, latest=["loaddate"])
     return survivors.select(*key, "replicate", "counts", "biovolume", "qacode", "loaddate")

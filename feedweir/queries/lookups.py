@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.operators.chains import resolve_chains
+from feedweir.operators.chains import CURRENT, resolve_chains
 from feedweir.operators.staging import blank_to_null
 from feedweir.operators.union import stack
 from feedweir.queries import water
-from feedweir.queries.water import EXPORTS, load, load_all
+from feedweir.queries.water import EXPORTS, for_each, load, load_all
 from feedweir.reports.lookups import lookup_fanout, lookup_misses, unrouted_rows
 from feedweir.suggestions.codes import suggest_codes
 
@@ -53,6 +53,21 @@ def resolve_station_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_chains(load(spark, data_dir, "lu_station"), "stationcode", "replacedby")
 
 
+def retired_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows filed under a station code that is retired or unlisted, with the code that they now belong to."""
+
+    def per_station(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("stationcode").agg(F.count("*").alias("row_count"))
+
+    return (
+        for_each(spark, data_dir, water.DESTINATIONS, per_station, "dest_table")
+        .join(resolve_station_successors(spark, data_dir), "stationcode", "left")
+        .fillna("unlisted", "status")
+        .where(F.col("status") != CURRENT)
+        .select("dest_table", "stationcode", "status", "final_code", "row_count")
+    )
+
+
 def _for_each_join(
     spark: SparkSession, data_dir: str, report: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:

@@ -29,14 +29,16 @@ LOOKUP_FANOUT = union_all(
 STATION_SUGGESTIONS = f"""
 WITH unknown AS (
     SELECT stationcode, {folded("stationcode")} AS a, count(*) AS row_count
-    FROM ({union_all(f"SELECT stationcode FROM {export}" for export in _EXPORTS)}) ANTI JOIN lu_station USING (stationcode)
+    FROM ({union_all(f"SELECT stationcode FROM {export}" for export in _EXPORTS)})
+    ANTI JOIN lu_station USING (stationcode)
     WHERE stationcode IS NOT NULL GROUP BY stationcode
 ), near AS (
     SELECT stationcode, listed, CAST(a <> b AS INTEGER) AS distance
     FROM unknown, (SELECT DISTINCT stationcode AS listed, {folded("stationcode")} AS b FROM lu_station)
     WHERE levenshtein(a, b) <= 4 AND list_bool_or(list_transform(range(length(a) + 1), lambda i:
         left(a, i) = left(b, i) AND (
-            substr(a, i + 2) = substr(b, i + 2) OR substr(a, i + 2) = substr(b, i + 1) OR substr(a, i + 1) = substr(b, i + 2)
+            substr(a, i + 2) = substr(b, i + 2) OR substr(a, i + 2) = substr(b, i + 1)
+            OR substr(a, i + 1) = substr(b, i + 2)
         )))
     QUALIFY distance = min(distance) OVER (PARTITION BY stationcode)
 )
@@ -50,7 +52,8 @@ SELECT methodcode, agency,
         WHEN methodcode IN (SELECT methodcode FROM lu_collectionmethod) THEN 'other_method'
         ELSE 'unknown_code' END AS reason,
     count(*) AS row_count, count(DISTINCT sampleid) AS sample_count
-FROM (SELECT nullif(methodcode, '') AS methodcode, nullif(agency, '') AS agency, sampleid FROM benthic_export WHERE {IS_STAGED})
+FROM (SELECT nullif(methodcode, '') AS methodcode, nullif(agency, '') AS agency, sampleid
+    FROM benthic_export WHERE {IS_STAGED})
 ANTI JOIN (
     SELECT methodcode FROM lu_collectionmethod WHERE collectionmethodname IN ({INVERTEBRATE_METHODS}, {ALGAE_METHODS})
 ) USING (methodcode)
@@ -75,3 +78,14 @@ SELECT stationcode,
 FROM walks LEFT JOIN links ON code = reached
 QUALIFY len(path) = max(len(path)) OVER (PARTITION BY stationcode)
 """
+
+_CURATED_STATIONS = union_all(
+    f"SELECT '{table}' AS dest_table, stationcode FROM {table}"
+    for table in ("unified_chemistry", "unified_taxonomy", "unified_algae")
+)
+
+ROWS_OF_RETIRED_STATIONS = f"""
+SELECT dest_table, stationcode, coalesce(s.status, 'unlisted') AS status, final_code, count(*) AS row_count
+FROM ({_CURATED_STATIONS}) LEFT JOIN ({STATION_SUCCESSORS}) s USING (stationcode)
+WHERE s.status IS DISTINCT FROM 'current' GROUP BY ALL
+"""

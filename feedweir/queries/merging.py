@@ -71,9 +71,8 @@ def refresh_lookup_column(spark: SparkSession, data_dir: str) -> DataFrame:
         default="Not Recorded",
         guard=FEED_OWNED,
     )
-    return changed.select(
-        "objectid", "stationcode", F.col(PREVIOUS_VALUE).alias("old_watershed"), F.col("watershed").alias("new_watershed")
-    )
+    renamed = changed.withColumnsRenamed({PREVIOUS_VALUE: "old_watershed", "watershed": "new_watershed"})
+    return renamed.select("objectid", "stationcode", "old_watershed", "new_watershed")
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:

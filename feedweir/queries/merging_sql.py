@@ -16,9 +16,11 @@ def winners(source: str, key: str, supplied: list[str]) -> str:
     return f"SELECT *, true AS sent FROM ({source}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
-def merged(source: str, table: str, key: str, supplied: list[str], unsupplied: list[str], guard: str = _IS_OWNED) -> str:
+def merged(
+    source: str, table: str, key: str, supplied: list[str], unsupplied: list[str], guard: str = _IS_OWNED
+) -> str:
     """A destination after a merge, with each row's action."""
-    values = [f"CASE WHEN action IN ('inserted', 'updated') THEN w.{name} ELSE d.{name} END AS {name}" for name in supplied]
+    values = [f"if(action IN ('inserted', 'updated'), w.{name}, d.{name}) AS {name}" for name in supplied]
     return f"""
     SELECT CASE WHEN d.objectid IS NULL THEN 'inserted' WHEN w.sent IS NULL THEN 'untouched'
             WHEN {guard} THEN 'updated' ELSE 'protected' END AS action,
@@ -36,7 +38,9 @@ _PAIRS = f"({winners(_SOURCE, CHEMISTRY_KEY, _SUPPLIED)}) w FULL JOIN unified_ch
 _INTO_CHEMISTRY = (_SOURCE, "unified_chemistry", CHEMISTRY_KEY, _SUPPLIED, _UNSUPPLIED)
 
 AFTER_GUARDED_MERGE = merged(*_INTO_CHEMISTRY)
-AFTER_MERGE_OF_PENDING_ROWS = merged(*_INTO_CHEMISTRY, "d.record_origin IN ('FEED', 'PARTNER') AND d.review_status = 'pending'")
+AFTER_MERGE_OF_PENDING_ROWS = merged(
+    *_INTO_CHEMISTRY, "d.record_origin IN ('FEED', 'PARTNER') AND d.review_status = 'pending'"
+)
 AFTER_OVERWRITE = merged(*_INTO_CHEMISTRY, "true")
 AFTER_INSERT_ONLY = merged(*_INTO_CHEMISTRY, "false")
 

@@ -32,9 +32,8 @@ def union_feeds_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each export delivers and how many of them staging loads, to check a run's report against."""
     loaded = F.count_if(is_kept(F.col(FOLDER), water.CUTOFF_YEAR))
-    return for_each(
-        spark, data_dir, EXPORTS, lambda export: export.agg(F.count("*").alias("export_rows"), loaded.alias("loaded_rows"))
-    )
+    counts = F.count("*").alias("export_rows"), loaded.alias("loaded_rows")
+    return for_each(spark, data_dir, EXPORTS, lambda export: export.agg(*counts))
 
 
 def max_string_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from feedweir.queries.water_sql import (
 )
 
 _TEXTS = {
-    "benthic_export": "stationcode methodcode replicate finalid lifestagecode distinctcode qacode agency remarks".split(),
+    "benthic_export": (
+        "stationcode methodcode replicate finalid lifestagecode distinctcode qacode agency remarks".split()
+    ),
     "chemistry_export": "stationcode analyte unitname resqualcode qacode agency remarks".split(),
     "habitat_export": "stationcode sampledate transect variablename variableresult agency remarks".split(),
 }
@@ -69,7 +71,8 @@ FROM habitat_export WHERE variableresult IS NOT NULL GROUP BY variableresult
 
 MISFILED_ROWS = union_all(
     f"""SELECT '{table}' AS table_name, export_folder, CAST(year(sampledate) AS INTEGER) AS sample_year,
-        CASE WHEN {IS_STAGED} = (sample_year >= 2000) THEN 'none' WHEN {IS_STAGED} THEN 'admitted' ELSE 'lost' END AS effect,
+        CASE WHEN {IS_STAGED} = (sample_year >= 2000) THEN 'none' WHEN {IS_STAGED} THEN 'admitted'
+            ELSE 'lost' END AS effect,
         count(*) AS row_count
     FROM {table} WHERE sampledate IS NOT NULL AND NOT {IS_HIDDEN} AND {FOLDER_YEAR} IS DISTINCT FROM sample_year
     GROUP BY export_folder, sample_year"""
@@ -88,7 +91,8 @@ GROUP BY ROLLUP (dest_table, record_origin, sample_year) HAVING count(*) > 0
 """
 
 LOADED_ROW_COUNTS = union_all(
-    f"SELECT '{table}' AS table_name, count(*) AS export_rows, count(*) FILTER ({IS_STAGED}) AS loaded_rows FROM {table}"
+    f"""SELECT '{table}' AS table_name, count(*) AS export_rows, count(*) FILTER ({IS_STAGED}) AS loaded_rows
+    FROM {table}"""
     for table in _TEXTS
 )
 
@@ -97,7 +101,8 @@ BROKEN_CONSTRAINTS = union_all(
         {" + ".join(f"count(*) FILTER ({name} IS NULL)" for name in key.split(", "))} AS null_key,
         count(*) FILTER (key_copies > 1) AS repeated_key, count(*) FILTER (id_copies > 1) AS repeated_id,
         (SELECT count(*) FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {table}) ON COLUMNS(*))
-            JOIN dest_columns ON table_name = '{table}' AND column_name = name WHERE length(value) > max_length) AS too_long,
+            JOIN dest_columns ON table_name = '{table}' AND column_name = name
+            WHERE length(value) > max_length) AS too_long,
         0::BIGINT AS bad_cast
     FROM (
         SELECT *, count(*) OVER (PARTITION BY {key}) AS key_copies, count(*) OVER (PARTITION BY objectid) AS id_copies

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedweir.catalog import CATALOG_TABLE, ID_COLUMN, Catalog
 from feedweir.crosswalk import CROSSWALK_TABLE
 from feedweir.functions.conditions import matches
+from feedweir.operators.joins import join_summary
 from feedweir.operators.union import stack
 from feedweir.queries import water
 from feedweir.queries.water import DESTINATIONS, EXPORTS, load_all
@@ -34,10 +35,15 @@ def predict_collection_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     benthic, methods = load_all(spark, data_dir, ["benthic_export", "lu_collectionmethod"])
     rows = benthic.where(F.isnotnull("sampleid")).withColumnRenamed("sampleid", "example")
-    samples = materialize(_samples(rows, methods))
+    samples, taxa = concurrently(spark, lambda: materialize(_samples(rows, methods)), lambda: materialize(_taxa(rows)))
+    senders = samples.select("example", F.col("sender").alias("feature"), F.lit(1.0).alias("weight"))
     labels = samples.where(F.col("role") == "train").select("example", F.col("known_method").alias("label"))
-    predictions = samples.join(predict_labels(labels, _features(rows, samples)), "example").select(
-        F.col("example").alias("sampleid"), "known_method", "role", F.col("predicted").alias("predicted_method"), "confidence"
+    predictions = samples.join(predict_labels(labels, stack([senders, taxa])), "example").select(
+        F.col("example").alias("sampleid"),
+        "known_method",
+        "role",
+        F.col("predicted").alias("predicted_method"),
+        "confidence",
     )
     is_right = F.when(F.col("role") == "test", (F.col("predicted_method") == F.col("known_method")).cast("int"))
     warehouse, table = Warehouse.sandbox(spark), "predicted_methods"
@@ -88,20 +94,22 @@ def _samples(rows: DataFrame, methods: DataFrame) -> DataFrame:
     least, greatest = F.min("collectionmethodname"), F.max("collectionmethodname")
     known_method = F.when(least == greatest, least)
     is_recent = F.year(F.max("sampledate")) >= FIRST_TEST_YEAR
+    sender = F.concat_ws(" ", F.lit("sender"), F.max("has_biovolume").cast("string"), F.min("agency"))
     return (
-        rows.join(methods, "methodcode", "left")
+        rows.groupBy("example", "methodcode", "agency")
+        .agg(F.max("sampledate").alias("sampledate"), F.max(F.isnotnull("biovolume")).alias("has_biovolume"))
+        .join(methods, "methodcode", "left")
         .groupBy("example")
         .agg(
             known_method.alias("known_method"),
             F.when(known_method.isNull(), "unmapped").when(is_recent, "test").otherwise("train").alias("role"),
-            F.concat_ws(" ", F.lit("sender"), (F.count("biovolume") > 0).cast("string"), F.min("agency")).alias("sender"),
-            F.count_distinct("finalid").alias("taxa"),
+            sender.alias("sender"),
         )
     )
 
 
-def _features(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """A sample's sender, and its taxa. Taxa come in communities, so together they weigh as much as one feature."""
-    senders = samples.select("example", F.col("sender").alias("feature"), F.lit(1.0).alias("weight"))
+def _taxa(rows: DataFrame) -> DataFrame:
+    """Each sample's taxa as features. Taxa come in communities, so together they weigh as much as the sender."""
     taxa = rows.select("example", F.concat(F.lit("taxon "), "finalid").alias("feature")).dropna().distinct()
-    return senders.union(taxa.join(samples, "example").select("example", "feature", 1 / F.col("taxa")))
+    weights = taxa.groupBy("example").agg((1 / F.count("feature")).alias("weight"))
+    return join_summary(taxa, weights, ["example"], "inner")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,9 @@ from feedweir.crosswalk import CROSSWALK_TABLE, Rule, TableMapping, UnusableRule
 from feedweir.frames import local_frame
 from feedweir.functions.conversion import null_of
 from feedweir.operators import constraints
-from feedweir.operators.constraints import REASON
 from feedweir.operators.staging import blank_to_null
 from feedweir.operators.translate import route, translate
 from feedweir.operators.union import stack
-from feedweir.plans.staging import staged_rows
 from feedweir.plans.translation import (
     align,
     duplicates_of,
@@ -77,24 +74,6 @@ def default_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_frame(spark, [], DEFAULT_USAGE_SCHEMA)
 
 
-def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows a sync would set aside, per destination and reason, so that the commonest faults get fixed first."""
-    warehouse = Warehouse.sandbox(spark, data_dir)
-
-    def reasons(export: str, target: Target) -> DataFrame:
-        rules, spec, staged = _translation_inputs(warehouse, export, target)
-        try:
-            mapping = TableMapping.of(rules, spec, export)
-            rows = constraints.screen(translate(staged, mapping, open_lookups(warehouse, mapping), target.conditions), spec)
-        except UnusableRules as error:
-            log.error("%s", error)
-            rows = local_frame(spark, [], f"{REASON} string")
-        return rows.select(F.lit(target.table).alias("dest_table"), REASON).dropna()
-
-    found = concurrently(spark, *(partial(reasons, export, target) for export, target in water.ROUTES))
-    return stack(found).groupBy("dest_table", REASON).agg(F.count("*").alias("row_count"))
-
-
 def resolve_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule will do, including the rules that are silently dropped."""
     resolved = resolve_rules(*load_all(spark, data_dir, [CROSSWALK_TABLE, CATALOG_TABLE]))
@@ -126,7 +105,9 @@ def translate_with_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame
         Rule(table, "water_year", special_function="water_year_of(sampledate)"),
         Rule(table, "reported", special_function="CASE WHEN resqualcode = 'ND' THEN mdl / 2 ELSE resultvalue END"),
         Rule(table, "replicate_pair", special_function="labreplicate * 0.5"),
-        Rule(table, "provenance", export, export, "agency", special_function="lower(agency)", special_value="lab's own"),
+        Rule(
+            table, "provenance", export, export, "agency", special_function="lower(agency)", special_value="lab's own"
+        ),
         Rule(table, "note", special_value=""),
         Rule(table, "qacode", export, export, "qacode", default_value="None"),
     ]
@@ -177,7 +158,7 @@ def route_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         "algae": {"collectionmethodname": water.ALGAE_METHODS},
         "reachwide": {"collectionmethodname": ["BMI_RWB", "Algae_RWB"]},
     }
-    shown = ("stationcode", "sampleid", "methodcode", "collectionmethodname", "replicate", "finalid", "lifestagecode", "counts")
+    shown = "stationcode sampleid methodcode collectionmethodname replicate finalid lifestagecode counts".split()
     store_routes(warehouse, water.since_cutoff(benthic).join(methods, "methodcode").select(*shown), targets)
     return stack(warehouse.read(name).select(F.lit(name).alias("target"), "*") for name in targets)
 
@@ -205,12 +186,12 @@ def _translation_inputs(warehouse: Warehouse, export: str, target: Target) -> li
         warehouse.spark,
         lambda: read_rules(warehouse.read(CROSSWALK_TABLE)),
         lambda: Catalog(warehouse.read(CATALOG_TABLE))[target.table],
-        lambda: staged_rows(warehouse.read(export), water.CUTOFF_YEAR).drop(*water.LOCATION_COLUMNS),
+        lambda: water.staged(warehouse.read(export)),
     )
 
 
 def _translated_view(spark: SparkSession, data_dir: str, export: str, target: Target) -> str:
-    """Run the translation job and name its view, which has all columns a feed may fill and is empty for unusable rules."""
+    """Run the translation job and name its view: all columns that a feed may fill, and no rows for unusable rules."""
     warehouse, view = Warehouse.sandbox(spark, data_dir), f"{target.table}_translated"
     rules, spec, staged = _translation_inputs(warehouse, export, target)
     try:

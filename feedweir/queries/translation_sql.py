@@ -1,5 +1,7 @@
 """The results of ``translation`` in DuckDB's SQL. The translations spell out the rules in use today."""
 
+from dataclasses import dataclass
+
 from feedweir.queries.water_sql import (
     ALGAE_METHODS,
     CHEMISTRY_KEY,
@@ -60,7 +62,8 @@ LEFT JOIN lu_station s ON s.stationcode = e.stationcode
 
 HABITAT_ROWS = f"""
 SELECT e.stationcode, e.sampleid, coalesce(e.transect, 'Reach') AS transect, e.variablename,
-    {text_as_date("e.sampledate")} AS sampledate, coalesce(e.variableresult, 'wasn''t read') AS resulttext, e.wettedwidth,
+    {text_as_date("e.sampledate")} AS sampledate, coalesce(e.variableresult, 'wasn''t read') AS resulttext,
+    e.wettedwidth,
     CASE WHEN e.wettedwidth >= 5 THEN 'wide' WHEN e.wettedwidth > 0 THEN 'narrow' END AS widthclass,
     CAST(e.crewsize AS SMALLINT) AS crewsize, CAST(e.isdry AS BOOLEAN) AS isdry,
     coalesce(m.collectionmethodname, 'Not Recorded') AS collectionmethodname, CAST(2 AS SMALLINT) AS formversion,
@@ -71,6 +74,63 @@ LEFT JOIN lu_collectionmethod m ON m.methodcode = s.methodcode
 WHERE e.sampledate IS NULL OR {text_as_date("e.sampledate")} IS NOT NULL
 """
 
+
+@dataclass(frozen=True)
+class TranslationSql:
+    """The statement of a destination's translated rows, with its key and the other columns that it supplies."""
+
+    table: str
+    rows: str
+    key: str
+    columns: str
+
+    @property
+    def supplied(self) -> list[str]:
+        return self.columns.split()
+
+    @property
+    def loadable(self) -> str:
+        """The rows without a null key or over-long text."""
+        key = self.key.split(", ")
+        limit = f"SELECT max_length FROM dest_columns WHERE table_name = '{self.table}' AND column_name ="
+        fits = (f"coalesce(length({name}::VARCHAR) <= ({limit} '{name}'), true)" for name in key + self.supplied)
+        tests = [*(f"{name} IS NOT NULL" for name in key), *fits]
+        return f"SELECT * FROM ({self.rows}) WHERE {' AND '.join(tests)}"
+
+
+TRANSLATIONS = {
+    translation.table: translation
+    for translation in (
+        TranslationSql(
+            "unified_taxonomy",
+            TAXONOMY_ROWS,
+            "stationcode, sampleid, fieldreplicate, taxon, lifestage",
+            "sampledate collectionmethodname gear watershed organismcount isdistinct qacode remarks loaddate "
+            "record_origin",
+        ),
+        TranslationSql(
+            "unified_algae",
+            ALGAE_ROWS,
+            "stationcode, sampleid, fieldreplicate, taxon",
+            "sampledate collectionmethodname watershed organismcount biovolume qacode loaddate record_origin",
+        ),
+        TranslationSql(
+            "unified_chemistry",
+            CHEMISTRY_ROWS,
+            CHEMISTRY_KEY,
+            "sampledate resultvalue unitname stdresult stdunit collectionmethodname watershed qacode remarks loaddate "
+            "record_origin",
+        ),
+        TranslationSql(
+            "unified_phab",
+            HABITAT_ROWS,
+            "stationcode, sampleid, transect, variablename",
+            "sampledate resulttext wettedwidth widthclass crewsize isdry collectionmethodname formversion remarks "
+            "loaddate record_origin review_note",
+        ),
+    )
+}
+
 REPEATED_TAXONOMY_ROWS = f"""
 SELECT *, count(*) OVER (PARTITION BY stationcode, sampleid, fieldreplicate, taxon, lifestage) AS "count"
 FROM ({TAXONOMY_ROWS}) QUALIFY "count" > 1
@@ -103,10 +163,12 @@ FROM (SELECT DISTINCT * FROM crosswalk) LEFT JOIN dest_columns ON table_name = d
 
 RULE_FAULTS = """
 WITH RECURSIVE rules AS (
-    SELECT DISTINCT crosswalk.* FROM crosswalk JOIN dest_columns ON table_name = dest_table AND column_name = dest_column
+    SELECT DISTINCT crosswalk.*
+    FROM crosswalk JOIN dest_columns ON table_name = dest_table AND column_name = dest_column
 ), active AS (
     SELECT * FROM rules
-    WHERE special_value IS NOT NULL OR special_function IS NOT NULL OR (src_table IS NOT NULL AND src_column IS NOT NULL)
+    WHERE special_value IS NOT NULL OR special_function IS NOT NULL
+        OR (src_table IS NOT NULL AND src_column IS NOT NULL)
 ), joins AS (
     SELECT DISTINCT dest_table, src_table, src_base_table,
         string_split_regex(trim(base_join_columns, ' '), ' *, *') AS base_keys,
@@ -179,7 +241,8 @@ FROM (
 
 ALIGNED_HABITAT_ROWS = f"""
 SELECT stationcode, sampleid, transect, variablename, sampledate_value AS sampledate, NULL::VARCHAR AS resulttext,
-    wettedwidth_value AS wettedwidth, NULL::VARCHAR AS widthclass, crewsize, isdry, NULL::VARCHAR AS collectionmethodname,
+    wettedwidth_value AS wettedwidth, NULL::VARCHAR AS widthclass, crewsize, isdry,
+    NULL::VARCHAR AS collectionmethodname,
     NULL::SMALLINT AS formversion, remarks, loaddate, NULL::VARCHAR AS record_origin, 'pending' AS review_status,
     NULL::VARCHAR AS review_note
 FROM ({_CONVERTED_HABITAT}) h

@@ -12,6 +12,7 @@ from feedweir.config import Feed, Target
 from feedweir.functions.folders import FOLDER, is_kept
 from feedweir.operators.merge import MergePolicy
 from feedweir.operators.union import stack
+from feedweir.plans.staging import staged_rows
 from feedweir.session import concurrently
 from feedweir.sources.exports import Export
 
@@ -86,6 +87,11 @@ def since_cutoff(export: DataFrame) -> DataFrame:
     return export.where(is_kept(F.col(FOLDER), CUTOFF_YEAR))
 
 
+def staged(export: DataFrame) -> DataFrame:
+    """The rows of the folders that are staged, with the columns and values that staging gives them."""
+    return staged_rows(export, CUTOFF_YEAR).drop(*LOCATION_COLUMNS)
+
+
 def lab_results(chemistry_export: DataFrame) -> DataFrame:
     """What the chemistry export supplies to its destination without any crosswalk."""
     supplied = ("sampledate", "resultvalue", "unitname", "qacode", "loaddate")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 CHEMISTRY_KEY = "stationcode, sampleid, analyte, labreplicate"
-HAS_CHEMISTRY_KEY = "(stationcode IS NOT NULL AND sampleid IS NOT NULL AND analyte IS NOT NULL AND labreplicate IS NOT NULL)"
+HAS_CHEMISTRY_KEY = (
+    "(stationcode IS NOT NULL AND sampleid IS NOT NULL AND analyte IS NOT NULL AND labreplicate IS NOT NULL)"
+)
 
 IS_HIDDEN = "(left(export_folder, 1) IN ('_', '.'))"
-FOLDER_YEAR = f"(CASE WHEN NOT {IS_HIDDEN} THEN TRY_CAST(regexp_replace(export_folder, '[^0-9]', '', 'g') AS DOUBLE) END)"
+_FOLDER_DIGITS = "regexp_replace(export_folder, '[^0-9]', '', 'g')"
+FOLDER_YEAR = f"(CASE WHEN NOT {IS_HIDDEN} THEN TRY_CAST({_FOLDER_DIGITS} AS DOUBLE) END)"
 IS_STAGED = f"coalesce({FOLDER_YEAR} >= 2000, false)"
 
 INVERTEBRATE_METHODS = "'BMI_RWB', 'BMI_RWB_MCM', 'BMI_TRC', 'BMI_SNARL', 'BMI_CSBP_Comp', 'BMI_CSBP_Trans'"

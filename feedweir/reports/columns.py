@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.functions.columns import any_of, named, quoted
-from feedweir.functions.conversion import FLOATING, convert, null_of, parse_text
+from feedweir.catalog import TableSpec
+from feedweir.frames import local_frame
+from feedweir.functions.columns import any_of, literal, named, quoted
+from feedweir.functions.conversion import EPOCH, FLOATING, convert, null_of, parse_text
 from feedweir.operators.staging import STAGING_NUMBER, is_blank
 
 # The text length that staging tables usually allow, and the one given to a column without values.
 STAGING_TEXT_LIMIT = 500
 LENGTH_WITHOUT_VALUES = 5
 
+WIDTH_SCHEMA = "column_name string, max_length int, longest int, rows_too_long bigint"
+
 
 def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """One row per ``column_name`` in ``measures``, with the named aggregates given for it."""
@@ -36,6 +40,21 @@ def max_string_lengths(rows: DataFrame) -> DataFrame:
     return per_column(rows, longest)
 
 
+def needed_widths(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each text column that ``spec`` limits, with the longest value in ``rows`` and the number that exceed it."""
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, T.StringType)}
+    measures = {}
+    for column in spec.columns:
+        if column.name in texts and column.max_length is not None:
+            length, limit = F.length(quoted(column.name)), F.lit(column.max_length)
+            measures[column.name] = {
+                "max_length": limit,
+                "longest": F.max(length),
+                "rows_too_long": F.count_if(length > limit),
+            }
+    return per_column(rows, measures) if measures else local_frame(rows.sparkSession, [], WIDTH_SCHEMA)
+
+
 def limit_violations(
     rows: DataFrame, columns: Sequence[str], shown: Sequence[str], max_length: int = STAGING_TEXT_LIMIT
 ) -> DataFrame:
@@ -49,11 +68,11 @@ def limit_violations(
         elif isinstance(kind, FLOATING):
             offences[name] = (~F.isnan(value) & (F.abs(value) >= too_large), "out_of_range", null_of(T.IntegerType()))
     findings = (
-        F.when(offends, F.struct(F.lit(name).alias("column_name"), F.lit(label).alias("violation"), size.alias("value_length")))
-        for name, (offends, label, size) in offences.items()
+        F.when(offends, F.struct(F.lit(name), F.lit(violation), length))
+        for name, (offends, violation, length) in offences.items()
     )
-    offending = rows.where(any_of(offends for offends, _, _ in offences.values()))
-    return offending.select(*map(quoted, shown), F.inline(F.array_compact(F.array(*findings))))
+    listed = F.inline(F.array_compact(F.array(*findings))).alias("column_name", "violation", "value_length")
+    return rows.where(any_of(offends for offends, _, _ in offences.values())).select(*map(quoted, shown), listed)
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -86,8 +105,10 @@ def text_conversions(rows: DataFrame, column: str, targets: Mapping[str, T.DataT
 
 
 def _comparable_text(field: T.StructField) -> Column:
-    """Text that is equal exactly for equal values, and empty exactly for blanks."""
+    """Text that is cheap to make, equal exactly for equal values, and empty exactly for blanks."""
     value = named(field.name)
     if isinstance(field.dataType, FLOATING):
         return F.when(is_blank(field), "").when(value == 0, "0").otherwise(value.cast("string"))
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return (value - literal(EPOCH)).cast("decimal(18,6)").cast("string")
     return convert(value, field.dataType, T.StringType())

@@ -36,7 +36,8 @@ def merge_forecast(source: DataFrame, destination: DataFrame, key: Sequence[str]
     """
 
     def hashed(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.select(*map(quoted, by), F.xxhash64(*map(quoted, key)).alias("_key"), F.lit(is_stored).alias("_stored"))
+        key_digest = F.xxhash64(*map(quoted, key))
+        return rows.select(*map(quoted, by), key_digest.alias("_key"), F.lit(is_stored).alias("_stored"))
 
     digest, stored = F.col("_key"), F.col("_stored")
     both = hashed(with_whole_key(source, key), False).union(hashed(destination, True))

@@ -76,7 +76,7 @@ def _layout_columns(spark: SparkSession, layouts: Sequence[Row]) -> Iterator[tup
     """One row per layout and column, with the type that staging would widen the column to."""
     occurrences = defaultdict(list)
     for layout in layouts:
-        for field in read_layout(spark, [layout]).schema:
+        for field in read_layout(spark, layout, [layout.path]).schema:
             occurrences[field.name.lower()].append((field, layout))
     for name, found in occurrences.items():
         widened = widened_type(field.dataType for field, _ in found).simpleString()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedweir.functions.columns import fold_spelling, named, quoted
-from feedweir.operators.duplicates import with_whole_key
+from feedweir.operators.duplicates import repeated_rows, with_whole_key
+from feedweir.operators.union import stack
 
 
 def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str], arrival_column: str) -> DataFrame:
@@ -18,9 +19,9 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str],
     A key with one version is a ``copy``. One whose last arrival brought several is a ``conflict``,
     which arrival order cannot settle. The rest are a ``correction``.
     """
-    key_columns, last = [named(name) for name in key], f"last_{arrival_column}"
+    key_columns, last = [quoted(name) for name in key], f"last_{arrival_column}"
     versions = (
-        with_whole_key(rows, key)
+        repeated_rows(with_whole_key(rows, key), key, "_copies")
         .groupBy(*key_columns, *map(quoted, version))
         .agg(F.count("*").alias("row_count"), F.max(named(arrival_column)).alias(last))
     )
@@ -39,18 +40,19 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str],
 
 
 def spelling_variants(export: DataFrame, destination: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of either table that differ from another only in case or outer spaces.
-
-    Copies of a key collapse before the window, which therefore holds one row per spelling.
-    """
-    key_columns = [named(name) for name in key]
-    both = export.select(*key_columns, F.lit(False).alias("_stored")).union(destination.select(*key_columns, F.lit(True)))
+    """The keys of either table that differ from another only in case or outer spaces."""
+    key_columns = [quoted(name) for name in key]
+    both = stack(
+        rows.select(*key_columns, F.lit(is_stored).alias("_stored"))
+        for rows, is_stored in ((export, False), (destination, True))
+    )
     spelt = (
         with_whole_key(both, key)
         .groupBy(*key_columns)
         .agg(F.count_if(~F.col("_stored")).alias("export_rows"), F.max("_stored").alias("in_destination"))
     )
-    is_text = {name: isinstance(both.schema[name].dataType, StringType) for name in key}
-    variants = Window.partitionBy(*(fold_spelling(named(name)) if is_text[name] else named(name) for name in key))
-    counted = spelt.select(*key_columns, F.count("*").over(variants).alias("spellings"), "export_rows", "in_destination")
-    return counted.where(F.col("spellings") > 1)
+    texts = [name for name in key if isinstance(both.schema[name].dataType, StringType)]
+    folded = {f"_folded_{name}": fold_spelling(named(name)) for name in texts}
+    loose_key = [*folded, *(name for name in key if name not in texts)]
+    variants = repeated_rows(spelt.withColumns(folded), loose_key, "spellings")
+    return variants.select(*key_columns, "spellings", "export_rows", "in_destination")

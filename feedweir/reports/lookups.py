@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedweir.crosswalk import TableMapping
 from feedweir.frames import local_frame
-from feedweir.functions.columns import any_of, named, quoted
+from feedweir.functions.columns import any_of, holds, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.operators.duplicates import has_whole_key, with_whole_key
 from feedweir.operators.joins import Lookups, join_summary
@@ -31,7 +31,9 @@ def lookup_misses(
     per_sample = export.groupBy(*map(quoted, key), named(sample_column)).agg(
         F.count("*").alias("row_count"), F.max(named(arrival_column)).alias(last)
     )
-    per_key = per_sample.groupBy(*map(quoted, key)).agg(*_rows_and_samples(sample_column), F.max(named(last)).alias(last))
+    per_key = per_sample.groupBy(*map(quoted, key)).agg(
+        *_rows_and_samples(sample_column), F.max(named(last)).alias(last)
+    )
     return per_key.join(lookup.select(*map(quoted, key)).distinct(), list(key), "left_anti")
 
 
@@ -60,7 +62,7 @@ def unrouted_rows(
     sample_column: str,
 ) -> DataFrame:
     """Count, per key and ``by``, the rows whose lookup rows pass none of the ``routes``, and say why."""
-    is_routed = F.coalesce(any_of(map(matches, routes)), F.lit(False))
+    is_routed = holds(any_of(map(matches, routes)))
     codes = lookup.groupBy(*map(quoted, key)).agg(F.max(is_routed).alias("_routed"))
     groups = [named(name) for name in (*key, *by)]
     per_sample = rows.groupBy(*groups, named(sample_column)).agg(F.count("*").alias("row_count"))
@@ -78,7 +80,8 @@ def default_usage(
 ) -> DataFrame:
     """How often each rule's default stands in for a missing value, and how often a lookup miss is the cause."""
     missed = {f"_missed_{join.lookup}": named(join.lookup, join.lookup_keys[0]).isNull() for join in mapping.joins}
-    joined = rule_values(staged, mapping, lookups, conditions, {f"_missed_{mapping.base_table}": F.lit(False), **missed})
+    missed[f"_missed_{mapping.base_table}"] = F.lit(False)
+    joined = rule_values(staged, mapping, lookups, conditions, missed)
     usage = [
         F.struct(
             F.lit(rule.dest_column).alias("dest_column"),

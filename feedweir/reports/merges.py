@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.catalog import TableSpec
-from feedweir.functions.columns import named, quoted
+from feedweir.frames import local_frame
+from feedweir.functions.columns import holds, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.folders import FOLDER, is_kept
 from feedweir.operators.duplicates import has_whole_key
-from feedweir.operators.joins import join_summary
+from feedweir.operators.joins import join_summary, shuffled
 from feedweir.operators.merge import (
     CHANGED,
     EFFECT,
     EFFECTS,
-    PROTECTED,
     MergePolicy,
     differs,
     existing,
@@ -26,12 +26,17 @@ from feedweir.operators.merge import (
     supplied_columns,
 )
 from feedweir.operators.union import stack
+from feedweir.reports.columns import per_column
 
+IMPACT_SCHEMA = "column_name string, updated_rows bigint, altered bigint, filled bigint, emptied bigint"
 
-def dry_run(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, by: Sequence[str]) -> DataFrame:
+
+def dry_run(
+    source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, by: Sequence[str]
+) -> DataFrame:
     """Count the keys with each effect, per value of the key columns ``by``."""
-    matched = match(source, destination, spec, policy, "full")
-    return matched.groupBy(*map(quoted, by)).agg(*(F.count_if(F.col(EFFECT) == effect).alias(effect) for effect in EFFECTS))
+    counts = (F.count_if(F.col(EFFECT) == effect).alias(effect) for effect in EFFECTS)
+    return match(source, destination, spec, policy, "full").groupBy(*map(quoted, by)).agg(*counts)
 
 
 def change_log(
@@ -40,8 +45,8 @@ def change_log(
     """Each row that would really change: its changed columns, old and new ``shown`` values, and values lost to null."""
     supplied = supplied_columns(source, spec)
     nulled = ((existing(name).isNotNull() & incoming(name).isNull()).cast("int") for name in supplied)
-    changed = match(source, destination.where(matches(policy.guard)), spec, policy, "inner").where(F.col(EFFECT) == CHANGED)
-    return changed.select(
+    writable = match(source, destination.where(policy.may_overwrite), spec, policy, "inner")
+    return writable.where(F.col(EFFECT) == CHANGED).select(
         *_identifying(spec),
         F.concat_ws(",", *(F.when(differs([name]), name) for name in supplied)).alias("changed_columns"),
         *(side(name).alias(f"{age}_{name}") for name in shown for age, side in (("old", existing), ("new", incoming))),
@@ -49,12 +54,28 @@ def change_log(
     )
 
 
+def column_impact(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy) -> DataFrame:
+    """Per supplied column, in how many of the updated rows a value would be altered, filled in or emptied."""
+    measures, updated_rows = {}, F.count("*")
+    for name in supplied_columns(source, spec):
+        old, new = existing(name), incoming(name)
+        measures[name] = {
+            "updated_rows": updated_rows,
+            "altered": F.count_if(old != new),
+            "filled": F.count(F.when(F.isnull(old), new)),
+            "emptied": F.count(F.when(F.isnull(new), old)),
+        }
+    if not measures:
+        return local_frame(source.sparkSession, [], IMPACT_SCHEMA)
+    return per_column(match(source, destination.where(policy.may_overwrite), spec, policy, "inner"), measures)
+
+
 def protected_conflicts(
     source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, compared: Sequence[str]
 ) -> DataFrame:
     """The rows that the source may not overwrite but disagrees with in a ``compared`` column, with both values."""
-    protected = match(source, destination, spec, policy, "inner").where(F.col(EFFECT) == PROTECTED)
-    return protected.where(differs(compared)).select(
+    conflicts = match(source, destination.where(~policy.may_overwrite), spec, policy, "inner").where(differs(compared))
+    return conflicts.select(
         *_identifying(spec),
         *(existing(name) for name in policy.guard if name not in spec.key),
         *(existing(name).alias(f"kept_{name}") for name in compared),
@@ -62,13 +83,15 @@ def protected_conflicts(
     )
 
 
-def withdrawn_rows(owned: DataFrame, export: DataFrame, key: Sequence[str], sample_column: str, cutoff_year: int) -> DataFrame:
+def withdrawn_rows(
+    owned: DataFrame, export: DataFrame, key: Sequence[str], sample_column: str, cutoff_year: int
+) -> DataFrame:
     """The rows of ``owned`` whose key is no longer staged, with the ``reason``.
 
     Either the key lies in a folder that is left out, or only its sample is still exported, or not even that.
     """
     delivered = export.groupBy(*map(quoted, key)).agg(F.max(is_kept(F.col(FOLDER), cutoff_year)).alias("_staged"))
-    stale = owned.join(delivered, list(key), "left").where(~F.col("_staged").eqNullSafe(True))
+    stale = owned.join(shuffled(delivered), list(key), "left").where(~F.col("_staged").eqNullSafe(True))
     samples = export.select(named(sample_column)).distinct().withColumn("_sampled", F.lit(True))
     reason = F.when(F.isnotnull("_staged"), "not_staged").when(F.col("_sampled"), "result_withdrawn")
     return join_summary(stale, samples, [sample_column], "left").select(
@@ -77,7 +100,12 @@ def withdrawn_rows(owned: DataFrame, export: DataFrame, key: Sequence[str], samp
 
 
 def reconcile_rows(
-    export: DataFrame, destination: DataFrame, key: Sequence[str], guard: Conditions, cutoff_year: int, by: Sequence[str]
+    export: DataFrame,
+    destination: DataFrame,
+    key: Sequence[str],
+    guard: Conditions,
+    cutoff_year: int,
+    by: Sequence[str],
 ) -> DataFrame:
     """Account for every export row, per value of the key columns ``by``; the other counts add up to ``export_rows``.
 
@@ -86,12 +114,16 @@ def reconcile_rows(
     key_columns = [named(name) for name in key]
     sides = [
         export.select(*key_columns, is_kept(F.col(FOLDER), cutoff_year).alias("_staged")),
-        destination.select(*key_columns, F.coalesce(matches(guard), F.lit(False)).alias("_writable")),
+        destination.select(*key_columns, holds(matches(guard)).alias("_writable")),
     ]
     keys = (
         stack(sides)
         .groupBy(*key_columns)
-        .agg(F.count("_staged").alias("_rows"), F.count_if("_staged").alias("_staged"), F.max("_writable").alias("_writable"))
+        .agg(
+            F.count("_staged").alias("_rows"),
+            F.count_if("_staged").alias("_staged"),
+            F.max("_writable").alias("_writable"),
+        )
     )
     rows, staged, writable = F.col("_rows"), F.col("_staged"), F.col("_writable")
     is_loaded = has_whole_key(key) & (staged > 0)
@@ -110,5 +142,5 @@ def reconcile_rows(
     )
 
 
-def _identifying(spec: TableSpec) -> list:
+def _identifying(spec: TableSpec) -> list[Column | str]:
     return [existing(spec.id_column), *map(quoted, spec.key)] if spec.id_column else list(map(quoted, spec.key))

@@ -23,7 +23,8 @@ def resolve_rules(crosswalk: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(INACTIVE)
     )
     joined_table = F.when(is_declared & (F.col("src_table") != F.col("src_base_table")), F.col("src_table"))
-    typed = rule_columns(crosswalk).distinct().join(_declared(catalog, "data_type"), ["dest_table", "dest_column"], "left")
+    types = _declared(catalog, "data_type")
+    typed = rule_columns(crosswalk).distinct().join(types, ["dest_table", "dest_column"], "left")
     return typed.withColumns({"kind": kind, "joined_table": joined_table})
 
 
@@ -55,7 +56,8 @@ def _column_faults(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _join_faults(resolved: DataFrame, export_suffix: str) -> DataFrame:
     base_keys, lookup_keys = (
-        F.transform(F.split(names, ","), lambda name: F.trim(name)) for names in ("base_join_columns", "src_join_columns")
+        F.transform(F.split(names, ","), lambda name: F.trim(name))
+        for names in ("base_join_columns", "src_join_columns")
     )
     lookups = (
         resolved.where(F.isnotnull("joined_table"))

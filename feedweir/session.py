@@ -47,6 +47,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it forbids broadcasts."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -216,12 +216,15 @@ class Database:
         if parts < 2 or not suitable:
             return []
         column = identifier(ID_COLUMN if ID_COLUMN in suitable else suitable[0])
-        ordered = f"SELECT {column} FROM {identifier(table)} WHERE {column} IS NOT NULL ORDER BY {column}"
-        found = (
-            self.first_row(f"{ordered} OFFSET {count * part // parts} ROWS FETCH NEXT 1 ROW ONLY")
-            for part in range(1, parts)
-        )
-        return _between(column, [sql_literal(row[0]) for row in found if row])
+        bounds: list[str] = []
+        while len(bounds) < parts - 1:
+            remaining = f"{column} > {bounds[-1]}" if bounds else f"{column} IS NOT NULL"
+            ordered = f"SELECT {column} FROM {identifier(table)} WHERE {remaining} ORDER BY {column}"
+            found = self.first_row(f"{ordered} OFFSET {count // parts - 1} ROWS FETCH NEXT 1 ROW ONLY")
+            if found is None:
+                break
+            bounds.append(sql_literal(found[0]))
+        return _between(column, bounds)
 
 
 def identifier(name: str) -> str:

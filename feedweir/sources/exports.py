@@ -8,9 +8,10 @@ files is ever fetched, which is what Spark holds for any scan.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import dirname
 from typing import Protocol
 
 from pyarrow.fs import FileType
@@ -75,8 +76,10 @@ class FolderExport:
 
     def extract(self, spark: SparkSession, cutoff_year: int, scratch: str | None = None) -> Extract:
         entries = self.entries(spark, cutoff_year)
-        kept = describe_files(entries.where(F.col("status") == KEPT))
-        return _read_described(spark, kept.collect(), entries.where(F.col("path").isNull()).collect(), self.path)
+        files = describe_files(entries.where(F.col("status") == KEPT)).collect()
+        root = Location(spark, self.path)
+        folders = [f"{root}/{name}" for name in {file[FOLDER] for file in files}]
+        return _read_described(spark, self.path, files, folders, entries.where(F.isnull("path")).collect())
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,9 @@ class ZipExport:
         tasks = min(len(kept), sum(member.size for member in kept) // UNPACKED_BYTES_PER_TASK)
         if tasks > spark.sparkContext.defaultParallelism:
             work = work.repartition(tasks).sortWithinPartitions("archive")
-        unpack = partial(file_tasks.unpack_members, folder=f"{Location(spark, scratch)}/members")
-        return _read_described(spark, work.mapInArrow(unpack, _FOOTERS).collect(), listed, self.path)
+        unpack = partial(file_tasks.unpack_members, parent=f"{Location(spark, scratch)}/members")
+        files = work.mapInArrow(unpack, _FOOTERS).collect()
+        return _read_described(spark, self.path, files, {dirname(file.path) for file in files}, listed)
 
     def _archives(self, spark: SparkSession) -> list[str]:
         root = str(Location(spark, self.path))
@@ -152,16 +156,16 @@ def describe_files(entries: DataFrame) -> DataFrame:
     return files.mapInArrow(file_tasks.read_footers, _FOOTERS)
 
 
-def read_layout(spark: SparkSession, files: Sequence[Row], *, positions: bool = False) -> DataFrame:
-    """Scan described files that share a layout.
+def read_layout(spark: SparkSession, example: Row, paths: Iterable[str], *, positions: bool = False) -> DataFrame:
+    """Scan files, or folders of files, that share the layout of the described file ``example``.
 
     Spark has no type for the nanosecond timestamps that pandas writes. Where there are any, the
     session is told to read them as numbers instead of failing, and they are cut to microseconds.
     """
-    in_nanoseconds = files[0].nanosecond_columns
+    in_nanoseconds = example.nanosecond_columns
     if in_nanoseconds:
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    rows = read_files(spark, [file.path for file in files], positions=positions)
+    rows = read_files(spark, sorted(paths), positions=positions)
     return rows.withColumns(
         {
             name: F.timestamp_micros(F.floor(named(name).cast("decimal(19,0)") / 1000).cast("bigint"))
@@ -171,15 +175,21 @@ def read_layout(spark: SparkSession, files: Sequence[Row], *, positions: bool =
     )
 
 
-def _read_described(spark: SparkSession, files: Sequence[Row], listed: Sequence[Row], export: str) -> Extract:
+def _read_described(
+    spark: SparkSession, export: str, files: Sequence[Row], folders: Iterable[str], listed: Sequence[Row]
+) -> Extract:
+    """Scan the described ``files``. If all are alike, Spark lists their ``folders`` instead of probing each file."""
     if not files:
         raise FileNotFoundError(f"{export} has no Parquet files from the cutoff year on")
     by_layout = defaultdict(list)
     for file in sorted(files):
         by_layout[file.layout].append(file)
-    scans = [lowercase_columns(read_layout(spark, alike, positions=True)) for alike in by_layout.values()]
+    scans = (
+        read_layout(spark, alike[0], folders if len(by_layout) == 1 else (file.path for file in alike), positions=True)
+        for alike in by_layout.values()
+    )
     return Extract(
-        union_by_name(scans),
+        union_by_name([lowercase_columns(scan) for scan in scans]),
         file_rows={address_of(file.path): file.row_count for file in sorted(files, key=lambda file: file[FOLDER])},
         yearless_folders=sorted({entry[FOLDER] for entry in listed if entry.status == REJECTED}),
     )

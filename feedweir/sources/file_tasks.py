@@ -77,12 +77,13 @@ def list_members(archives: Batches) -> Iterator[pa.RecordBatch]:
         yield _batch(members, MEMBER_SCHEMA)
 
 
-def unpack_members(members: Batches, folder: str) -> Iterator[pa.RecordBatch]:
-    """Stream each member into ``folder`` and describe the copy.
+def unpack_members(members: Batches, parent: str) -> Iterator[pa.RecordBatch]:
+    """Stream each member into a new subfolder of ``parent`` and describe the copy.
 
-    Copies get random names: a retried task cannot disturb another attempt's files, and a member's
-    own name cannot lead out of the folder.
+    Subfolder and copies get random names: a retried task cannot disturb another attempt's files, and
+    a member's own name cannot lead out of the folder.
     """
+    folder = f"{parent}/{uuid.uuid4().hex}"
     target, target_folder = open_path(folder)
     target.create_dir(target_folder)
     for archive_path, rows in groupby(_rows(members), itemgetter("archive")):

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.columns import fold_spelling, named
-from feedweir.operators.joins import join_summary
+from feedweir.operators.joins import shuffled
+from feedweir.session import shuffle_partitions
 
 # Kinds of signature. A positive kind is the position of a replaced character.
 _EQUAL, _UNKNOWN_IS_LONGER, _REGISTERED_IS_LONGER = 0, -1, -2
@@ -30,7 +31,8 @@ def suggest_codes(used: DataFrame, registered: DataFrame, column: str) -> DataFr
     """
     code = named(column).alias("code")
     known = registered.select(code).dropna().distinct()
-    unknown = used.select(code).dropna().groupBy("code").agg(F.count("*").alias("row_count")).join(known, "code", "left_anti")
+    counted = used.select(code).dropna().groupBy("code").agg(F.count("*").alias("row_count"))
+    unknown = counted.join(known, "code", "left_anti")
     index = (
         _with_signatures(known, shortened=_REGISTERED_IS_LONGER, whole=_UNKNOWN_IS_LONGER)
         .groupBy("kind", "text")
@@ -40,7 +42,7 @@ def suggest_codes(used: DataFrame, registered: DataFrame, column: str) -> DataFr
     is_equal = F.col("kind") == _EQUAL
     equal, any_close = F.sum(F.when(is_equal, F.col("candidates"))), F.sum("candidates")
     return (
-        join_summary(probes, index, ["kind", "text"], "left")
+        probes.join(shuffled(index.hint("rebalance")), ["kind", "text"], "left")
         .groupBy(F.col("code").alias(column), "row_count")
         .agg(
             F.coalesce(F.min(F.when(is_equal, F.col("least"))), F.min("least")).alias("suggestion"),
@@ -51,7 +53,10 @@ def suggest_codes(used: DataFrame, registered: DataFrame, column: str) -> DataFr
 
 
 def _with_signatures(codes: DataFrame, *, shortened: int, whole: int) -> DataFrame:
-    """One row per code and signature. Position 0 stands for the whole code."""
+    """One row per code and signature. Position 0 stands for the whole code.
+
+    The codes are spread out first, because Spark sizes partitions by the few bytes that go in.
+    """
     folded, position = F.col("folded"), F.col("position")
     cut = F.concat(F.left(folded, position - 1), F.substr(folded, position + 1))
     # Deleting any character of a run gives the same text, so only the run's first one counts.
@@ -62,7 +67,8 @@ def _with_signatures(codes: DataFrame, *, shortened: int, whole: int) -> DataFra
         .otherwise(F.array(position))
     )
     return (
-        codes.withColumn("folded", fold_spelling(F.col("code")))
+        codes.repartition(shuffle_partitions(codes.sparkSession))
+        .withColumn("folded", fold_spelling(F.col("code")))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(folded))))
         .withColumn("text", F.when(position == 0, folded).otherwise(cut))
         .select(*codes.columns, _bounded(F.col("text")).alias("text"), F.explode(kinds).alias("kind"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.frames import collect_bounded
@@ -34,11 +34,13 @@ def predict_labels(labels: DataFrame, features: DataFrame, smoothing: float = 1.
         for label, prior in priors.items()
     )
     model = features.join(labels, "example").groupBy("feature").agg(F.array(*lifts).alias("lifts"))
-    scores = (
-        F.coalesce(F.sum((F.col("lifts")[index] * F.col("weight") * _UNITS).cast("bigint")), F.lit(0)) / _UNITS + math.log(prior)
-        for index, prior in enumerate(priors.values())
-    )
-    scored = join_summary(features, model, ["feature"], "left").groupBy("example").agg(F.array(*scores).alias("scores"))
+
+    def score(index: int, prior: float) -> Column:
+        evidence = (F.col("lifts")[index] * F.col("weight") * _UNITS).cast("bigint")
+        return F.coalesce(F.sum(evidence), F.lit(0)) / _UNITS + math.log(prior)
+
+    scores = F.array(*(score(index, prior) for index, prior in enumerate(priors.values())))
+    scored = join_summary(features, model, ["feature"], "left").groupBy("example").agg(scores.alias("scores"))
     best = F.array_max("scores")
     return scored.select(
         "example",

@@ -33,11 +33,14 @@ def value_shares(rows: DataFrame, total_rows: int) -> DataFrame:
     """Each ``column`` and ``value`` with its ``share`` of the rows, spelt so that equal values meet across types."""
     fields = [field for field in rows.schema if not isinstance(field.dataType, NESTED)]
     texts = rows.select(*(_by_day(field).cast("string").alias(field.name) for field in fields))
-    counted = texts.unpivot([], [named(field.name) for field in fields], "column", "value").groupBy("column", "value").count()
+    share = (F.sum("count") / max(total_rows, 1)).cast("decimal(20,18)")
     return (
-        counted.where(F.trim("value") != "")
+        texts.unpivot([], [named(field.name) for field in fields], "column", "value")
+        .groupBy("column", "value")
+        .count()
+        .where(F.trim("value") != "")
         .groupBy("column", _canonical(F.col("value")).alias("value"))
-        .agg((F.sum("count") / max(total_rows, 1)).cast("decimal(20,18)").alias("share"), F.min("value").alias("spelling"))
+        .agg(share.alias("share"), F.min("value").alias("spelling"))
     )
 
 
@@ -73,7 +76,12 @@ def draft_rules(
     )
     best = distinct_on_key(candidates.where(F.col("score") >= min_score), ["dest_column"], latest=["score"])
     return best.select(
-        F.lit(spec.name).alias("dest_table"), "dest_column", F.lit(export_name).alias("src_base_table"), *best.columns[1:]
+        F.lit(spec.name).alias("dest_table"),
+        "dest_column",
+        F.lit(export_name).alias("src_base_table"),
+        *_RULE,
+        *EVIDENCE_WEIGHTS,
+        "score",
     )
 
 
@@ -106,7 +114,9 @@ def _name_similarities(spark: SparkSession, export_columns: Sequence[str], colum
 
 def _constants(stored_values: DataFrame) -> DataFrame:
     return stored_values.where(F.col("share") == 1).select(
-        F.col("column").alias("dest_column"), F.col("spelling").alias("special_value"), F.lit(1.0).alias("value_overlap")
+        F.col("column").alias("dest_column"),
+        F.col("spelling").alias("special_value"),
+        F.lit(1.0).alias("value_overlap"),
     )
 
 

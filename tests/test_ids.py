@@ -10,7 +10,8 @@ COUNTERS = "table_name string, base_id bigint, last_id bigint"
 def test_rows_are_numbered_in_code_point_order_with_nulls_last(frame, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "7"})
     texts = ["", "B", "a", "￿", "🌧", None]
-    numbered = ids.number_rows(frame([(text,) for text in texts[::-1] * 20], "text string"), start=101, order_by=["text"])
+    rows = frame([(text,) for text in texts[::-1] * 20], "text string")
+    numbered = ids.number_rows(rows, start=101, order_by=["text"])
     assert_rows(numbered, [(texts[position // 20], 101 + position) for position in range(120)])
 
 

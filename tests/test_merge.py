@@ -139,9 +139,8 @@ def test_only_new_and_really_changed_rows_are_stamped(warehouse, frame):
     source = frame([("nan", NAN), ("null", None), ("moved", None), ("new", 1.0)], "site string, value double")
     for run_time in (first, second):
         merge_into(warehouse, spec, source, MergePolicy(stamp={"edited": run_time}))
-        assert_rows(
-            warehouse.read("dest"), [("nan", NAN, old), ("null", None, None), ("moved", None, first), ("new", 1.0, first)]
-        )
+        stamped = [("moved", None, first), ("new", 1.0, first)]
+        assert_rows(warehouse.read("dest"), [("nan", NAN, old), ("null", None, None), *stamped])
 
 
 def test_an_incremental_merge_takes_only_rows_after_the_last_owned_arrival(stocked, frame):
@@ -181,7 +180,10 @@ VALUES = st.tuples(
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(stored=st.dictionaries(SITES, VALUES), sent=st.lists(st.tuples(st.none() | SITES, VALUES), min_size=8, max_size=20))
+@given(
+    stored=st.dictionaries(SITES, VALUES),
+    sent=st.lists(st.tuples(st.none() | SITES, VALUES), min_size=8, max_size=20),
+)
 @example(stored={"a": (None, None, "FEED")}, sent=[])
 def test_a_merge_equals_applying_its_rules_row_by_row(spark, frame, stored, sent):
     rows = {site: (number, site, *values, None) for number, (site, values) in enumerate(stored.items(), 1)}

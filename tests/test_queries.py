@@ -14,6 +14,8 @@ from feedweir.queries import (
     lookups_sql,
     merging,
     merging_sql,
+    previews,
+    previews_sql,
     profiles,
     profiles_sql,
     translation,
@@ -38,6 +40,8 @@ EXACT = {
     translation.align_to_destination: translation_sql.ALIGNED_HABITAT_ROWS,
     translation.lookup_joined_twice: translation_sql.RESULTS_WITH_SUCCESSOR,
     translation.default_usage_report: translation_sql.TAXONOMY_DEFAULT_USAGE,
+    previews.column_width_report: previews_sql.NEEDED_WIDTHS,
+    previews.sync_column_impact: previews_sql.COLUMN_IMPACT,
     merging.merge_dry_run: merging_sql.MERGE_EFFECTS_BY_STATION,
     merging.merge_change_log: merging_sql.CHANGE_LOG,
     merging.protected_row_conflicts: merging_sql.PROTECTED_CONFLICTS,
@@ -59,6 +63,7 @@ EXACT = {
     lookups.lookup_fanout_report: lookups_sql.LOOKUP_FANOUT,
     lookups.unrouted_rows_report: lookups_sql.UNROUTED_ROWS,
     lookups.resolve_station_successors: lookups_sql.STATION_SUCCESSORS,
+    lookups.retired_station_rows: lookups_sql.ROWS_OF_RETIRED_STATIONS,
     profiles.union_feeds_by_name: profiles_sql.ALL_FEEDS,
     profiles.loaded_row_count: profiles_sql.LOADED_ROW_COUNTS,
     profiles.destination_integrity_audit: profiles_sql.BROKEN_CONSTRAINTS,
@@ -109,7 +114,7 @@ def test_a_guarded_merge_equals_a_databases_own_upsert(spark, data_dir):
 
 
 def test_the_quarantine_report_counts_the_rows_that_cannot_be_loaded(spark, data_dir):
-    report = translation.quarantine_report(spark, data_dir).collect()
+    report = previews.quarantine_report(spark, data_dir).collect()
     statement = f"""
     SELECT (SELECT count(*) FROM habitat_export LEFT JOIN lu_station USING (stationcode)
             LEFT JOIN lu_collectionmethod USING (methodcode) WHERE {IS_STAGED})
@@ -120,14 +125,16 @@ def test_the_quarantine_report_counts_the_rows_that_cannot_be_loaded(spark, data
     """
     for fault, expected in run_sql(statement, data_dir).to_pylist()[0].items():
         table, reason = fault.split(" ", 1)
-        assert sum(rows for dest_table, reasons, rows in report if dest_table == table and reason in reasons) == expected > 0
+        counted = sum(rows for dest_table, reasons, rows in report if dest_table == table and reason in reasons)
+        assert counted == expected > 0
 
 
 def test_column_cardinalities_are_close_to_the_exact_ones(spark, data_dir):
     rows = estimates.approx_column_cardinality(spark, data_dir).collect()
     assert len(rows) == 43
     for table, name, filled, estimate in rows:
-        [exact] = run_sql(f"SELECT count({name}) AS filled, count(DISTINCT {name}) AS n FROM {table}", data_dir).to_pylist()
+        statement = f"SELECT count({name}) AS filled, count(DISTINCT {name}) AS n FROM {table}"
+        [exact] = run_sql(statement, data_dir).to_pylist()
         assert filled == exact["filled"] and estimate == pytest.approx(exact["n"], rel=0.05, abs=2)
 
 
@@ -160,7 +167,8 @@ def test_hot_join_keys_are_the_exactly_frequent_ones(spark, data_dir):
 def test_result_quantiles_are_close_to_their_exact_ranks(spark, data_dir):
     statement = """
     SELECT side, analyte, unitname, list(resultvalue ORDER BY resultvalue) AS results
-    FROM (SELECT 'export' AS side, * FROM chemistry_export UNION ALL BY NAME SELECT 'destination' AS side, * FROM unified_chemistry)
+    FROM (SELECT 'export' AS side, * FROM chemistry_export
+        UNION ALL BY NAME SELECT 'destination' AS side, * FROM unified_chemistry)
     WHERE isfinite(resultvalue) AND resultvalue <> -88 GROUP BY ALL
     """
     found = {row[:3]: row[3:] for row in estimates.approx_result_quantiles(spark, data_dir).collect()}

@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 from feedweir.operators.chains import resolve_chains
 from feedweir.reports import columns, estimates, keys, lookups, merges
@@ -30,6 +31,12 @@ def test_a_profile_compares_numbers_by_value(frame):
     assert_rows(profile, [("f", "text", 5, 0, 1, 3, 3), ("f", "v", 5, 1, 1, 0, 2)])
 
 
+def test_a_profile_tells_times_apart_to_the_microsecond(frame):
+    times = [datetime.min, datetime.max, datetime(2020, 1, 1), datetime(2020, 1, 1, microsecond=1), None]
+    rows = frame([("f", time) for time in times * 2], "folder string, taken timestamp_ntz")
+    assert_rows(columns.column_profile(rows, ["taken"], "folder"), [("f", "taken", 10, 2, 0, 0, 4)])
+
+
 def test_duplicates_are_sorted_by_what_their_last_arrival_holds(frame):
     rows = {
         "copy": [(NAN, 1), (NAN, 2)],
@@ -55,14 +62,15 @@ def test_duplicates_are_sorted_by_what_their_last_arrival_holds(frame):
 
 def test_only_outer_spaces_and_plain_letters_make_spelling_variants(frame):
     schema = "site string, n int"
-    export = frame([(" a", 1), (" a", 1), ("a", 2), ("a\t", 1), ("é", 1), ("É", 1), ("ß", 1), ("SS", 1), ("A", None)], schema)
+    sites = [" a", " a", "a\t", "é", "É", "ß", "SS"]
+    export = frame([*((site, 1) for site in sites), ("a", 2), ("A", None)], schema)
     variants = keys.spelling_variants(export, frame([("A", 1)], schema), ["site", "n"])
     assert_rows(variants, [(" a", 1, 2, 2, False), ("A", 1, 2, 0, True)])
 
 
 def test_null_keys_always_miss_and_never_fan_out(frame):
     export = frame([(None, 1, 5), (None, None, None), ("a", 1, 1), ("a", 1, 1)], "code string, sample int, sent int")
-    lookup = frame([(None, 1.0), (None, 1.0), ("a", NAN), ("a", NAN), ("a", None), ("b", 1.0), ("b", 1.0)], "code string, v double")
+    lookup = frame([(None, 1.0), ("a", NAN), ("b", 1.0)] * 2 + [("a", None)], "code string, v double")
     assert_rows(lookups.lookup_misses(export, lookup, ["code"], "sample", "sent"), [(None, 2, 1, 5)])
     assert_rows(lookups.lookup_fanout(export, lookup, ["code"]), [("a", 3, 2, 2, 4), ("b", 2, 1, 0, 0)])
 
@@ -81,8 +89,10 @@ def test_chains_end_where_walking_them_link_by_link_ends(frame):
     chance = random.Random(11)
     links = [(f"long{n}", f"long{n + 1}") for n in range(300)]
     links += [(f"ring{n}", f"ring{(n + 1) % 64}") for n in range(64)]
-    links += [(f"c{n}", chance.choice([None, "", *(f"c{chance.randrange(230)}" for _ in range(20))])) for n in range(200)]
-    links += [("self", "self"), ("tail", "ring3"), (None, "c1"), ("twice", "c9"), ("twice", "c10"), ("twice", ""), ("", "c1")]
+    for n in range(200):
+        links.append((f"c{n}", chance.choice([None, "", *(f"c{chance.randrange(230)}" for _ in range(20))])))
+    links += [("self", "self"), ("tail", "ring3"), (None, "c1"), ("", "c1")]
+    links += [("twice", "c9"), ("twice", "c10"), ("twice", "")]
     successor = {code: min((to for other, to in links if other == code and to), default=None) for code, _ in links}
     del successor[None]
 
@@ -111,7 +121,8 @@ def test_cardinality_estimates_are_within_five_percent(spark):
 def test_a_merge_forecast_is_within_five_percent_of_the_final_size(spark, frame):
     source = spark.range(120_000).selectExpr("'big' AS g", "id % 60000 AS n")
     source = source.union(frame([("new", 1), ("null key", None)], "g string, n bigint"))
-    stored = spark.range(40_000, 100_000).selectExpr("'big' AS g", "id AS n").union(frame([("old", 1)], "g string, n bigint"))
+    stored = spark.range(40_000, 100_000).selectExpr("'big' AS g", "id AS n")
+    stored = stored.union(frame([("old", 1)], "g string, n bigint"))
     found = {group: rest for group, *rest in estimates.merge_forecast(source, stored, ["g", "n"], ["g"]).collect()}
     dest_rows, source_keys, new_keys, final_rows = found.pop("big")
     assert found == {"new": [0, 1, 1, 1], "old": [1, 0, 0, 1]}
@@ -120,7 +131,7 @@ def test_a_merge_forecast_is_within_five_percent_of_the_final_size(spark, frame)
 
 
 def test_hot_values_stand_out_from_a_long_tail(spark):
-    code = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' WHEN id % 10 <> 2 THEN concat(id) END AS code"
+    code = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' WHEN id % 10 <> 2 THEN concat(id) END code"
     [(_, value, estimate)] = estimates.hot_values(spark.range(400_000).selectExpr(code), ["code"]).collect()
     assert value == "hot" and abs(estimate - 4000) <= 400
     assert estimates.hot_values(spark.range(0), ["id"]).isEmpty()

@@ -10,6 +10,7 @@ from feedweir import CsvExport, FolderExport, TableExport, ZipExport, stage
 from feedweir.operators.union import union_by_name
 from feedweir.plans.staging import restage_years
 from feedweir.reports.exports import folder_manifest, schema_drift
+from feedweir.sources.exports import read_layout
 from tests.support import assert_rows, write_parquet, zip_folder
 
 HUGE_YEAR = "9" * 25
@@ -84,6 +85,17 @@ def test_a_missing_or_outdated_export_fails(warehouse, tmp_path):
         stage(warehouse, "staging", FolderExport(str(tmp_path / "old")))
 
 
+def test_an_export_that_loses_a_file_while_it_is_staged_is_not_published(warehouse, tree, monkeypatch):
+    def read_after_a_loss(*arguments, **options):
+        (tree / "year=2000" / "a.parquet").unlink()
+        return read_layout(*arguments, **options)
+
+    monkeypatch.setattr("feedweir.sources.exports.read_layout", read_after_a_loss)
+    with pytest.raises(RuntimeError, match="changed while it was being staged"):
+        stage(warehouse, "staging", FolderExport(str(tree)), 2000)
+    assert not warehouse.exists("staging")
+
+
 def test_ids_stay_dense_when_a_file_is_split_among_tasks(warehouse, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"})
     (tmp_path / "export" / "2020").mkdir(parents=True)
@@ -231,7 +243,8 @@ def test_a_plain_table_is_cut_off_by_a_date_column(warehouse, tmp_path):
 
 def test_restaging_replaces_recent_years_whole_and_keeps_the_files_of_others(warehouse, frame):
     schema = "export_folder string, site string"
-    restage_years(warehouse, "staging", frame([("y1999", "x"), ("y2019", "a"), ("y2020", "b"), ("y2021", "c")], schema), 2000)
+    earlier = frame([("y1999", "x"), ("y2019", "a"), ("y2020", "b"), ("y2021", "c")], schema)
+    restage_years(warehouse, "staging", earlier, 2000)
     older_files = [file for file in warehouse.read("staging").inputFiles() if "=2019/" in file]
     release = frame([("y2019", "late"), ("y2020", ""), ("y2020", ""), (HUGE_YEAR, "d"), ("_2022", "hidden")], schema)
     for _ in range(2):

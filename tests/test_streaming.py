@@ -57,7 +57,8 @@ def test_staging_appends_each_row_once_and_numbers_across_batches(warehouse, del
 
 @pytest.mark.parametrize("last_published", ["all_rows", "all_rows_quarantine"])
 def test_one_stream_feeds_several_targets_past_bad_rows_and_bad_rules(warehouse, frame, deliver, last_published):
-    catalog = Catalog(frame([(table, "n", 1, "integer", None, True, None) for table in ("dest", "draft")], CATALOG_SCHEMA))
+    declared = [(table, "n", 1, "integer", None, True, None) for table in ("dest", "draft")]
+    catalog = Catalog(frame(declared, CATALOG_SCHEMA))
     rules = [Rule("dest", "n", "feed", "feed", "text")]
     targets = {"all_rows": Target("dest"), "ones": Target("dest", {"text": "1"}), "unusable": Target("draft")}
     deliver(
@@ -158,5 +159,6 @@ def test_the_load_report_counts_rows_however_late_they_come(warehouse, deliver,
         [("y1999", "lab", None, sent - year - timedelta(microseconds=1), sent)],
         [("undated", "lab", "a", None, datetime(2021, 3, 1)), ("y2020", None, None, None, None)],
     ]
-    deliver(batches, "export_folder string, agency string, site string, taken timestamp_ntz, sent timestamp_ntz", start, "t")
+    schema = "export_folder string, agency string, site string, taken timestamp_ntz, sent timestamp_ntz"
+    deliver(batches, schema, start, "t")
     assert_rows(warehouse.read("t"), [(date(2021, 3, 1), "lab", 3, 1, 1, 1), (None, None, 2, 2, 0, 1)])

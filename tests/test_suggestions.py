@@ -24,7 +24,8 @@ def edit_distance(left, right):
 def test_code_suggestions_equal_those_from_comparing_every_pair(frame):
     chance = random.Random(4)
     codes = ["".join(chance.choices("aAb é🌧", k=chance.randint(0, 6))) for _ in range(500)]
-    used, registered = [*codes[:350], "x" * 200, "y" * 64, None], [*codes[350:], "x" * 100 + "y" + "x" * 100, "y" * 63, None]
+    used = [*codes[:350], "x" * 200, "y" * 64, None]
+    registered = [*codes[350:], "x" * 100 + "y" + "x" * 100, "y" * 63, None]
 
     def fold(code):
         return code.strip(" ").translate(str.maketrans(string.ascii_lowercase, string.ascii_uppercase))
@@ -43,7 +44,8 @@ def test_code_suggestions_equal_those_from_comparing_every_pair(frame):
 
 def test_labels_follow_the_evidence_and_fall_back_on_the_commonest(frame):
     labels = frame([(1, "bug"), (2, "bug"), (3, "alga")], "example int, label string")
-    features = frame([(1, "legs", 1.0), (2, "legs", 1.0), (3, "green", 1.0), (4, "green", 1.0), (5, "unseen", 1.0)], FEATURES)
+    seen = ["legs", "legs", "green", "green", "unseen"]
+    features = frame([(example, feature, 1.0) for example, feature in enumerate(seen, 1)], FEATURES)
     found = {example: rest for example, *rest in predict_labels(labels, features).collect()}
     assert found[4] == ["alga", pytest.approx(2 / 3, abs=1e-5)]
     assert found[5] == ["bug", pytest.approx(2 / 3)]
@@ -58,9 +60,11 @@ def test_held_out_collection_methods_are_predicted_better_than_by_sender_alone(s
     samples = run_sql(
         """
         SELECT sampleid, CASE WHEN count(DISTINCT collectionmethodname) = 1 THEN min(collectionmethodname) END AS known,
-            CASE WHEN known IS NULL THEN 'unmapped' WHEN max(sampledate) >= '2018-01-01' THEN 'test' ELSE 'train' END AS role,
+            CASE WHEN known IS NULL THEN 'unmapped' WHEN max(sampledate) >= '2018-01-01' THEN 'test'
+                ELSE 'train' END AS role,
             concat(min(agency), count(biovolume) > 0) AS sender
-        FROM benthic_export LEFT JOIN lu_collectionmethod USING (methodcode) WHERE sampleid IS NOT NULL GROUP BY sampleid
+        FROM benthic_export LEFT JOIN lu_collectionmethod USING (methodcode)
+        WHERE sampleid IS NOT NULL GROUP BY sampleid
         """,
         data_dir,
     )

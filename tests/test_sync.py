@@ -124,7 +124,8 @@ def test_a_failed_feed_stops_no_other_and_its_old_staging_is_not_merged(seeded,
     lost = Feed("lost", ZipExport(str(tmp_path.joinpath(*["x" * 200] * 3, "absent.zip"))), TARGETS[:1])
     run = sync_feeds(seeded, [lost, feed])
     assert not run.succeeded
-    assert statuses(run)[:3] == [("", "stage", "failed"), ("bugs", "translate", "skipped"), ("bugs", "merge", "skipped")]
+    assert statuses(run)[0] == ("", "stage", "failed")
+    assert statuses(run)[1:3] == [("bugs", "translate", "skipped"), ("bugs", "merge", "skipped")]
     assert len(run.feeds[0].stage.error) == 500
     assert_synced(seeded)
 
@@ -137,6 +138,14 @@ def test_unusable_rules_fail_their_target_alone(seeded, feed):
     assert_rows(seeded.read("algae"), NEW_ALGAE)
 
 
+def test_a_target_may_have_a_crosswalk_of_its_own(seeded, feed):
+    seeded.replace("bug_rules", seeded.read("crosswalk").where("dest_table = 'bugs'"))
+    seeded.replace("crosswalk", seeded.read("crosswalk").where("dest_table = 'algae'"))
+    targets = [replace(TARGETS[0], crosswalk="bug_rules"), TARGETS[1]]
+    assert sync_feeds(seeded, [replace(feed, targets=targets)]).succeeded
+    assert_synced(seeded)
+
+
 def test_in_strict_mode_one_bad_row_fails_its_target_alone(seeded, feed):
     run = sync_feeds(seeded, [feed], strict=True)
     assert "would refuse 2 rows" in run.target("bugs").merge.error
@@ -200,10 +209,31 @@ def test_the_command_line_runs_a_configured_sync(spark, seeded, feed, tmp_path,
     assert main(["sync", str(config), "--feed", "field"], spark) == 0
     assert "Sync run 2" in capsys.readouterr().out
     assert_synced(seeded)
+    assert main(["status", str(config)], spark) == 0
+    assert capsys.readouterr().out.count("|ok ") == 2
+    statement = "SELECT d.total, b.total AS kept FROM field_to_bugs_dup d JOIN bugs b USING (site)"
+    spark.catalog.dropTempView("field_to_bugs_dup")
+    assert main(["sql", str(config), statement, "--output", str(tmp_path / "answer")], spark) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(7, 7), (8, 7)])
     assert main(["unreferenced", str(config)], spark) == 0
     assert f"/{EXPORT}/data/" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("feeds = []", "'warehouse' is not set"),
+        ("feeds = [{ name = 'a', export.format = 'tar', targets = [] }]", "unknown export format 'tar'"),
+        ("feeds = [", "Invalid value"),
+    ],
+)
+def test_a_faulty_configuration_is_refused_before_spark_starts(tmp_path, capsys, text, complaint):
+    (tmp_path / "feeds.toml").write_text(text)
+    with pytest.raises(SystemExit):
+        main(["sync", str(tmp_path / "feeds.toml")])
+    assert complaint in capsys.readouterr().err
+
+
 def test_the_example_configuration_describes_the_programmes_feeds():
     config = tomllib.loads((Path(__file__).parents[1] / "examples" / "water.toml").read_text())
 

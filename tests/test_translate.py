@@ -167,7 +167,8 @@ def test_the_audit_and_the_translation_agree_on_which_rules_are_faulty(spark, fr
 
     tables = [f"t{number}" for number in range(300)]
     rules = [any_rule(table, name) for table in tables for name in ["id", *chance.choices([*names, "gone"], k=2)]]
-    catalog = frame([(t, n, i, "text", None, n == "id", None) for t in tables for i, n in enumerate(names)], CATALOG_SCHEMA)
+    columns = [(table, name, 1, "text", None, name == "id", None) for table in tables for name in names]
+    catalog = frame(columns, CATALOG_SCHEMA)
     declared, expected = Catalog(catalog), Counter()
     for table in tables:
         try:
@@ -216,7 +217,8 @@ def test_conditions(frame, conditions, passing):
 def test_routes_may_overlap_or_stay_empty(warehouse, frame):
     warehouse.replace("none", frame([("stale",)], "old string"))
     targets = {"low": {"n": [1, 2]}, "even": {"n": [2, 4]}, "none": {"n": 9}}
-    assert store_routes(warehouse, frame([(1,), (2,), (2,), (3,), (None,)], "n int"), targets) == {"low": 3, "even": 2, "none": 0}
+    rows = frame([(1,), (2,), (2,), (3,), (None,)], "n int")
+    assert store_routes(warehouse, rows, targets) == {"low": 3, "even": 2, "none": 0}
     assert_rows(warehouse.read("even"), [(2,), (2,)])
     assert warehouse.read("none").columns == ["n"] and warehouse.read("none").isEmpty()
 
@@ -229,7 +231,10 @@ STRICT = TableSpec(
         ColumnSpec("status", StringType(), default="pending"),
     ),
 )
-ODD_ROWS = [("🌧é", "1", 0), ("🌧é", "2", 1), ("abc", "3", 2), (None, "4", 3), (None, "x", 4)], "site string, n string, objectid bigint"
+ODD_ROWS = (
+    [("🌧é", "1", 0), ("🌧é", "2", 1), ("abc", "3", 2), (None, "4", 3), (None, "x", 4)],
+    "site string, n string, objectid bigint",
+)
 
 
 def test_the_job_stores_a_view_its_duplicates_and_a_quarantine_with_reasons(spark, warehouse, frame):

@@ -19,8 +19,9 @@ def test_replacing_changes_rows_and_schema_but_not_what_a_reader_already_holds(w
 
 def test_a_failed_or_unpublished_write_is_never_seen(spark, warehouse, frame):
     warehouse.replace("t", frame([(1,)], "n bigint"))
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('halfway'), id) n")
     with pytest.raises(Exception, match="halfway"):
-        warehouse.replace("t", spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('halfway'), id) n"))
+        warehouse.replace("t", failing)
     write_files(frame([(2,)], "n bigint"), warehouse.new_folder("t"))
     assert_rows(Warehouse(spark, warehouse.root).read("t"), [(1,)])
 
@@ -43,6 +44,13 @@ def test_a_change_based_on_an_outdated_version_is_refused(warehouse, frame):
     assert_rows(warehouse.read("t"), [(1,), (2,)])
 
 
+def test_old_version_files_may_be_pruned(warehouse, frame, tmp_path):
+    for number in range(1, 12):
+        warehouse.publish("t", [], frame([], "n int").schema, {"number": number})
+    (tmp_path / "warehouse" / "t" / "versions" / "00000001.json").unlink()
+    assert (warehouse.version("t").number, warehouse.version("t").properties) == (11, {"number": 11})
+
+
 def test_swapping_a_file_that_the_table_lacks_is_refused(warehouse, frame):
     warehouse.replace("t", frame([(1,)], "n int"))
     with pytest.raises(ValueError, match="not a file of the table"):
