@@ -22,6 +22,7 @@ from feedweir.plans.destinations import Store
 from feedweir.plans.history import HISTORY_TABLE, latest_outcomes
 from feedweir.plans.sync import sync_feeds
 from feedweir.plans.translation import duplicates_of, publish_views
+from feedweir.plans.upkeep import compact
 from feedweir.reports.rules import rule_faults
 from feedweir.session import build_session
 from feedweir.sources.database import Database
@@ -111,6 +112,13 @@ def _run_sql(setup: _Setup, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(setup: _Setup, options: argparse.Namespace) -> int:
+    if not setup.warehouse.exists(options.table):
+        raise SystemExit(f"the warehouse has no table {options.table}")
+    print(f"{compact(setup.warehouse, options.table)} small files of {options.table} rewritten")
+    return 0
+
+
 def _list_unreferenced(setup: _Setup, options: argparse.Namespace) -> int:
     for folder in setup.warehouse.unreferenced_folders():
         print(folder)
@@ -152,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", help="write the whole result to this new Parquet folder instead")
     sql.set_defaults(run=_run_sql)
 
+    upkeep = commands.add_parser("compact", parents=[shared], help="rewrite a table's small files as larger ones")
+    upkeep.add_argument("table")
+    upkeep.set_defaults(run=_compact)
+
     unreferenced = commands.add_parser("unreferenced", parents=[shared], help="list folders that no table uses")
     unreferenced.set_defaults(run=_list_unreferenced)
     return parser

@@ -17,14 +17,18 @@ def matches(conditions: Conditions | None) -> Column:
     """Whether a row passes every test in ``conditions``; without tests, every row does.
 
     A key is a column, optionally qualified by its table. Its value is the value to equal, a
-    collection of allowed values (an empty one allows nothing), or ``None`` for "is null".
+    collection of allowed values (an empty one allows nothing), or ``None`` for "is null". A table's
+    tests may also be nested under its name, which is how TOML reads a key with a dot.
     """
     if conditions is not None and not isinstance(conditions, Mapping):
         raise TypeError(f"conditions must map columns to values, got {type(conditions).__name__}")
-    return all_of(_test(F.col(name), expected) for name, expected in (conditions or {}).items())
+    return all_of(_test(name, expected) for name, expected in (conditions or {}).items())
 
 
-def _test(column: Column, expected: Any) -> Column:
+def _test(name: str, expected: Any) -> Column:
+    if isinstance(expected, Mapping):
+        return matches({f"{name}.{inner}": value for inner, value in expected.items()})
+    column = F.col(name)
     if expected is None:
         return column.isNull()
     if not isinstance(expected, (list, tuple, set, frozenset)):

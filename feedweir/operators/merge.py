@@ -89,6 +89,8 @@ def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: Me
     The source has the destination's types and no null keys. The join reuses the partitioning and
     order that picking the winners leaves behind, and sees one row per key on both sides, so it cannot skew.
     """
+    if unknown := [name for name in (*policy.latest, *policy.stamp) if name not in spec.names]:
+        raise ValueError(f"the merge policy names columns that {spec.name} lacks: {', '.join(unknown)}")
     supplied = supplied_columns(source, spec)
     winners = distinct_on_key(source.select(*map(quoted, spec.key + supplied)), spec.key, policy.latest)
     left = winners.withColumn("_delivered", F.lit(True)).alias(_INCOMING)
@@ -112,7 +114,7 @@ def merge_rows(source: DataFrame, destination: DataFrame, spec: TableSpec, polic
     ``how`` is ``"full"`` for the whole destination, or ``"left"`` for the source's keys only. Columns
     of ``destination`` that ``spec`` lacks are carried along.
     """
-    supplied = supplied_columns(source, spec)
+    matched, supplied = match(source, destination, spec, policy, how), supplied_columns(source, spec)
     is_new, is_changed = F.col(EFFECT) == INSERTED, F.col(EFFECT) == CHANGED
     is_written = is_edited = is_new | is_changed
     if policy.rival_column and policy.stamp:
@@ -130,7 +132,7 @@ def merge_rows(source: DataFrame, destination: DataFrame, spec: TableSpec, polic
             return quoted(_EXISTING, name)
         return F.when(*replacements[name]).otherwise(existing(name)).alias(name)
 
-    return match(source, destination, spec, policy, how).select(*map(value_after, destination.columns), EFFECT)
+    return matched.select(*map(value_after, destination.columns), EFFECT)
 
 
 def upsert(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy) -> DataFrame:

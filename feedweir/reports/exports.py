@@ -63,11 +63,13 @@ def misfiled_rows(export: DataFrame, date_column: str, cutoff_year: int) -> Data
     folder, year = F.col(FOLDER), F.col("sample_year")
     staged, recent = is_kept(folder, cutoff_year), year >= cutoff_year
     effect = F.when(recent & ~staged, "lost").when(staged & ~recent, "admitted").otherwise("none")
+    # As a plain filter, the test would be moved ahead of the aggregate and parse the folder of every row.
+    misfiled_count = F.when(~folder_year(folder).eqNullSafe(F.year(named(date_column))), F.count("*"))
     return (
         export.where(named(date_column).isNotNull() & ~is_hidden(folder))
         .groupBy(FOLDER, F.year(named(date_column)).alias("sample_year"))
-        .agg(F.count("*").alias("row_count"))
-        .where(~folder_year(folder).eqNullSafe(year))
+        .agg(misfiled_count.alias("row_count"))
+        .where(F.isnotnull("row_count"))
         .select(FOLDER, year, effect.alias("effect"), "row_count")
     )
 

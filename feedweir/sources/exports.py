@@ -7,6 +7,7 @@ files is ever fetched, which is what Spark holds for any scan.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from feedweir.storage.parquet import address_of, read_files
 
 UNPACKED_BYTES_PER_TASK = 256 << 20
 
+_PANDAS_INDEX = re.compile(r"__index_level_[0-9]+__")
 _MEMBERS = from_arrow_schema(file_tasks.MEMBER_SCHEMA)
 _FOOTERS = from_arrow_schema(file_tasks.FOOTER_SCHEMA)
 
@@ -159,14 +161,15 @@ def describe_files(entries: DataFrame) -> DataFrame:
 def read_layout(spark: SparkSession, example: Row, paths: Iterable[str], *, positions: bool = False) -> DataFrame:
     """Scan files, or folders of files, that share the layout of the described file ``example``.
 
-    Spark has no type for the nanosecond timestamps that pandas writes. Where there are any, the
-    session is told to read them as numbers instead of failing, and they are cut to microseconds.
+    Files from pandas need care. Its unnamed row index is not data, and Spark has no type for its
+    nanosecond timestamps: where there are any, the session is told to read them as numbers instead
+    of failing, and they are cut to microseconds.
     """
     in_nanoseconds = example.nanosecond_columns
     if in_nanoseconds:
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     rows = read_files(spark, sorted(paths), positions=positions)
-    return rows.withColumns(
+    return rows.drop(*filter(_PANDAS_INDEX.fullmatch, rows.columns)).withColumns(
         {
             name: F.timestamp_micros(F.floor(named(name).cast("decimal(19,0)") / 1000).cast("bigint"))
             for name in in_nanoseconds

@@ -124,6 +124,20 @@ def test_a_source_may_hold_nothing_but_keys_but_not_less(stocked, frame):
         merge_into(stocked, SPEC, frame([(1.0,)], "value double"), GUARDED)
 
 
+@pytest.mark.parametrize("policy", [MergePolicy(latest=["snet"]), MergePolicy(stamp={"snet": 1})])
+def test_a_misspelt_column_in_the_policy_is_refused(frame, policy):
+    with pytest.raises(ValueError, match="lacks: snet"):
+        upsert(frame(SENT, SOURCE), frame(STORED, SPEC.schema), SPEC, policy)
+
+
+def test_an_insert_only_merge_keeps_every_file(stocked, frame):
+    before = set(stocked.read("dest").inputFiles())
+    result = merge_into(stocked, SPEC, frame(SENT, SOURCE), replace(GUARDED, update=False))
+    assert before < set(stocked.read("dest").inputFiles())
+    assert (result.inserted, result.protected, result.untouched) == (1, 4, 1)
+    assert_rows(stocked.read("dest"), [*STORED, (8, "new", None, 2, "FEED", "pending")])
+
+
 def test_a_newly_declared_column_is_added_but_an_undeclared_one_is_never_dropped(stocked, frame):
     with pytest.raises(ValueError, match="status"):
         merge_into(stocked, replace(SPEC, columns=SPEC.columns[:-1]), frame(SENT, SOURCE), GUARDED)

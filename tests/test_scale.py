@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from feedweir import MergePolicy, Rule, TableMapping, TableSpec, merge_into
 from feedweir.operators.duplicates import distinct_on_key, repeated_rows
 from feedweir.operators.ids import number_rows
-from feedweir.operators.joins import join_summary, narrowed_to_keys
-from feedweir.operators.merge import upsert
+from feedweir.operators.joins import join_summary, narrowed_to_keys, sized
+from feedweir.operators.merge import match, upsert
 from feedweir.operators.translate import translate
 from feedweir.queries.merging import merge_dry_run
 from feedweir.storage.parquet import materialize
@@ -101,6 +101,17 @@ def test_a_batch_that_only_looks_small_because_it_compresses_is_not_broadcast(sp
     assert narrowed_to_keys(skewed, batch, ["k"]) is skewed
 
 
+def test_a_side_of_known_size_is_broadcast_only_within_its_limit(spark, skewed):
+    for measured_bytes, strategy in ((800, "BroadcastHashJoin"), (801, "SortMergeJoin")):
+        assert strategy in final_plan(skewed.join(sized(spark.range(100).toDF("k"), measured_bytes, 800), "k"))
+
+
+def test_neither_side_of_a_merge_is_broadcast_however_small_its_files(skewed):
+    stored = materialize(skewed.where("k < 100").dropDuplicates(["k"]))
+    spec = TableSpec.from_schema("dest", stored.schema, ["k"])
+    assert "Broadcast" not in final_plan(match(skewed, stored, spec, MergePolicy(), "inner"))
+
+
 def test_filters_and_column_lists_reach_the_scans(spark, data_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     scans = [line for line in final_plan(merge_dry_run(spark, data_dir)).splitlines() if "FileScan" in line]

@@ -140,6 +140,7 @@ def test_files_written_from_pandas_are_staged(warehouse, tmp_path):
         "zoned": pa.array([0, None, 1000], pa.timestamp("ns", "UTC")),
         "kind": pa.array(["a", "", "a"]).dictionary_encode(),
         "nothing": pa.nulls(3),
+        "__index_level_0__": [7, 8, 9],
     }
     write_parquet(tmp_path / "export" / "2020" / "a.parquet", columns)
     stage(warehouse, "staging", FolderExport(str(tmp_path / "export")))

@@ -4,9 +4,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from feedweir import Rule, TableSpec
+from feedweir.catalog import CATALOG_SCHEMA
+from feedweir.crosswalk import rules_frame
 from feedweir.queries.suggestions import predict_collection_method, suggest_crosswalk_rules
+from feedweir.reports.rules import active_rules, resolve_rules
 from feedweir.suggestions.codes import suggest_codes
 from feedweir.suggestions.labels import predict_labels
+from feedweir.suggestions.rules import draft_rules, value_shares
 from tests.support import assert_rows, run_sql
 
 FEATURES = "example int, feature string, weight double"
@@ -81,6 +86,36 @@ def test_held_out_collection_methods_are_predicted_better_than_by_sender_alone(s
     assert_rows(predict_collection_method(spark, data_dir), predictions)
 
 
+def test_rules_are_drafted_from_values_names_and_other_destinations(spark, frame):
+    export = frame(
+        [(" a1", "01", "Yes", None), ("b2", "2", "off", None), ("", None, "maybe", None)],
+        "code string, rep string, mark string, remark string",
+    )
+    stored = frame(
+        [("A1", 1, True, None, "FEED", None), ("B2", 2, False, None, "FEED", None)],
+        "site string, replicate int, checked boolean, remarks string, origin string, basin string",
+    )
+    catalog = frame([(table, "basin", 1, "text", None, False, None) for table in ("dest", "other")], CATALOG_SCHEMA)
+    rules = [
+        Rule("other", "basin", "other_export", "sites", "basin", "code", "code"),
+        Rule("dest", "basin", special_value="its own rule is no evidence"),
+    ]
+    known = active_rules(resolve_rules(rules_frame(spark, rules), catalog))
+    spec = TableSpec.from_schema("dest", stored.schema)
+    drafts = draft_rules("feed", export.columns, value_shares(export, 3), spec, value_shares(stored, 2), known, 0.15)
+    assert_rows(
+        drafts.select("dest_column", "src_table", "src_column", "special_value"),
+        [
+            ("site", "feed", "code", None),
+            ("replicate", "feed", "rep", None),
+            ("checked", "feed", "mark", None),
+            ("remarks", "feed", "remark", None),
+            ("origin", None, None, "FEED"),
+            ("basin", "sites", "basin", None),
+        ],
+    )
+
+
 def test_drafted_rules_mostly_rediscover_the_rules_in_use(spark, data_dir):
     drafts = {(row.dest_table, row.dest_column): row for row in suggest_crosswalk_rules(spark, data_dir).collect()}
     judged = [row.matches_current for row in drafts.values() if row.matches_current is not None]

@@ -206,11 +206,13 @@ def test_an_unknown_type_spoils_only_its_own_table(frame):
         ({"text": ("it's", None)}, [1, 3]),
         ({"n": {1, 2}, "text": "b"}, [2]),
         ({"taken": datetime(2020, 1, 1)}, [1]),
+        ({"feed.n": 2}, [2]),
+        ({"feed": {"n": [2, 3], "text": None}}, [3]),
     ],
 )
 def test_conditions(frame, conditions, passing):
     rows = [(1, "it's", datetime(2020, 1, 1)), (2, "b", None), (3, None, None)]
-    kept = frame(rows, "n int, text string, taken timestamp_ntz").where(matches(conditions))
+    kept = frame(rows, "n int, text string, taken timestamp_ntz").alias("feed").where(matches(conditions))
     assert_rows(kept.select("n"), [(n,) for n in passing])
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from feedweir import Warehouse
+from feedweir.plans.upkeep import compact
 from feedweir.storage.locations import scratch_folder, scratch_path
 from feedweir.storage.parquet import write_files
 from tests.support import assert_rows, write_parquet
@@ -82,6 +83,19 @@ def test_superseded_folders_are_listed_and_left_alone(warehouse, frame):
     assert Path(superseded[0].removeprefix("file:")).exists()
 
 
+def test_compaction_rewrites_only_small_files_and_keeps_rows_and_properties(spark, frame, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "odd name [1] 100%"))
+    warehouse.append("t", spark.range(5000, numPartitions=1), {"last batch": 7})
+    [large] = warehouse.read("t").inputFiles()
+    for number in (1, 1, None):
+        warehouse.append("t", frame([(number,)], "id bigint"))
+    before = warehouse.read("t")
+    assert [compact(warehouse, "t", small_file_bytes=2000) for _ in range(2)] == [3, 0]
+    assert_rows(warehouse.read("t"), before)
+    assert len(warehouse.read("t").inputFiles()) == 2 and large in warehouse.read("t").inputFiles()
+    assert warehouse.version("t").properties == {"last batch": 7}
+
+
 def test_a_name_cannot_lead_out_of_the_warehouse(warehouse, frame):
     assert not warehouse.exists("../t")
     with pytest.raises(ValueError, match="not a table name"):
