@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.columns import all_of, named, quoted
-from feedweir.operators.joins import join_summary, shuffled
+from feedweir.operators.joins import join_on_key, join_summary
+from feedweir.operators.union import stack
+
+# From how many rows on a key counts as hot, and how many such keys are broadcast. All others are joined as usual.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
 
 
 def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,16 +43,52 @@ def distinct_on_key(rows: DataFrame, key: Sequence[str], latest: Sequence[str] =
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def count_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key without nulls of either table, with its ``row_count`` in ``rows`` and whether it ``is_stored``.
+
+    One aggregate over both tables stands in for a join.
+    """
+    both = stack(
+        table.select(*map(quoted, key), F.lit(is_stored).alias("is_stored"))
+        for table, is_stored in ((rows, False), (stored, True))
+    )
+    return (
+        with_whole_key(both, key)
+        .groupBy(*map(quoted, key))
+        .agg(F.count_if(~F.col("is_stored")).alias("row_count"), F.max("is_stored").alias("is_stored"))
+    )
+
+
 def absent_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys without nulls that ``rows`` has and ``stored`` lacks."""
-    offered = with_whole_key(rows, key).select(*map(quoted, key)).distinct()
-    return offered.join(shuffled(stored), list(key), "left_anti")
+    return count_keys(rows, stored, key).where("NOT is_stored").select(*map(quoted, key))
 
 
 def repeated_rows(rows: DataFrame, key: Sequence[str], count_column: str = "count") -> DataFrame:
     """Every row whose key occurs more than once, with the size of its group. Null equals null.
 
-    Keys are counted by an aggregate and joined back. Counting over a window would pull a hot key into one task.
+    Keys are counted by an aggregate and joined back, since a window would pull a hot key into one
+    task. The hottest keys get their counts by broadcast, so their rows are not shuffled at all.
+    """
+    counts = repeat_counts(rows, key, count_column)
+    hottest_first = [F.desc(quoted(count_column)), *map(quoted, key)]
+    hot = F.broadcast(counts.where(named(count_column) >= HOT_KEY_ROWS).orderBy(hottest_first).limit(MAX_HOT_KEYS))
+    hot_rows, other_rows = (join_on_key(rows, hot, key, how, nulls_match=True) for how in ("inner", "left_anti"))
+    return hot_rows.union(with_counts(other_rows, counts, key))
+
+
+def repeat_counts(rows: DataFrame, key: Sequence[str], count_column: str) -> DataFrame:
+    """Each key that occurs more than once, followed by its number of rows. Null equals null."""
+    counted = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias(count_column))
+    return counted.where(named(count_column) > 1)
+
+
+def with_counts(rows: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among ``repeat_counts``, each with its count.
+
+    Exploding drops the other rows. A filter would make the join an inner one, for which Spark
+    broadcasts all of the rows if their files compress well.
     """
-    counts = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias(count_column))
-    return join_summary(rows, counts.where(named(count_column) > 1), key, "inner", nulls_match=True)
+    name = counts.columns[-1]
+    if_counted = F.when(F.isnotnull(quoted(name)), F.array(quoted(name)))
+    return join_summary(rows, counts, key, "left", nulls_match=True).withColumn(name, F.explode(if_counted))

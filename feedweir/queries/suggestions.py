@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedweir.catalog import CATALOG_TABLE, ID_COLUMN, Catalog
 from feedweir.crosswalk import CROSSWALK_TABLE
 from feedweir.functions.conditions import matches
-from feedweir.operators.joins import join_summary
+from feedweir.operators.joins import join_summary, shuffled
 from feedweir.operators.union import stack
 from feedweir.queries import water
 from feedweir.queries.water import DESTINATIONS, EXPORTS, load_all
@@ -38,7 +38,7 @@ def predict_collection_method(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, taxa = concurrently(spark, lambda: materialize(_samples(rows, methods)), lambda: materialize(_taxa(rows)))
     senders = samples.select("example", F.col("sender").alias("feature"), F.lit(1.0).alias("weight"))
     labels = samples.where(F.col("role") == "train").select("example", F.col("known_method").alias("label"))
-    predictions = samples.join(predict_labels(labels, stack([senders, taxa])), "example").select(
+    predictions = shuffled(samples).join(predict_labels(labels, stack([senders, taxa])), "example").select(
         F.col("example").alias("sampleid"),
         "known_method",
         "role",
@@ -112,4 +112,4 @@ def _taxa(rows: DataFrame) -> DataFrame:
     """Each sample's taxa as features. Taxa come in communities, so together they weigh as much as the sender."""
     taxa = rows.select("example", F.concat(F.lit("taxon "), "finalid").alias("feature")).dropna().distinct()
     weights = taxa.groupBy("example").agg((1 / F.count("feature")).alias("weight"))
-    return join_summary(taxa, weights, ["example"], "inner")
+    return join_summary(taxa, weights, ["example"], "left")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedweir.functions.columns import fold_spelling, named, quoted
-from feedweir.operators.duplicates import repeated_rows, with_whole_key
-from feedweir.operators.union import stack
+from feedweir.operators.duplicates import count_keys, repeat_counts, with_counts, with_whole_key
 
 
 def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str], arrival_column: str) -> DataFrame:
@@ -21,7 +20,7 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str],
     """
     key_columns, last = [quoted(name) for name in key], f"last_{arrival_column}"
     versions = (
-        repeated_rows(with_whole_key(rows, key), key, "_copies")
+        with_whole_key(rows, key)
         .groupBy(*key_columns, *map(quoted, version))
         .agg(F.count("*").alias("row_count"), F.max(named(arrival_column)).alias(last))
     )
@@ -41,18 +40,10 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], version: Sequence[str],
 
 def spelling_variants(export: DataFrame, destination: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of either table that differ from another only in case or outer spaces."""
-    key_columns = [quoted(name) for name in key]
-    both = stack(
-        rows.select(*key_columns, F.lit(is_stored).alias("_stored"))
-        for rows, is_stored in ((export, False), (destination, True))
-    )
-    spelt = (
-        with_whole_key(both, key)
-        .groupBy(*key_columns)
-        .agg(F.count_if(~F.col("_stored")).alias("export_rows"), F.max("_stored").alias("in_destination"))
-    )
-    texts = [name for name in key if isinstance(both.schema[name].dataType, StringType)]
+    texts = [name for name in key if isinstance(export.schema[name].dataType, StringType)]
     folded = {f"_folded_{name}": fold_spelling(named(name)) for name in texts}
     loose_key = [*folded, *(name for name in key if name not in texts)]
-    variants = repeated_rows(spelt.withColumns(folded), loose_key, "spellings")
-    return variants.select(*key_columns, "spellings", "export_rows", "in_destination")
+    spelt = count_keys(export, destination, key).withColumns(folded)
+    variants = with_counts(spelt, repeat_counts(spelt, loose_key, "spellings"), loose_key)
+    shown = ["spellings", "row_count AS export_rows", "is_stored AS in_destination"]
+    return variants.selectExpr(*map(quoted, key), *shown)

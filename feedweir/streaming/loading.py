@@ -19,7 +19,7 @@ from feedweir.functions.columns import quoted
 from feedweir.operators.constraints import VERDICT, VERDICTS, screen, sort_out
 from feedweir.operators.duplicates import distinct_on_key, with_whole_key
 from feedweir.operators.ids import count_by_file, number_by_position
-from feedweir.operators.joins import narrowed_to_keys
+from feedweir.operators.joins import narrowed_to_keys, shuffled
 from feedweir.operators.merge import MergePolicy
 from feedweir.operators.translate import rule_values, translate
 from feedweir.operators.union import stack
@@ -137,7 +137,7 @@ def append_new_keys(
         seen += [warehouse.read(table)] if warehouse.exists(table) else []
         if seen:
             seen_keys = stack(part.select(*map(quoted, key)) for part in seen)
-            new = new.join(narrowed_to_keys(seen_keys, batch.rows, key), list(key), "left_anti")
+            new = new.join(shuffled(narrowed_to_keys(seen_keys, batch.rows, key)), list(key), "left_anti")
         warehouse.append(table, new.select(*map(quoted, source.columns)), batch.mark)
 
     return start_stream(with_whole_key(source, key), warehouse, table, append, interval=interval)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.frames import collect_bounded
-from feedweir.operators.joins import join_summary
+from feedweir.operators.joins import join_summary, shuffled
 
 MAX_LABELS = 1000
 
@@ -33,7 +33,7 @@ def predict_labels(labels: DataFrame, features: DataFrame, smoothing: float = 1.
         F.log((F.count_if(F.col("label") == label) / prior + smoothing) / (F.count("*") + smoothing))
         for label, prior in priors.items()
     )
-    model = features.join(labels, "example").groupBy("feature").agg(F.array(*lifts).alias("lifts"))
+    model = features.join(shuffled(labels), "example").groupBy("feature").agg(F.array(*lifts).alias("lifts"))
 
     def score(index: int, prior: float) -> Column:
         evidence = (F.col("lifts")[index] * F.col("weight") * _UNITS).cast("bigint")

@@ -23,6 +23,7 @@ from feedweir.frames import local_frame
 from feedweir.functions.columns import fold_spelling, named
 from feedweir.functions.conversion import NESTED, TIMESTAMPS, parse_text
 from feedweir.operators.duplicates import distinct_on_key
+from feedweir.operators.joins import shuffled
 from feedweir.operators.union import stack
 
 EVIDENCE_WEIGHTS = {"value_overlap": 0.45, "name_similarity": 0.25, "precedent": 0.3}
@@ -98,7 +99,8 @@ def _value_overlaps(export_values: DataFrame, stored_values: DataFrame) -> DataF
     offered = export_values.withColumnsRenamed({"column": "src_column", "share": "offered"})
     stored = stored_values.withColumnsRenamed({"column": "dest_column", "share": "stored"})
     overlap = F.sum(F.least("offered", "stored")).cast("double")
-    return offered.join(stored, "value").groupBy("dest_column", "src_column").agg(overlap.alias("value_overlap"))
+    shared = offered.join(shuffled(stored), "value")
+    return shared.groupBy("dest_column", "src_column").agg(overlap.alias("value_overlap"))
 
 
 def _name_similarities(spark: SparkSession, export_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:

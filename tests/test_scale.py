@@ -4,17 +4,18 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedweir import MergePolicy, Rule, TableMapping, TableSpec, merge_into
-from feedweir.operators.duplicates import distinct_on_key, repeated_rows
+from feedweir.operators.duplicates import distinct_on_key, repeat_counts, repeated_rows, with_counts
 from feedweir.operators.ids import number_rows
 from feedweir.operators.joins import join_summary, narrowed_to_keys, sized
 from feedweir.operators.merge import match, upsert
 from feedweir.operators.translate import translate
 from feedweir.queries.merging import merge_dry_run
 from feedweir.storage.parquet import materialize
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, bag, final_plan
 
 ROWS = 60_000
 
@@ -65,8 +66,25 @@ def test_a_chain_of_large_lookups_shuffles_the_feed_once(spark, skewed, nothing_
     assert above_the_feed.count("Exchange") == 1
 
 
+def test_the_copies_of_a_hot_key_are_reported_without_meeting_in_one_task(skewed, nothing_fits, settings):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    report = repeated_rows(skewed, ["k"]).withColumn("task", F.spark_partition_id()).toArrow()
+    counted = skewed.withColumn("count", F.count("*").over(Window.partitionBy("k")))
+    assert_rows(report.drop_columns("task"), counted.where("count > 1"))
+    assert max(bag(report.select(["task"])).values()) < ROWS / 16
+
+
+def test_hot_keys_beyond_those_that_are_broadcast_are_still_reported(frame, monkeypatch):
+    monkeypatch.setattr("feedweir.operators.duplicates.HOT_KEY_ROWS", 3)
+    monkeypatch.setattr("feedweir.operators.duplicates.MAX_HOT_KEYS", 2)
+    sizes = {None: 4, "": 3, "a": 3, "b": 3, "pair": 2, "single": 1}
+    rows = frame([(key,) for key, size in sizes.items() for _ in range(size)], "k string")
+    expected = [(key, size) for key, size in sizes.items() if size > 1 for _ in range(size)]
+    assert_rows(repeated_rows(rows, ["k"]), expected)
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, nothing_fits):
-    assert "skew=true" in final_plan(repeated_rows(skewed, ["k"]))
+    assert "skew=true" in final_plan(with_counts(skewed, repeat_counts(skewed, ["k"], "count"), ["k"]))
     assert "skew=true" in final_plan(join_summary(skewed, skewed.groupBy("k").count(), ["k"], "left"))
 
 
