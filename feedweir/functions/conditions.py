@@ -25,14 +25,15 @@ def matches(conditions: Conditions | None) -> Column:
     return all_of(_test(name, expected) for name, expected in (conditions or {}).items())
 
 
+def allowed_values(expected: Any) -> list[Any]:
+    """The values that one test allows, whether it gives one or a collection."""
+    return list(expected) if isinstance(expected, list | tuple | set | frozenset) else [expected]
+
+
 def _test(name: str, expected: Any) -> Column:
     if isinstance(expected, Mapping):
         return matches({f"{name}.{inner}": value for inner, value in expected.items()})
-    column = F.col(name)
-    if expected is None:
-        return column.isNull()
-    if not isinstance(expected, (list, tuple, set, frozenset)):
-        return column == literal(expected)
-    values = [literal(value) for value in expected if value is not None]
+    column, allowed = F.col(name), allowed_values(expected)
+    values = [literal(value) for value in allowed if value is not None]
     member = column.isin(values) if values else F.lit(False)
-    return member | column.isNull() if None in expected else member
+    return member | column.isNull() if None in allowed else member

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedweir.catalog import TableSpec
 from feedweir.frames import local_frame
 from feedweir.functions.columns import quoted
+from feedweir.functions.conditions import Conditions
 from feedweir.operators.ids import number_by_position
 from feedweir.operators.joins import HASHED_ROW_BYTES, narrowed_to_keys, sized
 from feedweir.operators.union import stack
@@ -30,13 +31,14 @@ _INDEX_BITS = 40
 
 @dataclass(frozen=True)
 class Changes:
-    """Whole rows to add, and whole rows to put in place of stored ones in which ``columns`` may differ."""
+    """Whole rows to add, and whole rows to replace stored ones that pass ``guard`` and may differ in ``columns``."""
 
     inserted: DataFrame
     changed: DataFrame
     inserted_count: int
     changed_count: int
     columns: Sequence[str]
+    guard: Conditions
 
     def __bool__(self) -> bool:
         return self.inserted_count + self.changed_count > 0
@@ -151,8 +153,8 @@ class DatabaseDestination:
         if not self._existed:
             self._database.create(self.spec)
         if changes:
-            updated_columns = changes.columns if changes.changed_count else ()
-            self._database.insert_and_update(self.spec, changes.inserted, changes.changed, updated_columns)
+            columns = changes.columns if changes.changed_count else ()
+            self._database.insert_and_update(self.spec, changes.inserted, changes.changed, columns, changes.guard)
 
     def raise_counter(self, largest_id: int) -> None:
         raise_database_counter(self._database, self.spec.name, largest_id)

@@ -109,7 +109,7 @@ def merge(destination: Destination, source: DataFrame, policy: MergePolicy, fold
         positioned = read_files(source.sparkSession, outcome.paths(INSERTED), spec.schema, positions=True)
         new_rows = number_by_position(positioned, start=floor + 1, id_column=spec.id_column)
         largest_id = floor + inserted
-    destination.apply(Changes(new_rows, outcome.read(CHANGED), inserted, changed, written))
+    destination.apply(Changes(new_rows, outcome.read(CHANGED), inserted, changed, written, policy.guard))
     if _lags(counter, largest_id):
         destination.raise_counter(largest_id)
     return MergeResult(

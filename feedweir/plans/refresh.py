@@ -43,5 +43,5 @@ def refresh_from_lookup(
     )
     count = write_files(stale, folder)
     changed = read_files(stale.sparkSession, [folder], stale.schema)
-    destination.apply(Changes(changed.limit(0), changed, 0, count, [column]))
+    destination.apply(Changes(changed.limit(0), changed, 0, count, [column], guard or {}))
     return without_private(changed.select(*map(quoted, destination.spec.names), PREVIOUS_VALUE))

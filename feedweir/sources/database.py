@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from feedweir.catalog import ID_COLUMN, ColumnSpec, TableSpec
 from feedweir.functions.columns import quoted
+from feedweir.functions.conditions import Conditions, allowed_values
 from feedweir.operators.union import stack
 
 MIN_ROWS_PER_CONNECTION = 100
@@ -118,14 +119,19 @@ class Database:
         largest = f"MAX({identifier(spec.id_column)})" if spec.id_column else "CAST(NULL AS BIGINT)"
         return tuple(self.first_row(f"SELECT COUNT(*), {largest} FROM {identifier(spec.name)}"))
 
-    def insert_and_update(self, spec: TableSpec, new: DataFrame, changed: DataFrame, columns: Sequence[str]) -> None:
-        """In one transaction, insert rows and overwrite ``columns`` in the stored rows that ``changed`` identifies."""
+    def insert_and_update(
+        self, spec: TableSpec, new: DataFrame, changed: DataFrame, columns: Sequence[str], guard: Conditions
+    ) -> None:
+        """In one transaction, insert rows and overwrite ``columns`` in the stored rows that ``changed`` identifies.
+
+        The database tests ``guard`` again, in case someone has claimed a row since Spark read it.
+        """
         rows = stack(
             part.select(*map(quoted, spec.names), F.lit(is_new).alias(_IS_NEW))
             for part, is_new in ((new, True), (changed, False))
         )
         with self._work_table(rows) as work:
-            updates = self._update_statements(spec, work, columns) if columns else []
+            updates = self._update_statements(spec, work, columns, guard) if columns else []
             self.execute(*updates, f"{_copy_statement(spec, work)} WHERE {identifier(_IS_NEW)}")
 
     def execute(self, *statements: str) -> None:
@@ -181,16 +187,17 @@ class Database:
                     self.execute(f"DROP TABLE {identifier(table)}")
         raise RuntimeError(f"retried tasks doubled rows in {LOAD_ATTEMPTS} loads in a row")
 
-    def _update_statements(self, spec: TableSpec, work: str, columns: Sequence[str]) -> list[str]:
+    def _update_statements(self, spec: TableSpec, work: str, columns: Sequence[str], guard: Conditions) -> list[str]:
         """The changed rows first take the declared types, since not every database can merge from Spark's."""
         delta = replace(spec, name=_work_table_name())
         same_row = " AND ".join(f"stored.{name} = delta.{name}" for name in map(identifier, spec.identity))
         assignments = ", ".join(f"{name} = delta.{name}" for name in map(identifier, columns))
+        when = " AND ".join(["MATCHED", *_guard_tests(guard, spec)])
         return [
             self._create_statement(delta),
             f"{_copy_statement(delta, work)} WHERE NOT {identifier(_IS_NEW)}",
             f"MERGE INTO {identifier(spec.name)} stored USING {identifier(delta.name)} delta ON {same_row} "
-            f"WHEN MATCHED THEN UPDATE SET {assignments}",
+            f"WHEN {when} THEN UPDATE SET {assignments}",
             f"DROP TABLE {identifier(delta.name)}",
         ]
 
@@ -248,6 +255,15 @@ def _copy_statement(spec: TableSpec, source: str) -> str:
     return f"INSERT INTO {identifier(spec.name)} ({columns}) SELECT {columns} FROM {source}"
 
 
+def _guard_tests(guard: Conditions, spec: TableSpec) -> Iterator[str]:
+    """The guard's tests on text, whole numbers and nulls, as conditions on the row ``stored``."""
+    for name, expected in guard.items():
+        column, values = f"stored.{identifier(name)}", allowed_values(expected)
+        if name in spec.names and all(isinstance(value, int | str | None) for value in values):
+            tests = (f"{column} IS NULL" if value is None else f"{column} = {sql_literal(value)}" for value in values)
+            yield f"({' OR '.join(tests) or 'FALSE'})"
+
+
 def _can_split(field: T.StructField) -> bool:
     is_sortable_text = field.metadata.get("jdbcClientType", "").lower() in ("text", "varchar")
     return isinstance(field.dataType, T.IntegralType) or is_sortable_text

@@ -99,6 +99,15 @@ def test_only_files_with_a_changed_row_are_rewritten(spark, tmp_path, frame):
     assert warehouse.read("dest").count() == 6
 
 
+def test_a_warehouse_may_be_on_another_file_system(spark, tmp_path, frame):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./shared", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://lake/shared/warehouse")
+    warehouse.replace("dest", frame(STORED, SPEC.schema))
+    merge_into(warehouse, SPEC, frame(SENT, SOURCE), GUARDED)
+    written = [(3, "owned", None, 2, "FEED", "approved"), (8, "new", None, 2, "FEED", "pending")]
+    assert_rows(warehouse.read("dest"), [*written, *STORED[1:]])
+
+
 @pytest.mark.parametrize(("counters", "new_id", "after"), [([("dest", 50, None)], 51, [("dest", 51, 50)]), ([], 8, [])])
 def test_new_ids_are_above_both_the_counter_and_the_table(stocked, frame, counters, new_id, after):
     stocked.replace("id_counters", frame(counters, COUNTERS))

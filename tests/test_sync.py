@@ -177,11 +177,28 @@ def test_feeds_cannot_share_a_staging_table(seeded, feed):
         sync_feeds(seeded, [feed, replace(feed, name="other", staged_as=EXPORT)])
 
 
-def test_a_database_is_synced_in_place_with_exact_keys(spark, warehouse, feed, tables):
+@pytest.fixture
+def database(spark, tables):
     database = connect(spark)
     for name, rows in tables.items():
         spec = Catalog(tables["dest_columns"])[name] if name == "bugs" else TableSpec.from_schema(name, rows.schema)
         database.replace(spec, rows)
+    return database
+
+
+def test_a_database_row_that_is_claimed_during_a_sync_is_not_overwritten(warehouse, feed, database, monkeypatch):
+    apply = database.insert_and_update
+
+    def claim_then_apply(*arguments):
+        database.execute("""UPDATE "bugs" SET "origin" = 'LOCAL' WHERE "objectid" = 1""")
+        apply(*arguments)
+
+    monkeypatch.setattr(database, "insert_and_update", claim_then_apply)
+    assert sync_feeds(warehouse, [replace(feed, targets=TARGETS[:1])], database=database).succeeded
+    assert_rows(database.read("bugs"), [(1, "A", 0, "bug", "LOCAL"), *NEW_BUGS[1:]])
+
+
+def test_a_database_is_synced_in_place_with_exact_keys(warehouse, feed, database):
     for changed in (1, 0):
         run = sync_feeds(warehouse, [feed], database=database)
         assert run.succeeded, str(run)
