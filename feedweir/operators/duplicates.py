@@ -73,8 +73,8 @@ def repeated_rows(rows: DataFrame, key: Sequence[str], count_column: str = "coun
     counts = repeat_counts(rows, key, count_column)
     hottest_first = [F.desc(quoted(count_column)), *map(quoted, key)]
     hot = F.broadcast(counts.where(named(count_column) >= HOT_KEY_ROWS).orderBy(hottest_first).limit(MAX_HOT_KEYS))
-    hot_rows, other_rows = (join_on_key(rows, hot, key, how, nulls_match=True) for how in ("inner", "left_anti"))
-    return hot_rows.union(with_counts(other_rows, counts, key))
+    flagged, is_hot = join_on_key(rows, hot, key, "left", nulls_match=True), F.isnotnull(quoted(count_column))
+    return flagged.where(is_hot).union(with_counts(flagged.where(~is_hot).drop(count_column), counts, key))
 
 
 def repeat_counts(rows: DataFrame, key: Sequence[str], count_column: str) -> DataFrame:

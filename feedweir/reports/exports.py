@@ -13,6 +13,7 @@ from feedweir.functions.columns import named
 from feedweir.functions.folders import FOLDER, KEPT, folder_status, folder_year, is_hidden, is_kept
 from feedweir.operators.union import stack, widened_type
 from feedweir.sources.exports import FolderExport, describe_files, read_layout
+from feedweir.storage.locations import scratch_folder
 
 _LAYOUT_COLUMN_SCHEMA = (
     "column_name string, spelling string, source_type string, widened_type string, "
@@ -35,26 +36,17 @@ def folder_manifest(spark: SparkSession, export: FolderExport, cutoff_year: int)
 
 def schema_drift(spark: SparkSession, export: FolderExport, cutoff_year: int) -> DataFrame:
     """How each column's spelling, type and presence vary among the kept files. Only footers are read."""
-    files = describe_files(export.entries(spark, cutoff_year).where(F.col("status") == KEPT))
-    year = folder_year(F.col(FOLDER))
-    by_layout = files.groupBy("layout", "nanosecond_columns").agg(
-        F.min("path").alias("path"),
-        F.min(year).alias("first_year"),
-        F.max(year).alias("last_year"),
-        F.sum("row_count").alias("rows"),
-    )
-    layouts = collect_bounded(by_layout, "the list of file layouts")
-    return (
-        local_frame(spark, _layout_columns(spark, layouts), _LAYOUT_COLUMN_SCHEMA)
-        .groupBy("column_name")
-        .agg(
-            F.array_join(F.sort_array(F.collect_set("spelling")), ",").alias("spellings"),
-            F.array_join(F.sort_array(F.collect_set("source_type")), ",").alias("source_types"),
-            F.min("widened_type").alias("widened_type"),
-            F.min("first_year").alias("first_year"),
-            F.max("last_year").alias("last_year"),
-            (sum(layout.rows for layout in layouts) - F.sum("row_count")).alias("missing_rows"),
-        )
+    kept = export.entries(spark, cutoff_year).where(F.col("status") == KEPT)
+    with scratch_folder(spark, "drift") as scratch:
+        layouts = _layouts(describe_files(kept, scratch))
+        columns = local_frame(spark, _layout_columns(spark, layouts), _LAYOUT_COLUMN_SCHEMA)
+    return columns.groupBy("column_name").agg(
+        F.array_join(F.sort_array(F.collect_set("spelling")), ",").alias("spellings"),
+        F.array_join(F.sort_array(F.collect_set("source_type")), ",").alias("source_types"),
+        F.min("widened_type").alias("widened_type"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        (sum(layout.rows for layout in layouts) - F.sum("row_count")).alias("missing_rows"),
     )
 
 
@@ -74,6 +66,18 @@ def misfiled_rows(export: DataFrame, date_column: str, cutoff_year: int) -> Data
     )
 
 
+def _layouts(files: DataFrame) -> list[Row]:
+    """Each layout among described files, with one file that has it, its years and its rows."""
+    year = folder_year(F.col(FOLDER))
+    by_layout = files.groupBy("layout", "nanosecond_columns").agg(
+        F.min("path").alias("path"),
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
+        F.sum("row_count").alias("rows"),
+    )
+    return collect_bounded(by_layout, "the list of file layouts")
+
+
 def _layout_columns(spark: SparkSession, layouts: Sequence[Row]) -> Iterator[tuple]:
     """One row per layout and column, with the type that staging would widen the column to."""
     occurrences = defaultdict(list)

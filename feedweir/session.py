@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Converting rows costs far more than opening files, so tasks are balanced by bytes and not by file count.
+    "spark.sql.files.openCostInBytes": "512k",
     # A write that splits rows by a few labels needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Very wide tables fall back to smaller methods, instead of one that the JVM will not compile.

@@ -189,7 +189,7 @@ class Database:
 
     def _update_statements(self, spec: TableSpec, work: str, columns: Sequence[str], guard: Conditions) -> list[str]:
         """The changed rows first take the declared types, since not every database can merge from Spark's."""
-        delta = replace(spec, name=_work_table_name())
+        delta = TableSpec(_work_table_name(), tuple(spec[name] for name in (*spec.identity, *columns)))
         same_row = " AND ".join(f"stored.{name} = delta.{name}" for name in map(identifier, spec.identity))
         assignments = ", ".join(f"{name} = delta.{name}" for name in map(identifier, columns))
         when = " AND ".join(["MATCHED", *_guard_tests(guard, spec)])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from posixpath import dirname
@@ -54,7 +54,7 @@ class Export(Protocol):
     """Anything that a feed can be staged from."""
 
     def extract(self, spark: SparkSession, cutoff_year: int, scratch: str) -> Extract:
-        """The rows to stage. They may depend on files in the shared folder ``scratch``."""
+        """The rows to stage. They may depend on files in the shared folder with the qualified path ``scratch``."""
 
 
 @dataclass(frozen=True)
@@ -76,11 +76,12 @@ class FolderExport:
         listing = local_frame(spark, folders + files, f"{FOLDER} string, path string")
         return listing.withColumn("status", folder_status(F.col(FOLDER), cutoff_year))
 
-    def extract(self, spark: SparkSession, cutoff_year: int, scratch: str | None = None) -> Extract:
+    def extract(self, spark: SparkSession, cutoff_year: int, scratch: str) -> Extract:
         entries = self.entries(spark, cutoff_year)
-        files = describe_files(entries.where(F.col("status") == KEPT)).collect()
+        files = describe_files(entries.where(F.col("status") == KEPT), scratch).collect()
         root = Location(spark, self.path)
-        folders = [f"{root}/{name}" for name in {file[FOLDER] for file in files}]
+        has_copies = any(file.path.startswith(scratch) for file in files)
+        folders = [] if has_copies else [f"{root}/{name}" for name in {file[FOLDER] for file in files}]
         return _read_described(spark, self.path, files, folders, entries.where(F.isnull("path")).collect())
 
 
@@ -108,8 +109,7 @@ class ZipExport:
         tasks = min(len(kept), sum(member.size for member in kept) // UNPACKED_BYTES_PER_TASK)
         if tasks > spark.sparkContext.defaultParallelism:
             work = work.repartition(tasks).sortWithinPartitions("archive")
-        unpack = partial(file_tasks.unpack_members, parent=f"{Location(spark, scratch)}/members")
-        files = work.mapInArrow(unpack, _FOOTERS).collect()
+        files = work.mapInArrow(partial(file_tasks.unpack_members, scratch=scratch), _FOOTERS).collect()
         return _read_described(spark, self.path, files, {dirname(file.path) for file in files}, listed)
 
     def _archives(self, spark: SparkSession) -> list[str]:
@@ -132,7 +132,7 @@ class CsvExport:
     schema: str
     line_end: str = "\n"
 
-    def extract(self, spark: SparkSession, cutoff_year: int, scratch: str | None = None) -> Extract:
+    def extract(self, spark: SparkSession, cutoff_year: int, scratch: str) -> Extract:
         rows = read_csv(spark, [self.path], self.schema, header=True, line_end=self.line_end)
         return Extract(lowercase_columns(rows))
 
@@ -144,7 +144,7 @@ class TableExport:
     path: str
     date_column: str | None = None
 
-    def extract(self, spark: SparkSession, cutoff_year: int, scratch: str | None = None) -> Extract:
+    def extract(self, spark: SparkSession, cutoff_year: int, scratch: str) -> Extract:
         rows = spark.read.parquet(escape_glob(self.path))
         if self.date_column:
             first_day = F.lit(f"{cutoff_year:04d}-01-01").cast(rows.schema[self.date_column].dataType)
@@ -152,10 +152,13 @@ class TableExport:
         return Extract(lowercase_columns(rows))
 
 
-def describe_files(entries: DataFrame) -> DataFrame:
-    """The folder, path, row count and layout of each file among ``entries``, read from its footer by a task."""
+def describe_files(entries: DataFrame, scratch: str | None = None) -> DataFrame:
+    """The folder, path, row count and layout of each file among ``entries``, read from its footer by a task.
+
+    If Spark is to open the files, ``scratch`` takes copies of those whose names it cannot handle.
+    """
     files = entries.where(F.col("path").isNotNull())
-    return files.mapInArrow(file_tasks.read_footers, _FOOTERS)
+    return files.mapInArrow(partial(file_tasks.read_footers, scratch=scratch), _FOOTERS)
 
 
 def read_layout(spark: SparkSession, example: Row, paths: Iterable[str], *, positions: bool = False) -> DataFrame:
@@ -179,7 +182,7 @@ def read_layout(spark: SparkSession, example: Row, paths: Iterable[str], *, posi
 
 
 def _read_described(
-    spark: SparkSession, export: str, files: Sequence[Row], folders: Iterable[str], listed: Sequence[Row]
+    spark: SparkSession, export: str, files: Sequence[Row], folders: Collection[str], listed: Sequence[Row]
 ) -> Extract:
     """Scan the described ``files``. If all are alike, Spark lists their ``folders`` instead of probing each file."""
     if not files:
@@ -187,8 +190,9 @@ def _read_described(
     by_layout = defaultdict(list)
     for file in sorted(files):
         by_layout[file.layout].append(file)
+    by_folder = folders and len(by_layout) == 1
     scans = (
-        read_layout(spark, alike[0], folders if len(by_layout) == 1 else (file.path for file in alike), positions=True)
+        read_layout(spark, alike[0], folders if by_folder else (file.path for file in alike), positions=True)
         for alike in by_layout.values()
     )
     return Extract(

@@ -16,6 +16,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
+from posixpath import basename
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +42,9 @@ FOOTER_SCHEMA = pa.schema(
 
 Batches = Iterable[pa.RecordBatch]
 
+_COPY_BYTES = 4 << 20
+_SMALL_ARCHIVE_BYTES = 128 << 10
+
 
 def open_path(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a qualified Hadoop path, and the path within it."""
@@ -61,8 +66,9 @@ def list_tree(root: str) -> list[fs.FileInfo]:
 
 def is_data_file(relative_path: str) -> bool:
     """Whether a path in an export names a file in a folder, and not a marker such as ``_SUCCESS``."""
-    _, *below_folder = relative_path.split("/")
-    return bool(below_folder) and all(name and not name.startswith(("_", ".")) for name in below_folder)
+    *folders, name = relative_path.split("/")
+    is_marker = name.startswith(".") or name.startswith("_") and not name.lower().endswith(".parquet")
+    return bool(folders and name) and not is_marker and not any(inner.startswith(("_", ".")) for inner in folders[1:])
 
 
 def list_members(archives: Batches) -> Iterator[pa.RecordBatch]:
@@ -77,40 +83,54 @@ def list_members(archives: Batches) -> Iterator[pa.RecordBatch]:
         yield _batch(members, MEMBER_SCHEMA)
 
 
-def unpack_members(members: Batches, parent: str) -> Iterator[pa.RecordBatch]:
-    """Stream each member into a new subfolder of ``parent`` and describe the copy.
-
-    Subfolder and copies get random names: a retried task cannot disturb another attempt's files, and
-    a member's own name cannot lead out of the folder.
-    """
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    target, target_folder = open_path(folder)
-    target.create_dir(target_folder)
+def unpack_members(members: Batches, scratch: str) -> Iterator[pa.RecordBatch]:
+    """Stream each member into a new subfolder of ``scratch``, which no retried task shares, and describe the copy."""
+    folder = f"{scratch}/{uuid.uuid4().hex}"
     for archive_path, rows in groupby(_rows(members), itemgetter("archive")):
         copies = []
         with _open_archive(archive_path) as archive:
             for row in rows:
-                name = f"{uuid.uuid4().hex}.parquet"
-                with (
-                    archive.open(archive.infolist()[row["member_index"]]) as member,
-                    target.open_output_stream(f"{target_folder}/{name}") as copy,
-                ):
-                    shutil.copyfileobj(member, copy, 1 << 22)
-                copies.append(_describe(row["export_folder"], f"{folder}/{name}", row["member"]))
+                with archive.open(archive.infolist()[row["member_index"]]) as member:
+                    copies.append(_describe(row["export_folder"], _copy(member, folder), row["member"]))
         yield _batch(copies, FOOTER_SCHEMA)
 
 
-def read_footers(files: Batches) -> Iterator[pa.RecordBatch]:
-    """Describe the file at each ``path``."""
-    yield _batch([_describe(row["export_folder"], row["path"], row["path"]) for row in _rows(files)], FOOTER_SCHEMA)
+def read_footers(files: Batches, scratch: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Describe the file at each ``path``.
+
+    Spark skips a file whose name starts with an underscore, and cannot open one with a colon. Given
+    a ``scratch`` folder, such a file is copied there and the copy is described instead.
+    """
+    described = []
+    for row in _rows(files):
+        path, name = row["path"], basename(row["path"])
+        if scratch and (name.startswith("_") or ":" in name):
+            with _open_file(path) as original:
+                path = _copy(original, scratch)
+        described.append(_describe(row["export_folder"], path, row["path"]))
+    yield _batch(described, FOOTER_SCHEMA)
+
+
+def _open_file(path: str) -> pa.NativeFile:
+    system, inner = open_path(path)
+    return system.open_input_file(inner)
+
+
+def _copy(source: BinaryIO, folder: str) -> str:
+    """Stream a file into ``folder`` and return its new path. The name is random, so it cannot lead elsewhere."""
+    system, inner = open_path(folder)
+    system.create_dir(inner)
+    name = f"{uuid.uuid4().hex}.parquet"
+    with system.open_output_stream(f"{inner}/{name}") as copy:
+        shutil.copyfileobj(source, copy, _COPY_BYTES)
+    return f"{folder}/{name}"
 
 
 @contextmanager
 def _open_archive(path: str) -> Iterator[zipfile.ZipFile]:
     """A small archive is fetched in one piece: ``zipfile`` seeks before the start of one, which Arrow refuses."""
-    system, inner = open_path(path)
-    with system.open_input_file(inner) as stream:
-        with zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < 1 << 17 else stream) as archive:
+    with _open_file(path) as stream:
+        with zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < _SMALL_ARCHIVE_BYTES else stream) as archive:
             yield archive
 
 

@@ -17,6 +17,10 @@ from feedweir.storage.locations import escape_glob, scratch_path
 
 FILE, ROW = "_file", "_row"
 
+# A file is split only between row groups. Left to their size in bytes, those hold millions of rows
+# where one key repeats, and a task that wrote too many rows would hand them all to one reader.
+_WRITING = {"parquet.block.row.count.limit": 131_072}
+
 # Characters that Spark percent-encodes in a file's address, besides spaces and control characters.
 _ENCODED_IN_ADDRESS = '"#%<>?[\\]^`{|}'
 
@@ -48,7 +52,7 @@ def write_observed(rows: DataFrame, folder: str, metrics: dict[str, Column], spl
     """Write rows to a new folder and compute aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    observed.write.parquet(folder, partitionBy=split_by)
+    observed.write.options(**_WRITING).parquet(folder, partitionBy=split_by)
     return observation.get
 
 
@@ -83,7 +87,7 @@ def write_split(rows: DataFrame, folder: str, label_column: str, labels: Sequenc
 def materialize(rows: DataFrame, folder: str | None = None, *, positions: bool = False) -> DataFrame:
     """Cut the lineage of ``rows`` with files in shared storage, which outlive any executor."""
     folder = folder or scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**_WRITING).parquet(folder)
     return read_files(rows.sparkSession, [folder], rows.schema, positions=positions)
 
 

@@ -57,7 +57,7 @@ def draft_rules(
     """The best rule for each destination column that has a plausible one, with its evidence and ``score``.
 
     The values come from ``value_shares``, and ``known_rules`` are resolved, active rules. The
-    destination's own rules are never evidence, so they can serve to judge the draft.
+    destination's own rules are never evidence, so the draft can be compared with them.
     """
     columns = [name for name in spec.names if name != spec.id_column]
     own_column = {"src_table": F.lit(export_name)}

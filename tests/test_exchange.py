@@ -84,6 +84,15 @@ def test_reads_are_split_evenly_however_the_values_are_spread(spark, database, c
     assert len(sizes) == database.connections and max(sizes) <= 300
 
 
+def test_an_update_leaves_alone_a_stored_value_that_is_wider_than_declared(database, frame):
+    plain = TableSpec.from_schema("t", "site string, n int", ["site"])
+    spec = TableSpec("t", (*plain.columns, ColumnSpec("note", T.StringType(), max_length=1)))
+    database.replace(spec, frame([("a", 1, "far too long")], spec.schema))
+    new, changed = (frame([row], spec.schema) for row in (("b", 3, None), ("a", 2, "far too long")))
+    database.insert_and_update(spec, new, changed, ["n"], {"n": [1, None]})
+    assert_rows(database.read("t"), [("a", 2, "far too long"), ("b", 3, None)])
+
+
 def test_a_failed_replacement_leaves_the_old_table(database, frame):
     spec = TableSpec.from_schema("t", "objectid bigint")
     database.replace(spec, frame([(1,)], spec.schema))

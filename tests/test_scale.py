@@ -106,6 +106,12 @@ def test_ordered_numbering_spreads_a_run_of_equal_rows(spark, skewed, nothing_fi
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
 
 
+def test_rows_that_one_task_wrote_can_be_read_by_several(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    stored = materialize(spark.range(400_000, numPartitions=1))
+    assert stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150_000
+
+
 def test_a_small_batch_filters_a_large_table_without_shuffling_it(skewed, frame, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     narrowed = narrowed_to_keys(skewed, frame([(1,), (1,), (2,)], "k bigint"), ["k"])

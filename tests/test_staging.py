@@ -47,6 +47,15 @@ def test_keeps_folders_from_the_cutoff_on_and_numbers_their_rows(warehouse, tree
     assert "undated" in str(staged)
 
 
+def test_files_whose_names_spark_cannot_read_are_staged_too(spark, warehouse, tmp_path, as_export):
+    root, names = tmp_path / "export", ["_late.parquet", "at 12:30.parquet", "inner/no extension"]
+    for name in (*names, "._resource fork.parquet", "_temporary/unfinished.parquet"):
+        write_parquet(root / "2020" / name, {"site": [name]})
+    stage(warehouse, "staging", as_export(root))
+    assert_rows(warehouse.read("staging").select("site"), [(name,) for name in names])
+    assert_rows(schema_drift(spark, FolderExport(str(root)), 2000).select("column_name"), [("site",)])
+
+
 def test_the_default_cutoff_keeps_1999(warehouse, tree):
     assert stage(warehouse, "staging", FolderExport(str(tree))).row_count == 11
 
