@@ -65,7 +65,9 @@ def _sync(setup: _Setup, options: argparse.Namespace) -> int:
     if unknown := sorted(set(options.feed) - {feed.name for feed in setup.feeds}):
         raise SystemExit(f"{options.config} has no feed {', '.join(unknown)}")
     chosen = [feed for feed in setup.feeds if not options.feed or feed.name in options.feed]
-    run = sync_feeds(setup.warehouse, chosen, database=setup.database, strict=options.strict)
+    run = sync_feeds(
+        setup.warehouse, chosen, database=setup.database, strict=options.strict, reuse_staging=options.reuse_staging
+    )
     print(run, end="")
     return 0 if run.succeeded else 1
 
@@ -144,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     sync = commands.add_parser("sync", parents=[shared], help="stage, translate and merge the feeds")
     sync.add_argument("--feed", action="append", default=[], help="sync only this feed; may be repeated")
     sync.add_argument("--strict", action="store_true", help="fail a target instead of quarantining its bad rows")
+    sync.add_argument("--reuse-staging", action="store_true", help="start from the rows staged last, not the export")
     sync.set_defaults(run=_sync)
 
     check = commands.add_parser("check-rules", parents=[shared], help="list the crosswalk's structural faults")

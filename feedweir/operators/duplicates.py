@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.columns import all_of, named, quoted
-from feedweir.operators.joins import join_on_key, join_summary
+from feedweir.operators.joins import join_matching_nulls
 from feedweir.operators.union import stack
 
 # From how many rows on a key counts as hot, and how many such keys are broadcast. All others are joined as usual.
@@ -73,7 +73,7 @@ def repeated_rows(rows: DataFrame, key: Sequence[str], count_column: str = "coun
     counts = repeat_counts(rows, key, count_column)
     hottest_first = [F.desc(quoted(count_column)), *map(quoted, key)]
     hot = F.broadcast(counts.where(named(count_column) >= HOT_KEY_ROWS).orderBy(hottest_first).limit(MAX_HOT_KEYS))
-    flagged, is_hot = join_on_key(rows, hot, key, "left", nulls_match=True), F.isnotnull(quoted(count_column))
+    flagged, is_hot = join_matching_nulls(rows, hot, key, "left"), F.isnotnull(quoted(count_column))
     return flagged.where(is_hot).union(with_counts(flagged.where(~is_hot).drop(count_column), counts, key))
 
 
@@ -91,4 +91,4 @@ def with_counts(rows: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataF
     """
     name = counts.columns[-1]
     if_counted = F.when(F.isnotnull(quoted(name)), F.array(quoted(name)))
-    return join_summary(rows, counts, key, "left", nulls_match=True).withColumn(name, F.explode(if_counted))
+    return join_matching_nulls(rows, counts, key, "left").withColumn(name, F.explode(if_counted))

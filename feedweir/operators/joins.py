@@ -42,24 +42,18 @@ def join_lookups(base: DataFrame, base_table: str, joins: Sequence[LookupJoin],
     return joined
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str, *, nulls_match: bool = False
-) -> DataFrame:
-    """Join rows, among which a key may be hot, to an aggregate with one row per key.
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join rows, among which a key may be hot, to an aggregate with one row per key. Null matches nothing.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and an
-    aggregate on the join key does not. So one that is too large to broadcast is redistributed first,
-    unless matching nulls makes Spark shuffle it again anyway.
+    aggregate on the join key does not. Comparing the keys null-safely makes Spark shuffle it again.
     """
-    if not nulls_match and not fits_broadcast(summary):
-        summary = summary.hint("rebalance")
-    return join_on_key(rows, summary, key, how, nulls_match=nulls_match)
+    keyed = summary.where(all_of(F.isnotnull(quoted(name)) for name in key))
+    return join_matching_nulls(rows, keyed, key, how)
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *, nulls_match: bool) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns, which appear once in the result."""
-    if not nulls_match:
-        return left.join(right, list(key), how)
+def join_matching_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join on equally named columns, which appear once, where null equals null."""
     renamed = {name: f"_right_{index}" for index, name in enumerate(key)}
     condition = all_of(F.equal_null(quoted(name), other) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from feedweir.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_STAGED = "staged"
 _YEAR = "folder_year"
 _LAST_YEAR = 2**63 - 1
 
@@ -51,11 +52,19 @@ def stage(warehouse: Warehouse, table: str, export: Export, cutoff_year: int = D
         staged = Staged(table, write_files(rows, folder), extract.yearless_folders)
     if extract.file_rows is not None and staged.row_count != sum(extract.file_rows.values()):
         raise RuntimeError(f"the export for {table} changed while it was being staged")
-    warehouse.publish(table, [folder], rows.schema)
+    warehouse.publish(table, [folder], rows.schema, {_STAGED: asdict(staged)})
     log.info("%s", staged)
     return staged
 
 
+def last_staged(warehouse: Warehouse, table: str) -> Staged:
+    """What ``stage`` loaded into a table when it last succeeded."""
+    properties = warehouse.version(table).properties
+    if _STAGED not in properties:
+        raise LookupError(f"{table} has not been staged yet")
+    return Staged(**properties[_STAGED])
+
+
 def staged_rows(export: DataFrame, cutoff_year: int) -> DataFrame:
     """Staging's rows and values for an export that names each row's folder in ``export_folder``."""
     return normalize(export.where(is_kept(F.col(FOLDER), cutoff_year)))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.functions.columns import named, quoted
 from feedweir.functions.folders import FOLDER, is_kept
 from feedweir.operators.duplicates import has_whole_key
-from feedweir.operators.joins import join_on_key
+from feedweir.operators.joins import join_matching_nulls
 from feedweir.storage.parquet import FILE, path_of, read_files
 from feedweir.storage.warehouse import Warehouse
 from feedweir.streaming.batches import Batch, start_stream
@@ -29,10 +29,10 @@ def keep_current(
             return
         base = warehouse.version(table)
         stored = read_files(warehouse.spark, base.paths, changed.schema, positions=True)
-        outdated = join_on_key(stored, changed, key, "left_semi", nulls_match=True)
+        outdated = join_matching_nulls(stored, changed, key, "left_semi")
         files = [path_of(row[FILE]) for row in outdated.select(FILE).distinct().collect()] if base.paths else []
         neighbours = read_files(warehouse.spark, files, changed.schema)
-        kept = join_on_key(neighbours, changed, key, "left_anti", nulls_match=True)
+        kept = join_matching_nulls(neighbours, changed, key, "left_anti")
         warehouse.swap_files(table, base, files, kept.union(changed), batch.mark)
 
     return start_stream(report, warehouse, table, update, output_mode="update", interval=interval)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.columns import fold_spelling, named
-from feedweir.operators.joins import shuffled
+from feedweir.operators.joins import join_summary, shuffled
 from feedweir.session import shuffle_partitions
 
 # Kinds of signature. A positive kind is the position of a replaced character.
@@ -42,7 +42,7 @@ def suggest_codes(used: DataFrame, registered: DataFrame, column: str) -> DataFr
     is_equal = F.col("kind") == _EQUAL
     equal, any_close = F.sum(F.when(is_equal, F.col("candidates"))), F.sum("candidates")
     return (
-        probes.join(shuffled(index.hint("rebalance")), ["kind", "text"], "left")
+        join_summary(probes, shuffled(index), ["kind", "text"], "left")
         .groupBy(F.col("code").alias(column), "row_count")
         .agg(
             F.coalesce(F.min(F.when(is_equal, F.col("least"))), F.min("least")).alias("suggestion"),

@@ -1,6 +1,6 @@
 import random
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -166,6 +166,14 @@ def test_only_new_and_really_changed_rows_are_stamped(warehouse, frame):
         assert_rows(warehouse.read("dest"), [("nan", NAN, old), ("null", None, None), *stamped])
 
 
+def test_a_stamp_of_now_gives_all_rows_the_time_of_the_merge(warehouse, frame):
+    spec = TableSpec.from_schema("dest", "site string, edited timestamp_ntz", ["site"])
+    started, source = datetime.now(UTC), frame([(site,) for site in "abcdef"], "site string")
+    merge_into(warehouse, spec, source, MergePolicy(stamp={"edited": "now"}))
+    [(edited,)] = warehouse.read("dest").select("edited").distinct().collect()
+    assert started < edited.replace(tzinfo=UTC) < datetime.now(UTC)
+
+
 def test_an_incremental_merge_takes_only_rows_after_the_last_owned_arrival(stocked, frame):
     source = frame([("owned", 5.0, 9, "FEED"), ("withdrawn", 5.0, 10, "FEED"), ("new", 5.0, None, "FEED")], SOURCE)
     result = merge_since_last(stocked, SPEC, source, GUARDED, "sent")

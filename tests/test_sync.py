@@ -138,6 +138,16 @@ def test_unusable_rules_fail_their_target_alone(seeded, feed):
     assert_rows(seeded.read("algae"), NEW_ALGAE)
 
 
+def test_corrected_rules_can_be_applied_to_the_rows_staged_last(seeded, feed, tables, tmp_path):
+    assert "has not been staged yet" in sync_feeds(seeded, [feed], reuse_staging=True).feeds[0].stage.error
+    seeded.replace("crosswalk", tables["crosswalk"].where("dest_column <> 'site'"))
+    assert not sync_feeds(seeded, [feed]).succeeded
+    seeded.replace("crosswalk", tables["crosswalk"])
+    withdrawn = replace(feed, export=ZipExport(str(tmp_path / "absent.zip")))
+    assert sync_feeds(seeded, [withdrawn], reuse_staging=True).feeds[0].stage.result.row_count == 8
+    assert_synced(seeded)
+
+
 def test_a_target_may_have_a_crosswalk_of_its_own(seeded, feed):
     seeded.replace("bug_rules", seeded.read("crosswalk").where("dest_table = 'bugs'"))
     seeded.replace("crosswalk", seeded.read("crosswalk").where("dest_table = 'algae'"))
