@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,11 @@ class Location:
         """The path with its scheme, so that it means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def uri(self) -> str:
+        """The qualified path with special characters percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,13 +56,32 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
-        """Create a file that appears whole or not at all, and never replaces an existing one."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a file that appears whole or not at all. Of several writers that race for it, exactly one succeeds.
+
+        That holds on local and NFS folders, where the name is claimed by a hard link, and on file systems
+        such as HDFS, whose rename is atomic and never overwrites. It does not hold where a rename copies, as on S3.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self.exists() or not self._files.rename(draft, self._path):
+            stream.write(content)
+        try:
+            if not self._claim(draft):
+                raise FileExistsError(f"{self} was created by another writer")
+        finally:
             self._files.delete(draft, False)
-            raise FileExistsError(f"{self} was created by another writer")
+
+    def _claim(self, draft: Any) -> bool:
+        real = self._files.resolvePath(draft).toUri()
+        if real.getScheme() != "file":
+            return not self.exists() and self._files.rename(draft, self._path)
+        try:
+            os.link(real.getPath(), os.path.join(os.path.dirname(real.getPath()), self._path.getName()))
+        except FileExistsError:
+            return False
+        return True
 
 
 def escape_glob(path: str) -> str:
