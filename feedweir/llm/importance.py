@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.corpus import ID, TEXT, texts_of, uniform, with_ids
-from feedweir.llm.stored import store
+from feedweir.llm.stored import Stored, store
 from feedweir.llm.tasks import Batches, map_texts
 from feedweir.llm.words import Words
 from feedweir.operators.ids import number_rows
@@ -117,7 +117,7 @@ def classify_quality(
     left out, a document with contradicting labels counts as bad, and an empty table gives no rows.
     """
     known = labels.select(ID, "good").dropna().groupBy(ID).agg(F.bool_and("good").alias("good"))
-    known = store(known.orderBy(uniform("labels", seed, ID), ID).limit(max_labels)).rows
+    known = _at_most(store(known), max_labels, seed)
     in_target = F.col("good") & (uniform("held out", seed, ID) * HELD_OUT_ONE_IN >= 1)
     model = ImportanceModel.fit(with_ids(texts_of(documents), known.where(in_target)), documents, features)
     weights = store(model.log_weights(documents)).rows
@@ -141,6 +141,14 @@ def separating_weight(examples: DataFrame) -> float:
     return float(floors[best] + 1 + floors[best + 1]) / 2 if errors[best] < bad.sum() else -math.inf
 
 
+def _at_most(labels: Stored, count: int, seed: int) -> DataFrame:
+    """A sample by hash. It is thinned first, so that the one task which applies the limit gets few more rows."""
+    if labels.count <= count:
+        return labels.rows
+    lot = uniform("labels", seed, ID)
+    return store(labels.rows.where(lot < 2 * count / labels.count).orderBy(lot, ID).limit(count)).rows
+
+
 def _score(features: NgramFeatures, ratios: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         totals, counts = np.zeros((2, batch.num_rows))
