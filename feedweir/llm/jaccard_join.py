@@ -8,6 +8,9 @@ The join works on the segment keys of ``parity_sketches``, and narrows the corpu
    on the rarest segments of their sets, of which two partners must share one.
 4. One task compares each joined pair of blocks, by Hamming distance and then exactly. It returns a link
    count and a spanning edge per document, and never the pairs.
+
+Counting the links in a crowd of near copies means comparing all of its blocks. Where only the groups are
+wanted, each block of a crowd first meets just one of them, and sets that this connects are not compared again.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.llm.components import connected_components
@@ -27,12 +30,16 @@ from feedweir.llm.parity_sketches import BAND_MASK, Band, linked_pairs, shingle_
 from feedweir.llm.stored import store
 from feedweir.llm.tasks import Batches, list_array, map_batches, map_texts
 from feedweir.operators.joins import shuffled
+from feedweir.operators.union import stack
 from feedweir.storage.locations import scratch_folder
 
 # A block has about this many shingles, and a set counts as at least the share of a block given here.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_SETS = 512
 
+# Similar sets that fill this many blocks are a crowd.
+CROWD_BLOCKS = 8
+
 _PROFILES = "doc_id bigint, n_shingles bigint, fingerprint binary, allowances map<int,bigint>"
 _SETS = (
     "doc_id bigint, copies bigint, n_shingles bigint, shingles binary,"
@@ -42,9 +49,13 @@ _BANDS = pa.list_(pa.struct({"spare": pa.int32(), "keys": pa.list_(pa.int64())})
 
 
 def similar_groups(
-    documents: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    words_per_shingle: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links``.
+    """Per document: ``n_shingles``, ``component_id`` (the least id that links lead to) and, if counted, ``n_links``.
 
     Words are separated by ASCII white space, with A-Z in lower case. Two documents are linked if the
     Jaccard similarity of their sets of shingles is at least ``threshold``, exactly, with each shingle
@@ -61,9 +72,13 @@ def similar_groups(
         keys = map_texts(texts, partial(_screening_keys, *settings), "doc_id bigint, keys array<bigint>")
         suspects = texts.join(store(_suspects(members, keys), f"{folder}/suspects").side(), ID).dropDuplicates([ID])
         sets = store(map_texts(suspects, partial(_sets, *settings), _SETS), f"{folder}/sets").rows
-        tiles = _tiles(sets, _in_blocks(_probes(sets, folder), block_shingles, folder))
-        compared = map_batches(tiles, partial(_compare, settings[1]), "node bigint, root bigint, links bigint")
-        links = store(compared, f"{folder}/links").rows
+        probes = _probes(sets, folder).withColumn("is_connected", F.lit(False))
+        placed, most_parts = _in_blocks(probes, block_shingles, f"{folder}/labels")
+        links = []
+        if not count_links and most_parts >= CROWD_BLOCKS:
+            links.append(_links(_hub_tiles(sets, placed), settings[1], f"{folder}/first-links"))
+            placed, _ = _in_blocks(_by_component(probes, links[0], folder), block_shingles, f"{folder}/new-labels")
+        links = stack([*links, _links(_tiles(sets, placed), settings[1], f"{folder}/links")])
         components = connected_components(links.select("node", "root"), f"{folder}/components")
         found = links.unionByName(components, allowMissingColumns=True).groupBy(F.col("node").alias("representative"))
         found = store(found.agg(F.sum("links").alias("links"), F.min("component").alias("least")), f"{folder}/found")
@@ -73,12 +88,12 @@ def similar_groups(
             F.coalesce("least", "representative").alias("component_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        return store(groups).rows
+        return store(groups if count_links else groups.drop("n_links")).rows
 
 
 def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, with all its columns, of the document with the least id in each group. Rows without an id stay too."""
-    groups = similar_groups(documents, words_per_shingle, threshold)
+    groups = similar_groups(documents, words_per_shingle, threshold, count_links=False)
     is_first = F.col(ID) == F.col("component_id")
     repeated = groups.where(is_first).groupBy(ID).count().where("count > 1").select(ID)
     if repeated.isEmpty():
@@ -121,24 +136,60 @@ def _probes(sets: DataFrame, folder: str) -> DataFrame:
     return store(probes, f"{folder}/probes").rows
 
 
-def _in_blocks(probes: DataFrame, block_shingles: int, folder: str) -> DataFrame:
-    """Add each set's ``block``: its label, split by hash if that is too large. Any choice gives the same links."""
-    room = F.sum(F.greatest("n_shingles", F.lit(block_shingles // BLOCK_SETS)))
-    large = probes.groupBy("label").agg(F.ceil(room / block_shingles).alias("parts")).where(F.col("parts") > 1)
-    labelled = probes.join(store(large, f"{folder}/large").side(), "label", "left")
-    return labelled.withColumn("block", F.xxhash64("label", F.pmod(F.xxhash64(ID), "parts")))
+def _in_blocks(probes: DataFrame, block_shingles: int, folder: str) -> tuple[DataFrame, int]:
+    """Add each set's ``block``, a part of its label, and give the most parts of any. Any blocks give the same links."""
+    label, room = ["label", "is_connected"], F.sum(F.greatest("n_shingles", F.lit(block_shingles // BLOCK_SETS)))
+    large = probes.groupBy(*label).agg(F.ceil(room / block_shingles).alias("parts"), F.min(ID).alias("first"))
+    large = store(large.where(F.col("parts") > 1), folder, most=F.max("parts"))
+
+    def block_of(doc_id: str) -> Column:
+        return F.xxhash64(*label, F.pmod(F.xxhash64(doc_id), "parts"))
+
+    placed = probes.join(large.side(), label, "left").withColumns({"block": block_of(ID), "hub": block_of("first")})
+    return placed, large.metrics["most"] or 1
+
+
+def _by_component(probes: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """Label the sets that ``links`` connect by their component."""
+    components = connected_components(links.select("node", "root"), f"{folder}/first-components")
+    known = probes.join(store(components.toDF(ID, "component"), f"{folder}/connected").side(), ID, "left")
+    return known.withColumns({"label": F.coalesce("component", "label"), "is_connected": F.isnotnull("component")})
+
+
+def _hub_tiles(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each block of a crowd beside the crowd's hub, which is one of them."""
+    crowded = placed.where(F.col("parts") >= CROWD_BLOCKS)
+    return _side_by_side(_blocks(sets, crowded), crowded.where("block <> hub").select("block", "hub"))
 
 
 def _tiles(sets: DataFrame, placed: DataFrame) -> DataFrame:
-    """The sets of each block as ``left`` alone, and of each two blocks that share a key as ``left`` and ``right``."""
-    holders = placed.select(F.explode("keys").alias("key"), "block").distinct()
-    pairs = holders.toDF("key", "one").join(holders.toDF("key", "other"), "key").where("one < other")
-    blocks = sets.join(shuffled(placed.select(ID, "block")), ID).groupBy("block")
-    blocks = blocks.agg(F.collect_list(F.struct(ID, "copies", "shingles")).alias("left"))
-    across = pairs.select("one", "other").distinct().join(shuffled(blocks.toDF("one", "left")), "one")
-    across = across.join(shuffled(blocks.toDF("other", "right")), "other").repartition("one", "other")
-    within = blocks.where(F.size("left") > 1).select("left")
-    return across.select("left", "right").unionByName(within, allowMissingColumns=True)
+    """Each block alone, and each two blocks that share a key, unless all their sets are known to be connected."""
+    group = F.struct("is_connected", F.when(F.col("is_connected"), F.col("label")).otherwise(F.col("block")))
+    holders = placed.select(F.explode("keys").alias("key"), group.alias("group"), "block").distinct()
+    later_groups = holders.select("key", F.col("group").alias("later")).distinct()
+    facing = holders.join(later_groups, "key").where(F.col("group") < F.col("later"))
+    pairs = facing.join(holders.toDF("key", "later", "other"), ["key", "later"]).select("block", "other")
+    blocks = _blocks(sets, placed)
+    within = blocks.where(~F.col("is_connected") & (F.size("sets") > 1)).select(F.col("sets").alias("left"))
+    return _side_by_side(blocks, pairs).unionByName(within, allowMissingColumns=True)
+
+
+def _blocks(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    members = sets.join(shuffled(placed.select(ID, "block", "is_connected")), ID).groupBy("block", "is_connected")
+    return members.agg(F.collect_list(F.struct(ID, "copies", "shingles")).alias("sets"))
+
+
+def _side_by_side(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets of each distinct pair of blocks as ``left`` and ``right``, spread evenly over the tasks."""
+    contents, tiles = blocks.select("block", "sets"), pairs.toDF("one", "other").distinct()
+    for end, side in (("one", "left"), ("other", "right")):
+        tiles = tiles.join(shuffled(contents.toDF(end, side)), end)
+    return tiles.repartition("one", "other").select("left", "right")
+
+
+def _links(tiles: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    compared = map_batches(tiles, partial(_compare, threshold), "node bigint, root bigint, links bigint")
+    return store(compared, folder).rows
 
 
 def _profile(words_per_shingle: int, threshold: Fraction, batches: Batches) -> Batches:

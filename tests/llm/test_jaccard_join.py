@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from feedweir.llm import jaccard_join
 from feedweir.llm.components import connected_components
 from feedweir.llm.jaccard_join import drop_near_duplicates, similar_groups
 from feedweir.llm.parity_sketches import Band, hamming_distances
@@ -64,6 +65,20 @@ def test_nothing_changes_when_no_side_may_be_broadcast(documents, monkeypatch, s
     assert_rows(similar_groups(documents(edited_texts())), groups_by_brute_force(edited_texts(), 5, 0.8))
 
 
+def test_groups_are_the_same_when_links_are_not_counted(documents):
+    expected = [row[:3] for row in groups_by_brute_force(edited_texts(), 5, 0.8)]
+    assert_rows(similar_groups(documents(edited_texts()), block_shingles=300, count_links=False), expected)
+
+
+def test_a_crowd_of_near_copies_takes_a_few_comparisons_per_block(documents, monkeypatch):
+    compare, tiles, text = jaccard_join._links, [], prose(random.Random(5), 103)
+    monkeypatch.setattr(jaccard_join, "_links", lambda rows, *rest: tiles.append(rows.count()) or compare(rows, *rest))
+    crowd = documents([(number, f"{text} {number}") for number in range(1000)])
+    groups = similar_groups(crowd, block_shingles=1000, count_links=False)
+    assert_rows(groups.select("component_id").distinct(), [(0,)])
+    assert 90 < sum(tiles) < 250
+
+
 def test_one_whole_row_of_each_group_stays(documents):
     text = prose(random.Random(2), 200)
     rows = [(3, text), (1, f"{text} again"), (1, f"{text} again"), (2, "other"), (4, None), (5, None), (None, text)]
