@@ -13,6 +13,8 @@ from feedweir.storage.locations import escape_glob
 _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
 _WRITING = {
     "lineSep": "\n",
+    # The writer quotes a first field that starts with this character. Readers would drop it as a byte order mark.
+    "comment": "\ufeff",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
