@@ -13,6 +13,7 @@ from feedweir.operators.merge import MergePolicy
 from feedweir.sources.exports import CsvExport, Export, FolderExport, TableExport, ZipExport
 
 EXPORT_FORMATS = {"zip": ZipExport, "folders": FolderExport, "csv": CsvExport, "table": TableExport}
+SECTIONS = ("warehouse", "database", "spark", "merge", "feeds")
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,13 @@ class Feed:
 
 
 def feeds_from_config(config: Mapping[str, Any]) -> list[Feed]:
-    """The ``feeds`` of a parsed configuration file. Its ``merge`` section is the default for every target."""
+    """The ``feeds`` of a parsed configuration file. Its ``merge`` section is the default for every target.
+
+    A slip must never lift the guard that protects curated rows. So unknown sections are refused, and a merge
+    that may overwrite any row has to say ``unguarded = true``.
+    """
+    if unknown := sorted(set(config) - set(SECTIONS)):
+        raise ValueError(f"unknown section {', '.join(unknown)}; the sections are {', '.join(SECTIONS)}")
     return [_feed(config.get("merge", {}), **entry) for entry in config["feeds"]]
 
 
@@ -62,4 +69,9 @@ def _export(*, format: str, **rest: Any) -> Export:
 
 
 def _target(shared_merge: Mapping[str, Any], *, merge: Mapping[str, Any] | None = None, **rest: Any) -> Target:
-    return Target(policy=MergePolicy(**{**shared_merge, **(merge or {})}), **rest)
+    settings = {**shared_merge, **(merge or {})}
+    is_unguarded = settings.pop("unguarded", False) is True
+    target = Target(policy=MergePolicy(**settings), **rest)
+    if target.policy.update and not target.policy.guard and not is_unguarded:
+        raise ValueError(f"the merge into {target.table} has no guard; give it one, or set unguarded = true")
+    return target
