@@ -9,10 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+
 RECOMMENDED_SETTINGS = {
     # A faulty rule expression fails instead of giving null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Exports from pandas hold nanosecond timestamps, which Spark can only read as numbers. Staging converts them.
+    NANOSECONDS_SETTING: "true",
     # Hot join keys are split even where that costs a shuffle, and small partitions are joined unsorted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -25,6 +25,7 @@ from feedweir.functions.columns import named
 from feedweir.functions.folders import FOLDER, KEPT, REJECTED, folder_status
 from feedweir.operators.staging import lowercase_columns
 from feedweir.operators.union import union_by_name
+from feedweir.session import NANOSECONDS_SETTING
 from feedweir.sources import file_tasks
 from feedweir.sources.csv import read_csv
 from feedweir.storage.locations import Location, escape_glob
@@ -63,21 +64,30 @@ class FolderExport:
 
     path: str
 
-    def entries(self, spark: SparkSession, cutoff_year: int) -> DataFrame:
-        """One row per data file, and one without a ``path`` per first-level folder, with the folder's status."""
+    def entries(self, spark: SparkSession, cutoff_year: int, only_kept_files: bool = False) -> DataFrame:
+        """One row per data file, and one without a ``path`` per first-level folder, with the folder's status.
+
+        With ``only_kept_files``, the other folders are judged by their names and never listed.
+        """
+
+        def with_status(rows: list[tuple]) -> DataFrame:
+            listing = local_frame(spark, rows, f"{FOLDER} string, path string")
+            return listing.withColumn("status", folder_status(F.col(FOLDER), cutoff_year))
+
         root = str(Location(spark, self.path))
-        tree = file_tasks.list_tree(root)
-        folders = [(entry.path, None) for entry in tree if entry.type == FileType.Directory and "/" not in entry.path]
+        top = file_tasks.list_tree(root, recursive=False)
+        folders = [(entry.path, None) for entry in top if entry.type == FileType.Directory]
         files = [
-            (entry.path.split("/")[0], f"{root}/{entry.path}")
-            for entry in tree
-            if entry.is_file and file_tasks.is_data_file(entry.path)
+            (name, f"{root}/{name}/{entry.path}")
+            for name, _, status in with_status(folders).collect()
+            if status == KEPT or not only_kept_files
+            for entry in file_tasks.list_tree(f"{root}/{name}")
+            if entry.is_file and file_tasks.is_data_file(f"{name}/{entry.path}")
         ]
-        listing = local_frame(spark, folders + files, f"{FOLDER} string, path string")
-        return listing.withColumn("status", folder_status(F.col(FOLDER), cutoff_year))
+        return with_status(folders + files)
 
     def extract(self, spark: SparkSession, cutoff_year: int, scratch: str) -> Extract:
-        entries = self.entries(spark, cutoff_year)
+        entries = self.entries(spark, cutoff_year, only_kept_files=True)
         files = describe_files(entries.where(F.col("status") == KEPT), scratch).collect()
         root = Location(spark, self.path)
         has_copies = any(file.path.startswith(scratch) for file in files)
@@ -165,12 +175,11 @@ def read_layout(spark: SparkSession, example: Row, paths: Iterable[str], *, posi
     """Scan files, or folders of files, that share the layout of the described file ``example``.
 
     Files from pandas need care. Its unnamed row index is not data, and Spark has no type for its
-    nanosecond timestamps: where there are any, the session is told to read them as numbers instead
-    of failing, and they are cut to microseconds.
+    nanosecond timestamps: the session must be set to read them as numbers, and they are cut to microseconds.
     """
     in_nanoseconds = example.nanosecond_columns
-    if in_nanoseconds:
-        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    if in_nanoseconds and spark.conf.get(NANOSECONDS_SETTING).lower() != "true":
+        raise ValueError(f"set {NANOSECONDS_SETTING} to true to read the nanoseconds in {', '.join(in_nanoseconds)}")
     rows = read_files(spark, sorted(paths), positions=positions)
     return rows.drop(*filter(_PANDAS_INDEX.fullmatch, rows.columns)).withColumns(
         {

@@ -55,12 +55,12 @@ def open_path(path: str) -> tuple[fs.FileSystem, str]:
     return system, bucket.rstrip("/") + rest
 
 
-def list_tree(root: str) -> list[fs.FileInfo]:
-    """Every file and folder below ``root``, with paths relative to it."""
+def list_tree(root: str, recursive: bool = True) -> list[fs.FileInfo]:
+    """Every file and folder below ``root``, or directly in it, with paths relative to it."""
     system, base = open_path(root)
     return [
         fs.FileInfo(entry.path[len(base) :].lstrip("/"), entry.type, size=entry.size)
-        for entry in system.get_file_info(fs.FileSelector(base, recursive=True))
+        for entry in system.get_file_info(fs.FileSelector(base, recursive=recursive))
     ]
 
 
