@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.catalog import CATALOG_TABLE, ID_COLUMN, Catalog
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 FIRST_TEST_YEAR = 2018
 
+# How much more a stored row that the feed owns says about its rules than a row from anyone else.
+OWNED_ROW_WEIGHT = 50
+
 
 def predict_collection_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection method that each benthic sample probably used, so that unmapped ones can be routed.
@@ -57,19 +60,21 @@ def predict_collection_method(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_crosswalk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft rule per column of the destinations, as if their own rules had not been written yet.
 
+    Every row on both sides is evidence, and the feed's own stored rows weigh most.
     ``matches_current`` says whether the draft has the constant or source column of the rule in use.
     """
     names = [*EXPORTS, *DESTINATIONS, CROSSWALK_TABLE, CATALOG_TABLE]
     tables = dict(zip(names, load_all(spark, data_dir, names), strict=True))
     profiled = {
-        **{name: water.since_cutoff(tables[name]).drop(*water.LOCATION_COLUMNS) for name in EXPORTS},
-        **{name: tables[name].where(matches(water.FEED_OWNED)).drop(ID_COLUMN) for name in DESTINATIONS},
+        **{name: tables[name].drop(*water.LOCATION_COLUMNS) for name in EXPORTS},
+        **{name: tables[name].drop(ID_COLUMN) for name in DESTINATIONS},
     }
+    by_owner = F.when(matches(water.FEED_OWNED), OWNED_ROW_WEIGHT).otherwise(1)
     catalog, known, *shares = concurrently(
         spark,
         lambda: Catalog(tables[CATALOG_TABLE]),
         lambda: materialize(active_rules(resolve_rules(tables[CROSSWALK_TABLE], tables[CATALOG_TABLE]))),
-        *(partial(_stored_shares, rows) for rows in profiled.values()),
+        *(partial(_stored_shares, rows, by_owner if name in DESTINATIONS else 1) for name, rows in profiled.items()),
     )
     values = dict(zip(profiled, shares, strict=True))
     no_values = shares[0].limit(0)
@@ -85,8 +90,8 @@ def suggest_crosswalk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("matches_current", F.array_contains("_sources", source)).drop("_sources")
 
 
-def _stored_shares(rows: DataFrame) -> DataFrame:
-    return materialize(value_shares(rows, rows.count()))
+def _stored_shares(rows: DataFrame, weight: Column | int) -> DataFrame:
+    return materialize(value_shares(rows, rows.agg(F.sum(F.lit(weight))).first()[0] or 0, weight))
 
 
 def _samples(rows: DataFrame, methods: DataFrame) -> DataFrame:

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweir.frames import collect_bounded
 from feedweir.operators.joins import join_summary, shuffled
 
-MAX_LABELS = 1000
-
 # Evidence is summed as whole millionths, so the order of addition cannot tip a prediction.
 _UNITS = 1_000_000
 
@@ -23,27 +18,26 @@ def predict_labels(labels: DataFrame, features: DataFrame, smoothing: float = 1.
     ``example`` and ``feature``, with the ``weight`` that its evidence gets. A feature's evidence for
     a label is how much likelier the label is among the training examples that have it; ``smoothing``
     is how many average examples dilute that. Without training examples both columns are null.
+
+    The model has one row per feature and label that were seen together, so there may be any number of
+    labels. Those without evidence keep their prior, and of them only the commonest can win.
     """
-    sizes = dict(sorted(collect_bounded(labels.groupBy("label").count(), "the list of labels", MAX_LABELS)))
-    if not sizes:
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    total, commonest = sizes.agg(F.sum("size"), F.min(F.struct(-F.col("size"), "label", "size"))).first()
+    if not total:
         nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         return features.select("example").distinct().withColumns(nothing)
-    priors = {label: size / sum(sizes.values()) for label, size in sizes.items()}
-    lifts = (
-        F.log((F.count_if(F.col("label") == label) / prior + smoothing) / (F.count("*") + smoothing))
-        for label, prior in priors.items()
-    )
-    model = features.join(shuffled(labels), "example").groupBy("feature").agg(F.array(*lifts).alias("lifts"))
-
-    def score(index: int, prior: float) -> Column:
-        evidence = (F.col("lifts")[index] * F.col("weight") * _UNITS).cast("bigint")
-        return F.coalesce(F.sum(evidence), F.lit(0)) / _UNITS + math.log(prior)
-
-    scores = F.array(*(score(index, prior) for index, prior in enumerate(priors.values())))
-    scored = join_summary(features, model, ["feature"], "left").groupBy("example").agg(scores.alias("scores"))
-    best = F.array_max("scores")
-    return scored.select(
-        "example",
-        F.element_at(F.lit(list(priors)), F.array_position("scores", best).cast("int")).alias("predicted"),
-        (1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))).alias("confidence"),
+    prior = F.col("size") / total
+    together = features.join(shuffled(labels), "example").groupBy("feature", "label").count()
+    model = join_summary(together, sizes, ["label"], "left")
+    evidence = (F.log1p(F.col("count") / (prior * smoothing)) * F.col("weight") * _UNITS).cast("bigint")
+    supported = features.join(shuffled(model), "feature").select("example", "label", "size", evidence.alias("evidence"))
+    fallback = features.select("example", F.lit(commonest.label), F.lit(commonest.size), F.lit(0))
+    scores = supported.union(fallback).groupBy("example", "label", "size")
+    scores = scores.agg((F.sum("evidence") / _UNITS + F.log(prior)).alias("score"))
+    ranked = scores.withColumn("best", F.max("score").over(Window.partitionBy("example")))
+    gain = (F.exp(F.col("score") - F.col("best")) - prior * F.exp(-F.col("best"))).cast("decimal(28,18)")
+    return ranked.groupBy("example").agg(
+        F.min(F.when(F.col("score") == F.col("best"), F.col("label"))).alias("predicted"),
+        F.least(1 / (F.sum(gain).cast("double") + F.exp(-F.max("best"))), F.lit(1.0)).alias("confidence"),
     )

@@ -6,7 +6,7 @@ Three kinds of evidence are weighed for every destination column:
 * names: how many three-letter pieces the two column names share;
 * precedent: a rule that fills a column of the same name in another destination, and fits this export.
 
-A column that holds one value throughout is drafted as a constant. Candidates come from joins on
+A column that holds one value almost throughout is drafted as a constant. Candidates come from joins on
 shared values and name pieces, and each value joins at most one row per column.
 """
 
@@ -21,24 +21,27 @@ from pyspark.sql import types as T
 from feedweir.catalog import TableSpec
 from feedweir.frames import local_frame
 from feedweir.functions.columns import fold_spelling, named
-from feedweir.functions.conversion import NESTED, TIMESTAMPS, parse_text
+from feedweir.functions.conversion import NESTED, TIMESTAMPS, convert, parse_text
 from feedweir.operators.duplicates import distinct_on_key
 from feedweir.operators.joins import shuffled
 from feedweir.operators.union import stack
 
 EVIDENCE_WEIGHTS = {"value_overlap": 0.45, "name_similarity": 0.25, "precedent": 0.3}
+CONSTANT_SHARE = 0.95
 _RULE = ("src_table", "src_column", "base_join_columns", "src_join_columns", "special_value")
 
 
-def value_shares(rows: DataFrame, total_rows: int) -> DataFrame:
-    """Each ``column`` and ``value`` with its ``share`` of the rows, spelt so that equal values meet across types."""
-    fields = [field for field in rows.schema if not isinstance(field.dataType, NESTED)]
-    texts = rows.select(*(_by_day(field).cast("string").alias(field.name) for field in fields))
-    share = (F.sum("count") / max(total_rows, 1)).cast("decimal(20,18)")
+def value_shares(rows: DataFrame, total_weight: int, weight: Column | int = 1) -> DataFrame:
+    """Each ``column`` and ``value`` with its ``share`` of the rows, spelt so that equal values meet across types.
+
+    A row counts ``weight`` times, a whole number, and ``total_weight`` is the sum of those.
+    """
+    texts = rows.select(*(_as_text(field).alias(field.name) for field in rows.schema), F.lit(weight).alias("_weight"))
+    share = (F.sum("count") / max(total_weight, 1)).cast("decimal(20,18)")
     return (
-        texts.unpivot([], [named(field.name) for field in fields], "column", "value")
+        texts.unpivot(["_weight"], list(map(named, rows.columns)), "column", "value")
         .groupBy("column", "value")
-        .count()
+        .agg(F.sum("_weight").alias("count"))
         .where(F.trim("value") != "")
         .groupBy("column", _canonical(F.col("value")).alias("value"))
         .agg(share.alias("share"), F.min("value").alias("spelling"))
@@ -54,8 +57,9 @@ def draft_rules(
     known_rules: DataFrame,
     min_score: float = 0.2,
 ) -> DataFrame:
-    """The best rule for each destination column that has a plausible one, with its evidence and ``score``.
+    """The best rule for every destination column, with its evidence, ``score`` and whether that is ``plausible``.
 
+    A column without any evidence gets a row without a source, and the surrogate id none.
     The values come from ``value_shares``, and ``known_rules`` are resolved, active rules. The
     destination's own rules are never evidence, so the draft can be compared with them.
     """
@@ -75,19 +79,26 @@ def draft_rules(
         .agg(*(F.round(F.coalesce(F.max(name), F.lit(0.0)), 4).alias(name) for name in EVIDENCE_WEIGHTS))
         .withColumn("score", F.round(sum(F.col(name) * weight for name, weight in EVIDENCE_WEIGHTS.items()), 4))
     )
-    best = distinct_on_key(candidates.where(F.col("score") >= min_score), ["dest_column"], latest=["score"])
-    return best.select(
+    best = distinct_on_key(candidates, ["dest_column"], latest=["score"])
+    wanted = local_frame(known_rules.sparkSession, [(name,) for name in columns], "dest_column string")
+    drafts = wanted.join(best, "dest_column", "left").fillna(0.0, [*EVIDENCE_WEIGHTS, "score"])
+    return drafts.select(
         F.lit(spec.name).alias("dest_table"),
         "dest_column",
         F.lit(export_name).alias("src_base_table"),
         *_RULE,
         *EVIDENCE_WEIGHTS,
         "score",
+        (F.col("score") >= min_score).alias("plausible"),
     )
 
 
-def _by_day(field: T.StructField) -> Column:
-    return named(field.name).cast("date") if isinstance(field.dataType, TIMESTAMPS) else named(field.name)
+def _as_text(field: T.StructField) -> Column:
+    """Timestamps count by their day, and nested values as the JSON that staging makes of them."""
+    column = named(field.name)
+    if isinstance(field.dataType, NESTED):
+        return convert(column, field.dataType, T.StringType())
+    return (column.cast("date") if isinstance(field.dataType, TIMESTAMPS) else column).cast("string")
 
 
 def _canonical(text: Column) -> Column:
@@ -115,10 +126,10 @@ def _name_similarities(spark: SparkSession, export_columns: Sequence[str], colum
 
 
 def _constants(stored_values: DataFrame) -> DataFrame:
-    return stored_values.where(F.col("share") == 1).select(
+    return stored_values.where(F.col("share") >= CONSTANT_SHARE).select(
         F.col("column").alias("dest_column"),
         F.col("spelling").alias("special_value"),
-        F.lit(1.0).alias("value_overlap"),
+        F.col("share").cast("double").alias("value_overlap"),
     )
 
 

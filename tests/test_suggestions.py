@@ -8,11 +8,12 @@ from feedweir import Rule, TableSpec
 from feedweir.catalog import CATALOG_SCHEMA
 from feedweir.crosswalk import rules_frame
 from feedweir.queries.suggestions import predict_collection_method, suggest_crosswalk_rules
+from feedweir.queries.water import DESTINATIONS
 from feedweir.reports.rules import active_rules, resolve_rules
 from feedweir.suggestions.codes import suggest_codes
 from feedweir.suggestions.labels import predict_labels
 from feedweir.suggestions.rules import draft_rules, value_shares
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, write_parquet
 
 FEATURES = "example int, feature string, weight double"
 
@@ -56,6 +57,13 @@ def test_labels_follow_the_evidence_and_fall_back_on_the_commonest(frame):
     assert found[5] == ["bug", pytest.approx(2 / 3)]
 
 
+def test_there_may_be_more_than_a_thousand_labels(spark):
+    labels = spark.range(1001).selectExpr("id AS example", "string(id) AS label")
+    features = spark.range(2002).selectExpr("id AS example", "string(id % 1001) AS feature", "1d AS weight")
+    predicted = predict_labels(labels, features)
+    assert predicted.where("predicted = string(example % 1001) AND confidence > 0.5").count() == 2002
+
+
 def test_without_training_examples_nothing_is_predicted(frame):
     predicted = predict_labels(frame([], "example int, label string"), frame([(1, "a", 1.0), (1, "b", 1.0)], FEATURES))
     assert_rows(predicted, [(1, None, None)])
@@ -116,6 +124,18 @@ def test_rules_are_drafted_from_values_names_and_other_destinations(spark, frame
     )
 
 
+def test_every_column_gets_a_draft_although_the_feed_owns_no_stored_row(spark, data_dir, tmp_path):
+    for table in ("benthic_export", "chemistry_export", "habitat_export", "crosswalk", "dest_columns", *DESTINATIONS):
+        owner = "REPLACE ('LOCAL' AS record_origin)" if table in DESTINATIONS else ""
+        write_parquet(tmp_path / f"{table}.parquet", run_sql(f"SELECT * {owner} FROM {table}", data_dir))
+    drafts = {(row.dest_table, row.dest_column): row for row in suggest_crosswalk_rules(spark, str(tmp_path)).collect()}
+    declared = "FROM dest_columns WHERE table_name <> 'unified_toxicity' AND column_name <> 'objectid'"
+    assert_rows(drafts, run_sql(f"SELECT table_name, column_name {declared}", data_dir))
+    taxon = drafts["unified_taxonomy", "taxon"]
+    assert taxon.src_column == "finalid" and taxon.value_overlap > 0.3
+    assert not drafts["unified_taxonomy", "review_status"].plausible
+
+
 def test_drafted_rules_mostly_rediscover_the_rules_in_use(spark, data_dir):
     drafts = {(row.dest_table, row.dest_column): row for row in suggest_crosswalk_rules(spark, data_dir).collect()}
     judged = [row.matches_current for row in drafts.values() if row.matches_current is not None]
