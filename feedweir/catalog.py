@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
@@ -49,13 +50,17 @@ def spark_type(sql_type: str) -> T.DataType:
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """One destination column. ``default`` is the text of the value that an insert gives it when unsupplied."""
+    """One destination column. ``default`` is the text of the value that an insert gives it when unsupplied.
+
+    Where the store limits numbers, theirs must be less than ``magnitude_limit``, which NaN never is.
+    """
 
     name: str
     data_type: T.DataType
     is_key: bool = False
     max_length: int | None = None
     default: str | None = None
+    magnitude_limit: Decimal | float | None = None
 
 
 @dataclass(frozen=True)

@@ -89,6 +89,11 @@ class TableMapping:
     rules: tuple[Rule, ...]
     joins: tuple[LookupJoin, ...]
 
+    @property
+    def defaults(self) -> dict[str, str]:
+        """The text that replaces a null, for each column whose rule has one."""
+        return {rule.dest_column: rule.default_value for rule in self.rules if rule.has_default}
+
     @classmethod
     def of(cls, rules: Iterable[Rule], spec: TableSpec, base_table: str) -> TableMapping:
         """Pick and check the rules that fill ``spec`` from ``base_table``, without reading any data.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedweir.catalog import TableSpec
-from feedweir.functions.columns import any_of, named, quoted
+from feedweir.functions.columns import any_of, holds, named, quoted
 from feedweir.functions.conversion import constant, convert, null_of
-from feedweir.operators.duplicates import repeated_rows, with_whole_key
+from feedweir.operators.duplicates import repeat_counts, repeated_rows, with_whole_key
 from feedweir.operators.union import stack
 
 REASON = "quarantine_reason"
@@ -22,6 +22,10 @@ VERDICT = "row_verdict"
 ACCEPTED, REFUSED, UNCONVERTIBLE = "accepted", "refused", "unconvertible"
 VERDICTS = (ACCEPTED, REFUSED, UNCONVERTIBLE)
 
+NULL_KEY, TOO_LONG, BAD_CAST, OUT_OF_RANGE = "null_key", "too_long", "bad_cast", "out_of_range"
+REPEATED_KEY, REPEATED_ID = "repeated_key", "repeated_id"
+FAULT_COUNT_SCHEMA = "violation string, column_name string, row_count bigint, example string"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -57,15 +61,17 @@ def convertible_rows(converted: DataFrame) -> DataFrame:
 
 
 def screen(converted: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give each row from ``convert_columns`` a verdict, and add null keys and over-long text to its reason."""
+    """Give each row from ``convert_columns`` a verdict, and add every broken constraint to its reason."""
     checks = _constraint_checks(converted, spec)
     verdict = (
         F.when(F.isnotnull(REASON), UNCONVERTIBLE)
         .when(any_of(check.failed for check in checks), REFUSED)
         .otherwise(ACCEPTED)
     )
-    reason = F.when(F.col(VERDICT) == REFUSED, F.concat_ws("; ", *(check.message() for check in checks)))
-    return converted.withColumn(VERDICT, verdict).withColumn(REASON, reason.otherwise(F.col(REASON)))
+    # A value that could not be converted is null, but that is not a second fault.
+    messages = (F.when(~holds(F.col(REASON).contains(f"{BAD_CAST}: {c.column} = ")), c.message()) for c in checks)
+    reason = F.when(F.col(VERDICT) != ACCEPTED, F.concat_ws("; ", REASON, *messages))
+    return converted.withColumn(VERDICT, verdict).withColumn(REASON, reason)
 
 
 def sort_out(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
@@ -95,13 +101,46 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     faults = F.array(*(F.when(check.failed, _fault(check.violation, check.column)) for check in checks))
     faulty = rows.where(any_of(check.failed for check in checks))
     found = [faulty.select(*key, F.inline(F.array_compact(faults)))]
-    unique = {"repeated_key": spec.key} | ({"repeated_id": [spec.id_column]} if spec.id_column in rows.columns else {})
-    for violation, columns in unique.items():
+    for violation, columns in _unique_columns(rows, spec).items():
         repeated = repeated_rows(with_whole_key(rows, columns), columns, "_copies")
         found.append(repeated.select(*key, F.lit(violation).alias("violation")))
     return stack(found)
 
 
+def violation_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row that counts each kind of ``constraint_violations``, from three aggregates and without listing any."""
+    checks = [*_constraint_checks(rows, spec), *_conversions(rows, spec, {})[1]]
+    kinds = (NULL_KEY, REPEATED_KEY, REPEATED_ID, TOO_LONG, BAD_CAST)
+    in_rows = {kind: [F.count_if(check.failed) for check in checks if check.violation == kind] for kind in kinds}
+    counts = [rows.agg(*(sum(found, F.lit(0).cast("bigint")).alias(kind) for kind, found in in_rows.items()))]
+    for violation, columns in _unique_columns(rows, spec).items():
+        counts.append(repeat_counts(with_whole_key(rows, columns), columns, violation).select(violation))
+    return stack(counts).agg(*(F.sum(kind).alias(kind) for kind in kinds))
+
+
+def fault_counts(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str] | None = None) -> DataFrame:
+    """How many rows would be set aside for each ``violation`` and column, with the least unconvertible ``example``.
+
+    A row with several faults counts under each of them.
+    """
+    values, bad_casts = _conversions(rows, spec, fallbacks or {})
+    converted = rows.withColumns({**values, "_faults": _faults_among(bad_casts)})
+    broken = _faults_among(_constraint_checks(converted, spec))
+    further = F.filter(broken, lambda fault: ~F.array_contains(F.col("_faults.column_name"), fault["column_name"]))
+    faults = converted.select(F.inline(F.concat("_faults", further))).groupBy("violation", "column_name")
+    return faults.agg(F.count("*").alias("row_count"), F.min("example").alias("example"))
+
+
+def _faults_among(checks: Sequence[Check]) -> Column:
+    described = (F.when(c.failed, F.struct(F.lit(c.violation), F.lit(c.column), F.lit(c.shown))) for c in checks)
+    typed = F.array(*described).cast("array<struct<violation: string, column_name: string, example: string>>")
+    return F.array_compact(typed)
+
+
+def _unique_columns(rows: DataFrame, spec: TableSpec) -> dict[str, list[str]]:
+    return {REPEATED_KEY: spec.key} | ({REPEATED_ID: [spec.id_column]} if spec.id_column in rows.columns else {})
+
+
 def _fault(violation: str, column: str) -> Column:
     return F.struct(F.lit(violation).alias("violation"), F.lit(column).alias("column_name"))
 
@@ -122,14 +161,16 @@ def _conversions(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str])
         values[column.name] = value
         if not isinstance(column.data_type, StringType):
             failed = F.isnull(value) if fallback is not None else F.isnotnull(raw) & F.isnull(value)
-            checks.append(Check("bad_cast", column.name, failed, convert(raw, source, StringType())))
+            checks.append(Check(BAD_CAST, column.name, failed, convert(raw, source, StringType())))
     return values, checks
 
 
 def _constraint_checks(rows: DataFrame, spec: TableSpec) -> list[Check]:
-    checks = [Check("null_key", name, F.isnull(quoted(name))) for name in spec.key if name in rows.columns]
+    checks = [Check(NULL_KEY, name, F.isnull(quoted(name))) for name in spec.key if name in rows.columns]
     for column in spec.columns:
         if column.name in rows.columns and column.max_length is not None and isinstance(column.data_type, StringType):
             text = convert(named(column.name), rows.schema[column.name].dataType, column.data_type)
-            checks.append(Check("too_long", column.name, F.length(text) > column.max_length))
+            checks.append(Check(TOO_LONG, column.name, F.length(text) > column.max_length))
+        if column.name in rows.columns and column.magnitude_limit is not None:
+            checks.append(Check(OUT_OF_RANGE, column.name, F.abs(named(column.name)) >= column.magnitude_limit))
     return checks

@@ -29,8 +29,7 @@ def translate(
     """
     carried = {STAGING_ROW: named(mapping.base_table, ID_COLUMN)} if ID_COLUMN in staged.columns else {}
     raw = rule_values(staged, mapping, lookups or {}, conditions, carried)
-    defaults = {rule.dest_column: rule.default_value for rule in mapping.rules if rule.has_default}
-    return convert_columns(raw, mapping.spec, defaults, carry=list(carried))
+    return convert_columns(raw, mapping.spec, mapping.defaults, carry=list(carried))
 
 
 def rule_values(

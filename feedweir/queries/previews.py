@@ -1,4 +1,4 @@
-"""What the next sync would do to every destination, found by translating the exports without storing anything."""
+"""What the next sync would do to every destination, found by translating the exports without changing a table."""
 
 from __future__ import annotations
 
@@ -9,12 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.catalog import CATALOG_TABLE, Catalog, TableSpec
+from feedweir.catalog import CATALOG_TABLE, Catalog
 from feedweir.config import Target
 from feedweir.crosswalk import CROSSWALK_TABLE, TableMapping, UnusableRules, read_rules
 from feedweir.frames import local_frame
-from feedweir.operators.constraints import ACCEPTED, REASON, VERDICT, convertible_rows, screen
-from feedweir.operators.translate import translate
+from feedweir.operators.constraints import (
+    ACCEPTED,
+    FAULT_COUNT_SCHEMA,
+    REASON,
+    VERDICT,
+    convert_columns,
+    convertible_rows,
+    fault_counts,
+    screen,
+)
+from feedweir.operators.translate import rule_values
 from feedweir.operators.union import stack
 from feedweir.plans.destinations import WarehouseDestination
 from feedweir.plans.translation import open_lookups
@@ -22,25 +31,26 @@ from feedweir.queries import water
 from feedweir.reports.columns import WIDTH_SCHEMA, needed_widths
 from feedweir.reports.merges import IMPACT_SCHEMA, column_impact
 from feedweir.session import concurrently
+from feedweir.storage.parquet import materialize
 from feedweir.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows would be set aside, per destination and reason, so that the commonest faults get fixed first."""
+    """How many rows have each fault, per destination and column, so that the commonest faults get fixed first."""
 
-    def reasons(translated: DataFrame, spec: TableSpec) -> DataFrame:
-        return screen(translated, spec).groupBy(REASON).agg(F.count(REASON).alias("row_count")).where("row_count > 0")
+    def faults(values: DataFrame, mapping: TableMapping) -> DataFrame:
+        return fault_counts(values, mapping.spec, mapping.defaults)
 
-    return _for_each_target(Warehouse.sandbox(spark, data_dir), reasons, f"{REASON} string, row_count bigint")
+    return _for_each_target(Warehouse.sandbox(spark, data_dir), faults, FAULT_COUNT_SCHEMA)
 
 
 def column_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide each limited text column would have to be to take every translated value."""
 
-    def widths(translated: DataFrame, spec: TableSpec) -> DataFrame:
-        return needed_widths(convertible_rows(translated), spec)
+    def widths(values: DataFrame, mapping: TableMapping) -> DataFrame:
+        return needed_widths(convertible_rows(convert_columns(values, mapping.spec, mapping.defaults)), mapping.spec)
 
     return _for_each_target(Warehouse.sandbox(spark, data_dir), widths, WIDTH_SCHEMA)
 
@@ -49,17 +59,20 @@ def sync_column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored values of each column would be altered, filled or emptied. A wrong rule stands out here."""
     warehouse = Warehouse.sandbox(spark, data_dir)
 
-    def impact(translated: DataFrame, spec: TableSpec) -> DataFrame:
-        loadable = screen(translated, spec).where(F.col(VERDICT) == ACCEPTED)
+    def impact(values: DataFrame, mapping: TableMapping) -> DataFrame:
+        spec = mapping.spec
+        screened = screen(convert_columns(values, spec, mapping.defaults), spec)
+        # Unless the rows are stored first, picking winners reuses a lookup's partitioning, hot key and all.
+        loadable = materialize(screened.where(F.col(VERDICT) == ACCEPTED).drop(VERDICT, REASON))
         return column_impact(loadable, WarehouseDestination(warehouse, spec).read(), spec, water.FEED_POLICY)
 
     return _for_each_target(warehouse, impact, IMPACT_SCHEMA)
 
 
 def _for_each_target(
-    warehouse: Warehouse, report: Callable[[DataFrame, TableSpec], DataFrame], report_schema: str
+    warehouse: Warehouse, report: Callable[[DataFrame, TableMapping], DataFrame], report_schema: str
 ) -> DataFrame:
-    """The same report on every target's translation. A target whose rules are unusable is logged and left out."""
+    """The same report on each target's rule values. A target whose rules are unusable is logged and left out."""
     spark = warehouse.spark
     crosswalk, dest_columns, *exports = warehouse.read_all([CROSSWALK_TABLE, CATALOG_TABLE, *water.EXPORTS])
     rules, catalog = concurrently(spark, partial(read_rules, crosswalk), partial(Catalog, dest_columns))
@@ -68,8 +81,8 @@ def _for_each_target(
     def report_on(export: str, target: Target) -> DataFrame:
         try:
             mapping = TableMapping.of(rules, catalog[target.table], export)
-            translated = translate(staged[export], mapping, open_lookups(warehouse, mapping), target.conditions)
-            rows = report(translated, mapping.spec)
+            values = rule_values(staged[export], mapping, open_lookups(warehouse, mapping), target.conditions, {})
+            rows = report(values, mapping)
         except UnusableRules as error:
             log.error("%s", error)
             rows = local_frame(spark, [], report_schema)

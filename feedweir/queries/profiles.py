@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir.catalog import CATALOG_TABLE, SQL_TYPES, Catalog
 from feedweir.functions.folders import FOLDER, is_kept
-from feedweir.operators.constraints import constraint_violations
+from feedweir.operators.constraints import violation_counts
 from feedweir.operators.union import stack, union_by_name
 from feedweir.queries import water
 from feedweir.queries.water import EXPORTS, LOCATION_COLUMNS, data_columns, for_each, load, load_all
@@ -75,11 +75,8 @@ def destination_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
     """How often each curated table breaks each of its declared constraints, which Parquet does not enforce."""
     catalog, *tables = load_all(spark, data_dir, [CATALOG_TABLE, *water.DESTINATIONS])
     declared = Catalog(catalog)
-    kinds = ("null_key", "repeated_key", "repeated_id", "too_long", "bad_cast")
     return stack(
-        constraint_violations(rows, declared[name]).agg(
-            F.lit(name).alias("table_name"), *(F.count_if(F.col("violation") == kind).alias(kind) for kind in kinds)
-        )
+        violation_counts(rows, declared[name]).select(F.lit(name).alias("table_name"), "*")
         for name, rows in zip(water.DESTINATIONS, tables, strict=True)
     )
 

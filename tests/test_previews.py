@@ -23,6 +23,7 @@ def folder(spark, frame, tmp_path):
         ("y2020", "", "1"),
         ("y2020", None, "1"),
         ("y2020", "longer", "n/a"),
+        ("y2020", "e", "many; few"),
         ("y1990", None, "n/a"),
     ]
     stored = [("a", 1, "FEED"), ("b", 1, "FEED"), ("c", None, "FEED"), ("d", 1, None), ("🌧🌧", 5, "FEED")]
@@ -43,11 +44,9 @@ def folder(spark, frame, tmp_path):
     return str(tmp_path)
 
 
-def test_rows_to_be_set_aside_are_counted_by_reason(spark, folder):
-    assert_rows(
-        previews.quarantine_report(spark, folder),
-        [(TABLE, "too_long: site", 1), (TABLE, "null_key: site", 2), (TABLE, "bad_cast: total = n/a", 1)],
-    )
+def test_rows_to_be_set_aside_are_counted_under_each_of_their_faults(spark, folder):
+    faults = [("too_long", "site", 2, None), ("null_key", "site", 2, None), ("bad_cast", "total", 2, "many; few")]
+    assert_rows(previews.quarantine_report(spark, folder), [(TABLE, *fault) for fault in faults])
 
 
 def test_widths_are_measured_on_the_rows_that_can_be_converted(spark, folder):

@@ -13,6 +13,7 @@ from feedweir.operators.ids import number_rows
 from feedweir.operators.joins import join_summary, narrowed_to_keys, sized
 from feedweir.operators.merge import match, upsert
 from feedweir.operators.translate import translate
+from feedweir.queries import previews, profiles
 from feedweir.queries.merging import merge_dry_run
 from feedweir.storage.parquet import materialize
 from tests.support import assert_rows, bag, final_plan
@@ -143,6 +144,23 @@ def test_filters_and_column_lists_reach_the_scans(spark, data_dir, settings):
     assert any("IsNotNull(labreplicate)" in scan for scan in scans)
 
 
+def test_the_impact_preview_splits_a_hot_station_in_any_session(spark, data_dir, nothing_fits, settings, monkeypatch):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    settings({f"spark.sql.adaptive.{name}": "10k" for name in sizes})
+    settings({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"})
+    staged, plans = previews.water.staged, []
+    monkeypatch.setattr(previews.water, "staged", lambda export: materialize(staged(export).repartition(8)))
+    monkeypatch.setattr(previews.water, "ROUTES", [("chemistry_export", previews.water.CHEMISTRY)])
+    monkeypatch.setattr(previews, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    assert "lu_station" not in final_plan(previews.sync_column_impact(spark, data_dir))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[stationcode", *plans)
+
+
+def test_the_integrity_audit_scans_each_table_three_times(spark, data_dir):
+    plan = final_plan(profiles.destination_integrity_audit(spark, data_dir))
+    assert plan.count("FileScan") == 9 and "Join" not in plan
+
+
 def test_tasks_that_die_halfway_lose_and_double_nothing(skewed, warehouse):
     def die_on_first_attempt(batches):
         yield from batches
