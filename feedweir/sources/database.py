@@ -7,21 +7,26 @@ transaction then moves its rows into place.
 
 from __future__ import annotations
 
+import logging
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.catalog import ID_COLUMN, ColumnSpec, TableSpec
-from feedweir.functions.columns import quoted
+from feedweir.functions.columns import named, quoted
 from feedweir.functions.conditions import Conditions, allowed_values
 from feedweir.operators.union import stack
 
+log = logging.getLogger(__name__)
+
 MIN_ROWS_PER_CONNECTION = 100
 LOAD_ATTEMPTS = 3
 
@@ -51,6 +56,15 @@ class Dialect:
     oversized_text: str
     max_precision: int
     units_per_character: int
+    has_nan_and_infinity: bool
+
+    def with_limits(self, spec: TableSpec) -> TableSpec:
+        """The table with a ``magnitude_limit`` on each column that cannot hold all numbers of its type here."""
+        return replace(spec, columns=tuple(replace(c, magnitude_limit=self._limit(c.data_type)) for c in spec.columns))
+
+    def is_oversized(self, length: int) -> bool:
+        """Whether text of this length needs another type than a column without a declared limit has at first."""
+        return self.unlimited_text != self.oversized_text and length * self.units_per_character > self.max_varchar
 
     def column_type(self, column: ColumnSpec) -> str:
         kind = column.data_type
@@ -63,9 +77,14 @@ class Dialect:
         width = max(column.max_length, 1) * self.units_per_character
         return f"VARCHAR({width})" if width <= self.max_varchar else self.oversized_text
 
+    def _limit(self, kind: T.DataType) -> Decimal | float | None:
+        if isinstance(kind, T.DecimalType) and kind.precision > self.max_precision:
+            return Decimal(10 ** (self.max_precision - kind.scale))
+        return math.inf if isinstance(kind, T.FloatType | T.DoubleType) and not self.has_nan_and_infinity else None
+
 
-POSTGRESQL = Dialect("TEXT", 10_485_760, "TEXT", 38, 1)
-DERBY = Dialect("VARCHAR(32672)", 32_672, "CLOB", 31, 2)
+POSTGRESQL = Dialect("TEXT", 10_485_760, "TEXT", 38, 1, True)
+DERBY = Dialect("VARCHAR(32672)", 32_672, "CLOB", 31, 2, False)
 
 
 class Database:
@@ -99,20 +118,33 @@ class Database:
             return whole
         return reader.jdbc(self.url, identifier(table), predicates=ranges, properties=self.properties)
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table with ``rows``. Its text columns are widened to the longest value where need be."""
-        rows = rows.select(*map(quoted, spec.names))
-        fitted = _wide_enough(spec, rows)
-        with self._work_table(rows) as work:
+    def replace(self, spec: TableSpec, rows: DataFrame) -> dict[str, int]:
+        """Replace a table with ``rows``. Its text columns are widened to the longest value where need be.
+
+        A number that the database cannot hold is stored as null, and kept as text with its whole row in the
+        table ``<name>_unstorable``. Such numbers are logged and returned as a count per column.
+        """
+        rows, limits = rows.select(*map(quoted, spec.names)), self.dialect.with_limits(spec).columns
+        is_unfit = {c.name: F.abs(named(c.name)) >= c.magnitude_limit for c in limits if c.magnitude_limit is not None}
+        fitted, unfit = self._measured(spec, rows, is_unfit)
+        if unfit:
+            log.warning("%s cannot hold some numbers, see %s: %s", spec.name, unstorable_of(spec.name), unfit)
+            listed = _listed_values(rows, {name: is_unfit[name] for name in unfit})
+            self.replace(TableSpec.from_schema(unstorable_of(spec.name), listed.schema), listed)
+        storable = rows.withColumns({name: F.when(~is_unfit[name], named(name)) for name in unfit})
+        outdated = filter(self.exists, [spec.name] if unfit else [spec.name, unstorable_of(spec.name)])
+        with self._work_table(storable) as work:
             self.execute(
-                *([f"DROP TABLE {identifier(spec.name)}"] if self.exists(spec.name) else []),
+                *(f"DROP TABLE {identifier(table)}" for table in outdated),
                 self._create_statement(fitted),
                 _copy_statement(spec, work),
+                *self._index_statements(fitted),
             )
+        return unfit
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty table with the declared types."""
-        self.execute(self._create_statement(spec))
+        self.execute(self._create_statement(spec), *self._index_statements(spec))
 
     def size(self, spec: TableSpec) -> tuple[int, int | None]:
         """The table's number of rows and its largest surrogate id."""
@@ -124,15 +156,17 @@ class Database:
     ) -> None:
         """In one transaction, insert rows and overwrite ``columns`` in the stored rows that ``changed`` identifies.
 
-        The database tests ``guard`` again, in case someone has claimed a row since Spark read it.
+        Someone may have claimed a row or added a key since Spark read the table. So the database tests ``guard``
+        again, and leaves out a new row whose exact key it already has. Unlimited text columns widen as needed.
         """
         rows = stack(
             part.select(*map(quoted, spec.names), F.lit(is_new).alias(_IS_NEW))
             for part, is_new in ((new, True), (changed, False))
         )
+        fitted, _ = self._measured(spec, rows, {})
         with self._work_table(rows) as work:
-            updates = self._update_statements(spec, work, columns, guard) if columns else []
-            self.execute(*updates, f"{_copy_statement(spec, work)} WHERE {identifier(_IS_NEW)}")
+            updates = self._update_statements(fitted, work, columns, guard) if columns else []
+            self.execute(*self._widen_statements(spec, fitted), *updates, self._insert_statement(fitted, work))
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -169,6 +203,43 @@ class Database:
         )
         return f"CREATE TABLE {identifier(spec.name)} ({', '.join(definitions)})"
 
+    def _index_statements(self, spec: TableSpec) -> list[str]:
+        """An index that makes the test for an existing key fast. Large objects cannot be indexed."""
+        if not spec.key or any(self.dialect.is_oversized(spec[name].max_length or 0) for name in spec.key):
+            return []
+        name, columns = identifier(f"key_{uuid.uuid4().hex}"), ", ".join(map(identifier, spec.key))
+        return [f"CREATE INDEX {name} ON {identifier(spec.name)} ({columns})"]
+
+    def _measured(self, spec: TableSpec, rows: DataFrame, tests: dict[str, Column]) -> tuple[TableSpec, dict[str, int]]:
+        """The table with text columns that are wide enough for ``rows``, and how many rows pass each test, if any."""
+        texts = [column.name for column in spec.columns if isinstance(column.data_type, T.StringType)]
+        figures = {name: F.max(F.length(quoted(name))) for name in texts} | {n: F.count_if(t) for n, t in tests.items()}
+        found = dict(zip(figures, rows.agg(*figures.values()).first(), strict=True)) if figures else {}
+
+        def wide_enough(column: ColumnSpec) -> ColumnSpec:
+            longest = (found[column.name] or 0) if column.name in texts else 0
+            is_narrow = self.dialect.is_oversized(longest) if column.max_length is None else longest > column.max_length
+            return replace(column, max_length=longest) if is_narrow else column
+
+        return replace(spec, columns=tuple(map(wide_enough, spec.columns))), {n: found[n] for n in tests if found[n]}
+
+    def _widen_statements(self, spec: TableSpec, fitted: TableSpec) -> Iterator[str]:
+        """Where unlimited text is limited after all, a column that outgrows its type is copied to one of the larger."""
+        table, wide = identifier(spec.name), identifier(_work_table_name())
+        for column in spec.columns:
+            if column.max_length is None and fitted[column.name].max_length is not None:
+                if _can_split(self.read(spec.name).schema[column.name]):
+                    yield f"ALTER TABLE {table} ADD COLUMN {wide} {self.dialect.oversized_text}"
+                    yield f"UPDATE {table} SET {wide} = {identifier(column.name)}"
+                    yield f"ALTER TABLE {table} DROP COLUMN {identifier(column.name)} RESTRICT"
+                    yield f"RENAME COLUMN {table}.{wide} TO {identifier(column.name)}"
+
+    def _insert_statement(self, spec: TableSpec, work: str) -> str:
+        sent = {name: f"CAST({work}.{identifier(name)} AS {self.dialect.column_type(spec[name])})" for name in spec.key}
+        same_key = " AND ".join(_equals(spec[name], value) for name, value in sent.items())
+        stored = f"SELECT 1 FROM {identifier(spec.name)} stored WHERE {same_key}"
+        return f"{_copy_statement(spec, work)} WHERE {identifier(_IS_NEW)} AND NOT EXISTS ({stored})"
+
     @contextmanager
     def _work_table(self, rows: DataFrame) -> Iterator[str]:
         """The quoted name of a new table that holds exactly ``rows``, for the length of a ``with`` block.
@@ -190,7 +261,7 @@ class Database:
     def _update_statements(self, spec: TableSpec, work: str, columns: Sequence[str], guard: Conditions) -> list[str]:
         """The changed rows first take the declared types, since not every database can merge from Spark's."""
         delta = TableSpec(_work_table_name(), tuple(spec[name] for name in (*spec.identity, *columns)))
-        same_row = " AND ".join(f"stored.{name} = delta.{name}" for name in map(identifier, spec.identity))
+        same_row = " AND ".join(_equals(spec[name], f"delta.{identifier(name)}") for name in spec.identity)
         assignments = ", ".join(f"{name} = delta.{name}" for name in map(identifier, columns))
         when = " AND ".join(["MATCHED", *_guard_tests(guard, spec)])
         return [
@@ -234,6 +305,11 @@ class Database:
         return _between(column, bounds)
 
 
+def unstorable_of(table: str) -> str:
+    """The name of the table that lists the numbers which ``table`` could not hold."""
+    return f"{table}_unstorable"
+
+
 def identifier(name: str) -> str:
     """A name as an SQL identifier that keeps its case."""
     return '"' + name.replace('"', '""') + '"'
@@ -255,12 +331,19 @@ def _copy_statement(spec: TableSpec, source: str) -> str:
     return f"INSERT INTO {identifier(spec.name)} ({columns}) SELECT {columns} FROM {source}"
 
 
+def _equals(column: ColumnSpec, value: str) -> str:
+    """The test that the row ``stored`` has exactly this value. Some databases ignore trailing spaces in ``=``."""
+    stored = f"stored.{identifier(column.name)}"
+    is_text = isinstance(column.data_type, T.StringType)
+    return f"{stored} = {value}" + (f" AND LENGTH({stored}) = LENGTH({value})" if is_text else "")
+
+
 def _guard_tests(guard: Conditions, spec: TableSpec) -> Iterator[str]:
     """The guard's tests on text, whole numbers and nulls, as conditions on the row ``stored``."""
     for name, expected in guard.items():
         column, values = f"stored.{identifier(name)}", allowed_values(expected)
         if name in spec.names and all(isinstance(value, int | str | None) for value in values):
-            tests = (f"{column} IS NULL" if value is None else f"{column} = {sql_literal(value)}" for value in values)
+            tests = (f"{column} IS NULL" if one is None else _equals(spec[name], sql_literal(one)) for one in values)
             yield f"({' OR '.join(tests) or 'FALSE'})"
 
 
@@ -276,10 +359,8 @@ def _between(column: str, bounds: Sequence[str]) -> list[str]:
     return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
 
 
-def _wide_enough(spec: TableSpec, rows: DataFrame) -> TableSpec:
-    limited = [c.name for c in spec.columns if isinstance(c.data_type, T.StringType) and c.max_length is not None]
-    if not limited:
-        return spec
-    longest = rows.agg(*(F.max(F.length(quoted(name))).alias(name) for name in limited)).first()
-    widths = {name: max(spec[name].max_length, longest[name] or 0) for name in limited}
-    return replace(spec, columns=tuple(replace(column, max_length=widths.get(column.name)) for column in spec.columns))
+def _listed_values(rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """One row per value that passes its column's test: the column's name, the value as text, and its row as JSON."""
+    whole_row = F.to_json(F.struct(*map(quoted, rows.columns)))
+    parts = (rows.where(tests[name]).select(F.lit(name), named(name).cast("string"), whole_row) for name in tests)
+    return stack(part.toDF("column_name", "original_value", "original_row") for part in parts)

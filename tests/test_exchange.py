@@ -35,6 +35,12 @@ def test_csv_comes_back_unchanged_and_reads_the_same_elsewhere(warehouse, frame)
     assert any(b"\n,,,\n" in path.read_bytes() for path in Path(folder.removeprefix("file:")).glob("*.csv"))
 
 
+def test_a_value_that_starts_like_a_byte_order_mark_survives_as_a_files_first_field(warehouse, frame):
+    rows = [("\ufeffA", None), ("\ufeffB", "\ufeff"), (None, "#")]
+    export_csv(warehouse, "handoff", frame(rows, "first string, last string").coalesce(1))
+    assert_rows(read_exported_csv(warehouse, "handoff"), rows)
+
+
 @pytest.mark.parametrize("bad_record", ["x,a", "1", "1,a,extra"])
 def test_one_bad_record_fails_a_whole_load(warehouse, frame, tmp_path, bad_record):
     warehouse.replace("t", frame([("kept", True, 0)], "text string, unlisted boolean, n int"))
@@ -93,6 +99,28 @@ def test_an_update_leaves_alone_a_stored_value_that_is_wider_than_declared(datab
     assert_rows(database.read("t"), [("a", 2, "far too long"), ("b", 3, None)])
 
 
+def test_unlimited_text_has_no_limit_in_a_new_or_an_existing_table(database, frame):
+    spec, essay = TableSpec.from_schema("t", "site string, note string, n int", ["site"]), "é" * 40_000
+    database.replace(spec, frame([("a", essay, 1)], spec.schema))
+    assert_rows(database.read("t"), [("a", essay, 1)])
+    database.replace(spec, frame([("a", "short", 1), ("b", "kept ", 2)], spec.schema))
+    for site in "cd":
+        new, changed = (frame([row], spec.schema) for row in ((site, essay, 3), ("a", essay + site, 1)))
+        database.insert_and_update(spec, new, changed, ["note"], {})
+    expected = [("a", essay + "d", 1), ("b", "kept ", 2), ("c", essay, 3), ("d", essay, 3)]
+    assert_rows(database.read("t").select(*spec.names), expected)
+
+
+def test_numbers_that_the_database_cannot_hold_are_reported_and_kept_as_text(database, frame):
+    spec = TableSpec.from_schema("t", "n int, ratio double, amount decimal(38,8)")
+    rows = [(1, float("nan"), Decimal(10**23 - 1)), (2, float("-inf"), Decimal(10**23)), (3, 0.5, None)]
+    assert database.replace(spec, frame(rows, spec.schema)) == {"ratio": 2, "amount": 1}
+    assert_rows(database.read("t"), [(1, None, 10**23 - 1), (2, None, None), rows[2]])
+    listed = database.read("t_unstorable").select("column_name", "original_value", F.json_tuple("original_row", "n"))
+    assert_rows(listed, [("ratio", "NaN", "1"), ("ratio", "-Infinity", "2"), ("amount", f"{10**23}.00000000", "2")])
+    assert database.replace(spec, frame(rows[2:], spec.schema)) == {} and not database.exists("t_unstorable")
+
+
 def test_a_failed_replacement_leaves_the_old_table(database, frame):
     spec = TableSpec.from_schema("t", "objectid bigint")
     database.replace(spec, frame([(1,)], spec.schema))
