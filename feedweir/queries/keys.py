@@ -1,4 +1,4 @@
-"""Repeated and nearly repeated keys in the exports."""
+"""Keys in the exports that repeat, nearly repeat, or change between releases."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql.types import IntegerType
 
 from feedweir.functions.conversion import parse_text
 from feedweir.operators import duplicates
-from feedweir.queries.water import CHEMISTRY_KEY, load, load_all
+from feedweir.queries.water import CHEMISTRY_KEY, LOCATION_COLUMNS, load, load_all
 from feedweir.reports.keys import duplicate_kinds, spelling_variants
+from feedweir.reports.releases import changed_keys
 
 
 def distinct_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,10 @@ def duplicate_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chemistry keys that differ only in case or outer spaces, which a merge would store as separate rows."""
     return spelling_variants(*load_all(spark, data_dir, ["chemistry_export", "unified_chemistry"]), CHEMISTRY_KEY)
+
+
+def release_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab results that the publisher added, corrected or withdrew since the prior release."""
+    releases = load_all(spark, data_dir, ["chemistry_prior_release", "chemistry_export"])
+    old, new = (release.drop(*LOCATION_COLUMNS) for release in releases)
+    return changed_keys(old, new, CHEMISTRY_KEY, "loaddate", shown=["resultvalue", "loaddate"])

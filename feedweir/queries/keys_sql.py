@@ -1,5 +1,6 @@
 """The results of ``keys`` in DuckDB's SQL."""
 
+from feedweir.queries.merging_sql import winners
 from feedweir.queries.water_sql import CHEMISTRY_KEY, HAS_CHEMISTRY_KEY, folded, text_as_integer
 
 LATEST_BENTHIC_COUNTS = f"""
@@ -32,3 +33,21 @@ FROM (SELECT {CHEMISTRY_KEY}, count(*) AS copies FROM chemistry_export WHERE {HA
 FULL JOIN unified_chemistry USING ({CHEMISTRY_KEY})
 QUALIFY spellings > 1
 """
+
+_COMPARED = "sampledate resultvalue unitname mdl resqualcode qacode latitude longitude agency remarks".split()
+
+RELEASE_CHANGES = f"""
+SELECT * FROM (
+    SELECT {", ".join(f"coalesce(o.{name}, n.{name}) AS {name}" for name in CHEMISTRY_KEY.split(", "))},
+        CASE WHEN o.sent AND n.sent THEN nullif(concat_ws(',',
+            {", ".join(f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in _COMPARED)}
+        ), '') END AS changed_columns,
+        CASE WHEN o.sent IS NULL THEN 'added' WHEN n.sent IS NULL THEN 'withdrawn'
+            WHEN changed_columns IS NOT NULL THEN 'corrected' END AS change,
+        o.resultvalue AS old_resultvalue, n.resultvalue AS new_resultvalue,
+        o.loaddate AS old_loaddate, n.loaddate AS new_loaddate
+    FROM ({winners("FROM chemistry_prior_release", CHEMISTRY_KEY, _COMPARED)}) o
+    FULL JOIN ({winners("FROM chemistry_export", CHEMISTRY_KEY, _COMPARED)}) n
+    ON {" AND ".join(f"o.{name} IS NOT DISTINCT FROM n.{name}" for name in CHEMISTRY_KEY.split(", "))}
+) WHERE change IS NOT NULL
+"""

@@ -40,6 +40,7 @@ EXACT = {
     translation.align_to_destination: translation_sql.ALIGNED_HABITAT_ROWS,
     translation.lookup_joined_twice: translation_sql.RESULTS_WITH_SUCCESSOR,
     translation.default_usage_report: translation_sql.TAXONOMY_DEFAULT_USAGE,
+    keys.release_difference: keys_sql.RELEASE_CHANGES,
     previews.column_width_report: previews_sql.NEEDED_WIDTHS,
     previews.sync_column_impact: previews_sql.COLUMN_IMPACT,
     merging.merge_dry_run: merging_sql.MERGE_EFFECTS_BY_STATION,
