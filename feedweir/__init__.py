@@ -4,6 +4,7 @@ from feedweir.catalog import Catalog, ColumnSpec, TableSpec
 from feedweir.config import Feed, Target, feeds_from_config
 from feedweir.crosswalk import Rule, TableMapping, UnusableRules
 from feedweir.operators.merge import MergePolicy
+from feedweir.plans.corrections import backfill_columns, reload_quarantine, undo_last_merge
 from feedweir.plans.merging import merge_into
 from feedweir.plans.staging import stage
 from feedweir.plans.sync import sync_feeds
@@ -29,10 +30,13 @@ __all__ = [
     "UnusableRules",
     "Warehouse",
     "ZipExport",
+    "backfill_columns",
     "build_session",
     "feeds_from_config",
     "merge_into",
+    "reload_quarantine",
     "stage",
     "store_translation",
     "sync_feeds",
+    "undo_last_merge",
 ]

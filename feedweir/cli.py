@@ -16,12 +16,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from feedweir.catalog import CATALOG_TABLE, Catalog
-from feedweir.config import Feed, feeds_from_config
-from feedweir.frames import MAX_CONTROL_ROWS, collect_bounded
+from feedweir.config import Feed, Target, feeds_from_config
+from feedweir.frames import collect_bounded
+from feedweir.plans.corrections import backfill_columns, reload_quarantine, undo_last_merge
 from feedweir.plans.destinations import Store
 from feedweir.plans.history import HISTORY_TABLE, latest_outcomes
+from feedweir.plans.outcomes import OK, attempt
 from feedweir.plans.sync import sync_feeds
-from feedweir.plans.translation import duplicates_of, publish_views
+from feedweir.plans.translation import duplicates_of, publish_views, quarantine_of
 from feedweir.plans.upkeep import compact
 from feedweir.reports.rules import rule_faults
 from feedweir.session import build_session
@@ -89,7 +91,7 @@ def _show_status(setup: _Setup, options: argparse.Namespace) -> int:
     if not setup.warehouse.exists(HISTORY_TABLE):
         raise SystemExit("no sync has finished yet")
     outcomes = latest_outcomes(setup.warehouse, setup.database)
-    outcomes.orderBy("feed", "dest_table").show(MAX_CONTROL_ROWS, truncate=False)
+    outcomes.orderBy("feed", "dest_table").show(outcomes.count(), truncate=False)
     return 0
 
 
@@ -114,16 +116,45 @@ def _run_sql(setup: _Setup, options: argparse.Namespace) -> int:
     return 0
 
 
+def _reload(warehouse: Warehouse, feed: Feed, target: Target) -> str:
+    result = reload_quarantine(warehouse, feed, target)
+    return f"{result}; {warehouse.read(quarantine_of(feed.view_of(target))).count()} rows are still set aside"
+
+
+def _backfill(warehouse: Warehouse, feed: Feed, target: Target) -> str:
+    added = backfill_columns(warehouse, warehouse.read(feed.staging_table), feed.staging_table, target)
+    return f"added {', '.join(added)}" if added else "no column is missing"
+
+
+def _undo(warehouse: Warehouse, feed: Feed, target: Target) -> str:
+    return str(undo_last_merge(warehouse, target))
+
+
+def _correct(setup: _Setup, options: argparse.Namespace) -> int:
+    """Run a correction for the one target that the options name."""
+    if setup.database:
+        raise SystemExit("this command works on destinations in the warehouse, not in a database")
+    feeds = [feed for feed in setup.feeds if options.feed in (None, feed.name)]
+    routes = [(feed, target) for feed in feeds for target in feed.targets if target.table == options.table]
+    if len(routes) != 1:
+        raise SystemExit(f"{len(routes)} feeds fill {options.table}" + "; choose one with --feed" * bool(routes))
+    outcome = attempt(options.correction, setup.warehouse, *routes[0])
+    print(f"{options.table}: {outcome}")
+    return 0 if outcome.status == OK else 1
+
+
 def _compact(setup: _Setup, options: argparse.Namespace) -> int:
     if not setup.warehouse.exists(options.table):
         raise SystemExit(f"the warehouse has no table {options.table}")
-    print(f"{compact(setup.warehouse, options.table)} small files of {options.table} rewritten")
+    is_target = any(target.table == options.table for feed in setup.feeds for target in feed.targets)
+    key = Catalog(setup.curated.read(CATALOG_TABLE))[options.table].key if is_target else ()
+    print(f"{compact(setup.warehouse, options.table, key=key)} small files of {options.table} rewritten")
     return 0
 
 
 def _list_unreferenced(setup: _Setup, options: argparse.Namespace) -> int:
-    for folder in setup.warehouse.unreferenced_folders():
-        print(folder)
+    for path in setup.warehouse.unreferenced_paths():
+        print(path)
     return 0
 
 
@@ -163,10 +194,20 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", help="write the whole result to this new Parquet folder instead")
     sql.set_defaults(run=_run_sql)
 
+    for name, correction, purpose in (
+        ("reload", _reload, "merge the quarantined rows that corrected rules or limits now let in"),
+        ("backfill", _backfill, "add newly declared columns and fill them from the rows staged last"),
+        ("undo", _undo, "take back the last merge that changed a table"),
+    ):
+        command = commands.add_parser(name, parents=[shared], help=purpose)
+        command.add_argument("table")
+        command.add_argument("--feed", help="the feed to go by, if several fill the table")
+        command.set_defaults(run=_correct, correction=correction)
+
     upkeep = commands.add_parser("compact", parents=[shared], help="rewrite a table's small files as larger ones")
     upkeep.add_argument("table")
     upkeep.set_defaults(run=_compact)
 
-    unreferenced = commands.add_parser("unreferenced", parents=[shared], help="list folders that no table uses")
+    unreferenced = commands.add_parser("unreferenced", parents=[shared], help="list the data that no table uses")
     unreferenced.set_defaults(run=_list_unreferenced)
     return parser

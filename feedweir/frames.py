@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_CONTROL_ROWS = 100_000
+# Rules, catalog and counters are fetched to build plans from. This setting guards against fetching a large table.
+CONTROL_ROWS_SETTING = "spark.feedweir.maxControlRows"
+DEFAULT_CONTROL_ROWS = 100_000
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
@@ -20,9 +22,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_bounded(table: DataFrame, description: str, bound: int = MAX_CONTROL_ROWS) -> list[Row]:
-    """All rows of a table that is meant to be small; fails rather than fetch more than ``bound``."""
+def collect_bounded(table: DataFrame, description: str) -> list[Row]:
+    """All rows of a table that is meant to be small; fails rather than fetch more than the session allows."""
+    bound = int(table.sparkSession.conf.get(CONTROL_ROWS_SETTING, str(DEFAULT_CONTROL_ROWS)))
     rows = table.take(bound + 1)
     if len(rows) > bound:
-        raise ValueError(f"{description} has more than {bound} rows")
+        raise ValueError(f"{description} has more than {bound} rows; raise {CONTROL_ROWS_SETTING} if that is intended")
     return rows

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.columns import named
 from feedweir.operators.union import stack
-from feedweir.storage.locations import scratch_path
+from feedweir.storage.locations import OwnFolders, scratch_path
 from feedweir.storage.parquet import read_files, write_observed
 
 CURRENT, REPLACED, DANGLING, CYCLE = "current", "replaced", "dangling", "cycle"
@@ -38,10 +36,13 @@ def resolve_chains(lookup: DataFrame, code_column: str, successor_column: str) -
             successor.isNotNull().cast("bigint").alias("hops"),
         )
     )
-    folder, open_before = scratch_path(lookup.sparkSession, "chains"), None
-    for number in count():
-        still_open = write_observed(chains, f"{folder}/{number}", {"open": F.count_if(F.isnull("status"))})["open"]
-        chains = known = read_files(lookup.sparkSession, [f"{folder}/{number}"], chains.schema)
+    passes, parent, open_before = OwnFolders(lookup.sparkSession), scratch_path(lookup.sparkSession, "chains"), None
+    while True:
+        finished, folder = list(passes), passes.new(parent)
+        still_open = write_observed(chains, folder, {"open": F.count_if(F.isnull("status"))})["open"]
+        chains = known = read_files(lookup.sparkSession, [folder], chains.schema)
+        for path in finished:
+            passes.remove(path)
         if still_open in (0, open_before):
             break
         open_before, advanced = still_open, known.where(F.isnull("status"))

@@ -24,8 +24,8 @@ from feedweir.storage.parquet import FILE, ROW, materialize
 NO_NEXT_ID = -220
 NOT_ADVANCED = -1
 
-# Room for the addresses of about two million files. With more, the rows are shuffled by file instead.
-_MAX_FILE_LIST_BYTES = 512 << 20
+# Room for the addresses of about 250,000 files. With more, the rows are shuffled by file instead.
+_MAX_FILE_LIST_BYTES = 64 << 20
 
 
 def number_by_position(

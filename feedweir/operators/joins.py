@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.crosswalk import LookupJoin
@@ -66,11 +66,19 @@ def narrowed_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     shuffle all of a large table. Filtering the table by the batch's keys first only scans it.
     """
     keys = batch.select(*map(quoted, key))
-    if fits_broadcast(table) or not fits_broadcast(keys) or not fits_broadcast(keys, _bytes_in_memory(keys)):
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    if not fits_broadcast(keys, keys.agg(bytes_in_memory(key)).first()[0]):
         return table
     return table.join(F.broadcast(keys), list(key), "left_semi")
 
 
+def bytes_in_memory(columns: Sequence[str]) -> Column:
+    """An aggregate for the size of these columns. Spark's estimate from files can be a hundred times smaller."""
+    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in columns)
+    return F.coalesce(F.sum(sum(lengths, F.lit(HASHED_VALUE_BYTES * len(columns)))), F.lit(0))
+
+
 def fits_broadcast(rows: DataFrame, measured_bytes: int | None = None) -> bool:
     """Whether a size, by default Spark's estimate for ``rows``, is within the session's broadcast threshold."""
     size = estimated_bytes(rows) if measured_bytes is None else measured_bytes
@@ -91,9 +99,3 @@ def _join_lookup(rows: DataFrame, lookup: DataFrame, join: LookupJoin) -> DataFr
     pairs = zip(join.parent_keys, join.lookup_keys, strict=True)
     condition = all_of(named(join.parent, left) == named(join.lookup, right) for left, right in pairs)
     return rows.join(lookup, condition, "left")
-
-
-def _bytes_in_memory(rows: DataFrame) -> int:
-    """Spark's estimate goes by compressed files, which can be a hundred times smaller than this."""
-    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in rows.columns)
-    return rows.agg(F.sum(sum(lengths, F.lit(HASHED_VALUE_BYTES * len(rows.columns))))).first()[0] or 0

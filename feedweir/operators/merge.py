@@ -23,6 +23,7 @@ from feedweir.catalog import TableSpec
 from feedweir.functions.columns import all_of, holds, literal, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.conversion import constant
+from feedweir.operators.clustering import cluster_order
 from feedweir.operators.duplicates import distinct_on_key
 from feedweir.operators.joins import shuffled
 
@@ -34,6 +35,9 @@ EFFECT = "merge_effect"
 CHANGED, UNCHANGED = "changed", "unchanged"
 EFFECTS = (INSERTED, CHANGED, UNCHANGED, PROTECTED, UNTOUCHED)
 
+# A way to pair rows besides Spark's kinds of join: a full join whose result lies in sorted ranges of the key.
+CLUSTERED = "clustered"
+
 _INCOMING, _EXISTING = "incoming", "existing"
 
 
@@ -45,6 +49,7 @@ class MergePolicy:
     Without ``update``, none may be. ``latest`` names the columns whose greatest value wins among
     source rows with the same key. ``stamp`` gives values for rows that are new or really change.
     ``rival_column`` is true in existing rows that give way only to a source row that would beat them.
+    Without ``insert``, keys that the destination lacks are left out.
     """
 
     guard: Conditions = field(default_factory=dict)
@@ -52,6 +57,7 @@ class MergePolicy:
     latest: Sequence[str] = ()
     stamp: Mapping[str, Any] = field(default_factory=dict)
     rival_column: str | None = None
+    insert: bool = True
 
     @property
     def may_overwrite(self) -> Column:
@@ -95,24 +101,25 @@ def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: Me
     winners = distinct_on_key(source.select(*map(quoted, spec.key + supplied)), spec.key, policy.latest)
     left = winners.withColumn("_delivered", F.lit(True)).alias(_INCOMING)
     right = destination.withColumn("_writable", policy.may_overwrite).alias(_EXISTING)
-    is_protected = ~F.col("_writable")
+    is_protected = ~existing("_writable")
     if policy.rival_column:
         is_protected |= holds(existing(policy.rival_column)) & _existing_wins(supplied, policy.latest)
     effect = (
-        F.when(F.isnull("_writable"), INSERTED)
-        .when(F.isnull("_delivered"), UNTOUCHED)
+        F.when(existing("_writable").isNull(), INSERTED)
+        .when(incoming("_delivered").isNull(), UNTOUCHED)
         .when(is_protected, PROTECTED)
         .when(differs(name for name in supplied if name not in policy.stamp), CHANGED)
         .otherwise(UNCHANGED)
     )
-    return left.join(shuffled(right), spec.key, how).withColumn(EFFECT, effect)
+    paired = _pair_in_ranges(left, right, spec) if how == CLUSTERED else left.join(shuffled(right), spec.key, how)
+    return (paired if policy.insert else paired.where(existing("_writable").isNotNull())).withColumn(EFFECT, effect)
 
 
 def merge_rows(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy, how: str) -> DataFrame:
     """Rows as they are after the merge, with their ``merge_effect``. New rows have no surrogate id yet.
 
-    ``how`` is ``"full"`` for the whole destination, or ``"left"`` for the source's keys only. Columns
-    of ``destination`` that ``spec`` lacks are carried along.
+    ``how`` is ``"full"`` or ``CLUSTERED`` for the whole destination, or ``"left"`` for the source's keys only.
+    Columns of ``destination`` that ``spec`` lacks are carried along.
     """
     matched, supplied = match(source, destination, spec, policy, how), supplied_columns(source, spec)
     is_new, is_changed = F.col(EFFECT) == INSERTED, F.col(EFFECT) == CHANGED
@@ -137,9 +144,24 @@ def merge_rows(source: DataFrame, destination: DataFrame, spec: TableSpec, polic
 
 def upsert(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: MergePolicy) -> DataFrame:
     """The destination as a merge would leave it, with each row's ``action``. Nothing is written or numbered."""
+    return as_actions(merge_rows(source, destination, spec, policy, "full"))
+
+
+def as_actions(rows: DataFrame) -> DataFrame:
+    """Rows with their ``action`` in place of their ``merge_effect``."""
     effect = F.col(EFFECT)
-    action = F.when(effect.isin(CHANGED, UNCHANGED), UPDATED).otherwise(effect)
-    return merge_rows(source, destination, spec, policy, "full").withColumn(ACTION, action).drop(EFFECT)
+    return rows.withColumn(ACTION, F.when(effect.isin(CHANGED, UNCHANGED), UPDATED).otherwise(effect)).drop(EFFECT)
+
+
+def _pair_in_ranges(left: DataFrame, right: DataFrame, spec: TableSpec) -> DataFrame:
+    """Spark joins by hash only. So both sides go into one shuffle by range, where a key's two rows are grouped."""
+    order = list(map(quoted, cluster_order(spec.schema, spec.key)))
+    left, right = (
+        rows.select(*order, F.struct(*(quoted(name) for name in rows.columns if name not in spec.key)).alias(side))
+        for rows, side in ((left, _INCOMING), (right, _EXISTING))
+    )
+    both = left.unionByName(right, allowMissingColumns=True).repartitionByRange(*order)
+    return both.groupBy(*order).agg(*(F.first(side, ignorenulls=True).alias(side) for side in (_INCOMING, _EXISTING)))
 
 
 def _existing_wins(supplied: Sequence[str], latest: Sequence[str]) -> Column:

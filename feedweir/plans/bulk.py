@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from feedweir.sources.csv import read_csv, write_csv
-from feedweir.storage.warehouse import Warehouse
+from feedweir.storage.warehouse import FILE_FORMAT, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ def export_csv(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
     """Replace the CSV hand-off ``name`` and return its folder. A loader never sees it half written."""
     folder = warehouse.new_folder(name)
     write_csv(rows, folder)
-    warehouse.publish(name, [folder], rows.schema)
+    warehouse.publish(name, [folder], rows.schema, {FILE_FORMAT: "csv"})
     return folder
 
 

@@ -12,7 +12,8 @@ from feedweir.frames import collect_bounded, local_frame
 from feedweir.operators.ids import NOT_ADVANCED, advance_counters, id_of_table, largest_id, next_ids
 from feedweir.session import concurrently
 from feedweir.sources.database import Database, identifier, sql_literal
-from feedweir.storage.warehouse import Warehouse
+from feedweir.storage.parquet import write_files
+from feedweir.storage.warehouse import Warehouse, retrying
 
 COUNTER_TABLE = "id_counters"
 COUNTER_SCHEMA = "table_name string, base_id bigint, last_id bigint"
@@ -34,9 +35,16 @@ def read_base_ids(store: Warehouse | Database) -> dict[str, int]:
 
 
 def raise_counters(warehouse: Warehouse, largest_ids: Mapping[str, int | None]) -> None:
-    """Bring counters up to the given ids, and store the counter table whole."""
+    """Bring counters up to the given ids, and store the counter table whole. Jobs may do so at the same time."""
+
+    def advance() -> None:
+        base, folder = warehouse.version(COUNTER_TABLE), warehouse.new_folder(COUNTER_TABLE)
+        counters = advance_counters(read_counters(warehouse), largest_ids)
+        write_files(counters, folder)
+        warehouse.publish(COUNTER_TABLE, [folder], counters.schema, base=base)
+
     with warehouse.lock(COUNTER_TABLE):
-        warehouse.replace(COUNTER_TABLE, advance_counters(read_counters(warehouse), largest_ids))
+        retrying(advance)
 
 
 def raise_database_counter(database: Database, table: str, largest: int) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
@@ -14,13 +14,14 @@ from feedweir.catalog import TableSpec
 from feedweir.frames import local_frame
 from feedweir.functions.columns import quoted
 from feedweir.functions.conditions import Conditions
+from feedweir.operators.clustering import KeyExtent, clustered
 from feedweir.operators.ids import number_by_position
 from feedweir.operators.joins import HASHED_ROW_BYTES, narrowed_to_keys, sized
 from feedweir.operators.union import stack
 from feedweir.plans.counters import raise_counters, raise_database_counter, read_counter
 from feedweir.sources.database import Database
-from feedweir.storage.parquet import address_of, files_of, read_files
-from feedweir.storage.warehouse import Warehouse, is_private, without_private
+from feedweir.storage.parquet import FILE, address_of, files_of, path_of, read_files, write_files
+from feedweir.storage.warehouse import Properties, Warehouse, is_private, without_private
 
 Store = Warehouse | Database
 
@@ -28,10 +29,16 @@ Store = Warehouse | Database
 _POSITION = "_position"
 _INDEX_BITS = 40
 
+# Table properties, each with the ``version`` that it describes: the columns that it changed, and its size.
+LAST_CHANGE, _KNOWN_SIZE = "last_change", "known_size"
+
 
 @dataclass(frozen=True)
 class Changes:
-    """Whole rows to add, and whole rows to replace stored ones that pass ``guard`` and may differ in ``columns``."""
+    """Whole rows to add, and whole rows to replace stored ones that pass ``guard`` and may differ in ``columns``.
+
+    ``size`` is the table's number of rows and largest id afterwards, where known.
+    """
 
     inserted: DataFrame
     changed: DataFrame
@@ -39,21 +46,30 @@ class Changes:
     changed_count: int
     columns: Sequence[str]
     guard: Conditions
+    size: tuple[int, int | None] | None = None
 
     def __bool__(self) -> bool:
         return self.inserted_count + self.changed_count > 0
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The stored rows among which a source's keys must be. If they are ``whole_files``, those are to be rebuilt."""
+
+    rows: DataFrame
+    whole_files: Sequence[str] | None = None
+
+
 class Destination(Protocol):
     """A curated table, opened for one change. A declared table that does not exist yet is empty."""
 
     spec: TableSpec
 
-    def rows(self, source: DataFrame | None = None) -> DataFrame:
-        """The rows before the change, with any extra columns that ``apply`` needs back on changed rows.
+    def rows(self) -> DataFrame:
+        """The rows before the change, with any extra columns that ``apply`` needs back on changed rows."""
 
-        Given a ``source``, rows whose key it lacks may be left out.
-        """
+    def reach(self, source: DataFrame, may_rebuild: bool) -> Reach:
+        """Those of the rows that a merge of ``source`` has to look at."""
 
     def size(self) -> tuple[int, int | None]:
         """The number of rows and the largest surrogate id before the change."""
@@ -72,7 +88,7 @@ class Destination(Protocol):
 
 
 class WarehouseDestination:
-    """A warehouse table. Only the files that hold a changed row are rewritten."""
+    """A warehouse table. What is written to it lies in sorted ranges of the key, so a change concerns few files."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self._warehouse = warehouse
@@ -84,11 +100,28 @@ class WarehouseDestination:
             raise ValueError(f"{spec.name} stores columns that are not declared so: {', '.join(undeclared)}")
         self._stored = self._scan(self._before.paths, positions=True)
 
-    def rows(self, source: DataFrame | None = None) -> DataFrame:
-        stored = self._stored if source is None else narrowed_to_keys(self._stored, source, self.spec.key)
-        return self._with_position(stored)
+    @cached_property
+    def files(self) -> list[str]:
+        """The table's files before the change."""
+        return files_of(self._stored)
+
+    def rows(self) -> DataFrame:
+        return self._with_position(self._stored)
+
+    def reach(self, source: DataFrame, may_rebuild: bool) -> Reach:
+        if len(self.files) <= 1:
+            return Reach(self._scan(self.files), self.files) if may_rebuild else Reach(self.rows())
+        extent = KeyExtent.of(source, self.spec.key)
+        if extent.is_small or not may_rebuild:
+            return Reach(self._with_position(extent.narrow(self._stored)))
+        addresses = self._stored.where(extent.in_range).select(FILE).distinct().collect()
+        files = sorted(path_of(address) for (address,) in addresses)
+        return Reach(self._scan(self._before.paths if files == self.files else files), files)
 
     def size(self) -> tuple[int, int | None]:
+        known = self._before.properties.get(_KNOWN_SIZE)
+        if known and known["version"] == self._before.number:
+            return tuple(known["size"])
         largest = F.max(self.spec.id_column) if self.spec.id_column else F.lit(None)
         return tuple(self._stored.agg(F.count("*"), largest).first())
 
@@ -96,20 +129,41 @@ class WarehouseDestination:
         return read_counter(self._warehouse, self.spec.name)
 
     def apply(self, changes: Changes) -> None:
-        table, base = self.spec.name, replace(self._before, schema=self.spec.schema)
-        if not changes:
-            self._warehouse.publish(table, base.paths, base.schema, base=base)
-            return
-        parts, outdated_files = [changes.inserted], []
-        if changes.changed_count:
-            replaced = changes.changed.select(_POSITION)
-            numbers = replaced.select(F.shiftright(_POSITION, _INDEX_BITS)).distinct().collect()
-            outdated_files = [self._files[number] for (number,) in numbers]
-            outdated = self._with_position(self._scan(outdated_files, positions=True))
-            kept = outdated.join(sized(replaced, changes.changed_count * HASHED_ROW_BYTES), _POSITION, "left_anti")
-            parts += [kept, changes.changed]
-        rows = stack(part.selectExpr(*map(quoted, self.spec.names)) for part in parts)
-        self._warehouse.swap_files(table, base, outdated_files, rows)
+        added = (changes.inserted, changes.changed)
+        old_files, paths = self.rewrite(changes.changed, changes.changed_count, added) if changes else ([], [])
+        self.swap(old_files, paths, changes)
+
+    def rewrite(self, outdated: DataFrame, count: int, added: Iterable[DataFrame]) -> tuple[list[str], list[str]]:
+        """The files that hold ``count`` of the ``rows``, and new paths with their other rows and the ``added`` ones."""
+        parts, old_files = list(added), []
+        if count:
+            positions = outdated.select(_POSITION)
+            numbers = positions.select(F.shiftright(_POSITION, _INDEX_BITS)).distinct().collect()
+            old_files = [self.files[number] for (number,) in numbers]
+            neighbours = self._with_position(self._scan(old_files, positions=True))
+            parts.append(neighbours.join(sized(positions, count * HASHED_ROW_BYTES), _POSITION, "left_anti"))
+        rows, folder = stack(part.selectExpr(*map(quoted, self.spec.names)) for part in parts), self.new_folder()
+        return old_files, [folder] if write_files(clustered(rows, self.spec.key), folder) else []
+
+    def swap(
+        self,
+        old_files: Sequence[str],
+        paths: Sequence[str],
+        changes: Changes | None = None,
+        properties: Properties | None = None,
+    ) -> None:
+        """Publish written ``paths`` in place of some files, with the declared columns and a note of the ``changes``."""
+        notes, version = dict(properties or {}), self._before.number + 1
+        if changes:
+            notes[LAST_CHANGE] = {"version": version, "columns": list(changes.columns)}
+        if changes is not None and changes.size:
+            notes[_KNOWN_SIZE] = {"version": version, "size": changes.size}
+        base = replace(self._before, schema=self.spec.schema)
+        self._warehouse.swap_paths(self.spec.name, base, old_files, paths, notes)
+
+    def new_folder(self) -> str:
+        """A place to write files that may become part of the table."""
+        return self._warehouse.new_folder(self.spec.name)
 
     def raise_counter(self, largest_id: int) -> None:
         raise_counters(self._warehouse, {self.spec.name: largest_id})
@@ -117,15 +171,11 @@ class WarehouseDestination:
     def read(self) -> DataFrame:
         return without_private(self._scan(self._warehouse.version(self.spec.name).paths))
 
-    @cached_property
-    def _files(self) -> list[str]:
-        return files_of(self._stored)
-
     def _scan(self, paths: Sequence[str], *, positions: bool = False) -> DataFrame:
         return read_files(self._warehouse.spark, paths, self.spec.schema, positions=positions)
 
     def _with_position(self, rows: DataFrame) -> DataFrame:
-        capacities = dict.fromkeys(map(address_of, self._files), 1 << _INDEX_BITS)
+        capacities = dict.fromkeys(map(address_of, self.files), 1 << _INDEX_BITS)
         return number_by_position(rows, capacities, id_column=_POSITION)
 
 
@@ -140,8 +190,11 @@ class DatabaseDestination:
         self._database = database
         self._existed = database.exists(spec.name)
 
-    def rows(self, source: DataFrame | None = None) -> DataFrame:
-        return self.read() if source is None else narrowed_to_keys(self.read(), source, self.spec.key)
+    def rows(self) -> DataFrame:
+        return self.read()
+
+    def reach(self, source: DataFrame, may_rebuild: bool) -> Reach:
+        return Reach(narrowed_to_keys(self.read(), source, self.spec.key))
 
     def size(self) -> tuple[int, int | None]:
         return self._database.size(self.spec) if self._existed else (0, None)

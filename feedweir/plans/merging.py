@@ -1,11 +1,16 @@
-"""The merge job: insert a source's new keys and overwrite the rows it may, storing only what changes.
+"""The merge job: insert a source's new keys and overwrite the rows it may.
 
-One join decides each source key's effect, and its result is written out once. Everything after
-that reads only the new and changed rows, so a reload that changes little writes little.
+One pass decides every effect, and its result is written out once. It takes one of two forms:
+
+- A small batch *patches* the table. It is joined to just its own keys, and only the files that hold a
+  changed row are rewritten. A database is always patched.
+- A reload *rebuilds* the files in its range of keys. Their rows are shuffled once, into ranges of the key,
+  and what is written there becomes the table, with each row's effect beside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -19,25 +24,28 @@ from feedweir.operators.constraints import sort_out
 from feedweir.operators.ids import id_floor, number_by_position
 from feedweir.operators.joins import HASHED_ROW_BYTES, shuffled, sized
 from feedweir.operators.merge import (
-    ACTION,
     CHANGED,
+    CLUSTERED,
     EFFECT,
+    EFFECTS,
     INSERTED,
     PROTECTED,
     UNCHANGED,
     UNTOUCHED,
-    UPDATED,
     MergePolicy,
+    as_actions,
     merge_rows,
     supplied_columns,
 )
 from feedweir.operators.union import stack
-from feedweir.plans.destinations import Changes, Destination, WarehouseDestination
+from feedweir.plans.destinations import Changes, Destination, Reach, WarehouseDestination
 from feedweir.plans.translation import quarantine_of
 from feedweir.session import concurrently
 from feedweir.storage.locations import scratch_folder
-from feedweir.storage.parquet import SplitFiles, materialize, read_files, write_split
-from feedweir.storage.warehouse import Warehouse
+from feedweir.storage.parquet import FILE, SplitFiles, materialize, read_files, write_observed, write_split
+from feedweir.storage.warehouse import Warehouse, without_private
+
+_IS_NEW, _RANGE = "is_new_row", "key_range"
 
 
 @dataclass(frozen=True)
@@ -51,7 +59,7 @@ class MergeResult:
     updated: int = 0
     protected: int = 0
     changed: int = 0
-    _outcome: SplitFiles | None = None
+    _effects: Callable[[], DataFrame] | None = None
 
     @classmethod
     def of_no_merge(cls, destination: Destination) -> MergeResult:
@@ -62,24 +70,13 @@ class MergeResult:
     def untouched(self) -> int:
         return self.row_count - self.inserted - self.updated - self.protected
 
+    def with_effects(self) -> DataFrame:
+        """The stored rows, each with the ``merge_effect`` that this merge had on it."""
+        return self._effects() if self._effects else self.destination.read().withColumn(EFFECT, F.lit(UNTOUCHED))
+
     def with_actions(self) -> DataFrame:
         """The stored rows, each with the ``action`` that this merge took on it."""
-        stored, spec = self.destination.read(), self.destination.spec
-        if self._outcome is None:
-            return stored.withColumn(ACTION, F.lit(UNTOUCHED))
-        effects, unlisted = {UPDATED: (CHANGED, UNCHANGED), PROTECTED: (PROTECTED,)}, F.lit(UNTOUCHED)
-        if not spec.id_column:
-            effects[INSERTED] = (INSERTED,)
-        elif self.inserted:
-            unlisted = F.when(named(spec.id_column) > self.largest_id - self.inserted, INSERTED).otherwise(unlisted)
-        listed = stack(
-            self._outcome.read(*labels).select(*map(quoted, spec.identity), F.lit(action).alias(ACTION))
-            for action, labels in effects.items()
-        )
-        id_bytes = (self.updated + self.protected) * HASHED_ROW_BYTES
-        listed = sized(listed, id_bytes) if spec.id_column else shuffled(listed)
-        joined = stored.join(listed, spec.identity, "left")
-        return joined.select(*map(quoted, stored.columns), F.coalesce(ACTION, unlisted).alias(ACTION))
+        return as_actions(self.with_effects())
 
     def __str__(self) -> str:
         return (
@@ -94,34 +91,27 @@ def merge(destination: Destination, source: DataFrame, policy: MergePolicy, fold
     New rows take consecutive ids above both the counter and every stored id, so a counter that lags
     after an interrupted run never causes an id to be reused. The counter moves after the write.
     """
-    spec = destination.spec
+    spark, spec = source.sparkSession, destination.spec
     written = list(dict.fromkeys([*supplied_columns(source, spec), *policy.stamp]))
     outcome, (rows_before, largest_id), counter = concurrently(
-        source.sparkSession,
-        lambda: _write_effects(destination, source, policy, folder),
+        spark,
+        lambda: _decide(destination, source, policy, folder),
         destination.size,
         lambda: destination.counter() if spec.id_column else None,
     )
-    inserted, changed = outcome.count(INSERTED), outcome.count(CHANGED)
-    new_rows = outcome.read(INSERTED)
-    if spec.id_column and inserted:
+    inserted, changed, unchanged, protected = map(outcome.counts.get, (INSERTED, CHANGED, UNCHANGED, PROTECTED))
+    needs_ids = bool(spec.id_column and inserted)
+    new_rows = read_files(spark, outcome.new_paths, spec.schema, positions=needs_ids)
+    if needs_ids:
         floor = id_floor(largest_id, counter.base_id if counter else 0)
-        positioned = read_files(source.sparkSession, outcome.paths(INSERTED), spec.schema, positions=True)
-        new_rows = number_by_position(positioned, start=floor + 1, id_column=spec.id_column)
+        in_ranges = new_rows.withColumn(_RANGE, F.xxhash64(FILE))
+        new_rows = number_by_position(in_ranges, start=floor + 1, id_column=spec.id_column)
         largest_id = floor + inserted
-    destination.apply(Changes(new_rows, outcome.read(CHANGED), inserted, changed, written, policy.guard))
+    size = rows_before + inserted, largest_id
+    effects = outcome.store(Changes(new_rows, outcome.changed_rows(), inserted, changed, written, policy.guard, size))
     if _lags(counter, largest_id):
         destination.raise_counter(largest_id)
-    return MergeResult(
-        destination,
-        rows_before + inserted,
-        largest_id,
-        inserted=inserted,
-        updated=outcome.count(CHANGED, UNCHANGED),
-        protected=outcome.count(PROTECTED),
-        changed=changed,
-        _outcome=outcome,
-    )
+    return MergeResult(destination, *size, inserted, changed + unchanged, protected, changed, effects)
 
 
 def merge_into(warehouse: Warehouse, spec: TableSpec, source: DataFrame, policy: MergePolicy) -> MergeResult:
@@ -154,17 +144,81 @@ def merge_since_last(
         return merge_into(warehouse, spec, materialize(recent, f"{scratch}/rows"), policy)
 
 
-def _write_effects(destination: Destination, source: DataFrame, policy: MergePolicy, folder: str) -> SplitFiles:
-    """Write each source key's row as it will be, split by effect. A row that stays as it is has only its identity."""
-    spec, stored = destination.spec, destination.rows(source)
-    if not policy.update:
-        unneeded = (column for column in spec.columns if column.name not in (*spec.key, spec.id_column))
-        stored = stored.withColumns({column.name: null_of(column.data_type) for column in unneeded})
-    merged = merge_rows(source, stored, spec, policy, "left")
-    is_written = F.col(EFFECT).isin(INSERTED, CHANGED)
-    values = [name for name in stored.columns if name not in spec.identity]
-    slim = merged.withColumns({name: F.when(is_written, named(name)) for name in values})
-    return write_split(slim, folder, EFFECT, (INSERTED, CHANGED, UNCHANGED, PROTECTED))
+class _Patch:
+    """Each source key's row as it will be, split by effect. A row that stays as it is has only its identity."""
+
+    def __init__(
+        self, destination: Destination, stored: DataFrame, source: DataFrame, policy: MergePolicy, folder: str
+    ) -> None:
+        self._destination, spec = destination, destination.spec
+        if not policy.update:
+            unneeded = (column for column in spec.columns if column.name not in (*spec.key, spec.id_column))
+            stored = stored.withColumns({column.name: null_of(column.data_type) for column in unneeded})
+        merged = merge_rows(source, stored, spec, policy, "left")
+        is_written = F.col(EFFECT).isin(INSERTED, CHANGED)
+        values = [name for name in stored.columns if name not in spec.identity]
+        slim = merged.withColumns({name: F.when(is_written, named(name)) for name in values})
+        self._files: SplitFiles = write_split(slim, folder, EFFECT, (INSERTED, CHANGED, UNCHANGED, PROTECTED))
+        self.counts, self.new_paths = self._files.counts, self._files.paths(INSERTED)
+
+    def changed_rows(self) -> DataFrame:
+        return self._files.read(CHANGED)
+
+    def store(self, changes: Changes) -> Callable[[], DataFrame]:
+        self._destination.apply(changes)
+        return lambda: self._with_effects(changes.inserted)
+
+    def _with_effects(self, new_rows: DataFrame) -> DataFrame:
+        stored, spec = self._destination.read(), self._destination.spec
+        parts = {effect: self._files.read(effect) for effect in (CHANGED, UNCHANGED, PROTECTED)} | {INSERTED: new_rows}
+        identity = list(map(quoted, spec.identity))
+        listed = stack(rows.select(*identity, F.lit(effect).alias(EFFECT)) for effect, rows in parts.items())
+        listed = sized(listed, sum(self.counts.values()) * HASHED_ROW_BYTES) if spec.id_column else shuffled(listed)
+        joined = stored.join(listed, spec.identity, "left")
+        return joined.select(*map(quoted, stored.columns), F.coalesce(EFFECT, F.lit(UNTOUCHED)).alias(EFFECT))
+
+
+class _Rebuild:
+    """All rows of some files as they will be, and apart from them the new rows, which still need their ids."""
+
+    def __init__(self, destination: WarehouseDestination, reach: Reach, source: DataFrame, policy: MergePolicy) -> None:
+        self._destination, self._old_files, self._folder = destination, reach.whole_files, destination.new_folder()
+        merged = merge_rows(source, reach.rows, destination.spec, policy, CLUSTERED)
+        metrics = {effect: F.count_if(F.col(EFFECT) == effect) for effect in EFFECTS}
+        split = merged.withColumn(_IS_NEW, F.col(EFFECT) == INSERTED)
+        self.counts: Mapping[str, int] = write_observed(split, self._folder, metrics, split_by=_IS_NEW)
+        has_old_rows = sum(self.counts.values()) > self.counts[INSERTED]
+        self.new_paths = [f"{self._folder}/{_IS_NEW}=true"] if self.counts[INSERTED] else []
+        self._old_paths = [f"{self._folder}/{_IS_NEW}=false"] if has_old_rows else []
+        self._old_rows = read_files(source.sparkSession, self._old_paths, merged.schema)
+
+    def changed_rows(self) -> DataFrame:
+        return self._old_rows.where(F.col(EFFECT) == CHANGED)
+
+    def store(self, changes: Changes) -> Callable[[], DataFrame]:
+        """If no row changed, the table keeps its files."""
+        new_paths = self.new_paths
+        if new_paths and self._destination.spec.id_column:
+            new_paths = [f"{self._folder}/numbered"]
+            # A task reads several small files, whose ranges would otherwise end up in one.
+            in_order = changes.inserted.sortWithinPartitions(_RANGE, self._destination.spec.id_column)
+            write_observed(in_order, *new_paths, {"rows": F.count("*")}, split_by=_RANGE)
+        old_files, old_paths = (self._old_files, self._old_paths) if changes.changed_count else ([], [])
+        self._destination.swap(old_files, [*old_paths, *new_paths], changes)
+        return lambda: self._with_effects(new_paths)
+
+    def _with_effects(self, new_paths: list[str]) -> DataFrame:
+        spark, schema = self._old_rows.sparkSession, self._destination.spec.schema
+        others = {INSERTED: new_paths, UNTOUCHED: sorted({*self._destination.files} - {*self._old_files})}
+        parts = (read_files(spark, paths, schema).withColumn(EFFECT, F.lit(effect)) for effect, paths in others.items())
+        return without_private(stack([self._old_rows, *parts]))
+
+
+def _decide(destination: Destination, source: DataFrame, policy: MergePolicy, folder: str) -> _Patch | _Rebuild:
+    reach = destination.reach(source, may_rebuild=policy.update)
+    if reach.whole_files is None:
+        return _Patch(destination, reach.rows, source, policy, folder)
+    return _Rebuild(destination, reach, source, policy)
 
 
 def _lags(counter: Row | None, largest_id: int | None) -> bool:

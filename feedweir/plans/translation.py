@@ -105,6 +105,22 @@ def store_translation(
     return translation
 
 
+def clear_translation(warehouse: Warehouse, view: str, spec: TableSpec) -> None:
+    """Empty ``view``, its duplicates and its quarantine, so that nobody takes an earlier run's rows for the latest."""
+    shown = StructType([field for field in spec.schema if field.name != spec.id_column])
+    full = StructType(list(shown)).add(STAGING_ROW, "long").add(REASON, "string")
+    for table, declared in ((quarantine_of(view), full), (view, shown)):
+        warehouse.publish(table, [], warehouse.version(table).schema or declared)
+    publish_translation(warehouse, view, spec)
+
+
+def publish_translation(warehouse: Warehouse, view: str, spec: TableSpec) -> None:
+    """Name a stored translation and its duplicates: in this session, and lastingly if the warehouse has a namespace."""
+    publish_views(warehouse.read(view), view, spec)
+    if warehouse.namespace:
+        warehouse.namespace.show_repeats(duplicates_of(view), view, spec.key)
+
+
 def publish_views(translated: DataFrame, view: str, spec: TableSpec) -> None:
     """Make translated rows, and those of them that share a key, available to SQL in this session."""
     translated.createOrReplaceTempView(view)

@@ -1,26 +1,42 @@
-"""Upkeep for tables that grow by many small appends, such as those that a stream fills."""
+"""Upkeep: compact tables that grow by many small appends, and account for the storage that a warehouse takes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.storage.locations import escape_glob
+from feedweir.operators.clustering import clustered
+from feedweir.storage.locations import Location, escape_glob
 from feedweir.storage.parquet import read_files
 from feedweir.storage.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 16 << 20
 
 
-def compact(warehouse: Warehouse, table: str, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
-    """Rewrite a table's small files as larger ones and return how many were replaced. No row changes."""
+def compact(warehouse: Warehouse, table: str, small_file_bytes: int = SMALL_FILE_BYTES, key: Sequence[str] = ()) -> int:
+    """Rewrite a table's small files as larger ones, in ranges of its ``key`` if given, and count those replaced."""
     spark, base = warehouse.spark, warehouse.version(table)
     if base.schema is None:
         raise LookupError(f"there is no table {table}")
     if not base.paths:
         return 0
-    listing = spark.read.load(list(map(escape_glob, base.paths)), "binaryFile", recursiveFileLookup=True)
+    listing = _list_files(spark, base.paths)
     small = [file.path for file in listing.where(F.col("length") < small_file_bytes).select("path").collect()]
     if len(small) < 2:
         return 0
-    warehouse.swap_files(table, base, small, read_files(spark, small, base.schema).hint("rebalance"))
+    rows = read_files(spark, small, base.schema)
+    warehouse.swap_files(table, base, small, clustered(rows, key) if key else rows.hint("rebalance"))
     return len(small)
+
+
+def storage_use(warehouse: Warehouse) -> tuple[int, int]:
+    """How many data files no current table uses, and the bytes of all files, by a listing of the storage."""
+    unused = warehouse.unreferenced_paths()
+    stale_files = _list_files(warehouse.spark, unused).count() if unused else 0
+    return stale_files, Location(warehouse.spark, warehouse.root).total_bytes()
+
+
+def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.load(list(map(escape_glob, paths)), "binaryFile", recursiveFileLookup=True)

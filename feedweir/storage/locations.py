@@ -51,6 +51,10 @@ class Location:
         name = self.last_matching(f"[0-9]*{suffix}")
         return int(name.removesuffix(suffix)) if name else 0
 
+    def total_bytes(self) -> int:
+        """The size of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -84,6 +88,33 @@ class Location:
         return True
 
 
+class OwnFolders:
+    """Folders under fresh random names. Nothing outside of them can be removed through this object."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._folders))
+
+    def new(self, parent: str) -> str:
+        """A path in ``parent`` that nothing uses yet."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._folders.add(folder)
+        return folder
+
+    def remove(self, path: str) -> bool:
+        """Delete one of the folders or something in it, and tell whether it was there."""
+        parts = path.split("/")
+        if ".." in parts or self._folders.isdisjoint("/".join(parts[: end + 1]) for end in range(len(parts))):
+            raise PermissionError(f"{path} was not made by this job")
+        location = Location(self._spark, path)
+        was_there = location._files.delete(location._path, True)
+        self._folders.discard(path)
+        return was_there
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -7,7 +7,8 @@ ones, and output of a job that died is never mistaken for a table::
     <root>/<table>/data/<random name>/part-*.parquet
     <root>/<table>/versions/00000001.json
 
-Nothing is ever deleted here; ``unreferenced_folders`` tells a retention job what it may remove.
+Replaced files stay, for readers that still hold them. A job can ``release_replaced`` what it wrote itself, and
+``unreferenced_paths`` tells a retention job what earlier ones left.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from __future__ import annotations
 import json
 import re
 import threading
-import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,10 +28,17 @@ from pyspark.sql.types import StructType
 from feedweir.functions.columns import quoted
 from feedweir.functions.conversion import null_of
 from feedweir.session import concurrently
-from feedweir.storage.locations import Location, scratch_path
+from feedweir.storage.locations import Location, OwnFolders, scratch_path
+from feedweir.storage.names import Namespace
 from feedweir.storage.parquet import files_of, read_files, write_files
 
 Properties = Mapping[str, Any]
+Result = TypeVar("Result")
+
+PUBLISH_ATTEMPTS = 10
+
+# The property that marks a table whose files are not Parquet.
+FILE_FORMAT = "file_format"
 
 # Starts the name of a column in which a job keeps its own notes on a row. Readers are not shown such columns.
 PRIVATE_PREFIX = "_feedweir_"
@@ -51,23 +59,29 @@ class Warehouse:
 
     ``seed`` is a folder of existing, unpartitioned tables named ``<table>.parquet``. They are read
     in place and never changed: a write creates a new version under ``root`` instead.
+
+    ``namespace`` names a database in Spark's catalog, where every table that is written gets a view of its
+    current rows. Other sessions and tools can query those by name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, namespace: str | None = None) -> None:
         self.spark = spark
         self.root = str(Location(spark, root))
         self.seed = seed and str(Location(spark, seed))
+        self.namespace = Namespace(spark, namespace, f"{self.root}/_catalog") if namespace else None
+        self._own_folders = OwnFolders(spark)
         self._seeded: dict[str, Version] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
-    def sandbox(cls, spark: SparkSession, seed: str | None = None) -> Warehouse:
+    def sandbox(cls, spark: SparkSession, seed: str | None = None, namespace: str | None = None) -> Warehouse:
         """A new warehouse in the shared scratch folder, to run jobs on copies of the seed's tables."""
-        return cls(spark, scratch_path(spark, "warehouse"), seed)
+        return cls(spark, scratch_path(spark, "warehouse"), seed, namespace)
 
-    def version(self, table: str) -> Version:
-        """The table's current state; it has no schema if the table does not exist."""
-        number = Location(self.spark, f"{self._folder(table)}/versions").last_number(".json")
+    def version(self, table: str, number: int | None = None) -> Version:
+        """The table's current state, or an earlier one; it has no schema if the table does not exist."""
+        if number is None:
+            number = Location(self.spark, f"{self._folder(table)}/versions").last_number(".json")
         if not number:
             return self._seed_version(table)
         stored = json.loads(self._version_file(table, number).read_text())
@@ -114,13 +128,18 @@ class Warehouse:
         schema = base.schema or rows.schema
         folder = self.new_folder(table)
         count = write_files(_in_shape(rows, schema, table), folder)
-        paths = [*self._paths_without(base, files), *([folder] if count else [])]
-        self.publish(table, paths, schema, properties, base)
+        self.swap_paths(table, replace(base, schema=schema), files, [folder] if count else [], properties)
         return count
 
+    def swap_paths(
+        self, table: str, base: Version, files: Collection[str], paths: Sequence[str], properties: Properties | None
+    ) -> None:
+        """Put files and folders that are already written in place of some of the files of ``base``."""
+        self.publish(table, [*self._paths_without(base, files), *paths], base.schema, properties, base)
+
     def new_folder(self, table: str) -> str:
         """A place to write files that may become part of the table."""
-        return f"{self._folder(table)}/data/{uuid.uuid4().hex}"
+        return self._own_folders.new(f"{self._folder(table)}/data")
 
     def publish(
         self,
@@ -135,25 +154,44 @@ class Warehouse:
         properties = {**base.properties, **(properties or {})}
         version = {"paths": paths, "schema": schema.jsonValue(), "properties": properties}
         self._version_file(table, base.number + 1).create_text(json.dumps(version))
+        self.register(table)
+
+    def register(self, table: str) -> None:
+        """Point the table's name in the ``namespace``, if there is one, to its current rows."""
+        if self.namespace and (version := self.version(table)).schema and FILE_FORMAT not in version.properties:
+            self.namespace.show_files(table, version.paths, _without_private_fields(version.schema))
 
     def lock(self, table: str) -> threading.Lock:
         """Held by a thread of this job while it reads, changes and writes back the table."""
         return self._locks.setdefault(table, threading.Lock())
 
-    def unreferenced_folders(self) -> list[str]:
-        """Data folders that no current table uses. They can be removed while no job or reader is running."""
-        tables = [name for name in Location(self.spark, self.root).names() if _is_table_name(name)]
-        used = {
-            tuple(path.removeprefix(f"{self.root}/").split("/")[:3])
-            for table in tables
-            for path in self.version(table).paths
-        }
-        return sorted(
-            f"{self.root}/{table}/data/{name}"
-            for table in tables
-            for name in Location(self.spark, f"{self.root}/{table}/data").names()
-            if (table, "data", name) not in used
-        )
+    def unreferenced_paths(self) -> list[str]:
+        """Data folders and files that no current table uses. They can be removed while no job or reader is running."""
+        folders = (f"{self.root}/{table}/data" for table in self._tables())
+        return sorted(self._unused(f"{top}/{name}" for top in folders for name in Location(self.spark, top).names()))
+
+    def release_replaced(self) -> int:
+        """Remove the data that was written through this object and is in no current table, and count those paths.
+
+        Call it between jobs: DataFrames that were opened earlier, and undoing a merge, need the replaced
+        files. Seeds, exports and whatever another program or an earlier one wrote are never touched.
+        """
+        return sum(map(self._own_folders.remove, list(self._unused(self._own_folders))))
+
+    def _tables(self) -> list[str]:
+        return [name for name in Location(self.spark, self.root).names() if _is_table_name(name)]
+
+    def _unused(self, folders: Iterable[str]) -> Iterator[str]:
+        """The largest parts of ``folders`` without a current file, apart from markers beside such files."""
+        used = {path for table in self._tables() for path in self.version(table).paths}
+        partly_used = {path[: slash.start()] for path in used for slash in re.finditer("/", path)} - used
+        pending = list(folders)
+        while pending:
+            path = pending.pop()
+            if path in partly_used:
+                pending += [f"{path}/{name}" for name in Location(self.spark, path).names() if name != "_SUCCESS"]
+            elif path not in used:
+                yield path
 
     def _folder(self, table: str) -> str:
         if not _is_table_name(table):
@@ -184,6 +222,14 @@ class Warehouse:
         return [path for path in base.paths if path not in enclosing] + sorted(listed - dropped)
 
 
+def retrying(change: Callable[[], Result]) -> Result:
+    """Make a change to something that several jobs share, again whenever another job got there first."""
+    for _ in range(PUBLISH_ATTEMPTS - 1):
+        with suppress(FileExistsError):
+            return change()
+    return change()
+
+
 def is_private(column: str) -> bool:
     """Whether a column holds a job's own notes."""
     return column.startswith(PRIVATE_PREFIX)
@@ -195,6 +241,10 @@ def without_private(rows: DataFrame) -> DataFrame:
     return rows.drop(*private) if private else rows
 
 
+def _without_private_fields(schema: StructType) -> StructType:
+    return StructType([column for column in schema if not is_private(column.name)])
+
+
 def _is_table_name(name: str) -> bool:
     return re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) is not None
 

@@ -16,10 +16,11 @@ from feedweir.catalog import Catalog, TableSpec
 from feedweir.config import Target
 from feedweir.crosswalk import Rule, TableMapping, UnusableRules
 from feedweir.functions.columns import quoted
+from feedweir.operators.clustering import KeyExtent, clustered
 from feedweir.operators.constraints import VERDICT, VERDICTS, screen, sort_out
 from feedweir.operators.duplicates import distinct_on_key, with_whole_key
 from feedweir.operators.ids import count_by_file, number_by_position
-from feedweir.operators.joins import narrowed_to_keys, shuffled
+from feedweir.operators.joins import shuffled
 from feedweir.operators.merge import MergePolicy
 from feedweir.operators.translate import rule_values, translate
 from feedweir.operators.union import stack
@@ -126,7 +127,8 @@ def append_new_keys(
 ) -> StreamingQuery:
     """Append one row for each key when it first arrives, unless it has a null or is among the ``known`` rows.
 
-    The table itself is the memory of the keys seen, so there is no state to grow or expire.
+    The table itself is the memory of the keys seen, so there is no state to grow or expire. It is written
+    in ranges of the key, and a batch reads only the row groups in its own range.
     """
 
     def append(batch: Batch) -> None:
@@ -137,7 +139,7 @@ def append_new_keys(
         seen += [warehouse.read(table)] if warehouse.exists(table) else []
         if seen:
             seen_keys = stack(part.select(*map(quoted, key)) for part in seen)
-            new = new.join(shuffled(narrowed_to_keys(seen_keys, batch.rows, key)), list(key), "left_anti")
-        warehouse.append(table, new.select(*map(quoted, source.columns)), batch.mark)
+            new = new.join(shuffled(KeyExtent.of(batch.rows, key).narrow(seen_keys)), list(key), "left_anti")
+        warehouse.append(table, clustered(new.select(*map(quoted, source.columns)), key), batch.mark)
 
     return start_stream(with_whole_key(source, key), warehouse, table, append, interval=interval)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.functions.columns import named, quoted
 from feedweir.functions.folders import FOLDER, is_kept
+from feedweir.operators.clustering import KeyExtent, clustered
 from feedweir.operators.duplicates import has_whole_key
 from feedweir.operators.joins import join_matching_nulls
 from feedweir.storage.parquet import FILE, path_of, read_files
@@ -21,19 +22,22 @@ from feedweir.streaming.batches import Batch, start_stream
 def keep_current(
     report: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in ``table``. A batch rewrites only the files that hold a group it changed."""
+    """Mirror a streaming aggregate in ``table``, in ranges of its key.
+
+    A batch reads only the row groups in its own range, and rewrites only the files with a group that it changed.
+    """
 
     def update(batch: Batch) -> None:
         changed = batch.stored()
         if batch.is_in(table):
             return
-        base = warehouse.version(table)
+        base, extent = warehouse.version(table), KeyExtent.of(changed, key)
         stored = read_files(warehouse.spark, base.paths, changed.schema, positions=True)
-        outdated = join_matching_nulls(stored, changed, key, "left_semi")
+        outdated = join_matching_nulls(stored.where(extent.in_range), extent.side(), key, "left_semi")
         files = [path_of(row[FILE]) for row in outdated.select(FILE).distinct().collect()] if base.paths else []
         neighbours = read_files(warehouse.spark, files, changed.schema)
-        kept = join_matching_nulls(neighbours, changed, key, "left_anti")
-        warehouse.swap_files(table, base, files, kept.union(changed), batch.mark)
+        kept = join_matching_nulls(neighbours, extent.side(), key, "left_anti")
+        warehouse.swap_files(table, base, files, clustered(kept.union(changed), key), batch.mark)
 
     return start_stream(report, warehouse, table, update, output_mode="update", interval=interval)
 

@@ -41,9 +41,9 @@ STORED = [
 SENT = [(site, None, 2, "FEED") for site in ("owned", "local", "unowned", "padded", "new")]
 
 
-@pytest.fixture
-def stocked(warehouse, frame):
-    warehouse.replace("dest", frame(STORED, SPEC.schema))
+@pytest.fixture(params=[1, 3], ids=["rebuilt", "patched"])
+def stocked(warehouse, frame, request):
+    warehouse.replace("dest", frame(STORED, SPEC.schema).repartitionByRange(request.param, "objectid"))
     warehouse.replace("id_counters", frame([("dest", 2, 1), ("other", 1, None)], COUNTERS))
     return warehouse
 

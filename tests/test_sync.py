@@ -4,85 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from feedweir import (
-    Catalog,
-    Feed,
-    MergePolicy,
-    Rule,
-    TableSpec,
-    Target,
-    Warehouse,
-    ZipExport,
-    feeds_from_config,
-    sync_feeds,
-)
-from feedweir.catalog import CATALOG_SCHEMA
+from feedweir import Catalog, Feed, TableSpec, Warehouse, ZipExport, feeds_from_config, sync_feeds
 from feedweir.cli import main
-from feedweir.crosswalk import rules_frame
 from feedweir.queries import water
 from feedweir.queries.exchange import connect
-from tests.support import assert_rows, write_parquet, zip_folder
-
-EXPORT = "field_export"
-POLICY = MergePolicy(guard={"origin": "FEED"})
-TARGETS = [Target(table, {"kinds.kind": kind}, POLICY) for table, kind in (("bugs", "bug"), ("algae", "alga"))]
-DESTINATION = "objectid bigint, site string, total int, kind string, origin string"
-
-OLD_BUGS = [(1, "A", 0, "bug", "FEED"), (4, "B", 0, "bug", "FEED "), (5, "B ", 0, None, "FEED")]
-NEW_BUGS = [(1, "A", 7, "bug", "FEED"), *OLD_BUGS[1:], (6, "C", None, "bug", "FEED")]
-NEW_ALGAE = [(101, "A", 3, "alga", "FEED")]
-
-
-@pytest.fixture
-def feed(tmp_path):
-    columns = {
-        "Site": ["a", "a", "b", "c", "d", "", "a", "e"],
-        "Total": ["8", "7", "1", "", "many", "1", "3", "1"],
-        "Method": ["net"] * 6 + ["brush", "unlisted"],
-    }
-    write_parquet(tmp_path / "export" / "data_2020" / "a.parquet", columns)
-    write_parquet(tmp_path / "export" / "data_1990" / "a.parquet", {"Site": ["z"], "Total": ["1"], "Method": ["net"]})
-    return Feed("field", ZipExport(zip_folder(tmp_path / "export", tmp_path / "field.zip")), TARGETS, 2000)
-
-
-@pytest.fixture
-def tables(spark, frame):
-    types = {"objectid": "bigint", "site": "text", "total": "integer", "kind": "text", "origin": "text"}
-    declared = [
-        (target.table, name, position, kind, None, name == "site", None)
-        for target in TARGETS
-        for position, (name, kind) in enumerate(types.items())
-    ]
-    rules = [
-        rule
-        for table in ("bugs", "algae")
-        for rule in (
-            Rule(table, "site", special_function=f"upper({EXPORT}.site)"),
-            Rule(table, "total", EXPORT, EXPORT, "total"),
-            Rule(table, "kind", EXPORT, "kinds", "kind", "method", "method"),
-            Rule(table, "origin", special_value="FEED"),
-        )
-    ]
-    return {
-        "dest_columns": frame(declared, CATALOG_SCHEMA),
-        "crosswalk": rules_frame(spark, rules),
-        "kinds": frame([("net", "bug"), ("brush", "alga")], "method string, kind string"),
-        "id_counters": frame([("bugs", 2, 1), ("algae", 100, 99)], "table_name string, base_id bigint, last_id bigint"),
-        "bugs": frame(OLD_BUGS, DESTINATION),
-    }
-
-
-@pytest.fixture
-def seeded(spark, tmp_path, tables):
-    for name, rows in tables.items():
-        write_parquet(tmp_path / "seed" / f"{name}.parquet", rows.toArrow())
-    return Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "seed"))
-
-
-def assert_synced(store):
-    assert_rows(store.read("bugs"), NEW_BUGS)
-    assert_rows(store.read("algae"), NEW_ALGAE)
-    assert_rows(store.read("id_counters"), [("bugs", 6, 5), ("algae", 101, 100)])
+from tests.field_feed import EXPORT, NEW_ALGAE, NEW_BUGS, OLD_BUGS, TARGETS, assert_synced, delivered
+from tests.support import assert_rows
 
 
 def statuses(run):
@@ -138,6 +65,15 @@ def test_unusable_rules_fail_their_target_alone(seeded, feed):
     assert_rows(seeded.read("algae"), NEW_ALGAE)
 
 
+def test_after_unusable_rules_no_view_shows_the_rows_of_an_earlier_run(spark, seeded, feed):
+    sync_feeds(seeded, [feed])
+    seeded.replace("crosswalk", seeded.read("crosswalk").where("dest_column <> 'site'"))
+    sync_feeds(seeded, [feed], reuse_staging=True)
+    assert spark.table("field_to_bugs").isEmpty() and spark.table("field_to_bugs_dup").isEmpty()
+    assert seeded.read("field_to_bugs").isEmpty() and seeded.read("field_to_bugs_quarantine").isEmpty()
+    assert_synced(seeded)
+
+
 def test_corrected_rules_can_be_applied_to_the_rows_staged_last(seeded, feed, tables, tmp_path):
     assert "has not been staged yet" in sync_feeds(seeded, [feed], reuse_staging=True).feeds[0].stage.error
     seeded.replace("crosswalk", tables["crosswalk"].where("dest_column <> 'site'"))
@@ -196,16 +132,28 @@ def database(spark, tables):
     return database
 
 
-def test_a_database_row_that_is_claimed_during_a_sync_is_not_overwritten(warehouse, feed, database, monkeypatch):
+@pytest.mark.parametrize(("owner", "added", "kept"), [("LOCAL", "C", 3), ("FEED ", "C ", 4)])
+def test_rows_that_others_claim_or_add_during_a_sync_stay(warehouse, feed, database, monkeypatch, owner, added, kept):
     apply = database.insert_and_update
 
-    def claim_then_apply(*arguments):
-        database.execute("""UPDATE "bugs" SET "origin" = 'LOCAL' WHERE "objectid" = 1""")
+    def interfere_then_apply(*arguments):
+        database.execute(
+            f"""UPDATE "bugs" SET "origin" = '{owner}' WHERE "objectid" = 1""",
+            f"""INSERT INTO "bugs" VALUES (50, '{added}', 1, NULL, 'LOCAL')""",
+        )
         apply(*arguments)
 
-    monkeypatch.setattr(database, "insert_and_update", claim_then_apply)
+    monkeypatch.setattr(database, "insert_and_update", interfere_then_apply)
     assert sync_feeds(warehouse, [replace(feed, targets=TARGETS[:1])], database=database).succeeded
-    assert_rows(database.read("bugs"), [(1, "A", 0, "bug", "LOCAL"), *NEW_BUGS[1:]])
+    assert_rows(database.read("bugs"), [(1, "A", 0, "bug", owner), *NEW_BUGS[1:kept], (50, added, 1, None, "LOCAL")])
+
+
+def test_a_number_that_the_database_cannot_hold_is_set_aside(warehouse, feed, database, tmp_path):
+    database.execute("""UPDATE "dest_columns" SET "data_type" = 'numeric' WHERE "column_name" = 'total'""")
+    export = delivered(tmp_path / "huge", {"Site": ["a", "b"], "Total": ["1e23", "9e22"], "Method": ["brush"] * 2})
+    assert sync_feeds(warehouse, [replace(feed, export=export, targets=TARGETS[1:])], database=database).succeeded
+    assert_rows(database.read("algae").select("site", "total"), [("B", 9 * 10**22)])
+    assert_rows(warehouse.read("field_to_algae_quarantine").select("quarantine_reason"), [("out_of_range: total",)])
 
 
 def test_a_database_is_synced_in_place_with_exact_keys(warehouse, feed, database):
@@ -244,6 +192,9 @@ def test_the_command_line_runs_a_configured_sync(spark, seeded, feed, tmp_path,
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(7, 7), (8, 7)])
     assert main(["unreferenced", str(config)], spark) == 0
     assert f"/{EXPORT}/data/" in capsys.readouterr().out
+    for command, answer in (("reload", "2 rows are still"), ("backfill", "no column"), ("undo", "1 removed")):
+        assert main([command, str(config), "bugs"], spark) == 0
+        assert answer in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
@@ -252,6 +203,8 @@ def test_the_command_line_runs_a_configured_sync(spark, seeded, feed, tmp_path,
         ("feeds = []", "'warehouse' is not set"),
         ("feeds = [{ name = 'a', export.format = 'tar', targets = [] }]", "unknown export format 'tar'"),
         ("feeds = [", "Invalid value"),
+        ("feeds = []\nmerges.guard.origin = 'FEED'", "unknown section merges"),
+        ("feeds = [{ name = 'a', export = { format = 'zip', path = '' }, targets = [{ table = 't' }] }]", "no guard"),
     ],
 )
 def test_a_faulty_configuration_is_refused_before_spark_starts(tmp_path, capsys, text, complaint):

@@ -1,8 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from feedweir import Warehouse
+from feedweir.frames import collect_bounded
+from feedweir.plans.counters import raise_counters
 from feedweir.plans.upkeep import compact
 from feedweir.storage.locations import scratch_folder, scratch_path
 from feedweir.storage.parquet import write_files
@@ -45,6 +49,36 @@ def test_a_change_based_on_an_outdated_version_is_refused(warehouse, frame):
     assert_rows(warehouse.read("t"), [(1,), (2,)])
 
 
+def test_of_two_writers_that_race_exactly_one_succeeds(spark, warehouse, frame):
+    schema, start = frame([], "n int").schema, Barrier(2)
+
+    def publish(writer, base):
+        other = Warehouse(spark, warehouse.root)
+        start.wait()
+        other.publish("t", [], schema, {"writer": writer}, base)
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(50):
+            base = warehouse.version("t")
+            errors = [type(each.exception()) for each in [pool.submit(publish, writer, base) for writer in (0, 1)]]
+            assert errors.pop(warehouse.version("t").properties["writer"]) is type(None) and errors == [FileExistsError]
+
+
+def test_jobs_that_raise_counters_at_the_same_time_lose_none(spark, warehouse, frame):
+    counters = [(name, 0, None) for name in "abc"]
+    warehouse.replace("id_counters", frame(counters, "table_name string, base_id bigint, last_id bigint"))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda name: raise_counters(Warehouse(spark, warehouse.root), {name: 5}), "abc"))
+    assert_rows(warehouse.read("id_counters"), [(name, 5, 4) for name in "abc"])
+
+
+def test_the_size_of_control_tables_is_limited_by_a_setting(spark, settings):
+    settings({"spark.feedweir.maxControlRows": "3"})
+    assert len(collect_bounded(spark.range(3), "the rules")) == 3
+    with pytest.raises(ValueError, match="raise spark.feedweir.maxControlRows"):
+        collect_bounded(spark.range(4), "the rules")
+
+
 def test_old_version_files_may_be_pruned(warehouse, frame, tmp_path):
     for number in range(1, 12):
         warehouse.publish("t", [], frame([], "n int").schema, {"number": number})
@@ -66,7 +100,7 @@ def test_seed_tables_are_read_in_place_and_never_changed(spark, tmp_path, frame)
     warehouse.append("t", frame([(2,)], "n bigint"))
     assert_rows(warehouse.read("t"), [(1,), (2,)])
     assert seeded.read_bytes() == original
-    assert warehouse.unreferenced_folders() == []
+    assert warehouse.unreferenced_paths() == []
 
 
 def test_a_partitioned_seed_is_refused_instead_of_losing_a_column(spark, tmp_path):
@@ -79,7 +113,7 @@ def test_superseded_folders_are_listed_and_left_alone(warehouse, frame):
     warehouse.replace("t", frame([(1,)], "n int"))
     superseded = warehouse.version("t").paths
     warehouse.replace("t", frame([(2,)], "n int"))
-    assert warehouse.unreferenced_folders() == superseded
+    assert warehouse.unreferenced_paths() == superseded
     assert Path(superseded[0].removeprefix("file:")).exists()
 
 
