@@ -40,7 +40,8 @@ def groups_by_brute_force(rows, n, threshold):
 
 def edited_texts():
     """Chains and crowds of edits on both sides of the thresholds and of the size bands, and shared passages."""
-    chance, texts = random.Random(1), ["É a", "é A", "É\tA", "a\xa0b", "a b", "b a", "x x x x x x", "X x x x x x x x"]
+    chance = random.Random(1)
+    texts = ["É a", "é A", "É\tA", "a\xa0b", "a b", "b a", "x x x x x x", "X x x x x x x x"]
     for length in (6, 11, 13, 17, 33, 36, 64, 70, 130, 260, 520):
         words = prose(chance, length).split()
         for _ in range(12):

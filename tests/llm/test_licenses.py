@@ -44,7 +44,8 @@ def test_every_template_is_recognised_as_its_own_license(documents):
 
 def test_edited_and_repeated_notices_are_found_where_they_lie(documents):
     # Made up for the test: a license that was reworded and turned into a comment.
-    edited = MIT_TEXT.replace("any person", "anyone at all").replace("merge, ", "").replace("\n", "\n * ").strip(" *\n.")
+    edited = MIT_TEXT.replace("any person", "anyone at all").replace("merge, ", "")
+    edited = edited.replace("\n", "\n * ").strip(" *\n.")
     notice, reserved = "RELEASED under\nthe MIT license", "All rights reserved"
     text = f"🌧 {prose(random.Random(3), 50_000)} the the {edited}. {notice}, {notice}. {reserved}"
     [row] = scan_licenses(documents([(1, text)])).collect()

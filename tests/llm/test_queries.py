@@ -18,7 +18,7 @@ from tests.support import assert_rows, assert_same_table, run_sql, write_parquet
 
 @pytest.fixture(scope="module")
 def texts(data_dir):
-    return dict(zip(*run_sql("SELECT doc_id, text FROM documents ORDER BY 1", data_dir).to_pydict().values(), strict=True))
+    return {row["doc_id"]: row["text"] for row in run_sql("FROM documents ORDER BY doc_id", data_dir).to_pylist()}
 
 
 def checksum(ids):

@@ -38,7 +38,8 @@ def test_top_scores_equal_those_of_all_pairs_across_shards_and_blocks(documents,
 
 def test_a_relaxation_of_one_finds_the_exact_neighbours(documents, rows):
     vectors = documents([*rows, *rows[:5], *UNUSABLE, (None, [0.5] * 3)], SCHEMA)
-    found = nearest_neighbours(build_vantage_trees(vectors, leaf_size=2, shard_values=150), vectors, 10, block_values=200)
+    index = build_vantage_trees(vectors, leaf_size=2, shard_values=150)
+    found = nearest_neighbours(index, vectors, 10, block_values=200)
     nonzero = [row for row in rows if any(row[1])]
     assert_rows(found, best_by_brute_force(nonzero, lambda a, b: math.sqrt(np.square(np.subtract(a, b)).sum()), 10))
 
