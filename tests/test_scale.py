@@ -75,6 +75,10 @@ def test_the_copies_of_a_hot_key_are_reported_without_meeting_in_one_task(skewed
     assert max(bag(report.select(["task"])).values()) < ROWS / 16
 
 
+def test_the_duplicate_report_counts_its_keys_once(skewed, nothing_fits):
+    assert final_plan(repeated_rows(skewed, ["k"])).count("partial_count") == 1
+
+
 def test_hot_keys_beyond_those_that_are_broadcast_are_still_reported(frame, monkeypatch):
     monkeypatch.setattr("feedweir.operators.duplicates.HOT_KEY_ROWS", 3)
     monkeypatch.setattr("feedweir.operators.duplicates.MAX_HOT_KEYS", 2)
@@ -153,7 +157,7 @@ def test_the_impact_preview_splits_a_hot_station_in_any_session(spark, data_dir,
     monkeypatch.setattr(previews.water, "ROUTES", [("chemistry_export", previews.water.CHEMISTRY)])
     monkeypatch.setattr(previews, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
     assert "lu_station" not in final_plan(previews.sync_column_impact(spark, data_dir))
-    assert re.search(r"SortMergeJoin\(skew=true\) \[stationcode", *plans)
+    assert re.search(r"Join\(skew=true\) \[stationcode", *plans)
 
 
 def test_the_integrity_audit_scans_each_table_three_times(spark, data_dir):

@@ -10,6 +10,8 @@ from feedweir import CsvExport, FolderExport, TableExport, ZipExport, stage
 from feedweir.operators.union import union_by_name
 from feedweir.plans.staging import restage_years
 from feedweir.reports.exports import folder_manifest, schema_drift
+from feedweir.session import NANOSECONDS_SETTING
+from feedweir.sources import file_tasks
 from feedweir.sources.exports import read_layout
 from tests.support import assert_rows, write_parquet, zip_folder
 
@@ -143,6 +145,20 @@ def test_every_column_takes_one_of_four_types(warehouse, tmp_path):
     assert (json.loads(tags), json.loads(probe)) == (["", None], {"model": "x"})
 
 
+def test_folders_that_are_left_out_are_not_even_listed(warehouse, tree, monkeypatch):
+    list_tree, listed = file_tasks.list_tree, []
+    monkeypatch.setattr(file_tasks, "list_tree", lambda root, **how: listed.append(root) or list_tree(root, **how))
+    stage(warehouse, "staging", FolderExport(str(tree)), 2031)
+    assert sorted(path.split("/")[-1] for path in listed) == [HUGE_YEAR, "data 20[0]1 100%", "export", "old_1998_v2"]
+
+
+def test_nanoseconds_need_a_setting_that_staging_does_not_change_itself(warehouse, tmp_path, settings):
+    settings({NANOSECONDS_SETTING: "false"})
+    write_parquet(tmp_path / "export" / "2020" / "a.parquet", {"taken": pa.array([1], pa.timestamp("ns"))})
+    with pytest.raises(ValueError, match=f"set {NANOSECONDS_SETTING}"):
+        stage(warehouse, "staging", FolderExport(str(tmp_path / "export")))
+
+
 def test_files_written_from_pandas_are_staged(warehouse, tmp_path):
     columns = {
         "taken": pa.array([1_580_702_706_000_007_999, -1, None], pa.timestamp("ns")),

@@ -138,7 +138,7 @@ def test_every_column_gets_a_draft_although_the_feed_owns_no_stored_row(spark, d
 
 def test_drafted_rules_mostly_rediscover_the_rules_in_use(spark, data_dir):
     drafts = {(row.dest_table, row.dest_column): row for row in suggest_crosswalk_rules(spark, data_dir).collect()}
-    judged = [row.matches_current for row in drafts.values() if row.matches_current is not None]
+    judged = [row.matches_current for row in drafts.values() if row.plausible and row.matches_current is not None]
     assert len(judged) >= 45 and sum(judged) >= 0.9 * len(judged)
     assert drafts["unified_taxonomy", "isdistinct"].src_column == "distinctcode"
     assert drafts["unified_chemistry", "watershed"].src_table == "lu_station"

@@ -249,7 +249,7 @@ def test_the_job_stores_a_view_its_duplicates_and_a_quarantine_with_reasons(spar
     assert_rows(spark.table("shaped_dup"), [("🌧é", 1, 2), ("🌧é", 2, 2)])
     assert_rows(
         warehouse.read("shaped_quarantine").select("staging_row", "quarantine_reason"),
-        [(2, "too_long: site"), (3, "null_key: site"), (4, "bad_cast: n = x")],
+        [(2, "too_long: site"), (3, "null_key: site"), (4, "bad_cast: n = x; null_key: site")],
     )
 
 
