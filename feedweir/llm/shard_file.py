@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import io
 import struct
-from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np

@@ -78,7 +78,7 @@ def test_the_personal_data_report_has_the_spans_of_the_plain_patterns(spark, dat
 
 
 def test_the_license_report_names_exactly_the_documents_with_a_license_line(spark, data_dir, texts):
-    names = {"MIT": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0"}
+    names = {"MIT License": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0"}
     names["rights reserved"] = "LicenseRef-All-Rights-Reserved"
     expected = [(i, next((name for word, name in names.items() if word in text), None)) for i, text in texts.items()]
     assert_rows(queries.license_report(spark, data_dir).select("doc_id", "license"), expected)
