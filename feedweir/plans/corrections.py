@@ -19,7 +19,6 @@ from feedweir.operators.duplicates import distinct_on_key
 from feedweir.operators.joins import HASHED_ROW_BYTES, shuffled, sized
 from feedweir.operators.merge import ACTION, PROTECTED, UNTOUCHED, supplied_columns
 from feedweir.operators.translate import STAGING_ROW, translate
-from feedweir.operators.union import stack
 from feedweir.plans.destinations import LAST_CHANGE, WarehouseDestination
 from feedweir.plans.merging import MergeResult, merge
 from feedweir.plans.translation import Translation, open_lookups, publish_translation, quarantine_of

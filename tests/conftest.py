@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir import Warehouse, build_session
 from feedweir.frames import local_frame
+from tests.field_feed import feed, seeded, tables
 
-pytest_plugins = ["tests.field_feed"]
+__all__ = ["feed", "seeded", "tables"]
 
 
 @pytest.fixture(scope="session")

@@ -21,8 +21,9 @@ def test_recovered_rows_compete_with_those_that_were_loaded(seeded, feed, tmp_pa
     sent = {"Site": ["a", "a", "c", "c", "b", "d", "e"], "Total": ["3", "few", "9", "few", "few", "few", "?"]}
     feed = replace(feed, export=delivered(tmp_path / "other", {**sent, "Method": ["net"] * 7}), targets=[BUGS])
     sync_feeds(seeded, [feed])
-    in_words = F.when(F.col("dest_column") == "total", "replace(total, 'few', '5')").otherwise(F.col("special_function"))
-    seeded.replace("crosswalk", seeded.read("crosswalk").withColumn("special_function", in_words))
+    in_words = F.when(F.col("dest_column") == "total", "replace(total, 'few', '5')")
+    corrected = seeded.read("crosswalk").withColumn("special_function", F.coalesce(in_words, "special_function"))
+    seeded.replace("crosswalk", corrected)
     for changes in ((1, 1), (0, 0)):
         result = reload_quarantine(seeded, feed, BUGS)
         assert (result.inserted, result.changed) == changes
