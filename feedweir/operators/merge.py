@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.catalog import TableSpec
@@ -154,14 +154,18 @@ def as_actions(rows: DataFrame) -> DataFrame:
 
 
 def _pair_in_ranges(left: DataFrame, right: DataFrame, spec: TableSpec) -> DataFrame:
-    """Spark joins by hash only. So both sides go into one shuffle by range, where a key's two rows are grouped."""
+    """Spark joins by hash only. So both sides go into one shuffle by range, where a key's rows meet in a window."""
     order = list(map(quoted, cluster_order(spec.schema, spec.key)))
     left, right = (
         rows.select(*order, F.struct(*(quoted(name) for name in rows.columns if name not in spec.key)).alias(side))
         for rows, side in ((left, _INCOMING), (right, _EXISTING))
     )
     both = left.unionByName(right, allowMissingColumns=True).repartitionByRange(*order)
-    return both.groupBy(*order).agg(*(F.first(side, ignorenulls=True).alias(side) for side in (_INCOMING, _EXISTING)))
+    same_key = Window.partitionBy(*order)
+    paired = both.withColumns(
+        {_INCOMING: F.first(_INCOMING, ignorenulls=True).over(same_key), "_stored": F.count(_EXISTING).over(same_key)}
+    )
+    return paired.where(F.isnotnull(_EXISTING) | (F.col("_stored") == 0)).drop("_stored")
 
 
 def _existing_wins(supplied: Sequence[str], latest: Sequence[str]) -> Column:

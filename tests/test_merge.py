@@ -89,6 +89,13 @@ def test_a_second_merge_writes_no_file_and_uses_no_id(stocked, frame):
     assert stocked.version("id_counters") == counters
 
 
+def test_stored_rows_that_break_the_key_are_never_lost(warehouse, frame):
+    broken = [(8, "owned", 3.0, 1, "LOCAL", None), (9, None, 3.0, 1, "FEED", None), (10, None, 4.0, 1, "FEED", None)]
+    warehouse.replace("dest", frame([STORED[0], *broken], SPEC.schema).coalesce(1))
+    merge_into(warehouse, SPEC, frame(SENT[:1], SOURCE), GUARDED)
+    assert_rows(warehouse.read("dest"), [(3, "owned", None, 2, "FEED", "approved"), *broken])
+
+
 def test_only_files_with_a_changed_row_are_rewritten(spark, tmp_path, frame):
     warehouse = Warehouse(spark, str(tmp_path / "odd name [1] 100% é"))
     for row in STORED:
