@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.columns import quoted
 from feedweir.llm.corpus import ID, TEXT, as_row
 from feedweir.llm.pii_bootstrap import Bootstrap, context_patterns, learn_instances
 from feedweir.llm.pii_rules import SEED_RULES, SPANS, SeedRule, holds_seed, let, matches_of, running, seed_matches
@@ -36,7 +37,7 @@ class Extraction:
 
     rules: Sequence[SeedRule] = SEED_RULES
     candidate: str = CANDIDATE
-    clue: str = "[0-9@K](?:(?<!K)|(?<=AK)IA)"
+    clue: str = "[0-9@]|AKIA"
     seeds: DataFrame | None = None
     bootstrap: Bootstrap = Bootstrap()
 
@@ -53,15 +54,21 @@ def find_pii(documents: DataFrame, extraction: Extraction = Extraction()) -> Dat
     return _with_spans(documents.select(ID, TEXT), extraction).select(f"row.{ID}", "spans")
 
 
-def redact_pii(documents: DataFrame, extraction: Extraction = Extraction()) -> DataFrame:
+def redact_pii(documents: DataFrame, extraction: Extraction = Extraction(), length: str = "n_chars") -> DataFrame:
     """All rows and columns of ``documents``, with each span of ``find_pii`` replaced by a tag such as ``[EMAIL]``.
 
-    Overlapping spans share the tag of the first. A text without spans, or a null one, stays as it is.
+    Overlapping spans share the tag of the first. A column named ``length``, if there is one, gets the new
+    text's length. A row without spans, or with a null text, stays as it is.
     """
-    text = F.col(f"row.{TEXT}")
-    redacted = F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text)
-    rows = _with_spans(documents, extraction).select(F.col("row").withField(TEXT, redacted).alias("row"))
-    return rows.select("row.*")
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField(TEXT, text)
+        if length not in documents.columns:
+            return row
+        return row.withField(quoted(length), F.length(text).cast(documents.schema[length].dataType))
+
+    redacted = F.when(F.size("spans") > 0, let(_masked(F.col(f"row.{TEXT}"), F.col("spans")), with_text))
+    return _with_spans(documents, extraction).select(F.inline(F.array(redacted.otherwise(F.col("row")))))
 
 
 def _with_spans(documents: DataFrame, extraction: Extraction) -> DataFrame:
