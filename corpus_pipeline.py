@@ -8,7 +8,6 @@ checkpoint folder, so a lost executor costs no more than its own tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedweir.llm.corpus import with_ids
 from feedweir.llm.importance import classify_quality
@@ -32,11 +31,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count ``n_chars`` anew. Every row stays, and null text stays null."""
-    masked = redact_pii(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by tags, and count ``n_chars`` anew there. Other rows, null texts too, stay as they are."""
+    return redact_pii(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
