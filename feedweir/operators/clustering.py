@@ -42,6 +42,7 @@ class KeyExtent:
 
     keys: DataFrame
     in_range: Column
+    count: int
     is_small: bool
 
     @classmethod
@@ -49,9 +50,10 @@ class KeyExtent:
         """Measure the keys in one pass. They are small if they fit a broadcast when uncompressed."""
         keys = batch.select(*map(quoted, key))
         bounded = [(f, _CARRIERS[kind]) for f in keys.schema for kind in _CARRIERS if isinstance(f.dataType, kind)]
-        size, *bounds = keys.agg(bytes_in_memory(key), *(_bounds(f.name, carrier) for f, carrier in bounded)).first()
+        figures = (_bounds(field.name, carrier) for field, carrier in bounded)
+        count, size, *bounds = keys.agg(F.count("*"), bytes_in_memory(key), *figures).first()
         tests = (_within(field, *found) for (field, _), found in zip(bounded, bounds, strict=True))
-        return cls(keys, all_of(tests), fits_broadcast(keys, size))
+        return cls(keys, all_of(tests), count, fits_broadcast(keys, size))
 
     def side(self) -> DataFrame:
         """The keys as a join side, broadcast only if they are small."""

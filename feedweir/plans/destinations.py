@@ -29,6 +29,9 @@ Store = Warehouse | Database
 _POSITION = "_position"
 _INDEX_BITS = 40
 
+# A source with this many rows for each stored file is a reload, even if its keys fit a broadcast.
+_RELOAD_ROWS_PER_FILE = 1000
+
 # Table properties, each with the ``version`` that it describes: the columns that it changed, and its size.
 LAST_CHANGE, _KNOWN_SIZE = "last_change", "known_size"
 
@@ -112,7 +115,8 @@ class WarehouseDestination:
         if len(self.files) <= 1:
             return Reach(self._scan(self.files), self.files) if may_rebuild else Reach(self.rows())
         extent = KeyExtent.of(source, self.spec.key)
-        if extent.is_small or not may_rebuild:
+        is_reload = not extent.is_small or extent.count >= _RELOAD_ROWS_PER_FILE * len(self.files)
+        if not (is_reload and may_rebuild):
             return Reach(self._with_position(extent.narrow(self._stored)))
         addresses = self._stored.where(extent.in_range).select(FILE).distinct().collect()
         files = sorted(path_of(address) for (address,) in addresses)
