@@ -132,7 +132,10 @@ def fault_counts(rows: DataFrame, spec: TableSpec, fallbacks: Mapping[str, str]
 
 
 def _faults_among(checks: Sequence[Check]) -> Column:
-    described = (F.when(c.failed, F.struct(F.lit(c.violation), F.lit(c.column), F.lit(c.shown))) for c in checks)
+    described = (
+        F.when(check.failed, _fault(check.violation, check.column).withField("example", F.lit(check.shown)))
+        for check in checks
+    )
     typed = F.array(*described).cast("array<struct<violation: string, column_name: string, example: string>>")
     return F.array_compact(typed)
 

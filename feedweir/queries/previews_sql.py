@@ -2,13 +2,20 @@
 
 from feedweir.queries.merging_sql import winners
 from feedweir.queries.translation_sql import TRANSLATIONS
-from feedweir.queries.water_sql import union_all
+from feedweir.queries.water_sql import STAGED_HABITAT, text_as_date, union_all
 
 _TEXTS = (
     "stationcode taxon lifestage transect variablename resulttext widthclass stdunit collectionmethodname gear "
     "watershed qacode remarks record_origin"
 ).split()
 
+IMPOSSIBLE_HABITAT_DAYS = f"""
+SELECT 'unified_phab' AS dest_table, 'bad_cast' AS violation, 'sampledate' AS column_name, count(*) AS row_count,
+    min(sampledate) AS example
+FROM ({STAGED_HABITAT}) LEFT JOIN lu_station USING (stationcode) LEFT JOIN lu_collectionmethod USING (methodcode)
+WHERE sampledate IS NOT NULL AND {text_as_date("sampledate")} IS NULL
+"""
+
 NEEDED_WIDTHS = union_all(
     f"""SELECT table_name AS dest_table, column_name, max_length, CAST(max(length({name})) AS INTEGER) AS longest,
         count(*) FILTER (length({name}) > max_length) AS rows_too_long

@@ -180,3 +180,8 @@ def test_result_quantiles_are_close_to_their_exact_ranks(spark, data_dir):
             ranks = (rank for rank, result in enumerate(results, 1) if result == estimate)
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
     assert not found
+
+
+def test_all_impossible_days_are_one_line_of_the_quarantine_report(spark, data_dir):
+    line = previews.quarantine_report(spark, data_dir).where("column_name = 'sampledate'")
+    assert_same_table(line, run_sql(previews_sql.IMPOSSIBLE_HABITAT_DAYS, data_dir))
