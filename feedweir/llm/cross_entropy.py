@@ -65,10 +65,10 @@ def cross_entropy_difference(
     """Per document: ``n_tokens``, ``in_target``, both models' losses in bits per token, and ``score``.
 
     The background is all of ``documents``, and the target those whose ``doc_id`` is in ``target_ids``.
-    ``score`` is ``target_loss`` minus ``background_loss``, so lower is more like the target. Each
-    document is scored with its own counts taken out of the models, so that neither knows it by
-    heart. Tokens are the words between ASCII white space, and one boundary. A task needs about
-    100 bytes per token of ``block_tokens``; larger blocks shuffle less.
+    ``score`` is ``target_loss`` minus ``background_loss``, so lower is more like the target. Each document
+    is scored with its own counts taken out of the models, so that neither knows it by heart; they still
+    know its copies, so drop those first. Tokens are the words between ASCII white space, and one
+    boundary. A task needs about 100 bytes per token of ``block_tokens``; larger blocks shuffle less.
 
     A null or empty text is scored on its boundary alone, and a very long one whole. A repeated row is
     counted and returned as often as it occurs, and a row without an id is left out. With an empty
