@@ -55,24 +55,23 @@ class Capacity:
 
 @dataclass(frozen=True)
 class Packing:
-    """Placed pieces with bit-packed ids: those that fill a sequence ``alone``, and those in ``shared`` ones."""
+    """Placed pieces: those that fill a sequence ``alone``, and those in ``shared`` ones."""
 
     alone: DataFrame
     shared: DataFrame
-    width: int
 
     def pieces(self) -> DataFrame:
         """Per piece: its number and ``start`` in its document, its ``length``, ``sequence_id`` and ``offset`` there.
 
         ``ids`` holds its tokens as little-endian unsigned 32-bit integers.
         """
-        return self._unpacked(self.alone.unionByName(self.shared))
+        return self.alone.unionByName(self.shared)
 
     def sequences(self) -> DataFrame:
         """Per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for the attention mask."""
         part = F.struct("offset", ID, "length", "ids")
-        alone = self._unpacked(self.alone).select("sequence_id", F.array(part).alias("parts"))
-        shared = self._unpacked(self.shared).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)))
+        alone = self.alone.select("sequence_id", F.array(part).alias("parts"))
+        shared = self.shared.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)))
         return alone.union(shared).select(
             "sequence_id",
             F.col(f"parts.{ID}").alias("doc_ids"),
@@ -80,9 +79,6 @@ class Packing:
             F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
         )
 
-    def _unpacked(self, pieces: DataFrame) -> DataFrame:
-        return map_batches(pieces, partial(_unpack, self.width), PIECES)
-
 
 def pack_documents(
     documents: DataFrame,
@@ -116,9 +112,10 @@ def pack_documents(
 
     groups = max(1, -(-files.count(_SHORT) // group_pieces))
     dealt = short.withColumn("group", F.pmod(F.xxhash64(ID, "piece", ROW), F.lit(groups))).drop(FILE, ROW)
-    shared = dealt.groupBy("group").applyInArrow(lambda group: _place(group, capacity, rule, weights), PIECES)
+    shared = dealt.groupBy("group").applyInArrow(lambda group: _place(group, capacity, rule, weights, width), PIECES)
     alone = number_by_position(whole, start=groups << _GROUP_BITS, id_column="sequence_id")
-    return Packing(alone.withColumn("offset", F.lit(0).cast("bigint")), shared, width)
+    alone = map_batches(alone.withColumn("offset", F.lit(0).cast("bigint")), partial(_unpack, width), PIECES)
+    return Packing(alone, shared)
 
 
 def _cut(tokenizer_file: str, end_id: int, longest: int, width: int, batches: Batches) -> Batches:
@@ -140,7 +137,7 @@ def _cut(tokenizer_file: str, end_id: int, longest: int, width: int, batches: Ba
         )
 
 
-def _place(group: pa.Table, capacity: Capacity, rule: str, weights: Sequence[float] | None) -> pa.Table:
+def _place(group: pa.Table, capacity: Capacity, rule: str, weights: Sequence[float] | None, width: int) -> pa.Table:
     pieces = group.drop_columns("group").sort_by([(ID, "ascending"), ("piece", "ascending"), ("ids", "ascending")])
     lengths = pieces["length"].to_numpy()
     bins = assign_bins(np.column_stack([lengths, np.ones_like(lengths), lengths**2]), capacity.limits, rule, weights)
@@ -148,7 +145,8 @@ def _place(group: pa.Table, capacity: Capacity, rule: str, weights: Sequence[flo
     bins, before = bins[order], offsets_of(lengths[order])[:-1]
     sequence_ids = (group["group"][0].as_py() << _GROUP_BITS) + bins
     offsets = before - before[np.searchsorted(bins, bins)]
-    return pieces.take(order).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    placed = pieces.take(order).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    return pa.Table.from_batches(_unpack(width, placed.to_batches()))
 
 
 def _unpack(width: int, batches: Batches) -> Batches:
