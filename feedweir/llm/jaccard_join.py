@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from feedweir.llm.components import connected_components
 from feedweir.llm.corpus import ID, TEXT, texts_of, with_ids, without_ids
-from feedweir.llm.parity_sketches import BAND_MASK, Band, linked_pairs, shingle_sets
+from feedweir.llm.parity_sketches import BAND_MASK, Band, shingle_sets
+from feedweir.llm.set_blocks import SEALED, compare_tiles, seal_blocks
 from feedweir.llm.stored import store
 from feedweir.llm.tasks import Batches, list_array, map_batches, map_texts
 from feedweir.operators.joins import shuffled
@@ -76,9 +77,9 @@ def similar_groups(
         placed, most_parts = _in_blocks(probes, block_shingles, f"{folder}/labels")
         links = []
         if not count_links and most_parts >= CROWD_BLOCKS:
-            links.append(_links(_hub_tiles(sets, placed), settings[1], f"{folder}/first-links"))
+            links.append(_links(_hub_tiles(sets, placed, folder), settings[1], f"{folder}/first-links"))
             placed, _ = _in_blocks(_by_component(probes, links[0], folder), block_shingles, f"{folder}/new-labels")
-        links = stack([*links, _links(_tiles(sets, placed), settings[1], f"{folder}/links")])
+        links = stack([*links, _links(_tiles(sets, placed, folder), settings[1], f"{folder}/links")])
         components = connected_components(links.select("node", "root"), f"{folder}/components")
         found = links.unionByName(components, allowMissingColumns=True).groupBy(F.col("node").alias("representative"))
         found = store(found.agg(F.sum("links").alias("links"), F.min("component").alias("least")), f"{folder}/found")
@@ -156,27 +157,29 @@ def _by_component(probes: DataFrame, links: DataFrame, folder: str) -> DataFrame
     return known.withColumns({"label": F.coalesce("component", "label"), "is_connected": F.isnotnull("component")})
 
 
-def _hub_tiles(sets: DataFrame, placed: DataFrame) -> DataFrame:
+def _hub_tiles(sets: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
     """Each block of a crowd beside the crowd's hub, which is one of them."""
     crowded = placed.where(F.col("parts") >= CROWD_BLOCKS)
-    return _side_by_side(_blocks(sets, crowded), crowded.where("block <> hub").select("block", "hub"))
+    blocks = _blocks(sets, crowded, f"{folder}/first-blocks")
+    return _side_by_side(blocks, crowded.where("block <> hub").select("block", "hub"))
 
 
-def _tiles(sets: DataFrame, placed: DataFrame) -> DataFrame:
+def _tiles(sets: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
     """Each block alone, and each two blocks that share a key, unless all their sets are known to be connected."""
     group = F.struct("is_connected", F.when(F.col("is_connected"), F.col("label")).otherwise(F.col("block")))
     holders = placed.select(F.explode("keys").alias("key"), group.alias("group"), "block").distinct()
     later_groups = holders.select("key", F.col("group").alias("later")).distinct()
     facing = holders.join(later_groups, "key").where(F.col("group") < F.col("later"))
     pairs = facing.join(holders.toDF("key", "later", "other"), ["key", "later"]).select("block", "other")
-    blocks = _blocks(sets, placed)
-    within = blocks.where(~F.col("is_connected") & (F.size("sets") > 1)).select(F.col("sets").alias("left"))
+    blocks = _blocks(sets, placed, f"{folder}/blocks")
+    within = blocks.where(~F.col("is_connected") & (F.size("sets.ids") > 1)).select(F.col("sets").alias("left"))
     return _side_by_side(blocks, pairs).unionByName(within, allowMissingColumns=True)
 
 
-def _blocks(sets: DataFrame, placed: DataFrame) -> DataFrame:
+def _blocks(sets: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
     members = sets.join(shuffled(placed.select(ID, "block", "is_connected")), ID).groupBy("block", "is_connected")
-    return members.agg(F.collect_list(F.struct(ID, "copies", "shingles")).alias("sets"))
+    gathered = members.agg(F.collect_list(F.struct(ID, "copies", "shingles")).alias("sets"))
+    return store(map_batches(gathered, seal_blocks, f"block bigint, is_connected boolean, sets {SEALED}"), folder).rows
 
 
 def _side_by_side(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def _side_by_side(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
-    compared = map_batches(tiles, partial(_compare, threshold), "node bigint, root bigint, links bigint")
+    compared = map_batches(tiles, partial(compare_tiles, threshold), "node bigint, root bigint, links bigint")
     return store(compared, folder).rows
 
 
@@ -228,32 +231,3 @@ def _sets(words_per_shingle: int, threshold: Fraction, batches: Batches) -> Batc
                 "bands": pa.array(bands, _BANDS),
             }
         )
-
-
-def _compare(threshold: Fraction, batches: Batches) -> Batches:
-    for batch in batches:
-        tiles = zip(_blocks_of(batch["left"]), _blocks_of(batch["right"]), strict=True)
-        if found := [_links_of(left, right, threshold) for left, right in tiles]:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "links"])
-
-
-def _blocks_of(column: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray, list[np.ndarray]] | None]:
-    """The ids, copies and sets of each row's block."""
-    ids, copies, shingles = column.flatten().flatten()
-    ids, copies = np.asarray(ids), np.asarray(copies)
-    sets = [np.frombuffer(each.as_buffer(), np.uint64) for each in shingles]
-    ends = np.cumsum(column.value_lengths().fill_null(0)).tolist()
-    return [(ids[at], copies[at], sets[at]) if sets[at] else None for at in map(slice, [0, *ends], ends)]
-
-
-def _links_of(left: tuple, right: tuple | None, threshold: Fraction) -> np.ndarray:
-    """For each linked set of a tile: its id, the least id that it reaches there, and the documents it links to."""
-    ids, copies = (np.concatenate([left[part], right[part]]) if right else left[part] for part in (0, 1))
-    one, other = np.nonzero(linked_pairs(left[2], right and right[2], threshold))
-    other += len(left[0]) if right else 0
-    one, other = np.concatenate([one, other]), np.concatenate([other, one])
-    links, roots = np.zeros(len(ids), np.int64), ids.copy()
-    np.add.at(links, one, copies[other])
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, one, roots[other])
-    return np.stack([ids, roots, links])[:, links > 0]
