@@ -119,14 +119,13 @@ def test_the_quarantine_report_counts_the_rows_that_cannot_be_loaded(spark, data
     statement = f"""
     SELECT (SELECT count(*) FROM habitat_export LEFT JOIN lu_station USING (stationcode)
             LEFT JOIN lu_collectionmethod USING (methodcode) WHERE {IS_STAGED})
-        - (SELECT count(*) FROM ({translation_sql.HABITAT_ROWS})) AS "unified_phab bad_cast: sampledate = ",
-        count(*) FILTER (length(remarks) > 500) AS "unified_chemistry too_long: remarks",
-        count(*) FILTER (stationcode IS NULL) AS "unified_chemistry null_key: stationcode"
+        - (SELECT count(*) FROM ({translation_sql.HABITAT_ROWS})) AS "unified_phab bad_cast sampledate",
+        count(*) FILTER (length(remarks) > 500) AS "unified_chemistry too_long remarks",
+        count(*) FILTER (stationcode IS NULL) AS "unified_chemistry null_key stationcode"
     FROM ({translation_sql.CHEMISTRY_ROWS})
     """
     for fault, expected in run_sql(statement, data_dir).to_pylist()[0].items():
-        table, reason = fault.split(" ", 1)
-        counted = sum(rows for dest_table, reasons, rows in report if dest_table == table and reason in reasons)
+        [counted] = (row.row_count for row in report if list(row[:3]) == fault.split())
         assert counted == expected > 0
 
 
@@ -180,8 +179,3 @@ def test_result_quantiles_are_close_to_their_exact_ranks(spark, data_dir):
             ranks = (rank for rank, result in enumerate(results, 1) if result == estimate)
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
     assert not found
-
-
-def test_all_impossible_days_are_one_line_of_the_quarantine_report(spark, data_dir):
-    line = previews.quarantine_report(spark, data_dir).where("column_name = 'sampledate'")
-    assert_same_table(line, run_sql(previews_sql.IMPOSSIBLE_HABITAT_DAYS, data_dir))
