@@ -28,7 +28,7 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, also on executors where this package is not installed."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(lambda batches: _releasing(task(batches)), schema)
 
 
 def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -78,6 +78,14 @@ def _shipped(context: SparkContext) -> list[str]:
     return []
 
 
+def _releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, and Arrow would keep all the memory that it has ever needed."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in runs_of(np.asarray(pc.binary_length(batch[TEXT])), SLICE_BYTES):
