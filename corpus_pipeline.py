@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but
 the last return the columns that they were given. ``run`` stores every stage's result in the shared
-checkpoint folder, so a lost executor costs no more than its own tasks.
+checkpoint folder, so a lost executor costs no more than its own tasks, and keeps only the last.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from feedweir.llm.packing import pack_documents
 from feedweir.llm.pii import redact_pii
 from feedweir.llm.queries import BALANCED_SOURCES, END_ID, SEQUENCE, TOKENIZER, load, quality_labels
 from feedweir.llm.tokenizer import tokenizer_path
+from feedweir.storage.locations import OwnFolders, scratch_path
 from feedweir.storage.parquet import materialize
 
 
@@ -55,8 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequences made of the folder's ``documents``; none if that table is empty."""
-    docs = load(spark, sf_dir, "documents")
+    """The training sequences made of the folder's ``documents``; none if that table is empty.
+
+    A stage's files are removed once the next has written its own, so at most two results are stored at a time.
+    """
+    docs, root, results = load(spark, sf_dir, "documents"), scratch_path(spark, "pipeline"), OwnFolders(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier = list(results)
+        docs = materialize(stage(spark, docs, sf_dir), results.new(root))
+        for folder in earlier:
+            results.remove(folder)
     return docs

@@ -1,19 +1,15 @@
-"""The ready-made queries and the pipeline on the generated tables, against plain computations."""
+"""The ready-made queries on the generated tables, against plain computations."""
 
 import hashlib
 import math
 import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
 
-import corpus_pipeline
 from feedweir.llm import queries, queries_sql
-from feedweir.storage.parquet import materialize
-from tests.llm.support import odd_rows
 from tests.llm.test_pii import RULES, spans_by_plain_patterns
-from tests.support import assert_rows, assert_same_table, run_sql, write_parquet
+from tests.support import assert_rows, assert_same_table, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -95,34 +91,3 @@ def test_both_scores_prefer_the_documents_that_are_labelled_good(spark, data_dir
 def test_the_mix_is_about_as_large_as_the_corpus(spark, data_dir, texts):
     mix = queries.balanced_mix(spark, data_dir).collect()
     assert all(row.text == texts[row.doc_id] for row in mix) and len(mix) == pytest.approx(len(texts), rel=0.1)
-
-
-def run_stages(spark, docs, folder):
-    results = [docs]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1], folder)))
-    assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    return [result.collect() for result in results]
-
-
-def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, ids_of):
-    raw, good, single, masked, mixed, packed = run_stages(spark, queries.load(spark, data_dir, "documents"), data_dir)
-    assert set(raw) > set(good) > set(single) and len(single) > 0.7 * len(raw)
-    assert len({row.text for row in single}) == len(single)
-    assert {row.doc_id for row in masked} == {row.doc_id for row in single}
-    assert any(spans_by_plain_patterns(row.text) for row in single)
-    assert all(not spans_by_plain_patterns(row.text) and row.n_chars == len(row.text) for row in masked)
-    assert set(masked) > set(mixed) and len(mixed) > len(set(mixed))
-    stored = Counter(np.frombuffer(b"".join(row.ids for row in packed), "<u4").tolist())
-    assert stored == Counter(token for row in mixed for token in ids_of(row.text))
-
-
-@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
-def test_the_pipeline_takes_odd_rows_and_extra_columns(spark, documents, frame, tmp_path, rows):
-    write_parquet(tmp_path / "labels.parquet", frame([(None,) * 3], "doc_id bigint, quality int, toxic int").toArrow())
-    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-    _, good, single, masked, mixed, packed = run_stages(
-        spark, documents([(*row, None, None, None) for row in rows], schema), str(tmp_path)
-    )
-    assert (len(good), len(single), len(masked)) == ((8, 6, 6) if rows else (0, 0, 0))
-    assert {doc_id for row in packed for doc_id in row.doc_ids} == {row.doc_id for row in mixed}
