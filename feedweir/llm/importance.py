@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedweir.llm.corpus import ID, TEXT, texts_of, uniform, with_ids
 from feedweir.llm.stored import Stored, store
-from feedweir.llm.tasks import Batches, map_texts
+from feedweir.llm.tasks import Batches, in_small_batches, map_texts
 from feedweir.llm.words import Words
 from feedweir.operators.ids import number_rows
 
@@ -98,6 +98,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return drawn.withColumn("selected", (F.col("draw") <= k) & F.isnotnull("log_weight"))
 
 
+@in_small_batches
 def classify_quality(
     documents: DataFrame,
     labels: DataFrame,

@@ -29,7 +29,7 @@ from feedweir.llm.corpus import ID, TEXT, texts_of, with_ids, without_ids
 from feedweir.llm.parity_sketches import BAND_MASK, Band, shingle_sets
 from feedweir.llm.set_blocks import SEALED, compare_tiles, seal_blocks
 from feedweir.llm.stored import store
-from feedweir.llm.tasks import Batches, list_array, map_batches, map_texts
+from feedweir.llm.tasks import Batches, in_small_batches, list_array, map_batches, map_texts
 from feedweir.operators.joins import shuffled
 from feedweir.operators.union import stack
 from feedweir.storage.locations import scratch_folder
@@ -49,6 +49,7 @@ _SETS = (
 _BANDS = pa.list_(pa.struct({"spare": pa.int32(), "keys": pa.list_(pa.int64())}))
 
 
+@in_small_batches
 def similar_groups(
     documents: DataFrame,
     words_per_shingle: int = 5,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.best_fit import RESIDUAL_NORM, RULES, assign_bins
 from feedweir.llm.bit_packing import pack, unpack, width_for
 from feedweir.llm.corpus import ID, TEXT, texts_of
-from feedweir.llm.tasks import Batches, map_batches, map_texts, offsets_of, runs_of
+from feedweir.llm.tasks import Batches, in_small_batches, map_batches, map_texts, offsets_of, runs_of
 from feedweir.llm.tokenizer import load_encoder
 from feedweir.operators.ids import number_by_position
 from feedweir.storage.locations import scratch_path
@@ -80,6 +80,7 @@ class Packing:
         )
 
 
+@in_small_batches
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,

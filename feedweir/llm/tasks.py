@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,13 @@ from feedweir.llm.corpus import TEXT
 from feedweir.storage.locations import Location, scratch_path
 
 Batches = Iterable[pa.RecordBatch]
+Result = TypeVar("Result")
 
 # Work on words takes some twenty times the memory of their text, so a task handles this much text at once.
 SLICE_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
@@ -36,6 +40,27 @@ def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], schema: str)
     return map_batches(rows, lambda batches: task(_slices(batches)), schema)
 
 
+def in_small_batches(operator: Callable[..., Result]) -> Callable[..., Result]:
+    """While an operator on ``documents`` runs, Spark sends batches of ``SLICE_BYTES``, unless the session names a size.
+
+    By default a batch has up to 64 MB, and every core holds copies of it off the heap and in its worker.
+    The size changes no result, and the session is left as it was.
+    """
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args: Any, **kwargs: Any) -> Result:
+        settings = documents.sparkSession.conf
+        if settings.get(BATCH_BYTES_SETTING, None) is not None:
+            return operator(documents, *args, **kwargs)
+        settings.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+        try:
+            return operator(documents, *args, **kwargs)
+        finally:
+            settings.unset(BATCH_BYTES_SETTING)
+
+    return run
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package's source to the executors, once per application. Without source files, it is there already."""
     shipped = _shipped(spark.sparkContext)
@@ -63,7 +88,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """``values`` cut into lists of the given sizes, without copying them."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
 
