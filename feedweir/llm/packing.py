@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from feedweir.llm.best_fit import RESIDUAL_NORM, RULES, assign_bins
 from feedweir.llm.bit_packing import pack, unpack, width_for
 from feedweir.llm.corpus import ID, TEXT, texts_of
-from feedweir.llm.tasks import Batches, in_small_batches, map_batches, map_texts, offsets_of, runs_of
+from feedweir.llm.tasks import Batches, in_small_batches, list_array, map_batches, map_texts, offsets_of, runs_of
 from feedweir.llm.tokenizer import load_encoder
 from feedweir.operators.ids import number_by_position
 from feedweir.storage.locations import scratch_path
 from feedweir.storage.parquet import FILE, ROW, read_files, write_split
 
 _CUT = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-PIECES = f"{_CUT}, sequence_id bigint, offset bigint"
+_PLACED = f"{_CUT}, offset bigint"
+_SEQUENCES = f"sequence_id bigint, parts array<struct<{_PLACED}>>"
 
 _WHOLE, _SHORT = "whole", "short"
 _GROUP_BITS = 24
@@ -55,24 +56,21 @@ class Capacity:
 
 @dataclass(frozen=True)
 class Packing:
-    """Placed pieces: those that fill a sequence ``alone``, and those in ``shared`` ones."""
+    """One row per sequence, with its pieces in order as ``parts``. Neither view of it needs another shuffle."""
 
-    alone: DataFrame
-    shared: DataFrame
+    rows: DataFrame
 
     def pieces(self) -> DataFrame:
         """Per piece: its number and ``start`` in its document, its ``length``, ``sequence_id`` and ``offset`` there.
 
         ``ids`` holds its tokens as little-endian unsigned 32-bit integers.
         """
-        return self.alone.unionByName(self.shared)
+        pieces = self.rows.select("sequence_id", F.inline("parts"))
+        return pieces.select(ID, "piece", "start", "length", "ids", "sequence_id", "offset")
 
     def sequences(self) -> DataFrame:
         """Per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for the attention mask."""
-        part = F.struct("offset", ID, "length", "ids")
-        alone = self.alone.select("sequence_id", F.array(part).alias("parts"))
-        shared = self.shared.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)))
-        return alone.union(shared).select(
+        return self.rows.select(
             "sequence_id",
             F.col(f"parts.{ID}").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
@@ -113,10 +111,11 @@ def pack_documents(
 
     groups = max(1, -(-files.count(_SHORT) // group_pieces))
     dealt = short.withColumn("group", F.pmod(F.xxhash64(ID, "piece", ROW), F.lit(groups))).drop(FILE, ROW)
-    shared = dealt.groupBy("group").applyInArrow(lambda group: _place(group, capacity, rule, weights, width), PIECES)
+    shared = dealt.groupBy("group").applyInArrow(lambda one: _place(one, capacity, rule, weights, width), _SEQUENCES)
     alone = number_by_position(whole, start=groups << _GROUP_BITS, id_column="sequence_id")
-    alone = map_batches(alone.withColumn("offset", F.lit(0).cast("bigint")), partial(_unpack, width), PIECES)
-    return Packing(alone, shared)
+    alone = map_batches(alone, partial(_unpack_all, width), f"{_CUT}, sequence_id bigint")
+    only_part = F.struct(*files.schema.names, F.lit(0).cast("bigint").alias("offset"))
+    return Packing(shared.unionByName(alone.select("sequence_id", F.array(only_part).alias("parts"))))
 
 
 def _cut(tokenizer_file: str, end_id: int, longest: int, width: int, batches: Batches) -> Batches:
@@ -144,15 +143,24 @@ def _place(group: pa.Table, capacity: Capacity, rule: str, weights: Sequence[flo
     bins = assign_bins(np.column_stack([lengths, np.ones_like(lengths), lengths**2]), capacity.limits, rule, weights)
     order = np.argsort(bins, kind="stable")
     bins, before = bins[order], offsets_of(lengths[order])[:-1]
-    sequence_ids = (group["group"][0].as_py() << _GROUP_BITS) + bins
-    offsets = before - before[np.searchsorted(bins, bins)]
-    placed = pieces.take(order).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-    return pa.Table.from_batches(_unpack(width, placed.to_batches()))
+    placed = pieces.take(order).append_column("offset", [before - before[np.searchsorted(bins, bins)]])
+    (placed,), first_id = placed.combine_chunks().to_batches(), group["group"][0].as_py() << _GROUP_BITS
+    counts, sequences = np.bincount(bins), []
+    bounds = offsets_of(counts)
+    for run in runs_of(np.full(len(counts), capacity.tokens), _UNPACKED_IDS):
+        unpacked = _unpacked(placed[bounds[run.start] : bounds[run.stop]], width)
+        parts = list_array(unpacked.to_struct_array(), counts[run])
+        sequences.append(pa.record_batch({"sequence_id": first_id + np.arange(run.start, run.stop), "parts": parts}))
+    return pa.Table.from_batches(sequences)
+
+
+def _unpack_all(width: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for run in runs_of(np.asarray(batch["length"]), _UNPACKED_IDS):
+            yield _unpacked(batch[run], width)
 
 
-def _unpack(width: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for pieces in (batch[run] for run in runs_of(np.asarray(batch["length"]), _UNPACKED_IDS)):
-            packed = zip(pieces["ids"].to_pylist(), pieces["length"].to_pylist(), strict=True)
-            ids = pa.array([unpack(each, width, length).tobytes() for each, length in packed], pa.binary())
-            yield pieces.set_column(pieces.schema.get_field_index("ids"), "ids", ids)
+def _unpacked(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    packed = zip(pieces["ids"].to_pylist(), pieces["length"].to_pylist(), strict=True)
+    ids = pa.array([unpack(each, width, length).tobytes() for each, length in packed], pa.binary())
+    return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", ids)

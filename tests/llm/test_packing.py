@@ -11,6 +11,7 @@ from feedweir.llm.packing import Capacity, pack_documents
 from feedweir.llm.queries import END_ID
 from tests.llm.support import odd_rows, prose
 from tests.support import assert_rows
+from tests.support import final_plan
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -72,3 +73,8 @@ def test_every_id_is_packed_once_within_all_limits(documents, tokenizer_file, id
 def test_an_empty_table_gives_no_sequences(documents, tokenizer_file):
     packing = pack_documents(documents([]), tokenizer_file, END_ID)
     assert packing.pieces().isEmpty() and packing.sequences().isEmpty()
+
+
+def test_sequences_are_put_together_in_the_task_that_packs_them(documents, tokenizer_file):
+    packing = pack_documents(documents(odd_rows()), tokenizer_file, 2)
+    assert final_plan(packing.sequences()).count("Exchange hashpartitioning") == 1
