@@ -22,7 +22,7 @@ Batches = Iterable[pa.RecordBatch]
 Result = TypeVar("Result")
 
 # Work on words takes some twenty times the memory of their text, so a task handles this much text at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -104,11 +104,10 @@ def _shipped(context: SparkContext) -> list[str]:
 
 
 def _releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Workers outlive their tasks, and Arrow would keep all the memory that it has ever needed."""
-    for batch in batches:
-        yield batch
-        pa.default_memory_pool().release_unused()
-    pa.default_memory_pool().release_unused()
+    """Workers outlive their tasks. Arrow is made to share numpy's heap, whose free pages a task then hands back."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from batches
+    pa.system_memory_pool().release_unused()
 
 
 def _slices(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How much text a worker remembers the ids of. When that is full, it keeps the words that it met first.
 REMEMBERED_BYTES = 8 << 20
-_SLOTS = 1 << 22
+_MOST_WORDS, _SLOTS = 1 << 20, 1 << 22
 
 # The library holds about a hundred bytes per token, so it gets this much text per call.
 _CALL_BYTES = 32 << 10
@@ -82,25 +82,47 @@ class Encoder:
 
 
 class _Memory:
-    """The ids of words met before. A word's hash names one slot, and what is found there is compared with it."""
+    """The ids of words met before. A word's hash names one slot, and what is found there is compared with it.
+
+    Words and ids lie end to end in room that is reserved once, so adding some copies none of the others.
+    A word has no more ids than bytes. Free slots point to the first word, which is empty.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode, self._slots = encode, np.zeros(_SLOTS, np.int32)
-        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.uint32()))
+        self._encode, self._slots, self._count = encode, np.zeros(_SLOTS, np.int32), 1
+        self._text, self._text_bounds = np.zeros(REMEMBERED_BYTES, np.uint8), np.zeros(_MOST_WORDS + 1, np.int64)
+        self._ids, self._id_bounds = np.zeros(REMEMBERED_BYTES, np.uint32), np.zeros(_MOST_WORDS + 1, np.int32)
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
         encoded = words.dictionary_encode()
         slots = (hashes_of(encoded.dictionary) % _SLOTS).astype(np.intp)
-        places = self._slots[slots]
-        is_new = np.asarray(pc.not_equal(self._words.take(places), encoded.dictionary))
+        places, filled = self._slots[slots], slice(self._count + 1)
+        found_words = _pieces(pa.py_buffer(self._text), self._text_bounds[filled]).take(places)
+        found_ids = pa.ListArray.from_arrays(self._id_bounds[filled], self._ids).take(places)
+        is_new = np.asarray(pc.not_equal(found_words, encoded.dictionary))
         new_words = encoded.dictionary.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-        if self._words.buffers()[2].size < REMEMBERED_BYTES:
-            is_free = is_new & (self._slots[slots] == 0)
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-            self._slots[slots[is_free]] = places[is_free]
-        return ids.take(places).take(encoded.indices)
+        new_ids = self._encode(new_words)
+        self._remember(new_words, new_ids, slots[is_new])
+        choices = np.where(is_new, len(places) + np.cumsum(is_new) - 1, np.arange(len(places)))
+        return pa.concat_arrays([found_ids, new_ids]).take(choices[np.asarray(encoded.indices)])
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, slots: np.ndarray) -> None:
+        """Add as many of the words as there is room for."""
+        (content, bounds), first = _content_of(words), self._count
+        free_bytes = len(self._text) - self._text_bounds[first]
+        count = min(np.searchsorted(bounds[1:], free_bytes, "right"), _MOST_WORDS - first)
+        _append(self._text, self._text_bounds[first:], np.frombuffer(content, np.uint8), bounds[: count + 1])
+        _append(self._ids, self._id_bounds[first:], flat_values(ids), np.asarray(ids.offsets)[: count + 1])
+        free = np.flatnonzero(self._slots[slots[:count]] == 0)
+        self._slots[slots[free]] = first + free
+        self._count += count
+
+
+def _append(values: np.ndarray, bounds: np.ndarray, new_values: np.ndarray, new_bounds: np.ndarray) -> None:
+    """Lay lists, whose ``new_bounds`` count from 0, into ``values`` from the first of ``bounds`` on."""
+    start, size = bounds[0], new_bounds[-1]
+    values[start : start + size] = new_values[:size]
+    bounds[: len(new_bounds)] = start + new_bounds
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
