@@ -6,27 +6,30 @@ comes from the texts and not from the models::
 
     P(w | v) = (count(v w) + strength * P(w)) / (count(v) + strength)      P(w) = (count(w) + 1) / (N + V)
 
-The bigram counts cover every document, are never pruned, and stay spread over the cluster. Documents are
-dealt into blocks, and bigrams into shards. A block sends each shard its own counts, once per distinct
-bigram, and gets the totals back. So a shard's load does not depend on how frequent its bigrams are.
+The vocabulary and all counts cover every document, are never pruned, and stay spread over the cluster.
+Documents are cut into blocks, and words and bigrams dealt into shards. A block sends each shard its own
+counts, once per distinct key, so a shard's load does not depend on how frequent its keys are. The first
+such exchange gives each word its token, and the second the totals of tokens and bigrams.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.corpus import ID, TEXT, texts_of
-from feedweir.llm.stored import store
-from feedweir.llm.tasks import Batches, flat_values, list_array, map_batches, map_texts, offsets_of
+from feedweir.llm.stored import Stored, store
+from feedweir.llm.tasks import Batches, flat_values, in_small_batches, list_array, map_batches, map_texts, offsets_of
 from feedweir.llm.words import Words, hashes_of, scramble
 from feedweir.storage.locations import scratch_folder
 
@@ -34,6 +37,10 @@ from feedweir.storage.locations import scratch_folder
 BOUNDARY, UNKNOWN = 0, 1
 BLOCK_TOKENS = 1 << 20
 
+_ENCODED = (
+    "doc_id bigint, in_target boolean, block bigint, position bigint, n_tokens bigint, "
+    "codes binary, words binary, target binary"
+)
 _SCORES = pa.schema(
     {ID: "int64", "n_tokens": "int64", "in_target": "bool", "target_loss": "double", "background_loss": "double"}
 )
@@ -43,19 +50,18 @@ _SCORES = pa.schema(
 class BigramSettings:
     """What the two models have in common.
 
-    A word is in the vocabulary if the target holds it ``min_count`` times and it makes up ``min_share`` of the
-    target's words. The vocabulary thus never exceeds ``1 / min_share`` words, which is what gets broadcast.
+    A word is in the vocabulary if the target holds it ``min_count`` times, however large the target is.
     """
 
     min_count: int = 2
-    min_share: float = 1e-6
     strength: float = 1000.0
 
     def __post_init__(self) -> None:
-        if self.min_share <= 0 or self.strength <= 0:
-            raise ValueError("min_share and strength must be positive")
+        if self.strength <= 0:
+            raise ValueError("strength must be positive")
 
 
+@in_small_batches
 def cross_entropy_difference(
     documents: DataFrame,
     target_ids: DataFrame,
@@ -78,83 +84,159 @@ def cross_entropy_difference(
     with scratch_folder(spark, "bigrams") as folder:
         target = store(target_ids.select(ID, F.lit(True).alias("in_target")).distinct(), f"{folder}/target")
         texts = texts_of(documents).join(target.side(), ID, "left").fillna(False, "in_target")
-        vocabulary = _vocabulary(texts.where("in_target"), settings, f"{folder}/words")
-        encode = partial(_encode, spark.sparkContext.broadcast(vocabulary))
-        encoded = map_texts(texts, encode, "doc_id bigint, in_target boolean, tokens binary")
-        encoded = store(encoded, f"{folder}/tokens").rows
-        unigrams = _unigram_counts(encoded, len(vocabulary) + UNKNOWN + 1)
-
-        parts = max(1, math.ceil(unigrams[1].sum() / block_tokens))
-        blocks = encoded.withColumn("block", F.pmod(F.xxhash64(ID), F.lit(parts)))
-        counts = blocks.groupBy("block").applyInArrow(
-            lambda block: _block_counts(_Block(block, parts)),
-            "block bigint, shard bigint, bigrams array<bigint>, target array<bigint>, background array<bigint>",
+        encoded = store(
+            map_texts(texts, partial(_encode, block_tokens), _ENCODED),
+            f"{folder}/codes",
+            target=F.sum(F.when(F.col("in_target"), F.col("n_tokens"))),
+            background=F.sum("n_tokens"),
+        )
+        parts = max(1, math.ceil((encoded.metrics["background"] or 0) / block_tokens))
+        tokens = _look_up_words(encoded.rows, parts, settings.min_count, f"{folder}/tokens")
+        sizes = {name: size or 0 for name, size in (encoded.metrics | tokens.metrics).items()}
+
+        blocks = encoded.rows.drop("words", "target").groupBy("block")
+        counts = blocks.cogroup(tokens.rows.groupBy("block")).applyInArrow(
+            lambda block, answers: _block_counts(_Block(block, answers, parts)),
+            "block bigint, shard bigint, n_keys bigint, keys binary, target binary, background binary",
         )
         totals = counts.groupBy("shard").applyInArrow(
-            _total_counts, "block bigint, shard bigint, target array<bigint>, background array<bigint>"
+            _total_counts, "block bigint, shard bigint, target binary, background binary"
         )
-        shared = spark.sparkContext.broadcast(unigrams)
-        losses = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-            lambda block, answers: _losses(_Block(block, parts), answers, shared.value, settings.strength),
+        answered = totals.unionByName(tokens.rows, allowMissingColumns=True)
+        losses = blocks.cogroup(answered.groupBy("block")).applyInArrow(
+            lambda block, answers: _losses(_Block(block, answers, parts), answers, sizes, settings.strength),
             "doc_id bigint, n_tokens bigint, in_target boolean, target_loss double, background_loss double",
         )
         return store(losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))).rows
 
 
-def _vocabulary(target: DataFrame, settings: BigramSettings, folder: str) -> np.ndarray:
-    """The sorted hashes of the vocabulary's words."""
-    counted = map_texts(target.select(TEXT), _count_words, "word bigint, count bigint").groupBy("word")
-    words = store(counted.agg(F.sum("count").alias("count")), folder, total=F.sum("count"))
-    least = max(settings.min_count, settings.min_share * (words.metrics["total"] or 0))
-    return np.sort(words.rows.where(F.col("count") >= least).select("word").toArrow()["word"].to_numpy())
-
+def _hashed(block_tokens: int, batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of documents with the hashes of their words, and the number of each run's block within the task."""
+    seen = 0
+    for batch in batches:
+        words = Words.split(batch[TEXT])
+        hashed = batch.select([ID, "in_target"]).append_column("hashes", list_array(words.hashes(), words.counts))
+        offsets = seen + offsets_of(words.counts + 1)
+        runs = np.unique(offsets[:-1] // block_tokens, return_index=True, return_counts=True)
+        for number, start, size in zip(*runs, strict=True):
+            yield int(number), hashed.slice(start, size)
+        seen = offsets[-1]
 
-def _unigram_counts(encoded: DataFrame, size: int) -> np.ndarray:
-    """Each token's count in the target, and in the background."""
-    counted = map_batches(encoded, partial(_count_tokens, size), "token bigint, target bigint, background bigint")
-    tokens, *totals = map(np.asarray, counted.groupBy("token").sum("target", "background").toArrow().columns)
-    return np.stack([np.bincount(tokens, counts, size) for counts in totals])
 
+def _encode(block_tokens: int, batches: Batches) -> Batches:
+    """A block's first row holds its sorted ``words``, their counts in the ``target``, and the ``codes`` of all texts.
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in batches:
-        words = Words.split(batch[TEXT])
-        yield pa.record_batch({"word": hashes_of(words.distinct).view(np.int64), "count": np.bincount(words.codes)})
+    Codes number the block's words from 1 on, as 0 is the boundary.
+    """
+    for number, runs in groupby(_hashed(block_tokens, batches), key=lambda run: run[0]):
+        rows = pa.Table.from_batches([run for _, run in runs])
+        words, codes = np.unique(flat_values(rows["hashes"]), return_inverse=True)
+        lengths = pc.list_value_length(rows["hashes"]).to_numpy().astype(np.int64)
+        target = np.bincount(codes[np.repeat(rows["in_target"].to_numpy(), lengths)], minlength=len(words))
+        others = [None] * (len(rows) - 1)
+        columns = {
+            "block": np.full(len(rows), TaskContext.get().partitionId() << 32 | number, np.int64),
+            "position": np.arange(len(rows)),
+            "n_tokens": lengths + 1,
+            "codes": [_pack(np.insert(codes + 1, np.cumsum(lengths), BOUNDARY)), *others],
+            "words": [_pack(words, is_sorted=True), *others],
+            "target": [_pack(target), *others],
+        }
+        yield from pa.table({ID: rows[ID], "in_target": rows["in_target"]} | columns).to_batches()
+
+
+def _pack(values: np.ndarray, is_sorted: bool = False) -> bytes:
+    """64-bit integers, or the steps between sorted ones, compressed with all bytes of one significance together."""
+    values = values.astype(np.int64)
+    planes = (np.diff(values, prepend=0) if is_sorted else values).view(np.uint8).reshape(-1, 8).T
+    return planes.size.to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _pack_runs(values: np.ndarray, sizes: Sequence[int], is_sorted: bool = False) -> pa.Array:
+    return pa.array([_pack(values[start:end], is_sorted) for start, end in pairwise(offsets_of(sizes))], pa.binary())
+
+
+def _unpack(column: pa.Array | pa.ChunkedArray, is_sorted: bool = False) -> np.ndarray:
+    """The integers of all rows that are not null, one row after the other."""
+    runs = [np.empty(0, np.int64)]
+    for packed in column.drop_null().to_pylist():
+        planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
+        values = planes.reshape(8, -1).T.ravel().view(np.int64)
+        runs.append(np.cumsum(values) if is_sorted else values)
+    return np.concatenate(runs)
+
+
+class _Dealt:
+    """A block's distinct keys, dealt into shards by ranges of their hashes, so that sorted hashes keep their order."""
+
+    def __init__(self, keys: np.ndarray, hashes: np.ndarray, shards: int) -> None:
+        shard_of = ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+        self.keys, self.by_shard = keys, np.argsort(shard_of, kind="stable")
+        self.shards, self.sizes = np.unique(shard_of, return_counts=True)
+
+    def questions(self, block: pa.Scalar, **counts: np.ndarray) -> pa.Table:
+        """One row per shard, with its keys and the block's counts of them."""
+        address = {"block": pa.repeat(block, len(self.shards)), "shard": self.shards.astype(np.int64)}
+        keys = {"n_keys": self.sizes, "keys": _pack_runs(self.keys[self.by_shard], self.sizes, is_sorted=True)}
+        return pa.table(address | keys | {name: _pack_runs(counts[name][self.by_shard], self.sizes) for name in counts})
+
+    def answered(self, answers: pa.Table, name: str) -> np.ndarray:
+        """What the shards answered in one column, in the order of ``keys``."""
+        values = np.empty(len(self.keys), np.int64)
+        values[self.by_shard] = _unpack(answers.sort_by("shard")[name])
+        return values
+
+
+def _look_up_words(encoded: DataFrame, shards: int, min_count: int, folder: str) -> Stored:
+    """The ``tokens`` of each block's words by shard, and the size of the ``vocabulary`` as a metric."""
+    words = encoded.where(F.col("position") == 0).select("block", "words", "target")
+    counts = map_batches(
+        words, partial(_word_counts, shards), "block bigint, shard bigint, n_keys bigint, keys binary, target binary"
+    )
+    tokens = counts.groupBy("shard").applyInArrow(
+        lambda shard: _number_words(shard, shards, min_count),
+        "block bigint, shard bigint, tokens binary, n_known bigint",
+    )
+    return store(tokens, folder, vocabulary=F.sum("n_known"))
 
 
-def _encode(vocabulary: Broadcast, batches: Batches) -> Batches:
+def _word_counts(shards: int, batches: Batches) -> Batches:
     for batch in batches:
-        words = Words.split(batch[TEXT])
-        hashes, places = np.unique(hashes_of(words.distinct).view(np.int64), return_inverse=True)
-        first, end = (np.searchsorted(vocabulary.value, hashes, side) for side in ("left", "right"))
-        tokens = np.where(first < end, first + UNKNOWN + 1, UNKNOWN).astype(np.int32)[places][words.codes]
-        ended = np.split(np.insert(tokens, np.cumsum(words.counts), BOUNDARY), np.cumsum(words.counts + 1)[:-1])
-        yield batch.select([ID, "in_target"]).append_column("tokens", pa.array([each.tobytes() for each in ended]))
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            words, target = _unpack(row["words"], is_sorted=True).view(np.uint64), _unpack(row["target"])
+            yield from _Dealt(words, words, shards).questions(row["block"][0], target=target).to_batches()
 
 
-def _count_tokens(size: int, batches: Batches) -> Batches:
-    target, background = np.zeros((2, size), np.int64)
-    for batch in batches:
-        for tokens, in_target in zip(batch["tokens"], batch["in_target"].to_pylist(), strict=True):
-            for counts in (background, target) if in_target else (background,):
-                np.add.at(counts, np.frombuffer(tokens.as_buffer(), np.int32), 1)
-    seen = np.flatnonzero(background)
-    yield pa.record_batch({"token": seen, "target": target[seen], "background": background[seen]})
+def _number_words(shard: pa.Table, shards: int, min_count: int) -> pa.Table:
+    """Answer each block with its words' tokens. The shards take turns in numbering, so no two share a token."""
+    _, places = np.unique(_unpack(shard["keys"], is_sorted=True), return_inverse=True)
+    is_known = np.bincount(places, _unpack(shard["target"])) >= max(min_count, 1)
+    tokens = np.where(is_known, UNKNOWN + 1 + shard["shard"][0].as_py() + (np.cumsum(is_known) - 1) * shards, UNKNOWN)
+    if tokens.max() > np.iinfo(np.int32).max:
+        raise OverflowError("the vocabulary has too many words for two tokens to fit a 64-bit key")
+    answers = shard.select(["block", "shard"])
+    answers = answers.append_column("tokens", _pack_runs(tokens[places], shard["n_keys"].to_pylist()))
+    return answers.append_column("n_known", pa.array(np.pad([is_known.sum()], (0, len(shard) - 1))))
 
 
 class _Block:
-    """Some documents' tokens end to end. ``places`` points each token to its bigram among the distinct ``bigrams``."""
-
-    def __init__(self, rows: pa.Table, shards: int) -> None:
-        self.rows = rows
-        self.tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.int32)
-        self.lengths = pc.binary_length(rows["tokens"]).to_numpy().astype(np.int64) // self.tokens.itemsize
-        self.in_target = np.repeat(rows["in_target"].to_numpy(), self.lengths)
-        self.contexts = np.roll(self.tokens, 1)
-        self.bigrams, self.places = np.unique(self.contexts.astype(np.int64) << 32 | self.tokens, return_inverse=True)
-        shard_of = (scramble(self.bigrams.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        self.by_shard = np.argsort(shard_of, kind="stable")
-        self.shards, self.shard_sizes = np.unique(shard_of, return_counts=True)
+    """Some documents' tokens end to end. ``bigrams`` and ``unigrams`` point each token to its two keys in ``dealt``."""
+
+    def __init__(self, rows: pa.Table, answers: pa.Table, shards: int) -> None:
+        self.rows = rows.drop_columns("codes").sort_by("position")
+        self.lengths = self.rows["n_tokens"].to_numpy()
+        self.in_target = np.repeat(self.rows["in_target"].to_numpy(), self.lengths)
+        codes, token_of = _unpack(rows["codes"]), np.insert(_unpack(answers.sort_by("shard")["tokens"]), 0, BOUNDARY)
+        pairs, self.bigrams = np.unique(token_of[np.roll(codes, 1)] << 32 | token_of[codes], return_inverse=True)
+        singles, places = np.unique(token_of, return_inverse=True)
+        self.unigrams = (places + len(pairs))[codes]
+        # A single token's key is negative, so it equals no bigram's.
+        keys = np.concatenate([pairs, ~singles])
+        self.dealt = _Dealt(keys, scramble(keys.view(np.uint64)), shards)
+
+    def counts(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """For each key, how often it occurs among the chosen tokens."""
+        return sum(np.bincount(keys[chosen], minlength=len(self.dealt.keys)) for keys in (self.bigrams, self.unigrams))
 
     def own_counts(self, keys: np.ndarray) -> np.ndarray:
         """For each token, how often its key occurs in its own document."""
@@ -164,45 +246,36 @@ class _Block:
 
 
 def _block_counts(block: _Block) -> pa.Table:
-    lists = {
-        "bigrams": block.bigrams,
-        "target": np.bincount(block.places[block.in_target], minlength=len(block.bigrams)),
-        "background": np.bincount(block.places),
-    }
-    address = {"block": pa.repeat(block.rows["block"][0], len(block.shards)), "shard": block.shards.astype(np.int64)}
-    return pa.table(address | {name: list_array(lists[name][block.by_shard], block.shard_sizes) for name in lists})
+    counts = {"target": block.counts(block.in_target), "background": block.counts(slice(None))}
+    return block.dealt.questions(block.rows["block"][0], **counts)
 
 
 def _total_counts(shard: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its bigrams, in the order in which it sent them."""
-    _, places = np.unique(flat_values(shard["bigrams"]), return_inverse=True)
-    sizes, answers = pc.list_value_length(shard["bigrams"]).to_numpy(), shard.select(["block", "shard"])
+    """Answer each block with the totals of its keys, in the order in which it sent them."""
+    _, places = np.unique(_unpack(shard["keys"], is_sorted=True), return_inverse=True)
+    sizes, answers = shard["n_keys"].to_pylist(), shard.select(["block", "shard"])
     for model in ("target", "background"):
-        totals = np.bincount(places, flat_values(shard[model])).astype(np.int64)
-        answers = answers.append_column(model, list_array(totals[places], sizes))
+        totals = np.bincount(places, _unpack(shard[model])).astype(np.int64)
+        answers = answers.append_column(model, _pack_runs(totals[places], sizes))
     return answers
 
 
-def _losses(block: _Block, answers: pa.Table, unigrams: np.ndarray, strength: float) -> pa.Table:
-    def bigram_counts(model: str) -> np.ndarray:
-        totals = np.empty(len(block.bigrams))
-        totals[block.by_shard] = flat_values(answers[model].take(pc.sort_indices(answers["shard"])))
-        return totals[block.places]
-
+def _losses(block: _Block, answers: pa.Table, sizes: dict[str, int], strength: float) -> pa.Table:
     def loss(pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
         # Each of a document's tokens is also the context of one of them, so ``words`` serves for the contexts too.
-        ratios = (pairs + strength * (words + 1) / (target_size + unigrams.shape[1])) / (words + strength)
+        ratios = (pairs + strength * (words + 1) / (target_size + distinct_tokens)) / (words + strength)
         return -np.add.reduceat(np.log2(ratios), offsets_of(block.lengths)[:-1]) / block.lengths
 
-    own_pairs, own_words = block.own_counts(block.places), block.own_counts(block.tokens)
-    own_size = np.repeat(block.lengths, block.lengths)
-    target_size = unigrams[0].sum() - own_size * block.in_target
-    scale = target_size / np.maximum(unigrams[1].sum() - own_size, 1)
+    own_pairs, own_words = block.own_counts(block.bigrams), block.own_counts(block.unigrams)
+    own_size, distinct_tokens = np.repeat(block.lengths, block.lengths), sizes["vocabulary"] + UNKNOWN + 1
+    target_size = sizes["target"] - own_size * block.in_target
+    scale = target_size / np.maximum(sizes["background"] - own_size, 1)
+    target, background = (block.dealt.answered(answers, model) for model in ("target", "background"))
     target_loss = loss(
-        bigram_counts("target") - own_pairs * block.in_target, unigrams[0][block.tokens] - own_words * block.in_target
+        target[block.bigrams] - own_pairs * block.in_target, target[block.unigrams] - own_words * block.in_target
     )
     background_loss = loss(
-        (bigram_counts("background") - own_pairs) * scale, (unigrams[1][block.tokens] - own_words) * scale
+        (background[block.bigrams] - own_pairs) * scale, (background[block.unigrams] - own_words) * scale
     )
     columns = [block.rows[ID], block.lengths, block.rows["in_target"], target_loss, background_loss]
     return pa.table(columns, schema=_SCORES)

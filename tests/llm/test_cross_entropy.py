@@ -15,7 +15,7 @@ def losses_by_brute_force(rows, target_ids, settings):
     """Trains both models anew without each document."""
     rows = [(doc_id, (text or "").split()) for doc_id, text in rows if doc_id is not None]
     seen = Counter(word for doc_id, words in rows if doc_id in target_ids for word in words)
-    known = {word for word, n in seen.items() if n >= max(settings.min_count, settings.min_share * seen.total())}
+    known = {word for word, n in seen.items() if n >= settings.min_count}
     tokens = [[END, *(word if word in known else UNKNOWN for word in words), END] for _, words in rows]
     bigrams = [Counter(zip(each, each[1:], strict=False)) for each in tokens]
     background = sum(bigrams, Counter())
@@ -39,7 +39,7 @@ def losses_by_brute_force(rows, target_ids, settings):
 
 
 @pytest.mark.parametrize(
-    ("model", "block_tokens"), [(BigramSettings(), 1 << 20), (BigramSettings(min_share=0.01, strength=3), 9000)]
+    ("model", "block_tokens"), [(BigramSettings(), 1 << 20), (BigramSettings(min_count=8, strength=3), 9000)]
 )
 def test_losses_equal_those_of_models_trained_without_the_document(documents, frame, model, block_tokens):
     chance = random.Random(1)
@@ -50,6 +50,21 @@ def test_losses_equal_those_of_models_trained_without_the_document(documents, fr
     np.testing.assert_allclose(sorted(found), sorted(losses_by_brute_force(rows, target_ids, model)), atol=1e-9)
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(documents, frame):
+    rows = list(enumerate([*["ta " * 700_000] * 3, "rare pair", "rare pair", "rare pair", "other junk"]))
+    target = frame([(doc_id,) for doc_id in range(5)], "doc_id bigint")
+    found = sorted(cross_entropy_difference(documents(rows), target).collect())
+    assert found[5].target_loss < found[6].target_loss
+    np.testing.assert_allclose(found, sorted(losses_by_brute_force(rows, range(5), BigramSettings())), atol=1e-9)
+
+
+@pytest.mark.parametrize("texts", [["a b c", "", "c b d", None, "d e a", "e f b"], ["", None, " "]])
+def test_words_are_counted_across_blocks_of_which_some_have_none(documents, frame, texts):
+    rows, target = list(enumerate(texts)), frame([(doc_id,) for doc_id in range(5)], "doc_id bigint")
+    found = sorted(cross_entropy_difference(documents(rows), target, block_tokens=1).collect())
+    np.testing.assert_allclose(found, sorted(losses_by_brute_force(rows, range(5), BigramSettings())), atol=1e-9)
+
+
 def test_word_order_alone_tells_unlabelled_target_text_from_the_rest(documents, frame):
     chance = random.Random(2)
     texts = [sorted(prose(chance, 100, 30).split()) for _ in range(300)]
