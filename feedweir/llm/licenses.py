@@ -28,6 +28,9 @@ from feedweir.llm.words import Words
 _WORD_CHARACTERS = r"\p{L}\p{N}"
 _WORD = regex.compile(f"[{_WORD_CHARACTERS}]+")
 
+# So many of a template's words close together are no chance, and count however far off the others lie.
+_PASSAGE = 8
+
 _MATCHES = "array<struct<license: string, terms: string, coverage: double, start: bigint, end: bigint>>"
 _MATCH = pa.struct({"license": "string", "terms": "string", "coverage": "double", "start": "int64", "end": "int64"})
 
@@ -39,8 +42,11 @@ def scan_licenses(
 
     Words are runs of letters and digits in any case, so comment marks and line breaks don't matter. A
     match's ``coverage`` is the share of the template's words that align, and ``start`` and ``end`` count
-    code points. Of overlapping matches the one stays with the most aligned words, less those missing
-    or inserted; ties go to the stricter terms and then to the earlier template.
+    code points. Of matches that share a word the one stays with the most aligned words, less those missing
+    or inserted (eight at most per insertion); ties go to the stricter terms and then to the earlier template.
+
+    Aligned words may lie two words plus a quarter of the template's length apart. Between passages that
+    quote eight of its words in a row, text of any length may be inserted.
 
     A null or empty text has no matches, and a very long one is scanned whole. A repeated row is returned
     as often as it occurs, a row without an id is left out, and an empty table gives no rows.
@@ -59,20 +65,19 @@ def scan_licenses(
 
 
 class _Alignment(NamedTuple):
-    """Where a template lies among a text's words, from ``first`` to ``last``."""
+    """The ``positions`` of a text's words that align with a template's."""
 
     pattern: _Pattern
-    aligned: int
-    first: int
-    last: int
+    positions: np.ndarray
 
     def merit(self) -> tuple[int, int]:
-        unexplained = len(self.pattern.words) + self.last - self.first + 1 - 2 * self.aligned
-        return self.aligned - unexplained, self.pattern.strictness
+        missing = len(self.pattern.words) - len(self.positions)
+        inserted = np.minimum(np.diff(self.positions) - 1, _PASSAGE).sum()
+        return len(self.positions) - missing - inserted, self.pattern.strictness
 
 
 class _Pattern:
-    """A template's words, how many of them must align, and how far apart in the text two neighbours may lie."""
+    """A template's words, how many of them must align, and how far apart two neighbours in a passage may lie."""
 
     def __init__(self, template: LicenseTemplate, min_coverage: float) -> None:
         self.template, self.strictness = template, TERMS_BY_STRICTNESS.index(template.terms)
@@ -81,24 +86,38 @@ class _Pattern:
         if not self.words or not self.counts.keys() >= set(self.essential):
             raise ValueError(f"a template of {template.license} has no words, or lacks an essential one")
         self.needed = math.ceil(round(min_coverage * len(self.words), 9))
-        self.reach = min(2 + len(self.words) // 4, 25)
+        self.reach = 2 + len(self.words) // 4
+        self.phrases = {tuple(self.words[at : at + _PASSAGE]) for at in range(len(self.words) - _PASSAGE + 1)}
 
     def alignments(self, words: Sequence[str]) -> Iterator[_Alignment]:
         """Windows of twice the template's length keep its words unique even where a text repeats it."""
-        hits = np.flatnonzero([word in self.counts for word in words])
         size = len(self.words)
-        for stretch in np.split(hits, np.flatnonzero(np.diff(hits) > self.reach) + 1):
+        for stretch in self._stretches(words):
             for start in range(0, len(stretch) - self.needed + 1, max(1, size // 2)):
                 window = stretch[start : start + 2 * size]
                 seen = [words[position] for position in window]
                 if (Counter(seen) & self.counts).total() >= self.needed:
-                    yield from self._unbroken([(window[here], there) for here, there in align(seen, self.words)])
+                    yield from self._whole([(window[here], there) for here, there in align(seen, self.words)])
 
-    def _unbroken(self, pairs: list[tuple[int, int]]) -> Iterator[_Alignment]:
+    def _stretches(self, words: Sequence[str]) -> Iterator[np.ndarray]:
+        """Where the template's words are dense, and then all quoted passages as one, without and with their margins."""
+        hits = np.flatnonzero([word in self.counts for word in words])
+        yield from np.split(hits, np.flatnonzero(np.diff(hits) > self.reach) + 1)
+        if starts := [at for at in hits if tuple(words[at : at + _PASSAGE]) in self.phrases]:
+            for margin in (0, self.reach):
+                is_near = np.zeros(len(words), bool)
+                for at in starts:
+                    is_near[max(0, at - margin) : at + _PASSAGE + margin] = True
+                yield hits[is_near[hits]]
+
+    def _whole(self, pairs: list[tuple[int, int]]) -> Iterator[_Alignment]:
+        """All of an alignment counts, but for stray words far before its first passage or after its last."""
         table = np.array(pairs)
-        for run in np.split(table, np.flatnonzero(np.diff(table[:, 0]) > self.reach) + 1):
-            if len(run) >= self.needed and {self.words[there] for there in run[:, 1]}.issuperset(self.essential):
-                yield _Alignment(self, len(run), run[0, 0], run[-1, 0])
+        runs = np.split(table, np.flatnonzero(np.diff(table[:, 0]) > self.reach) + 1)
+        if passages := [at for at, run in enumerate(runs) if len(run) >= min(_PASSAGE, self.needed)]:
+            kept = np.concatenate(runs[passages[0] : passages[-1] + 1])
+            if len(kept) >= self.needed and {self.words[there] for there in kept[:, 1]}.issuperset(self.essential):
+                yield _Alignment(self, kept[:, 0])
 
 
 def _scan(patterns: Sequence[_Pattern], batches: Batches) -> Batches:
@@ -134,11 +153,12 @@ def _matches(text: str, patterns: Sequence[_Pattern]) -> list[tuple]:
     words = _lowered([text[start:end] for start, end in spans])
     alignments = [alignment for pattern in patterns for alignment in pattern.alignments(words)]
     is_taken, matches = np.zeros(len(words), bool), []
-    for pattern, aligned, first, last in sorted(alignments, key=_Alignment.merit, reverse=True):
-        if not is_taken[first : last + 1].any():
-            is_taken[first : last + 1] = True
-            template, coverage = pattern.template, aligned / len(pattern.words)
-            matches.append((template.license, template.terms, coverage, spans[first][0], spans[last][1]))
+    for pattern, positions in sorted(alignments, key=_Alignment.merit, reverse=True):
+        if not is_taken[positions].any():
+            is_taken[positions] = True
+            template, coverage = pattern.template, len(positions) / len(pattern.words)
+            start, end = spans[positions[0]][0], spans[positions[-1]][1]
+            matches.append((template.license, template.terms, coverage, start, end))
     return sorted(matches, key=lambda match: match[3:])
 
 

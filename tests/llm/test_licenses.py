@@ -53,6 +53,24 @@ def test_edited_and_repeated_notices_are_found_where_they_lie(documents):
     assert 0.95 < row.matches[0].coverage < 1 and row.terms == RESTRICTED
 
 
+def test_a_license_is_found_whole_around_an_inserted_paragraph_of_any_length(documents):
+    # Made up for the test: paragraphs without and with words of the license.
+    clause = "The licensee shall send a postcard to the authors of this software. "
+    paragraphs = [*(prose(random.Random(4), length) for length in (25, 60, 5000)), clause * 3, clause * 200]
+    texts = [MIT_TEXT.replace("THE SOFTWARE IS", f"{each} THE SOFTWARE IS").strip(".\n") for each in paragraphs]
+    scanned = scan_licenses(documents(list(enumerate(texts)))).selectExpr("doc_id", "inline(matches)")
+    assert_rows(scanned.drop("terms"), [(i, "MIT", 1.0, 0, len(text)) for i, text in enumerate(texts)])
+
+
+def test_a_notice_inside_a_license_and_a_distant_copy_are_matches_of_their_own(documents):
+    # Made up for the test: a license that a stricter notice interrupts.
+    filler = prose(random.Random(5), 100)
+    interrupted = MIT_TEXT.replace("THE SOFTWARE IS", f"{filler} All rights reserved. THE SOFTWARE IS")
+    [row] = scan_licenses(documents([(1, f"{interrupted} {filler} {MIT_TEXT}")])).collect()
+    assert [match.license for match in row.matches] == ["MIT", "LicenseRef-All-Rights-Reserved", "MIT"]
+    assert {match.coverage for match in row.matches} == {1.0} and row.terms == RESTRICTED
+
+
 def test_scattered_or_reordered_words_and_other_names_are_no_license(documents):
     texts = [
         "All of you know that these rights were once reserved",
