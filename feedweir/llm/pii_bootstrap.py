@@ -7,12 +7,14 @@ that a confident pattern points to. Copies of a document add no edge, so they ad
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.stored import Stored, store
+from feedweir.storage.locations import OwnFolders
 
 _CONTEXT_CHARACTERS = 48
 _WORD, _GAP = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]*+"
@@ -25,11 +27,14 @@ class Bootstrap:
     Seeds have confidence 1, and a learnt instance that of its best pattern. Confidence thus fades with
     each round, which keeps the kinds from drifting. With the defaults a pattern needs eight known
     instances to vouch for one more.
+
+    Learning goes on until no confident pattern points to an unknown instance, unless ``rounds`` is given.
+    It always ends, since every round adds an instance.
     """
 
     min_confidence: float = 0.8
     doubt: float = 1.0
-    rounds: int = 4
+    rounds: int | None = None
 
 
 def context_patterns(before: Column, after: Column) -> Column:
@@ -56,20 +61,24 @@ def learn_instances(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap,
     """The seeds and all instances learnt from them: ``value``, ``kind`` and ``confidence``.
 
     ``mentions`` has a ``value`` and its ``patterns``, and ``seeds`` a ``value`` and its ``kind``. Each
-    round is stored below ``folder``. Hot patterns and values only meet aggregations, and joins with a side
-    that is broadcast by its size or else split by adaptive execution.
+    round is stored below ``folder`` until the next is written. Hot patterns and values only meet aggregations,
+    and joins with a side that is broadcast by its size or else split by adaptive execution.
     """
     edges = store(mentions.select("value", F.explode("patterns").alias("pattern")).distinct(), f"{folder}/edges").rows
     known = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     known = _store_by(known, "value", f"{folder}/seeds")
-    for number in range(settings.rounds):
+    results = OwnFolders(mentions.sparkSession)
+    for _ in itertools.count() if settings.rounds is None else range(settings.rounds):
+        earlier, current = list(results), results.new(folder)
         labelled = edges.join(known.side(), "value", "left")
-        patterns = _store_by(_promising_patterns(labelled, settings), "pattern", f"{folder}/patterns-{number}")
+        patterns = _store_by(_promising_patterns(labelled, settings), "pattern", f"{current}/patterns")
         if not patterns.count:
             break
         vouched = labelled.where(F.isnull("kind")).select("value", "pattern").join(patterns.side(), "pattern")
         learnt = vouched.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        known = _store_by(known.rows.unionByName(learnt.select("value", "best.*")), "value", f"{folder}/known-{number}")
+        known = _store_by(known.rows.unionByName(learnt.select("value", "best.*")), "value", f"{current}/known")
+        for path in earlier:
+            results.remove(path)
     return known.rows
 
 
