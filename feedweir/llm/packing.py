@@ -8,11 +8,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.best_fit import RESIDUAL_NORM, RULES, assign_bins
-from feedweir.llm.bit_packing import pack, unpack, width_for
+from feedweir.llm.bit_packing import pack, packed_size, unpack, width_for
 from feedweir.llm.corpus import ID, TEXT, texts_of
 from feedweir.llm.tasks import Batches, in_small_batches, list_array, map_batches, map_texts, offsets_of, runs_of
 from feedweir.llm.tokenizer import load_encoder
@@ -103,7 +104,8 @@ def pack_documents(
     if not 0 < group_pieces < 1 << _GROUP_BITS - 2:
         raise ValueError(f"{group_pieces} pieces cannot form a group")
     spark = documents.sparkSession
-    width = width_for(max(load_encoder(tokenizer_file).largest_id, end_id))
+    # An id takes whole bytes, so all pieces of a batch are packed and unpacked at once.
+    width = 8 * packed_size(1, width_for(max(load_encoder(tokenizer_file).largest_id, end_id)))
     cut = map_texts(texts_of(documents), partial(_cut, tokenizer_file, end_id, capacity.longest_piece, width), _CUT)
     labelled = cut.withColumn("kind", F.when(F.col("length") == capacity.tokens, _WHOLE).otherwise(_SHORT))
     files = write_split(labelled, scratch_path(spark, "pieces"), "kind", (_WHOLE, _SHORT))
@@ -132,7 +134,7 @@ def _cut(tokenizer_file: str, end_id: int, longest: int, width: int, batches: Ba
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "ids": [pack(part, width) for part in np.split(ids, np.cumsum(end - start)[:-1])],
+                "ids": _split_bytes(pack(ids, width), (end - start) * (width // 8)),
             }
         )
 
@@ -161,6 +163,12 @@ def _unpack_all(width: int, batches: Batches) -> Batches:
 
 
 def _unpacked(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    packed = zip(pieces["ids"].to_pylist(), pieces["length"].to_pylist(), strict=True)
-    ids = pa.array([unpack(each, width, length).tobytes() for each, length in packed], pa.binary())
-    return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", ids)
+    lengths = np.asarray(pieces["length"])
+    (packed,) = pc.binary_join(list_array(pieces["ids"], [len(pieces)]), b"")
+    ids = unpack(packed.as_buffer(), width, lengths.sum())
+    return pieces.set_column(pieces.schema.get_field_index("ids"), "ids", _split_bytes(ids, lengths * ids.itemsize))
+
+
+def _split_bytes(content: bytes | np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    _, offsets = pa.array(offsets_of(sizes), pa.int32()).buffers()
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(content)])

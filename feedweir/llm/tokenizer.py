@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -13,20 +13,27 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from feedweir.llm.tasks import flat_values, list_array, offsets_of, runs_of
-from feedweir.llm.words import hashes_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# How much text a worker remembers the ids of. When that is full, it keeps the words that it met first.
-REMEMBERED_BYTES = 8 << 20
-_MOST_WORDS, _SLOTS = 1 << 20, 1 << 22
+# The room in which a worker remembers words and their ids. A sixteenth of it is for long words.
+REMEMBERED_BYTES = 48 << 20
+
+# How many 64-bit integers spell a word that is looked up, and how many words are looked up at once.
+_SHORT_WIDTH, _LONG_WIDTH, _RUN_WORDS = 2, 6, 1 << 18
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 # The library holds about a hundred bytes per token, so it gets this much text per call.
 _CALL_BYTES = 32 << 10
-_JOINED_BYTES = 1 << 10
+_JOINED_BYTES, _JOINED_WORDS = 1 << 10, 32
 
 _SPACES, _MARKS = b" \n", b".,"
 
+# Words that the standard pattern leaves whole, and a character to put between them, as text and as a token.
+_LETTERS_ONLY = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-Ρά-ώЀ-џ]+$"
+_GAP, _GAP_TOKEN = "\x00", "Ā"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Executors need it at the same path."""
@@ -45,7 +52,7 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     No token of a byte-level tokenizer reaches from a word into the space, comma or full stop after it.
-    For such a tokenizer, texts are cut at these places and each distinct word is encoded only once.
+    For such a tokenizer, texts are cut at these places and a word that was met lately is not encoded again.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -53,7 +60,11 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
-        self._memory = _Memory(self._encode_words) if _is_plain_byte_level(tokenizer) else None
+        self._memory, self._unsplit, self._gap_id = None, _without_pattern(tokenizer), _gap_id(tokenizer, vocabulary)
+        if _is_plain_byte_level(tokenizer):
+            id_type, share = np.min_scalar_type(self.largest_id), REMEMBERED_BYTES // 16
+            long_words = _Memory(self._encode_new, id_type, share, _LONG_WIDTH, wider_than=_SHORT_WIDTH)
+            self._memory = _Memory(long_words.ids_of, id_type, REMEMBERED_BYTES - share, _SHORT_WIDTH)
         self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
@@ -61,68 +72,131 @@ class Encoder:
         """The ids of all texts, each followed by ``end_id``, and how many belong to each text."""
         texts = texts.cast(pa.large_string())
         words, first_words = _cut_after_words(texts) if self._memory else (texts, np.arange(len(texts) + 1))
-        lists = self._memory.ids_of(words) if self._memory else self._encode_each(words)
+        lists = self._memory.ids_of(words) if self._memory else _encode_each(self._tokenizer, words)
         bounds = np.asarray(lists.offsets, np.int64)[first_words]
         return np.insert(flat_values(lists), bounds[1:], end_id), np.diff(bounds) + 1
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.uint32()))]
-        for run in runs_of(np.asarray(pc.binary_length(texts)), _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[run].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            lists.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))))
-        return pa.concat_arrays(lists)
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        if self._gap_id is None:
+            return self._encode_words(words)
+        is_plain = np.asarray(pc.match_substring_regex(words, _LETTERS_ONLY))
+        lists = [self._encode_letters(words.filter(is_plain)), self._encode_words(words.filter(~is_plain))]
+        places = np.where(is_plain, np.cumsum(is_plain), len(lists[0]) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(lists).take(places)
+
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        """Splitting costs the library more than merging does. These words need none, only a gap that never merges."""
+        gap, nothing = (pa.scalar(text, words.type) for text in (_GAP, ""))
+        content, bounds = _content_of(pc.binary_join_element_wise(words, nothing, gap))
+        cuts = np.append(bounds[:-1:_JOINED_WORDS], bounds[-1])
+        ids = flat_values(_encode_each(self._unsplit, _pieces(content, cuts)))
+        is_gap = ids == self._gap_id
+        return list_array(ids[~is_gap], np.diff(np.flatnonzero(is_gap), prepend=-1) - 1)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Neighbours that would be cut apart again are encoded as one text, and told apart by the tokens' bytes."""
         content, bounds = _content_of(words)
         apart = ~_may_cut(content)[bounds] | (np.diff(bounds // _JOINED_BYTES, prepend=-1) > 0)
-        ids = flat_values(self._encode_each(_pieces(content, bounds[apart])))
+        ids = flat_values(_encode_each(self._tokenizer, _pieces(content, bounds[apart])))
         return list_array(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)))
 
 
 class _Memory:
-    """The ids of words met before. A word's hash names one slot, and what is found there is compared with it.
+    """The ids of words met lately. A word's hash names one slot, and what is found there is compared with it.
 
-    Words and ids lie end to end in room that is reserved once, so adding some copies none of the others.
-    A word has no more ids than bytes. Free slots point to the first word, which is empty.
+    A slot holds a word in ``width`` integers, and then ``4 * width`` numbers: its ids, and last their count.
+    It goes to the word that missed it last, so the memory follows a vocabulary that changes. Words that
+    would fit the width ``wider_than`` are not kept. Free slots hold the empty word.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode, self._slots, self._count = encode, np.zeros(_SLOTS, np.int32), 1
-        self._text, self._text_bounds = np.zeros(REMEMBERED_BYTES, np.uint8), np.zeros(_MOST_WORDS + 1, np.int64)
-        self._ids, self._id_bounds = np.zeros(REMEMBERED_BYTES, np.uint32), np.zeros(_MOST_WORDS + 1, np.int32)
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], id_type: np.dtype, room: int, width: int, wider_than: int = 0
+    ) -> None:
+        self._encode, self._id_type, self._width, self._wider_than = encode, id_type, width, wider_than
+        slot_bytes = 8 * width + 4 * width * id_type.itemsize
+        self._slots = np.zeros((max(1, room // slot_bytes), slot_bytes // 8), np.uint64)
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
-        encoded = words.dictionary_encode()
-        slots = (hashes_of(encoded.dictionary) % _SLOTS).astype(np.intp)
-        places, filled = self._slots[slots], slice(self._count + 1)
-        found_words = _pieces(pa.py_buffer(self._text), self._text_bounds[filled]).take(places)
-        found_ids = pa.ListArray.from_arrays(self._id_bounds[filled], self._ids).take(places)
-        is_new = np.asarray(pc.not_equal(found_words, encoded.dictionary))
-        new_words = encoded.dictionary.filter(is_new)
-        new_ids = self._encode(new_words)
-        self._remember(new_words, new_ids, slots[is_new])
-        choices = np.where(is_new, len(places) + np.cumsum(is_new) - 1, np.arange(len(places)))
-        return pa.concat_arrays([found_ids, new_ids]).take(choices[np.asarray(encoded.indices)])
+        runs = (self._look_up(words[first : first + _RUN_WORDS]) for first in range(0, len(words), _RUN_WORDS))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.uint32())), *runs])
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        spelling = _as_integers(words, self._width)
+        hashes = reduce(lambda mixed, part: (mixed ^ mixed >> 32 ^ part) * _GOLDEN_RATIO, spelling, np.uint64(0))
+        slots = ((hashes >> 32) * len(self._slots) >> 32).view(np.int64)
+        found = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero(reduce(np.logical_or, map(np.not_equal, found.T, spelling)))
+
+        new_words = words.take(missed).dictionary_encode()
+        new_ids, codes = self._encode(new_words.dictionary), np.asarray(new_words.indices)
+        examples = np.empty(len(new_ids), np.intp)
+        examples[codes] = missed
+        self._remember(new_words.dictionary, new_ids, slots[examples])
+
+        numbers, new_bounds = found.view(self._id_type), np.asarray(new_ids.offsets)
+        starts = np.arange(8 * self._width // self._id_type.itemsize, numbers.size, numbers.shape[1])
+        counts = numbers[:, -1].astype(np.intp)
+        starts[missed], counts[missed] = numbers.size + new_bounds[codes], np.diff(new_bounds)[codes]
+        ids = np.concatenate([numbers.ravel(), flat_values(new_ids).astype(self._id_type)])
+        return list_array(ids.take(_places(starts, counts)).astype(np.uint32), counts)
 
     def _remember(self, words: pa.Array, ids: pa.ListArray, slots: np.ndarray) -> None:
-        """Add as many of the words as there is room for."""
-        (content, bounds), first = _content_of(words), self._count
-        free_bytes = len(self._text) - self._text_bounds[first]
-        count = min(np.searchsorted(bounds[1:], free_bytes, "right"), _MOST_WORDS - first)
-        _append(self._text, self._text_bounds[first:], np.frombuffer(content, np.uint8), bounds[: count + 1])
-        _append(self._ids, self._id_bounds[first:], flat_values(ids), np.asarray(ids.offsets)[: count + 1])
-        free = np.flatnonzero(self._slots[slots[:count]] == 0)
-        self._slots[slots[free]] = first + free
-        self._count += count
+        """Give each slot to one of the words that ask for it and fit it."""
+        counts = np.diff(ids.offsets)
+        widths = np.maximum(np.asarray(pc.binary_length(words)) // 8, counts // 4) + 1
+        fitting = np.flatnonzero((widths > self._wider_than) & (widths <= self._width))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        kept, numbers = fitting[firsts], np.zeros((len(slots), 4 * self._width), self._id_type)
+        numbers.put(_places(np.arange(len(kept)) * numbers.shape[1], counts[kept]), flat_values(ids.take(kept)))
+        numbers[:, -1] = counts[kept]
+        self._slots[slots] = np.column_stack([*_as_integers(words.take(kept), self._width), numbers.view(np.uint64)])
+
+
+def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts`` consecutive numbers from each of ``starts`` on, end to end."""
+    offsets = offsets_of(counts)
+    return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
-def _append(values: np.ndarray, bounds: np.ndarray, new_values: np.ndarray, new_bounds: np.ndarray) -> None:
-    """Lay lists, whose ``new_bounds`` count from 0, into ``values`` from the first of ``bounds`` on."""
-    start, size = bounds[0], new_bounds[-1]
-    values[start : start + size] = new_values[:size]
-    bounds[: len(new_bounds)] = start + new_bounds
+def _as_integers(words: pa.LargeStringArray, width: int) -> list[np.ndarray]:
+    """The first bytes of each word as ``width`` 64-bit integers, padded with zeros. The last byte takes its length.
+
+    In a word that is too long for that, this byte is at least ``8 * width``, so it equals none that fits.
+    """
+    content, bounds = _content_of(words)
+    eights = np.ndarray(len(content) + 8 * width - 7, "<u8", bytes(content) + bytes(8 * width), strides=(1,))
+    lengths, possible = np.minimum(np.diff(bounds), 8 * width), np.arange(8 * width + 1)
+    parts = [
+        eights[skipped:][bounds[:-1]] & _FIRST_BYTES[np.clip(possible - skipped, 0, 8)].take(lengths)
+        for skipped in range(0, 8 * width, 8)
+    ]
+    parts[-1] |= lengths.view(np.uint64) << 56
+    return parts
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    lists = [pa.array([], pa.list_(pa.uint32()))]
+    for run in runs_of(np.asarray(pc.binary_length(texts)), _CALL_BYTES):
+        ids = [each.ids for each in tokenizer.encode_batch_fast(texts[run].to_pylist(), add_special_tokens=False)]
+        lists.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))))
+    return pa.concat_arrays(lists)
+
+
+def _without_pattern(tokenizer: Tokenizer) -> Tokenizer:
+    """A byte-level tokenizer that shares the model, and takes each text as one word."""
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
+
+
+def _gap_id(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> int | None:
+    """The id of the gap, if it is part of no other token and merges alone decide the ids of a word of letters."""
+    is_usable = (
+        [token for token in vocabulary if _GAP_TOKEN in token] == [_GAP_TOKEN]
+        and not getattr(tokenizer.model, "ignore_merges", False)
+        and not any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    )
+    return vocabulary[_GAP_TOKEN] if is_usable else None
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -157,13 +231,15 @@ def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
 def _may_cut(content: pa.Buffer) -> np.ndarray:
     """For each place between bytes, whether a space follows a visible character there, or a mark a letter.
 
-    Only ASCII and two-byte characters are recognised. Missing other places just makes pieces longer.
+    A single line break is also cut off a capital after it. Only ASCII and two-byte characters are
+    recognised. Missing other places just makes pieces longer.
     """
     data = np.frombuffer(content, np.uint8)
     before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (before > 0x20) & (before < 0x7F)
     is_cut[2:-1] |= (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
     is_cut[1:-1] &= (after == _SPACES[0]) | (after == _SPACES[1])
+    is_cut[1:-1] |= is_cut[:-2] & (before == _SPACES[1]) & (after >= ord("A")) & (after <= ord("Z"))
     is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == _MARKS[0]) | (after == _MARKS[1]))
     return is_cut
 

@@ -1,5 +1,6 @@
 import io
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,34 @@ def test_the_encoder_gives_the_librarys_ids(monkeypatch, name, remembered):
         assert [each.tolist() for each in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+@pytest.mark.parametrize("added", [[], ["ab"]])
+def test_words_of_every_length_and_alphabet_keep_their_own_ids(tokenizer_file, added):
+    library = Tokenizer.from_file(tokenizer_file)
+    library.add_tokens(added)
+    # Made up for the test: words that differ only at their end, and every two-byte character inside a word.
+    texts = [f"x {letter * size}{end} y" for letter in "aéя" for size in range(70) for end in ("", "b", "\x00", "1")]
+    texts += [f"the t{chr(code)}he {chr(code)}" for code in range(0x800)]
+    expected = [[*library.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    encoder = Encoder(library)
+    for _ in range(3):
+        ids, lengths = encoder.encode(pa.array(texts), END_ID)
+        assert [each.tolist() for each in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
+def test_words_that_come_after_the_memory_filled_up_are_not_encoded_over_and_over(monkeypatch, tokenizer_file):
+    monkeypatch.setattr("feedweir.llm.tokenizer.REMEMBERED_BYTES", 8000)
+    library = Tokenizer.from_file(tokenizer_file)
+    watched = Mock(wraps=library, normalizer=None, model=library.model, pre_tokenizer=library.pre_tokenizer)
+    encoder, later = Encoder(watched), pa.array(["another1 vocabulary2 with_a_word_of_many_bytes3"])
+    for first in range(0, 2000, 100):
+        encoder.encode(pa.array([" ".join(f"w{number}" for number in range(first, first + 100))]), END_ID)
+    encoder.encode(later, END_ID)
+    calls = watched.encode_batch_fast.call_count
+    ids, _ = encoder.encode(later, END_ID)
+    assert watched.encode_batch_fast.call_count == calls > 0
+    assert ids.tolist() == [*library.encode(later[0].as_py(), add_special_tokens=False).ids, END_ID]
+
+
 @pytest.mark.parametrize("width", range(1, 33))
 def test_values_are_packed_bit_by_bit_and_come_back(width):
     for count in (0, 1, 7, 8, 9, 101):
