@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.functions.columns import all_of, named, quoted
+from feedweir.operators.duplicates import distinct_on_hot_keys
 from feedweir.operators.joins import bytes_in_memory, fits_broadcast, shuffled
 
 # Serial numbers and times, whose recent values tend to arrive together.
@@ -36,6 +37,16 @@ def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key of a stored table once, where null equals null.
+
+    This reads the key's columns several times, but shuffles far fewer bytes than ``distinct`` does: in
+    ranges, neighbouring keys stay together and compress well.
+    """
+    keys = distinct_on_hot_keys(rows.select(*map(quoted, key)), key)
+    return keys.repartitionByRange(*map(quoted, cluster_order(rows.schema, key))).distinct()
+
+
 @dataclass(frozen=True)
 class KeyExtent:
     """Where a batch's keys lie. ``in_range`` holds for all of them, and Parquet scans skip row groups by it."""

@@ -37,12 +37,29 @@ def distinct_on_key(rows: DataFrame, key: Sequence[str], latest: Sequence[str] =
     values = [name for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
-    order = [F.desc_nulls_last(quoted(name)) for name in latest if name in values]
-    order += [F.asc_nulls_last(quoted(name)) for name in values if name not in latest]
-    rank = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*survivor_first(values, latest)))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def survivor_first(values: Sequence[str], latest: Sequence[str]) -> list[Column]:
+    """The order of a key's rows in which the one that ``distinct_on_key`` keeps comes first."""
+    order = [F.desc_nulls_last(quoted(name)) for name in latest if name in values]
+    return order + [F.asc_nulls_last(quoted(name)) for name in values if name not in latest]
+
+
+def distinct_on_hot_keys(rows: DataFrame, key: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
+    """Like ``distinct_on_key`` for the keys that could overload a task. The other rows all stay, unshuffled.
+
+    One pass finds every key that has more than one in ``MAX_HOT_KEYS`` of the rows, and some that have not.
+    """
+    digest = f"xxhash64({', '.join(map(quoted, key))})"
+    (frequent,) = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], 1 / MAX_HOT_KEYS).first()
+    if not frequent:
+        return rows
+    is_hot = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in frequent)})")
+    return rows.where(~is_hot).union(distinct_on_key(rows.where(is_hot), key, latest))
+
+
 def count_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key without nulls of either table, with its ``row_count`` in ``rows`` and whether it ``is_stored``.
 

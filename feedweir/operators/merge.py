@@ -24,7 +24,7 @@ from feedweir.functions.columns import all_of, holds, literal, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.conversion import constant
 from feedweir.operators.clustering import cluster_order
-from feedweir.operators.duplicates import distinct_on_key
+from feedweir.operators.duplicates import distinct_on_hot_keys, distinct_on_key, survivor_first
 from feedweir.operators.joins import shuffled
 
 ACTION = "action"
@@ -98,8 +98,9 @@ def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: Me
     if unknown := [name for name in (*policy.latest, *policy.stamp) if name not in spec.names]:
         raise ValueError(f"the merge policy names columns that {spec.name} lacks: {', '.join(unknown)}")
     supplied = supplied_columns(source, spec)
-    winners = distinct_on_key(source.select(*map(quoted, spec.key + supplied)), spec.key, policy.latest)
-    left = winners.withColumn("_delivered", F.lit(True)).alias(_INCOMING)
+    thinned = distinct_on_hot_keys if how == CLUSTERED else distinct_on_key
+    contenders = thinned(source.select(*map(quoted, spec.key + supplied)), spec.key, policy.latest)
+    left = contenders.withColumn("_delivered", F.lit(True)).alias(_INCOMING)
     right = destination.withColumn("_writable", policy.may_overwrite).alias(_EXISTING)
     is_protected = ~existing("_writable")
     if policy.rival_column:
@@ -111,7 +112,10 @@ def match(source: DataFrame, destination: DataFrame, spec: TableSpec, policy: Me
         .when(differs(name for name in supplied if name not in policy.stamp), CHANGED)
         .otherwise(UNCHANGED)
     )
-    paired = _pair_in_ranges(left, right, spec) if how == CLUSTERED else left.join(shuffled(right), spec.key, how)
+    if how == CLUSTERED:
+        paired = _pair_in_ranges(left, right, spec, survivor_first(supplied, policy.latest))
+    else:
+        paired = left.join(shuffled(right), spec.key, how)
     return (paired if policy.insert else paired.where(existing("_writable").isNotNull())).withColumn(EFFECT, effect)
 
 
@@ -153,19 +157,30 @@ def as_actions(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ACTION, F.when(effect.isin(CHANGED, UNCHANGED), UPDATED).otherwise(effect)).drop(EFFECT)
 
 
-def _pair_in_ranges(left: DataFrame, right: DataFrame, spec: TableSpec) -> DataFrame:
-    """Spark joins by hash only. So both sides go into one shuffle by range, where a key's rows meet in a window."""
+def _pair_in_ranges(left: DataFrame, right: DataFrame, spec: TableSpec, winner_first: Sequence[Column]) -> DataFrame:
+    """Spark joins by hash only. So both sides go into one shuffle by range, where a key's rows meet in a window.
+
+    The window also picks the source's winner. Rows thus travel once, and beside their neighbours, with
+    which they compress well.
+    """
     order = list(map(quoted, cluster_order(spec.schema, spec.key)))
-    left, right = (
-        rows.select(*order, F.struct(*(quoted(name) for name in rows.columns if name not in spec.key)).alias(side))
-        for rows, side in ((left, _INCOMING), (right, _EXISTING))
-    )
     both = left.unionByName(right, allowMissingColumns=True).repartitionByRange(*order)
-    same_key = Window.partitionBy(*order)
-    paired = both.withColumns(
-        {_INCOMING: F.first(_INCOMING, ignorenulls=True).over(same_key), "_stored": F.count(_EXISTING).over(same_key)}
+    in_order = Window.partitionBy(*order).orderBy(F.asc_nulls_last("_delivered"), *winner_first)
+    same_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delivered, stored = ([name for name in rows.columns if name not in spec.key] for rows in (left, right))
+    firsts = {name: f"_first_{index}" for index, name in enumerate(delivered)}
+    ranked = both.select(
+        "*",
+        *(F.first(quoted(name)).over(same_key).alias(first) for name, first in firsts.items()),
+        F.count("_writable").over(same_key).alias("_stored"),
+        F.row_number().over(in_order).alias("_rank"),
+    )
+    is_delivered, is_stored = F.isnotnull(firsts["_delivered"]), F.isnotnull("_writable")
+    return ranked.where(is_stored | (F.col("_stored") == 0) & (F.col("_rank") == 1)).select(
+        *order,
+        F.struct(*(F.when(is_delivered, F.col(first)).alias(name) for name, first in firsts.items())).alias(_INCOMING),
+        F.struct(*(F.when(is_stored, named(name)).alias(name) for name in stored)).alias(_EXISTING),
     )
-    return paired.where(F.isnotnull(_EXISTING) | (F.col("_stored") == 0)).drop("_stored")
 
 
 def _existing_wins(supplied: Sequence[str], latest: Sequence[str]) -> Column:

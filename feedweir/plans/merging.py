@@ -4,8 +4,8 @@ One pass decides every effect, and its result is written out once. It takes one
 
 - A small batch *patches* the table. It is joined to just its own keys, and only the files that hold a
   changed row are rewritten. A database is always patched.
-- A reload *rebuilds* the files in its range of keys. Their rows are shuffled once, into ranges of the key,
-  and what is written there becomes the table, with each row's effect beside it.
+- A reload *rebuilds* the files in its range of keys. Their rows and the source's are shuffled once, into
+  ranges of the key, and what is written there becomes the table, with each row's effect beside it.
 """
 
 from __future__ import annotations
@@ -186,7 +186,7 @@ class _Rebuild:
         merged = merge_rows(source, reach.rows, destination.spec, policy, CLUSTERED)
         metrics = {effect: F.count_if(F.col(EFFECT) == effect) for effect in EFFECTS}
         split = merged.withColumn(_IS_NEW, F.col(EFFECT) == INSERTED)
-        self.counts: Mapping[str, int] = write_observed(split, self._folder, metrics, split_by=_IS_NEW)
+        self.counts: Mapping[str, int] = write_observed(split, self._folder, metrics, split_by=_IS_NEW, dense=True)
         has_old_rows = sum(self.counts.values()) > self.counts[INSERTED]
         self.new_paths = [f"{self._folder}/{_IS_NEW}=true"] if self.counts[INSERTED] else []
         self._old_paths = [f"{self._folder}/{_IS_NEW}=false"] if has_old_rows else []
@@ -202,7 +202,7 @@ class _Rebuild:
             new_paths = [f"{self._folder}/numbered"]
             # A task reads several small files, whose ranges would otherwise end up in one.
             in_order = changes.inserted.sortWithinPartitions(_RANGE, self._destination.spec.id_column)
-            write_observed(in_order, *new_paths, {"rows": F.count("*")}, split_by=_RANGE)
+            write_observed(in_order, *new_paths, {"rows": F.count("*")}, split_by=_RANGE, dense=True)
         old_files, old_paths = (self._old_files, self._old_paths) if changes.changed_count else ([], [])
         self._destination.swap(old_files, [*old_paths, *new_paths], changes)
         return lambda: self._with_effects(new_paths)

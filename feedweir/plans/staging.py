@@ -49,7 +49,7 @@ def stage(warehouse: Warehouse, table: str, export: Export, cutoff_year: int = D
         else:
             numbered = number_by_position(extract.rows, extract.file_rows)
         rows, folder = normalize(numbered), warehouse.new_folder(table)
-        staged = Staged(table, write_files(rows, folder), extract.yearless_folders)
+        staged = Staged(table, write_files(rows, folder, dense=True), extract.yearless_folders)
     if extract.file_rows is not None and staged.row_count != sum(extract.file_rows.values()):
         raise RuntimeError(f"the export for {table} changed while it was being staged")
     warehouse.publish(table, [folder], rows.schema, {_STAGED: asdict(staged)})

@@ -21,6 +21,8 @@ FILE, ROW = "_file", "_row"
 # where one key repeats, and a task that wrote too many rows would hand them all to one reader.
 _WRITING = {"parquet.block.row.count.limit": 131_072}
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 # Characters that Spark percent-encodes in a file's address, besides spaces and control characters.
 _ENCODED_IN_ADDRESS = '"#%<>?[\\]^`{|}'
 
@@ -43,16 +45,22 @@ def read_files(
     return rows
 
 
-def write_files(rows: DataFrame, folder: str) -> int:
+def write_files(rows: DataFrame, folder: str, *, dense: bool = False) -> int:
     """Write rows to a new folder and return their number, counted during the write."""
-    return write_observed(rows, folder, {"rows": F.count("*")})["rows"]
+    return write_observed(rows, folder, {"rows": F.count("*")}, dense=dense)["rows"]
+
 
+def write_observed(
+    rows: DataFrame, folder: str, metrics: dict[str, Column], split_by: str | None = None, *, dense: bool = False
+) -> dict:
+    """Write rows to a new folder and compute aggregates over them in the same pass.
 
-def write_observed(rows: DataFrame, folder: str, metrics: dict[str, Column], split_by: str | None = None) -> dict:
-    """Write rows to a new folder and compute aggregates over them in the same pass."""
+    ``dense`` files, for large tables that are kept, are compressed with zstd unless the session names a codec.
+    """
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    observed.write.options(**_WRITING).parquet(folder, partitionBy=split_by)
+    codec = rows.sparkSession.conf.get(CODEC_SETTING, "zstd") if dense else None
+    observed.write.options(**_WRITING).parquet(folder, partitionBy=split_by, compression=codec)
     return observation.get
 
 
@@ -76,10 +84,12 @@ class SplitFiles:
         return read_files(self.spark, self.paths(*labels), self.schema)
 
 
-def write_split(rows: DataFrame, folder: str, label_column: str, labels: Sequence[str]) -> SplitFiles:
+def write_split(
+    rows: DataFrame, folder: str, label_column: str, labels: Sequence[str], *, dense: bool = False
+) -> SplitFiles:
     """Split rows by a column that holds one of a few plain ``labels``, in one pass and without a shuffle."""
     metrics = {label: F.count_if(F.col(label_column) == label) for label in labels}
-    counts = write_observed(rows, folder, metrics, split_by=label_column)
+    counts = write_observed(rows, folder, metrics, split_by=label_column, dense=dense)
     schema = StructType([field for field in rows.schema if field.name != label_column])
     return SplitFiles(rows.sparkSession, folder, label_column, schema, counts)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedweir import MergePolicy, TableSpec, merge_into
-from feedweir.operators.clustering import KeyExtent, cluster_order
+from feedweir.operators.clustering import KeyExtent, cluster_order, distinct_keys
+from feedweir.operators.merge import CLUSTERED, merge_rows
 from feedweir.plans import merging
 from feedweir.plans.destinations import WarehouseDestination
 from feedweir.streaming.batches import read_arrivals
@@ -22,6 +23,12 @@ def visits(spark, first, end, value):
     return spark.range(first, end).selectExpr("string(id % 7) AS site", "id AS visit", f"bigint({value}) AS value")
 
 
+def shuffled_rows(rows, capsys):
+    rows.collect()
+    rows.explain("formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", capsys.readouterr().out)]
+
+
 @pytest.fixture
 def many_files(settings):
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -74,6 +81,23 @@ def test_a_reload_shuffles_the_table_once_and_leaves_files_outside_its_range(spa
     assert len(before & set(loaded.read("dest").inputFiles())) >= 0.4 * len(before)
 
 
+def test_a_reload_shuffles_the_source_once_and_a_hot_key_hardly_at_all(spark, capsys):
+    stored = visits(spark, 0, 20_000, "id % 2").select(F.col("visit").alias("objectid"), "*")
+    hot = spark.range(0, 50_000, 1, 4).selectExpr("'1' AS site", "bigint(1) AS visit", "nullif(id, 0) AS value")
+    source = visits(spark, 10_000, 30_000, "nullif(id % 3, 0)").union(visits(spark, 19_500, 20_500, 1)).union(hot)
+    merged = merge_rows(source, stored, SPEC, MergePolicy(), CLUSTERED)
+    assert 40_000 <= sum(shuffled_rows(merged, capsys)) < 44_000
+    assert_rows(merged, merge_rows(source, stored, SPEC, MergePolicy(), "full"))
+
+
+def test_distinct_keys_hold_nulls_and_leave_the_copies_of_a_hot_key_unshuffled(spark, capsys):
+    rows = spark.range(60_000).selectExpr("nullif(string(id % 2), '0') AS site", "if(id < 8000, id div 4, NULL) visit")
+    keys = distinct_keys(rows, SPEC.key)
+    assert 4000 <= sum(shuffled_rows(keys, capsys)) < 10_000
+    assert_rows(keys, rows.distinct())
+    assert distinct_keys(rows.limit(0), SPEC.key).isEmpty()
+
+
 def test_a_running_report_rewrites_only_the_files_near_a_batch(spark, warehouse, many_files, tmp_path):
     def deliver(name, rows):
         write_parquet(tmp_path / "inbox" / f"{name}.parquet", rows.toArrow())
