@@ -25,6 +25,13 @@ _CARRIERS = {
     T.TimestampNTZType: "string",
 }
 
+# Flags and times, which neighbouring rows tend to share.
+_STEADY = (T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+# The column of a row's joined texts and the marks in it. Rows that hold a mark themselves list their texts instead.
+_JOINED, _LISTED = "_joined_texts", "_listed_texts"
+_SEPARATOR, _NO_TEXT = "\x1f", "\x1a"
+
 
 def cluster_order(schema: T.StructType, key: Sequence[str]) -> list[str]:
     """The key's columns in the order by which files are laid out: those that follow arrival first."""
@@ -37,6 +44,30 @@ def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def shuffled_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same rows, partitioned into ranges of the ``order`` columns by a shuffle of fewer bytes.
+
+    In a shuffle every text has an offset and padding that shift from row to row and defeat compression.
+    So the texts outside ``order`` travel as one value, and the columns that seldom change travel side by side.
+    """
+    texts = [field.name for field in rows.schema if field.dataType == T.StringType() and field.name not in order]
+    if len(texts) < 2:
+        return rows.repartitionByRange(*map(quoted, order))
+    values = [field for field in rows.schema if field.name not in (*order, *texts)]
+    whole = F.concat_ws("", *map(quoted, texts))
+    has_mark = whole.contains(_SEPARATOR) | whole.contains(_NO_TEXT)
+    joined = F.concat_ws(_SEPARATOR, *(F.coalesce(quoted(name), F.lit(_NO_TEXT)) for name in texts))
+    packed = rows.select(
+        F.when(has_mark, F.array(*map(quoted, texts))).alias(_LISTED),
+        *(quoted(field.name) for field in values if isinstance(field.dataType, _STEADY)),
+        *map(quoted, order),
+        F.when(~has_mark, joined).alias(_JOINED),
+        *(quoted(field.name) for field in values if not isinstance(field.dataType, _STEADY)),
+    )
+    unpacked = (_text_at(texts.index(name)).alias(name) if name in texts else quoted(name) for name in rows.columns)
+    return packed.repartitionByRange(*map(quoted, order)).select(*unpacked)
+
+
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key of a stored table once, where null equals null.
 
@@ -78,6 +109,11 @@ class KeyExtent:
         return nearby.join(self.side(), self.keys.columns, "left_semi").select(*map(quoted, table.columns))
 
 
+def _text_at(index: int) -> Column:
+    part = F.substring_index(F.substring_index(_JOINED, _SEPARATOR, index + 1), _SEPARATOR, -1)
+    return F.coalesce(F.nullif(part, F.lit(_NO_TEXT)), F.get(_LISTED, index))
+
+
 def _bounds(name: str, carrier: str) -> Column:
     column = named(name)
     return F.struct(F.min(column).cast(carrier), F.max(column).cast(carrier), F.bool_or(column.isNull()))

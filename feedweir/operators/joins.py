@@ -30,15 +30,16 @@ def join_lookups(base: DataFrame, base_table: str, joins: Sequence[LookupJoin],
 
     Null keys and misses give nulls, and a repeated lookup key multiplies rows. A large lookup that
     hangs off another is joined to that one beforehand, so the base is shuffled once for both.
+    Small lookups are joined last, so that their columns are not shuffled with it.
     """
     sides = {join.lookup: lookups[join.lookup].alias(join.lookup) for join in joins}
     for join in reversed(joins):
         if join.parent != base_table and not fits_broadcast(sides[join.lookup]):
             sides[join.parent] = _join_lookup(sides[join.parent], sides.pop(join.lookup), join)
     joined = base.alias(base_table)
-    for join in joins:
-        if join.lookup in sides:
-            joined = _join_lookup(joined, sides[join.lookup], join)
+    remaining = [join for join in joins if join.lookup in sides]
+    for join in sorted(remaining, key=lambda join: join.parent != base_table or fits_broadcast(sides[join.lookup])):
+        joined = _join_lookup(joined, sides[join.lookup], join)
     return joined
 
 

@@ -23,7 +23,7 @@ from feedweir.catalog import TableSpec
 from feedweir.functions.columns import all_of, holds, literal, named, quoted
 from feedweir.functions.conditions import Conditions, matches
 from feedweir.functions.conversion import constant
-from feedweir.operators.clustering import cluster_order
+from feedweir.operators.clustering import cluster_order, shuffled_in_ranges
 from feedweir.operators.duplicates import distinct_on_hot_keys, distinct_on_key, survivor_first
 from feedweir.operators.joins import shuffled
 
@@ -163,8 +163,8 @@ def _pair_in_ranges(left: DataFrame, right: DataFrame, spec: TableSpec, winner_f
     The window also picks the source's winner. Rows thus travel once, and beside their neighbours, with
     which they compress well.
     """
-    order = list(map(quoted, cluster_order(spec.schema, spec.key)))
-    both = left.unionByName(right, allowMissingColumns=True).repartitionByRange(*order)
+    key = cluster_order(spec.schema, spec.key)
+    order, both = list(map(quoted, key)), shuffled_in_ranges(left.unionByName(right, allowMissingColumns=True), key)
     in_order = Window.partitionBy(*order).orderBy(F.asc_nulls_last("_delivered"), *winner_first)
     same_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     delivered, stored = ([name for name in rows.columns if name not in spec.key] for rows in (left, right))

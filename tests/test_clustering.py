@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedweir import MergePolicy, TableSpec, merge_into
-from feedweir.operators.clustering import KeyExtent, cluster_order, distinct_keys
+from feedweir.operators.clustering import KeyExtent, cluster_order, distinct_keys, shuffled_in_ranges
 from feedweir.operators.merge import CLUSTERED, merge_rows
 from feedweir.plans import merging
 from feedweir.plans.destinations import WarehouseDestination
@@ -29,6 +29,18 @@ def shuffled_rows(rows, capsys):
     return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", capsys.readouterr().out)]
 
 
+def shuffled_bytes(rows):
+    context = rows.sparkSession.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    rows.write.format("noop").mode("append").save()
+    return so_far() - before
+
+
 @pytest.fixture
 def many_files(settings):
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -90,6 +102,27 @@ def test_a_reload_shuffles_the_source_once_and_a_hot_key_hardly_at_all(spark, ca
     assert_rows(merged, merge_rows(source, stored, SPEC, MergePolicy(), "full"))
 
 
+def test_a_reload_shuffles_texts_in_fewer_bytes_than_plain_ranges_take(spark):
+    codes = (f"repeat('{letter}', int(pmod(xxhash64(id, '{letter}'), 3)) * 5) AS {letter}" for letter in "abcdefgh")
+    source = spark.range(0, 20_000, 1, 1).selectExpr("id AS visit", *codes)
+    spec = TableSpec.from_schema("dest", source.schema, ["visit"])
+    merged = merge_rows(source, source, spec, MergePolicy(), CLUSTERED)
+    assert 0 < shuffled_bytes(merged) < 0.7 * shuffled_bytes(source.union(source).repartitionByRange("visit"))
+
+
+def test_any_text_comes_through_a_shuffle_in_ranges_byte_for_byte(spark):
+    # Made up for the test: empty and padded text, control characters, an accent, and bytes that are not UTF-8.
+    spellings = "'', '20', '1f', '1a', '611f62', '1a1f', '00', 'c3a9', 'ff', 'c3', NULL"
+    texts = spark.range(1).selectExpr(f"explode(array({spellings})) AS hex").selectExpr("string(unhex(hex))")
+    rows = texts.toDF("a.b").crossJoin(texts.toDF("site")).crossJoin(texts.toDF("c")).crossJoin(texts.toDF("d"))
+    rows = rows.selectExpr("double(hash(*)) AS value", "*", "isnull(c) AS flag")
+    moved = shuffled_in_ranges(rows, ["site"])
+    as_bytes = ["value", "flag", *(f"hex(`{name}`)" for name in ("a.b", "site", "c", "d"))]
+    assert moved.dtypes == rows.dtypes
+    assert_rows(moved.selectExpr(*as_bytes), rows.selectExpr(*as_bytes))
+    assert final_plan(moved.groupBy("site").agg(F.max("c"))).count("partitioning(site") == 1
+
+
 def test_distinct_keys_hold_nulls_and_leave_the_copies_of_a_hot_key_unshuffled(spark, capsys):
     rows = spark.range(60_000).selectExpr("nullif(string(id % 2), '0') AS site", "if(id < 8000, id div 4, NULL) visit")
     keys = distinct_keys(rows, SPEC.key)

@@ -8,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedweir import MergePolicy, Rule, TableMapping, TableSpec, merge_into
+from feedweir.crosswalk import LookupJoin
 from feedweir.operators.duplicates import distinct_on_key, repeat_counts, repeated_rows, with_counts
 from feedweir.operators.ids import number_rows
-from feedweir.operators.joins import join_summary, narrowed_to_keys, sized
+from feedweir.operators.joins import join_lookups, join_summary, narrowed_to_keys, sized
 from feedweir.operators.merge import match, upsert
 from feedweir.operators.translate import translate
 from feedweir.queries import previews, profiles
@@ -67,6 +68,18 @@ def test_a_chain_of_large_lookups_shuffles_the_feed_once(spark, skewed, nothing_
     assert above_the_feed.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("small, large", [("codes", "sites"), ("sites", "codes")])
+def test_a_small_lookup_is_not_shuffled_with_the_feed(spark, skewed, settings, small, large):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    lookups = {small: spark.range(100).selectExpr("id div 2 AS id"), large: spark.range(ROWS)}
+    joins = [LookupJoin(name, "feed", lookup_keys=("id",), parent_keys=("k",)) for name in sorted(lookups)]
+    joined = join_lookups(skewed, "feed", joins, lookups).select("v", f"{small}.id", f"{large}.id").toDF("v", "a", "b")
+    after_the_shuffle = final_plan(joined).split("Exchange hashpartitioning")[0]
+    assert "BroadcastHashJoin" in after_the_shuffle
+    once = skewed.selectExpr("v", "if(k < 50, k, NULL) AS a", "k AS b")
+    assert_rows(joined, once.union(once.where("b < 50")))
+
+
 def test_the_copies_of_a_hot_key_are_reported_without_meeting_in_one_task(skewed, nothing_fits, settings):
     settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
     report = repeated_rows(skewed, ["k"]).withColumn("task", F.spark_partition_id()).toArrow()
